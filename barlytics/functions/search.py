@@ -1,0 +1,38 @@
+"""Bisection inside a row, so that a search costs no extra pass over the table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` once. Within lambdas Spark shares no expressions."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def bisect(
+    holds: Callable[[Column], Column], low: Column, high: Column, halvings: Column
+) -> Column:
+    """Narrow down where a condition sets in that fails at ``low`` and holds at ``high``.
+
+    Returns a struct of the ``low`` and ``high`` that remain, of which the same is true.
+    """
+
+    def bracket(lower: Column, upper: Column) -> Column:
+        return F.struct(lower.cast("double").alias("low"), upper.cast("double").alias("high"))
+
+    def halve(bounds: Column, _halving: Column) -> Column:
+        middle = (bounds["low"] + bounds["high"]) / 2
+        lower_half, upper_half = bracket(bounds["low"], middle), bracket(middle, bounds["high"])
+        return F.when(holds(middle), lower_half).otherwise(upper_half)
+
+    return F.aggregate(F.array_repeat(F.lit(0), halvings.cast("int")), bracket(low, high), halve)
+
+
+def first_whole_number(holds: Callable[[Column], Column], limit: int) -> Column:
+    """The lowest of 1 to ``limit`` from which on a condition holds, else a number above them."""
+    halvings = limit.bit_length()
+    return bisect(holds, F.lit(0), F.lit(2**halvings), F.lit(halvings))["high"]
