@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from barlytics.settings import MONEY_COLUMNS
 _LONG_RANGE = 2.0**63
 
 
+@cache
+def _money_columns() -> dict[str, Column]:
+    return {name: F.col(name) for name in MONEY_COLUMNS}
+
+
 @dataclass(frozen=True)
 class Terms:
     """The money settings as expressions, and the formulas that depend on them.
@@ -32,7 +38,7 @@ class Terms:
     @classmethod
     def of_row(cls, **overrides: Column) -> Terms:
         """The settings in the row's own columns, except for those given."""
-        return cls(**{name: F.col(name) for name in MONEY_COLUMNS} | overrides)
+        return cls(**_money_columns() | overrides)
 
     def entry_price(self, quote: Column, side: Column) -> Column:
         """The price paid to open: the quote, moved against the trade."""

@@ -18,10 +18,13 @@ class Series:
     ticks, feed rows and reported values, are aggregated before they are treated as series.
 
     All frames share one partitioning and order, so any chain of them costs one shuffle and sort.
+    Where the rows are already sorted by another column that rises with time, naming it as
+    ``sorted_by`` saves that sort as well.
     """
 
     keys: tuple[str, ...]
     time: str = "trade_date"
+    sorted_by: str | None = None
 
     def split_by(self, *keys: str) -> Series:
         """The same rows, divided further. Spark reuses the shuffle on the coarser keys."""
@@ -30,7 +33,7 @@ class Series:
     @cached_property
     def ordered(self) -> WindowSpec:
         """Oldest row first, without a frame."""
-        return Window.partitionBy(*self.keys).orderBy(self.time)
+        return Window.partitionBy(*self.keys).orderBy(self.sorted_by or self.time)
 
     @cached_property
     def so_far(self) -> WindowSpec:

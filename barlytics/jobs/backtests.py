@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barlytics.functions.series import BY_BOOK, BY_SYMBOL
+from barlytics.functions.series import BY_BOOK
 from barlytics.operators import accounting, metrics, requests, supplied_signals
 from barlytics.operators.positions import position_next
 from barlytics.operators.strategies import CROSSOVER, Strategy
@@ -29,13 +29,11 @@ def run_backtest(
     strategy: Strategy = CROSSOVER,
 ) -> DataFrame:
     """Back-test every contract, or those of the settings' product. Also publishes ``drawdowns``."""
-    curves = materialize(
-        backtest.equity_curves(bars, settings, strategy).select(
-            *schemas.BAR_KEY, "is_open", "is_close", "liquidated", "equity_auto", "equity_initial"
-        )
-    )
-    publish(metrics.drawdown_stats(curves, BY_SYMBOL, "equity_auto"), f"{out}/drawdowns")
-    return publish(backtest.report(curves), f"{out}/report")
+    curves = backtest.equity_curves(bars, settings, strategy)
+    distribution = metrics.describe_drawdowns("equity_auto_drawdown")
+    summary = materialize(backtest.report(curves, extras=distribution))
+    publish(summary.select("symbol", *metrics.DRAWDOWN_STATS), f"{out}/drawdowns")
+    return publish(summary.drop(*metrics.DRAWDOWN_STATS), f"{out}/report")
 
 
 def run_requests(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.operators import feed as feed_ops
@@ -92,14 +92,12 @@ def snapshot_bars(bars: DataFrame, snapshots: str) -> DataFrame:
     return SnapshotStore(bars.sparkSession, snapshots).publish(bars)
 
 
-def restore_snapshot(
-    spark: SparkSession, folders: StoreFolders, number: int | None = None
-) -> DataFrame:
+def restore_snapshot(store: BarStore, snapshots: str, number: int | None = None) -> DataFrame:
     """Make a snapshot, by default the latest, the store's content again. The snapshot stays."""
-    snapshots = SnapshotStore(spark, folders.snapshots)
-    if number is not None and number not in {version.number for version in snapshots.versions()}:
-        raise LookupError(f"{folders.snapshots} has no finished snapshot {number}")
-    return SnapshotStore(spark, folders.store).publish(snapshots.bars(as_of=number))
+    copies = SnapshotStore(store.spark, snapshots)
+    if number is not None and number not in {version.number for version in copies.versions()}:
+        raise LookupError(f"{snapshots} has no finished snapshot {number}")
+    return store.publish(copies.bars(as_of=number))
 
 
 def load_initial_store(feed: DataFrame, catalog: DataFrame, store: BarStore) -> LoadReport:

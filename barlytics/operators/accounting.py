@@ -46,7 +46,7 @@ def ledger(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
 
 def equity_ledger(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """The ledger with returns and equity on both bases. Spark prunes a basis that goes unused."""
-    return equity_curve(equity_returns(ledger(positions, series), series), series)
+    return equity_curve(equity_returns(ledger(positions, series)), series)
 
 
 def mark_trade_bounds(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
@@ -172,15 +172,27 @@ def flag_liquidation(margined: DataFrame) -> DataFrame:
 
 
 def apply_liquidation(flagged: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """Add ``liquidated``, true from a breach to the end of its trade, and zero ``net_value``."""
+    """Add ``liquidated``, true from a breach to the end of its trade, and zero ``net_value``.
+
+    The same pass notes what returns are measured from: the previous bar's net value as
+    ``previous_value``, and whether the series ``starts_in_trade``.
+    """
     clean_slate = F.col("is_open") | (F.col("side") == 0)
-    liquidated = series.carried(F.when(F.col("breached"), True).when(clean_slate, False))
-    return flagged.withColumn("liquidated", liquidated).withColumn(
-        "net_value", F.when(F.col("liquidated"), 0.0).otherwise(F.col("net_value"))
+    was_liquidated = F.last("_verdict", ignorenulls=True).over(series.before)
+    context = {
+        "liquidated": series.carried("_verdict"),
+        "previous_value": F.when(was_liquidated, 0.0).otherwise(series.previous("net_value")),
+        "starts_in_trade": F.first("is_open").over(series.so_far),
+    }
+    return (
+        flagged.withColumn("_verdict", F.when(F.col("breached"), True).when(clean_slate, False))
+        .withColumns(context)
+        .withColumn("net_value", F.when(F.col("liquidated"), 0.0).otherwise(F.col("net_value")))
+        .drop("_verdict")
     )
 
 
-def equity_returns(accounted: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+def equity_returns(accounted: DataFrame) -> DataFrame:
     """Add each bar's return as ``change_auto`` and ``change_initial``, 0 where it is unknown.
 
     Within a trade both compare with the previous bar. On a trade's first bar ``initial`` compares
@@ -191,18 +203,15 @@ def equity_returns(accounted: DataFrame, series: Series = BY_SYMBOL) -> DataFram
     is_open = F.col("is_open")
 
     def change(restarts: Column) -> Column:
-        base = F.when(restarts, F.col("initial_cash")).otherwise(F.col("_previous_value"))
+        base = F.when(restarts, F.col("initial_cash")).otherwise(F.col("previous_value"))
         return F.coalesce(growth("net_value", base), F.lit(0.0))
 
-    context = {
-        "_previous_value": series.previous("net_value"),
-        "_starts_in_trade": F.first(is_open).over(series.so_far),
-    }
-    changes = {
-        "change_auto": change(is_open & F.col("_starts_in_trade")),
-        "change_initial": change(is_open),
-    }
-    return accounted.withColumns(context).withColumns(changes).drop(*context)
+    return accounted.withColumns(
+        {
+            "change_auto": change(is_open & F.col("starts_in_trade")),
+            "change_initial": change(is_open),
+        }
+    )
 
 
 def equity_curve(returns: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:

@@ -19,7 +19,8 @@ _COARSE_UNIT = 2.0**24
 _FINE_PER_COARSE = 2.0**36
 _TOTALS = ("_closes", "_coarse", "_fine", "_dust")
 
-# Distance on a stretched axis that stands for one average length. Above any int length.
+# The distance on the stretched axis that stands for one average length is above any int length.
+STRETCHED_AXIS = "_stretched_place"
 _STRIDE = 2**31
 
 # Largest weight that the exponential average lets one block of bars grow to.
@@ -88,12 +89,16 @@ def own_length_average(totalled: DataFrame, series: Series) -> DataFrame:
 
     Spark wants constant frame bounds. Bars are therefore laid on an axis stretched so that ``n``
     bars always span the same stride, and the totals to subtract lie exactly one stride back.
+    The result keeps that axis as `STRETCHED_AXIS` and is sorted by it.
     """
-    position = floor_div(F.col("_bars") * _STRIDE, F.col("n"))
-    stretched = Window.partitionBy(*series.keys).orderBy(position)
+    stretched = Window.partitionBy(*series.keys).orderBy(STRETCHED_AXIS)
     stride_back = stretched.rangeBetween(-_STRIDE, -_STRIDE)
     earlier = [F.coalesce(F.first(total).over(stride_back), F.lit(0)) for total in _TOTALS]
-    return totalled.withColumn("ma", _mean_since(earlier, F.col("n"))).drop("_bars", *_TOTALS)
+    return (
+        totalled.withColumn(STRETCHED_AXIS, floor_div(F.col("_bars") * _STRIDE, F.col("n")))
+        .withColumn("ma", _mean_since(earlier, F.col("n")))
+        .drop("_bars", *_TOTALS)
+    )
 
 
 def _mean_since(earlier_totals: Sequence[Column], length: Column | int) -> Column:

@@ -18,6 +18,7 @@ REPORT_METRICS = (
     "drawdown_end",
     "return_drawdown_ratio",
 )
+DRAWDOWN_STATS = ("days", "mean_drawdown", "std_drawdown", "lowest", "q25", "q50", "q75", "highest")
 
 DAYS_PER_YEAR = 365
 
@@ -57,7 +58,10 @@ def drawdown(curves: DataFrame, series: Series, equity: str = "equity") -> DataF
 def strategy_report(
     curves: DataFrame, series: Series, equity: str = "equity", extras: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per series: its keys, the aggregates in ``extras`` and the six report metrics."""
+    """One row per series: its keys, the aggregates in ``extras`` and the six report metrics.
+
+    Besides the input's columns, ``extras`` may read each row's ``<equity>_drawdown``.
+    """
     return compare_curves(curves, series, {equity: equity}, extras).drop("basis")
 
 
@@ -68,53 +72,48 @@ def compare_curves(
 
     ``bases`` maps a label to an equity column. The result has one row per series and ``basis``.
     """
-    reports = {label: _CurveReport(equity, series) for label, equity in bases.items()}
-    for same_step in zip(*(report.window_steps() for report in reports.values())):
+    for same_step in zip(*(_drawdown_steps(equity, series) for equity in bases.values())):
         curves = curves.withColumns(dict(same_step))
-    rows = [
-        F.struct(F.lit(label).alias("basis"), *report.metrics())
-        for label, report in reports.items()
+    outcomes = F.array(*(_outcome(label, equity, series) for label, equity in bases.items()))
+    summary = curves.groupBy(*series.keys).agg(*extras, outcomes.alias("_outcomes"))
+    annual = annual_return(F.col("final_equity"), F.col("_days"))
+    derived = {
+        "annual_return": annual,
+        "return_drawdown_ratio": return_drawdown_ratio(annual, F.col("max_drawdown")),
+    }
+    return (
+        summary.select("*", F.inline_outer("_outcomes"))
+        .withColumns(derived)
+        .select(*summary.columns[:-1], "basis", *REPORT_METRICS)
+    )
+
+
+def _drawdown_steps(equity: str, series: Series) -> list[tuple[str, Column]]:
+    """Helper columns that locate a curve's deepest fall, each computed from those before it."""
+    value, peak, fall = F.col(equity), F.col(f"{equity}_peak"), F.col(f"{equity}_drawdown")
+    # Peaks never fall, so the lowest peak among equally deep troughs is the first trough's.
+    fell_from = F.min(F.when(F.col(f"{equity}_at_trough"), peak)).over(series.whole)
+    return [
+        (equity, finite(value)),
+        (f"{equity}_peak", F.max(value).over(series.so_far)),
+        (f"{equity}_drawdown", fall_from_peak(value, peak)),
+        (f"{equity}_at_trough", fall - F.min(fall).over(series.whole) <= LEVEL_TOLERANCE),
+        (f"{equity}_at_top", F.abs(value / fell_from - 1) <= LEVEL_TOLERANCE),
     ]
-    summary = curves.groupBy(*series.keys).agg(*extras, F.array(*rows).alias("_reports"))
-    return summary.select("*", F.inline("_reports")).drop("_reports")
-
-
-class _CurveReport:
-    """The windows and aggregates that measure one equity column."""
-
-    def __init__(self, equity: str, series: Series) -> None:
-        self._series = series
-        self._equity = finite(equity)
-        self._helper_names = [f"_{equity}_{role}" for role in ("peak", "deepest", "fell_from")]
-        self._peak, self._deepest, self._fell_from = map(F.col, self._helper_names)
-        self._drawdown = fall_from_peak(self._equity, self._peak)
-        self._at_trough = self._drawdown - self._deepest <= LEVEL_TOLERANCE
-
-    def window_steps(self) -> list[tuple[str, Column]]:
-        """Helper columns, each computed from the one before."""
-        whole = self._series.whole
-        peak = F.max(self._equity).over(self._series.so_far)
-        deepest = F.min(self._drawdown).over(whole)
-        # Peaks never fall, so the lowest peak among equally deep troughs is the first trough's.
-        fell_from = F.min(F.when(self._at_trough, self._peak)).over(whole)
-        return list(zip(self._helper_names, (peak, deepest, fell_from)))
-
-    def metrics(self) -> list[Column]:
-        """Aggregates for the report metrics."""
-        day = F.when(self._equity.isNotNull(), F.col(self._series.time))
-        at_peak = F.abs(self._equity - self._fell_from) <= LEVEL_TOLERANCE * self._fell_from
-        final = F.max_by(self._equity, day)
-        annual = annual_return(final, F.datediff(F.max(day), F.min(day)))
-        deepest = finite(F.min(self._deepest))
-        values = (
-            final,
-            annual,
-            deepest,
-            F.min(F.when(at_peak, day)),
-            F.min(F.when(self._at_trough, day)),
-            return_drawdown_ratio(annual, deepest),
-        )
-        return [value.alias(name) for name, value in zip(REPORT_METRICS, values)]
+
+
+def _outcome(label: str, equity: str, series: Series) -> Column:
+    """Aggregate: a struct of what the report needs to know of one curve."""
+    day = F.col(series.time)
+    valued_on = F.when(F.isnotnull(equity), day)
+    return F.struct(
+        F.lit(label).alias("basis"),
+        F.max_by(equity, valued_on).alias("final_equity"),
+        F.datediff(F.max(valued_on), F.min(valued_on)).alias("_days"),
+        finite(F.min(f"{equity}_drawdown")).alias("max_drawdown"),
+        F.min(F.when(F.col(f"{equity}_at_top"), day)).alias("drawdown_start"),
+        F.min(F.when(F.col(f"{equity}_at_trough"), day)).alias("drawdown_end"),
+    )
 
 
 def format_report(report: DataFrame) -> DataFrame:
@@ -139,20 +138,20 @@ def format_report(report: DataFrame) -> DataFrame:
 
 
 def drawdown_stats(curves: DataFrame, series: Series, equity: str = "equity") -> DataFrame:
-    """Count, mean, spread and exact quartiles of each series' daily drawdowns."""
-    quartiles = F.percentile("drawdown", [0.25, 0.5, 0.75])
-    return (
-        drawdown(curves, series, equity)
-        .dropna(subset="drawdown")
-        .groupBy(*series.keys)
-        .agg(
-            F.count("*").alias("days"),
-            F.avg("drawdown").alias("mean_drawdown"),
-            F.stddev_samp("drawdown").alias("std_drawdown"),
-            F.min("drawdown").alias("lowest"),
-            quartiles[0].alias("q25"),
-            quartiles[1].alias("q50"),
-            quartiles[2].alias("q75"),
-            F.max("drawdown").alias("highest"),
-        )
+    """The distribution of each series' daily drawdowns."""
+    fallen = drawdown(curves, series, equity).dropna(subset="drawdown")
+    return fallen.groupBy(*series.keys).agg(*describe_drawdowns("drawdown"))
+
+
+def describe_drawdowns(column: str) -> list[Column]:
+    """Aggregates for `DRAWDOWN_STATS`: count, mean, spread, extremes and exact quartiles."""
+    quartiles = F.percentile(column, [0.25, 0.5, 0.75])
+    values = (
+        F.count(column),
+        F.avg(column),
+        F.stddev_samp(column),
+        F.min(column),
+        *(quartiles[i] for i in range(3)),
+        F.max(column),
     )
+    return [value.alias(name) for name, value in zip(DRAWDOWN_STATS, values)]

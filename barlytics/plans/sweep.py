@@ -16,7 +16,15 @@ from barlytics.operators.strategies import CROSSOVER, Strategy
 from barlytics.plans import backtest
 from barlytics.session import materialize
 
-BY_GRID_RUN = BY_SYMBOL.split_by(fanout.SLICE, "grid_id")
+_BY_LISTING = Series(("symbol", "product"))
+
+
+def _runs_on(history: Series, run_id: str) -> Series:
+    return Series((*history.keys, fanout.SLICE, run_id), sorted_by=indicators.STRETCHED_AXIS)
+
+
+BY_GRID_RUN = _runs_on(BY_SYMBOL, "grid_id")
+BY_REQUEST = _runs_on(_BY_LISTING, "run_id")
 
 # A run counts as profitable only if it ends above 1 by more than rounding noise.
 BREAK_EVEN_EQUITY = 1.000000001
@@ -50,13 +58,11 @@ def evaluate_requests(
 
     A request sees only the bars stored under that name, also for warming up its average.
     """
-    by_listing = Series(("symbol", "product"))
-    by_run = by_listing.split_by(fanout.SLICE, "run_id")
-    listings = bars.select(*by_listing.keys).distinct()
+    listings = bars.select(*_BY_LISTING.keys).distinct()
     listed = requests.withColumnRenamed("commodity", "product").join(listings, "product")
-    histories = _shared_indicators(bars, strategy, by_listing)
-    runs = fanout.attach_runs(histories, listed, by_listing.keys, "run_id")
-    reports = backtest.report(_run_curves(runs, strategy, by_run), by_run)
+    histories = _shared_indicators(bars, strategy, _BY_LISTING)
+    runs = fanout.attach_runs(histories, listed, _BY_LISTING.keys, "run_id")
+    reports = backtest.report(_run_curves(runs, strategy, BY_REQUEST), BY_REQUEST)
     return reports.select("run_id", "symbol", *backtest.REPORT_COLUMNS)
 
 

@@ -4,3 +4,26 @@ A query that writes does so in a new folder under ``spark.checkpoint.dir`` and l
 alone. Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, without
 regard for scale; the tests hold the queries to those statements.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every public function of this package that takes ``(spark, data_dir)``."""
+    modules = [import_module(f".{found.name}", __name__) for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -92,7 +92,7 @@ SELECT *, CASE WHEN missing_key IS NOT NULL THEN 'missing_key'
                WHEN NOT EXISTS (SELECT 1 FROM daily_bars WHERE product = commodity
                                 AND trade_date BETWEEN first_day AND last_day) THEN 'no_bars'
                ELSE 'ok' END AS verdict
-FROM (SELECT * EXCLUDE (note), CASE {_MISSING_KEY} END AS missing_key,
+FROM (SELECT *, CASE {_MISSING_KEY} END AS missing_key,
              {_strict_date("date_start")} AS first_day, {_strict_date("date_end")} AS last_day
       FROM run_configs)"""
 

@@ -81,7 +81,7 @@ def snapshot_and_restore_store(spark: SparkSession, data_dir: str) -> DataFrame:
     states = {
         "snapshot": BarStore(spark, folders.snapshots).bars(),
         "refreshed": store.bars(),
-        "restored": store_jobs.restore_snapshot(spark, folders).select(*BAR_COLUMNS),
+        "restored": store_jobs.restore_snapshot(store, folders.snapshots).select(*BAR_COLUMNS),
     }
     labelled = [bars.withColumn("state", F.lit(state)) for state, bars in states.items()]
     return (
