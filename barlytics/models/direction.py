@@ -53,14 +53,22 @@ def fit_direction_model(examples: DataFrame) -> LogisticRegressionModel:
         F.col("went_up").cast("double").alias("label"),
         array_to_vector(F.array(*_clipped_features())).alias("features"),
     )
-    return LogisticRegression(regParam=0.0, tol=1e-9).fit(labelled)
+    return LogisticRegression(regParam=0.0, tol=1e-8).fit(labelled)
 
 
 def up_probability(model: LogisticRegressionModel) -> Column:
     """The model's prediction as plain arithmetic: never 0 or 1, and null if a feature is."""
-    terms = (x * float(beta) for x, beta in zip(_clipped_features(), model.coefficients.toArray()))
-    probability = 1 / (1 + F.exp(-(add_up(terms) + model.intercept)))
-    return _CERTAINTY_LIMIT + (1 - 2 * _CERTAINTY_LIMIT) * probability
+    return _probability(_coefficients(model))
+
+
+def _coefficients(model: LogisticRegressionModel) -> Column:
+    return F.lit([*model.coefficients.toArray().tolist(), model.intercept])
+
+
+def _probability(coefficients: Column) -> Column:
+    inputs = [*_clipped_features(), F.lit(1.0)]
+    log_odds = add_up(value * coefficients[place] for place, value in enumerate(inputs))
+    return _CERTAINTY_LIMIT + (1 - 2 * _CERTAINTY_LIMIT) / (1 + F.exp(-log_odds))
 
 
 def log_loss(probability: Column) -> Column:
@@ -98,11 +106,12 @@ def learned_strategy(
 
     def follow_models(bars: DataFrame, series: Series) -> DataFrame:
         year = F.year(series.time)
-        by_year = [F.when(year == key, up_probability(model)) for key, model in models.items()]
+        by_year = [F.when(year == key, _coefficients(model)) for key, model in models.items()]
         lean = F.col("probability") - 0.5
         return (
             pct_change(bars, series)
-            .withColumn("probability", F.coalesce(*by_year, F.lit(None).cast("double")))
+            .withColumn("coefficients", F.coalesce(*by_year, F.lit(None).cast("array<double>")))
+            .withColumn("probability", _probability(F.col("coefficients")))
             .withColumn("signal", F.when(lean > conviction, 1).when(lean < -conviction, -1))
         )
 

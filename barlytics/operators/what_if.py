@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.margin import Terms
-from barlytics.functions.numeric import finite, positive, rounded
+from barlytics.functions.numeric import finite, positive
 from barlytics.functions.search import bind, bisect, first_whole_number
 from barlytics.functions.series import BY_BOOK
 from barlytics.operators import accounting
@@ -164,7 +164,7 @@ def breakeven_slippage(positions: DataFrame, books: DataFrame) -> DataFrame:
             gain = settle(trade, terms)["net_value"] - terms.initial_cash
             return total + F.coalesce(gain, F.lit(0.0))
 
-        return rounded(F.aggregate("trades", F.lit(0.0), add_trade), PROFIT_DECIMALS)
+        return F.round(F.aggregate("trades", F.lit(0.0), add_trade), PROFIT_DECIMALS)
 
     ceilings = positions.groupBy("book_id").agg((F.min(positive("open")) / 10).alias("ceiling"))
     ceiling = F.col("ceiling")

@@ -20,9 +20,11 @@ from barlytics.sources.schemas import PRICE_COLUMNS, VALUE_COLUMNS
 from tests.rows import arrow_table, nanos
 
 BAD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5)
-CALENDAR = [date(2015, 3, 2) + timedelta(days=5 * step) for step in range(738)]
 MONEY = asdict(Money())
 
+# Every fifth day for ten years, and every day in the last months.
+CALENDAR = [date(2015, 3, 2) + timedelta(days=n) for n in range(3686) if n % 5 == 0 or n > 3500]
+
 # The last two sort differently by code point and by UTF-16 unit.
 SYMBOLS = ("X.a", "X.A", "X.a ", "X.b", "X.c", "X.d", "X.e", "", "X.～", "X.\U0001f33e")
 LISTED_ONLY = ("N.new", "N.newer")
@@ -71,7 +73,7 @@ def _bar(random: Random, close: float) -> dict:
 
 def _daily_bars(random: Random) -> list[dict]:
     market = [random.gauss(0, 0.015) for _ in CALENDAR]
-    spans = {"X.c": slice(0, 40), "X.d": slice(737, None), "X.e": slice(560, None)}
+    spans = {"X.c": slice(0, 40), "X.d": slice(-1, None), "X.e": slice(560, None)}
     rows = []
     for number, symbol in enumerate(SYMBOLS):
         close = random.choice([40, 900, 30_000])
