@@ -53,7 +53,7 @@ def fit_direction_model(examples: DataFrame) -> LogisticRegressionModel:
         F.col("went_up").cast("double").alias("label"),
         array_to_vector(F.array(*_clipped_features())).alias("features"),
     )
-    return LogisticRegression(regParam=0.0, tol=1e-8).fit(labelled)
+    return LogisticRegression(regParam=0.0, tol=1e-7).fit(labelled)
 
 
 def up_probability(model: LogisticRegressionModel) -> Column:

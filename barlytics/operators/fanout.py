@@ -1,67 +1,81 @@
 """Give every run its own copy of the history that it trades on.
 
-The output of such a join is far larger than its input, so Spark's skew handling, which goes by
-input size, would leave all runs on a popular contract to one task. Here runs are dealt into
-slices and each slice gets the history shuffled to it once. The copy per run is made after that
-shuffle and is never shuffled itself, provided that later windows include ``SLICE`` in their keys.
+The output of such a join is far larger than its input. Spark sizes tasks and detects skew by
+input, so it would leave all runs on a popular contract to one task. Here runs are dealt into
+slices, each slice gets the history shuffled to it once, and tasks are sized by their output. The
+copy per run is made after that shuffle and is never shuffled itself, provided that later windows
+have `SLICE` among their keys.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.series import BY_SYMBOL, Series
+from barlytics.operators.joins import broadcast_if_small, fits_broadcast
+from barlytics.session import materialize
+
 SLICE = "_slice"
 RUNS_PER_SLICE = 16
 
-# A parameter set is a dozen numbers, so this many make a broadcast of a few megabytes.
-MAX_BROADCAST_PARAMETER_SETS = 50_000
+# A task's share of the output: this many rows or, where only runs are counted, this many runs.
+ROWS_PER_TASK = 1_000_000
+RUNS_PER_TASK = 500
+
+# Work that all runs on a history share. It is done once per slice, before the copying.
+SharedWork = Callable[[DataFrame, Series], DataFrame]
 
 
 def attach_runs(
     histories: DataFrame,
     runs: DataFrame,
-    on: Sequence[str],
+    history: Series,
     run_id: str,
-    runs_per_slice: int = RUNS_PER_SLICE,
+    shared_work: SharedWork | None = None,
 ) -> DataFrame:
-    """Join each run to the one history that the columns ``on`` name."""
-    on = list(on)
+    """Join each run to the one history whose keys it states."""
+    keys, sliced = list(history.keys), history.split_by(SLICE)
+    runs = materialize(runs)
     slices = F.col("_slices")
-    demand = runs.groupBy(*on).agg(F.ceil(F.count("*") / runs_per_slice).alias("_slices"))
-    dealt = runs.join(demand, on).withColumn(SLICE, _deal(run_id, slices)).drop("_slices")
-    copies = histories.join(demand, on).withColumn(SLICE, _each_of(slices)).drop("_slices")
-    return copies.repartition(*on, SLICE).join(dealt.hint("shuffle_hash"), [*on, SLICE])
+    demand = runs.groupBy(*keys).agg(F.ceil(F.count("*") / RUNS_PER_SLICE).alias("_slices"))
+    demand = broadcast_if_small(demand)
+    dealt = runs.join(demand, keys).withColumn(SLICE, _deal(run_id, slices)).drop("_slices")
+    copies = histories.join(demand, keys).withColumn(SLICE, _each_of(slices)).drop("_slices")
+    copies = _spread(copies, sliced, runs.count() / RUNS_PER_TASK, shared_work)
+    return copies.join(dealt.hint("shuffle_hash"), list(sliced.keys))
 
 
 def attach_grid(
-    bars: DataFrame,
-    grid: DataFrame,
-    runs_per_slice: int = RUNS_PER_SLICE,
-    max_broadcast: int = MAX_BROADCAST_PARAMETER_SETS,
+    bars: DataFrame, grid: DataFrame, shared_work: SharedWork | None = None
 ) -> DataFrame:
     """Give every contract one run per parameter set, identified by ``grid_id``.
 
-    The grid is counted first. It is broadcast if it is small, and otherwise shuffled to tiles of
-    one slice of parameter sets by one share of the contracts.
+    A grid too large to broadcast is first spelled out into a table of runs.
     """
     parameter_sets = grid.count()
-    slices = F.lit(max(1, math.ceil(parameter_sets / runs_per_slice))).cast("long")
+    slices = F.lit(max(1, math.ceil(parameter_sets / RUNS_PER_SLICE))).cast("long")
     dealt = grid.withColumn(SLICE, _deal("grid_id", slices))
+    if not fits_broadcast(grid):
+        symbols = bars.select("symbol").distinct().withColumn(SLICE, _each_of(slices))
+        runs = symbols.join(dealt, SLICE).drop(SLICE)
+        return attach_runs(bars, runs, BY_SYMBOL, "grid_id", shared_work)
+    tasks = bars.count() * parameter_sets / ROWS_PER_TASK
     copies = bars.withColumn(SLICE, _each_of(slices))
-    if parameter_sets > max_broadcast:
-        shares = F.lit(bars.sparkSession.sparkContext.defaultParallelism).cast("long")
-        tiles = dealt.withColumn("_share", _each_of(shares)).hint("shuffle_hash")
-        shared = copies.withColumn("_share", _deal("symbol", shares))
-        return shared.join(tiles, [SLICE, "_share"]).drop("_share")
-    if parameter_sets > runs_per_slice:
-        copies = copies.repartition("symbol", SLICE)
+    copies = _spread(copies, BY_SYMBOL.split_by(SLICE), tasks, shared_work)
     return copies.join(F.broadcast(dealt), SLICE)
 
 
+def _spread(copies: DataFrame, sliced: Series, tasks: float, work: SharedWork | None) -> DataFrame:
+    """Shuffle to at least so many tasks, rounded up to whole waves of the cluster's cores."""
+    cores = copies.sparkSession.sparkContext.defaultParallelism
+    spread = copies.repartition(max(1, math.ceil(tasks / cores)) * cores, *sliced.keys)
+    return work(spread, sliced) if work else spread
+
+
 def _deal(key: str, hands: Column) -> Column:
     return F.pmod(F.xxhash64(key), hands)
 

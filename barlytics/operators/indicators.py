@@ -38,8 +38,11 @@ def filter_date_range(
 
 def pct_change(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add ``pct_change``, the close's growth since the previous bar. Gaps are not filled."""
-    lagged = bars.withColumn("pct_change", series.previous("close"))
-    return lagged.withColumn("pct_change", growth("close", "pct_change"))
+    return bars.withColumn("pct_change", _change(series))
+
+
+def _change(series: Series) -> Column:
+    return growth("close", series.previous("close"))
 
 
 def daily_returns(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
@@ -77,11 +80,15 @@ def moving_averages(
     """Add ``ma<n>`` per length: the mean of the last n closes, null unless all n exist."""
     if not lengths:
         return bars
-    averages = {
+    averages = _averages(lengths, series)
+    return running_totals(bars, series).withColumns(averages).drop("_bars", *_TOTALS)
+
+
+def _averages(lengths: Sequence[int], series: Series) -> dict[str, Column]:
+    return {
         f"ma{n}": _mean_since([F.lag(total, n, 0).over(series.ordered) for total in _TOTALS], n)
         for n in lengths
     }
-    return running_totals(bars, series).withColumns(averages).drop("_bars", *_TOTALS)
 
 
 def own_length_average(totalled: DataFrame, series: Series) -> DataFrame:
@@ -120,7 +127,9 @@ def add_indicators(
     bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS, series: Series = BY_SYMBOL
 ) -> DataFrame:
     """Add ``pct_change`` and the average and bias of every length."""
-    return bias(moving_averages(pct_change(bars, series), lengths, series), lengths)
+    in_one_pass = {"pct_change": _change(series), **_averages(lengths, series)}
+    averaged = running_totals(bars, series).withColumns(in_one_pass).drop("_bars", *_TOTALS)
+    return bias(averaged, lengths)
 
 
 def indicator_columns(lengths: Sequence[int] = AVERAGE_LENGTHS) -> list[str]:

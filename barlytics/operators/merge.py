@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.series import BY_SYMBOL
 from barlytics.functions.temporal import export_date
+from barlytics.operators.joins import fits_broadcast
 from barlytics.operators.ordering import keep_last
 from barlytics.sources.schemas import BAR_COLUMNS, BAR_KEY
 
@@ -37,18 +38,23 @@ def sort_bars(bars: DataFrame) -> DataFrame:
 def upsert_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Let the batch's bars replace or extend the history. Both have one row per symbol and date.
 
-    A batch is usually a thin, recent slice. Only the history from its first date on can clash
-    with it, so the years before that bypass the join.
+    The batch is read more than once, so it should be staged or materialized. The history is not
+    shuffled if the batch's keys fit a broadcast. Otherwise only its part from the batch's first
+    date on is, since the years before that cannot clash.
     """
-    in_reach = _since_first_date(batch)
-    older = history.where(~F.coalesce(in_reach, F.lit(False)))
-    surviving = history.where(in_reach).join(batch, list(BAR_KEY), "left_anti")
-    return union_bars(older.unionByName(surviving), batch)
+    keys = batch.select(*BAR_KEY)
+    if fits_broadcast(keys):
+        surviving = history.join(F.broadcast(keys), keys.columns, "left_anti")
+    else:
+        in_reach = since_first_date(batch)
+        recent = history.where(in_reach).join(keys, keys.columns, "left_anti")
+        surviving = history.where(~in_reach.eqNullSafe(True)).unionByName(recent)
+    return union_bars(surviving.select(history.columns), batch)
 
 
 def newer_than_stored(batch: DataFrame, stored: DataFrame, order: str) -> DataFrame:
     """The batch without the bars that are already stored with the same or a higher ``order``."""
-    rivals = stored.where(_since_first_date(batch) & F.col(order).isNotNull())
+    rivals = stored.where(since_first_date(batch) & F.col(order).isNotNull())
     ranks = rivals.select(*BAR_KEY, F.col(order).alias("_stored"))
     is_newer = F.isnull("_stored") | (F.col(order) > F.col("_stored"))
     return batch.join(ranks, list(BAR_KEY), "left").where(is_newer).select(batch.columns)
@@ -62,7 +68,7 @@ def new_listings(batch: DataFrame, history: DataFrame) -> DataFrame:
 
 def change_log(batch: DataFrame, history: DataFrame) -> DataFrame:
     """What upserting each bar of the batch would do, and which columns it would change."""
-    stored = history.where(_since_first_date(batch))
+    stored = history.where(since_first_date(batch))
     old_rows = stored.select(*BAR_KEY, F.struct(*_COMPARED_COLUMNS).alias("old"))
     old = F.col("old")
     differing = [F.when(~F.col(name).eqNullSafe(old[name]), name) for name in _COMPARED_COLUMNS]
@@ -82,5 +88,6 @@ def change_log(batch: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _since_first_date(batch: DataFrame) -> Column:
+def since_first_date(batch: DataFrame) -> Column:
+    """Whether a bar is no older than the batch's oldest. The bound reaches the Parquet scan."""
     return F.col("trade_date") >= batch.select(F.min("trade_date")).scalar()

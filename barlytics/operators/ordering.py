@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.operators.joins import broadcast_if_small
 from barlytics.session import materialize
 
 # Accuracy of the sketch that narrows down a median: its rank is off by at most 1 in this many.
@@ -58,7 +59,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
         )
     )
     place = (F.col("_row") + F.col("_shift")).alias("place")
-    return ranged.join(shifts, [*within, "_range"]).select(*rows.columns, place, "places")
+    shifted = ranged.join(broadcast_if_small(materialize(shifts)), [*within, "_range"])
+    return shifted.select(*rows.columns, place, "places")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -77,7 +79,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     # In a small group the upper of the two middle values can be the first one above the bracket,
     # so the values above are kept apart and represented by their minimum.
     tallies = (
-        values.join(brackets, list(keys))
+        values.join(broadcast_if_small(materialize(brackets)), list(keys))
         .groupBy(*keys, F.when(F.col("_value") <= high, F.greatest("_value", low)).alias("_slot"))
         .agg(F.count("*").alias("_rows"), F.min(F.greatest("_value", low)).alias("_value"))
     )

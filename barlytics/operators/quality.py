@@ -41,9 +41,10 @@ def audit_bars(bars: DataFrame, jump_threshold: float = JUMP_THRESHOLD) -> DataF
 def find_gaps(bars: DataFrame) -> DataFrame:
     """Pairs of consecutive bars of a symbol between which other symbols traded.
 
-    Only neighbours more than a calendar day apart are looked up in the trading calendar.
+    The trading calendar has one small row per date, so it is broadcast whatever the store's size.
     """
-    calendar = bars.select("trade_date").distinct().withColumn("day_no", CALENDAR.place())
+    trading_days = bars.select("trade_date").distinct()
+    calendar = F.broadcast(trading_days.withColumn("day_no", CALENDAR.place()))
     neighbours = bars.select(
         "symbol",
         BY_SYMBOL.previous("trade_date").alias("bar_before"),

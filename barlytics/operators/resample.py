@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +57,14 @@ def summaries_as_bars(summaries: DataFrame, *keys: Column | str) -> DataFrame:
 
 def summarize_intervals(ticks: DataFrame, length_seconds: int) -> DataFrame:
     """One summary per symbol and interval of market time, counted from midnight."""
+    start = _bar_start(market_time("traded_at"), length_seconds)
+    return summarize_ticks(ticks.withColumn("bar_start", start), "bar_start", "symbol")
+
+
+def _bar_start(local_time: Column | str, length_seconds: int) -> Column:
     if length_seconds < 1 or SECONDS_PER_DAY % length_seconds:
         raise ValueError(f"a day cannot be cut into bars of {length_seconds} seconds")
-    start = interval_start(market_time("traded_at"), length_seconds)
-    return summarize_ticks(ticks.withColumn("bar_start", start), "bar_start", "symbol")
+    return interval_start(local_time, length_seconds)
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
@@ -75,17 +80,54 @@ def intraday_bars(ticks: DataFrame, length_seconds: int) -> DataFrame:
 
 def intraday_bar_sets(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Bars of several lengths, told apart by ``bar_seconds``. Ticks are aggregated only once."""
-    if any(SECONDS_PER_DAY % length for length in lengths):
-        raise ValueError(f"a day cannot be cut into bars of each of {lengths} seconds")
-    start, length = F.col("bar_start"), F.col("bar_seconds")
-    second_of_day = F.hour(start) * 3600 + F.minute(start) * 60 + F.second(start)
-    widened = (
-        summarize_intervals(ticks, math.gcd(*lengths))
-        .withColumn("bar_seconds", F.explode(F.lit(list(lengths))))
-        .withColumn("bar_start", start - F.make_dt_interval(secs=second_of_day % length))
+    unit = math.gcd(*lengths)
+    shortest = intraday_bars(ticks, unit)
+    bar_sets = [shortest if length == unit else longer_bars(shortest, length) for length in lengths]
+    labelled = [bars.select(F.lit(n).alias("bar_seconds"), "*") for n, bars in zip(lengths, bar_sets)]
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def longer_bars(bars: DataFrame, length_seconds: int) -> DataFrame:
+    """Roll intraday bars up to a multiple of their length."""
+    return (
+        bars.withColumnRenamed("bar_start", "part_start")
+        .withColumn("bar_start", _bar_start("part_start", length_seconds))
+        .groupBy("symbol", "bar_start")
+        .agg(*_roll_up("part_start"), F.sum("ticks").alias("ticks"))
     )
-    merged = merge_summaries(widened, "bar_start", "bar_seconds", "symbol")
-    return summaries_as_bars(merged, "bar_seconds", "symbol", "bar_start")
+
+
+def calendar_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
+    """Roll daily bars up to calendar periods, finished or not."""
+    starts = [
+        F.struct(F.lit(period).alias("period"), F.trunc("trade_date", period).alias("period_start"))
+        for period in periods
+    ]
+    return (
+        bars.select("*", F.inline(F.array(*starts)))
+        .groupBy("period", "symbol", "period_start")
+        .agg(*_roll_up("trade_date"), F.count("*").alias("bars"))
+    )
+
+
+def _roll_up(time: str) -> list[Column]:
+    """Aggregates that make one bar of several. Missing values are skipped column by column."""
+
+    def when_present(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.col(time))
+
+    return [
+        F.min_by("open", when_present("open")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", when_present("close")).alias("close"),
+        F.sum("volume").alias("volume"),
+    ]
+
+
+def summarize_sessions(ticks: DataFrame, pause_seconds: int = SESSION_PAUSE_SECONDS) -> DataFrame:
+    """One summary per symbol and stretch of clean ticks without a longer pause."""
+    return merge_into_sessions(summarize_intervals(ticks, pause_seconds), pause_seconds)
 
 
 def merge_into_sessions(
@@ -109,27 +151,3 @@ def sessions_as_bars(sessions: DataFrame) -> DataFrame:
     """Present sessions as bars between their local ``first_tick`` and ``last_tick``."""
     last_tick = market_time("last.traded_at").alias("last_tick")
     return summaries_as_bars(sessions, "symbol", "first_tick", last_tick)
-
-
-def calendar_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
-    """Roll daily bars up to calendar periods. Missing values are skipped column by column."""
-
-    def dated(name: str) -> Column:
-        return F.when(F.isnotnull(name), F.col("trade_date"))
-
-    starts = [
-        F.struct(F.lit(period).alias("period"), F.trunc("trade_date", period).alias("period_start"))
-        for period in periods
-    ]
-    return (
-        bars.select("*", F.inline(F.array(*starts)))
-        .groupBy("period", "symbol", "period_start")
-        .agg(
-            F.min_by("open", dated("open")).alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", dated("close")).alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("bars"),
-        )
-    )

@@ -12,15 +12,10 @@ from pyspark.sql import functions as F
 _DISTINCT_PRECISION = 14
 
 
-def approx_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percents: Sequence[int],
-    rank_error: float,
-    count_as: str = "points",
-) -> DataFrame:
-    """Per key, the exact count of the non-null values and a column ``q<percent>`` per quantile.
+def quantile_estimates(
+    value: str, percents: Sequence[int], rank_error: float, count_as: str = "points"
+) -> list[Column]:
+    """Aggregates: the exact count of the non-null values, then ``q<percent>`` per quantile.
 
     An estimate's rank is off by at most ``rank_error`` times the count. The sketch aims at half
     of that, which leaves room for the merging of many partial sketches.
@@ -28,8 +23,7 @@ def approx_quantiles(
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(value, shares, math.ceil(2 / rank_error))
     quantiles = [estimates[i].alias(f"q{percent:02d}") for i, percent in enumerate(percents)]
-    summary = rows.groupBy(*keys).agg(F.count(value).alias(count_as), *quantiles)
-    return summary.where(F.col(count_as) > 0)
+    return [F.count(value).alias(count_as), *quantiles]
 
 
 def monthly_activity(bars: DataFrame) -> DataFrame:

@@ -20,19 +20,23 @@ def signals_on_bars(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """Lay each strategy's signals over the whole history of every symbol that it signals on.
 
     Only a signal on the day of a bar counts. A day's last signal wins, and an unknown value
-    becomes null. A strategy's signals on one symbol, at most one per bar, travel as a single map,
+    becomes null. A strategy's signals on one symbol, at most one a day, travel as a single map,
     so that the dense result needs no shuffle. Its series are `BY_STRATEGY`.
     """
-    signal = F.when(F.col("signal").isin(*SIGNAL_VALUES), F.col("signal"))
+    known_value = F.when(F.col("signal").isin(*SIGNAL_VALUES), F.col("signal"))
+    entry = F.struct("trade_date", F.struct(known_value.alias("signal")))
     runs = (
-        keep_last(signals, ["strategy", *BAR_KEY], "signal_id")
-        .join(bars, list(BAR_KEY), "left_semi")
+        keep_last(signals.dropna(subset=list(BAR_KEY)), ["strategy", *BAR_KEY], "signal_id")
         .groupBy("symbol", "strategy")
-        .agg(F.map_from_entries(F.collect_list(F.struct("trade_date", signal))).alias("_by_date"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_by_date"))
+    )
+    return (
+        fanout.attach_runs(bars, runs, BY_SYMBOL, "strategy")
+        .withColumn("_given", F.try_element_at("_by_date", F.col("trade_date")))
+        .withColumn("_matches", F.count("_given").over(BY_STRATEGY.whole))
+        .where(F.col("_matches") > 0)
+        .select(*bars.columns, fanout.SLICE, "strategy", "_given.signal")
     )
-    dense = fanout.attach_runs(bars, runs, ["symbol"], "strategy")
-    on_this_bar = F.try_element_at("_by_date", F.col("trade_date"))
-    return dense.withColumn("signal", on_this_bar).drop("_by_date")
 
 
 def doubtful_signals(signals: DataFrame, bars: DataFrame) -> DataFrame:

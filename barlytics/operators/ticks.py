@@ -76,16 +76,20 @@ def busiest_symbols(ticks: DataFrame, min_share: float) -> DataFrame:
 
 
 def reconcile_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
-    """Compare clean ticks with the stored bar of their symbol and day.
+    """Compare the usable ticks, each once, with the stored bar of their symbol and day.
 
-    Ticks are first counted per price level, so the join sees price levels rather than trades.
+    The join sees price levels rather than trades, and no bars from before the first tick.
     """
-    levels = ticks.groupBy("symbol", market_date("traded_at").alias("trade_date"), "price").agg(
-        F.count("*").alias("ticks"), F.sum("volume").alias("traded")
+    levels = (
+        clean_ticks(ticks)
+        .groupBy("symbol", market_date("traded_at").alias("trade_date"), "price")
+        .agg(F.count("*").alias("ticks"), F.sum("volume").alias("traded"))
     )
+    first_day = ticks.select(market_date(F.min("traded_at"))).scalar()
+    recent = bars.where(F.col("trade_date") >= first_day)
     price, low, high = F.col("price"), F.col("low"), F.col("high")
     ticks_outside = F.when((price < low) | (price > high), F.col("ticks")).otherwise(0)
-    ranges = bars.select(*BAR_KEY, "low", "high", "volume", F.lit(True).alias("has_bar"))
+    ranges = recent.select(*BAR_KEY, "low", "high", "volume", F.lit(True).alias("has_bar"))
     status = (
         F.when(F.isnull("has_bar"), "no_bar")
         .when(F.isnull("outside"), "no_range")

@@ -11,7 +11,9 @@ from barlytics.functions.series import BY_SYMBOL
 from barlytics.operators import feed as feed_ops
 from barlytics.operators.catalog import enrich_with_catalog
 from barlytics.operators.indicators import add_indicators, indicator_columns
-from barlytics.operators.merge import dedup_keep_last, upsert_bars
+from barlytics.operators.joins import broadcast_if_small
+from barlytics.operators.merge import dedup_keep_last, since_first_date, upsert_bars
+from barlytics.session import materialize
 from barlytics.settings import AVERAGE_LENGTHS, REFRESH_BARS
 
 
@@ -46,7 +48,7 @@ def refresh_bars(
     history: DataFrame, feed: DataFrame, catalog: DataFrame, bars_per_symbol: int = REFRESH_BARS
 ) -> DataFrame:
     """The history with the feed's latest bars merged in. Doing it twice changes nothing."""
-    return upsert_bars(history, stage_batch(feed, catalog, bars_per_symbol))
+    return upsert_bars(history, materialize(stage_batch(feed, catalog, bars_per_symbol)))
 
 
 def first_touched_dates(batch: DataFrame) -> DataFrame:
@@ -59,11 +61,12 @@ def indicator_changes(
 ) -> DataFrame:
     """The indicator rows that a batch affects: all from each symbol's first bar in it on.
 
-    Of the earlier history only as many bars as the longest average needs are shuffled.
+    Of the history before the batch, only as many bars as the longest average needs are shuffled.
     """
     closes = refreshed.select("symbol", "trade_date", "close")
-    bars = closes.join(first_touched_dates(batch), "symbol")
+    recent = since_first_date(batch)
+    warm_up = feed_ops.latest_bars(closes.where(~recent), max(lengths)).drop("recency")
+    touched = broadcast_if_small(first_touched_dates(batch))
+    bars = warm_up.unionByName(closes.where(recent)).join(touched, "symbol")
     affected = F.col("trade_date") >= F.col("touched_on")
-    warm_up = feed_ops.latest_bars(bars.where(~affected), max(lengths)).drop("recency")
-    recomputed = add_indicators(warm_up.unionByName(bars.where(affected)), lengths)
-    return recomputed.where(affected).select(indicator_columns(lengths))
+    return add_indicators(bars, lengths).where(affected).select(indicator_columns(lengths))

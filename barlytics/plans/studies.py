@@ -12,11 +12,12 @@ from barlytics.functions.series import BY_SYMBOL
 from barlytics.functions.temporal import floor_div
 from barlytics.operators.indicators import bias_from
 from barlytics.operators.ordering import number_rows
-from barlytics.operators.sketches import approx_quantiles
+from barlytics.operators.sketches import quantile_estimates
 from barlytics.plans import backtest
 from barlytics.settings import AVERAGE_LENGTHS, DEFAULT_SETTINGS, WHOLE_HISTORY, BacktestSettings
 
 QUINTILES = 5
+BAND_PERCENTS = (1, 5, 50, 95, 99)
 
 
 def forward_returns(
@@ -77,7 +78,8 @@ def signal_screen(bars: DataFrame, settings: BacktestSettings = WHOLE_HISTORY) -
     market_date = bars.select(F.max("trade_date")).scalar()
     return (
         backtest.strategy_positions(bars, settings)
-        .withColumn("place", BY_SYMBOL.place())
+        .withColumns({"place": BY_SYMBOL.place(), "next_date": BY_SYMBOL.following("trade_date")})
+        .where(F.isnotnull("signal") | F.isnull("next_date"))
         .groupBy("symbol")
         .agg(
             F.max("trade_date").alias("trade_date"),
@@ -135,8 +137,14 @@ def bias_bands(
     settings: BacktestSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Usual and extreme bias levels per exchange and length, within 0.1 percent in rank."""
-    biases = [F.struct(F.lit(n).alias("n"), F.col(f"bias{n}").alias("bias")) for n in lengths]
-    points = backtest.indicators_in_range(bars, lengths, settings).select(
-        "exchange", F.inline(F.array(*biases))
+    bands = [
+        F.struct(F.lit(n).alias("n"), *quantile_estimates(f"bias{n}", BAND_PERCENTS, 0.001))
+        for n in lengths
+    ]
+    return (
+        backtest.indicators_in_range(bars, lengths, settings)
+        .groupBy("exchange")
+        .agg(F.array(*bands).alias("bands"))
+        .select("exchange", F.inline_outer("bands"))
+        .where(F.col("points") > 0)
     )
-    return approx_quantiles(points, ["exchange", "n"], "bias", (1, 5, 50, 95, 99), rank_error=0.001)

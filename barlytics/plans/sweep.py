@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ RANKING_DECIMALS = 6
 
 def sweep_curves(bars: DataFrame, grid: DataFrame, strategy: Strategy = CROSSOVER) -> DataFrame:
     """Back-test every contract bar by bar under every parameter set with a usable length."""
-    histories = _shared_indicators(bars, strategy, BY_SYMBOL)
-    runs = fanout.attach_grid(histories, grid.where(F.col("n") >= 1))
+    usable = grid.where(F.col("n") >= 1)
+    runs = fanout.attach_grid(bars, usable, partial(_shared_indicators, strategy))
     return _run_curves(runs, strategy, BY_GRID_RUN)
 
 
@@ -60,14 +61,13 @@ def evaluate_requests(
     """
     listings = bars.select(*_BY_LISTING.keys).distinct()
     listed = requests.withColumnRenamed("commodity", "product").join(listings, "product")
-    histories = _shared_indicators(bars, strategy, _BY_LISTING)
-    runs = fanout.attach_runs(histories, listed, _BY_LISTING.keys, "run_id")
+    shared_work = partial(_shared_indicators, strategy)
+    runs = fanout.attach_runs(bars, listed, _BY_LISTING, "run_id", shared_work)
     reports = backtest.report(_run_curves(runs, strategy, BY_REQUEST), BY_REQUEST)
     return reports.select("run_id", "symbol", *backtest.REPORT_COLUMNS)
 
 
-def _shared_indicators(bars: DataFrame, strategy: Strategy, series: Series) -> DataFrame:
-    """What all runs on a history have in common, computed once before it is copied."""
+def _shared_indicators(strategy: Strategy, bars: DataFrame, series: Series) -> DataFrame:
     return (
         bars.transform(indicators.moving_averages, strategy.lengths, series)
         .transform(indicators.bias, strategy.lengths)

@@ -12,7 +12,7 @@ from barlytics.jobs.store import StoreFolders
 from barlytics.operators import metrics, strategies
 from barlytics.operators.requests import check_requests
 from barlytics.operators.resample import intraday_bars
-from barlytics.operators.sketches import approx_quantiles
+from barlytics.operators.sketches import quantile_estimates
 from barlytics.plans import backtest, portfolio, selection, sweep
 from barlytics.queries.feed import feed_and_catalog
 from barlytics.queries.ticks import clean_ticks
@@ -130,7 +130,8 @@ def approx_sweep_drawdown_quantiles(spark: SparkSession, data_dir: str) -> DataF
     data = Dataset(spark, data_dir)
     curves = sweep.sweep_curves(data.bars(), data.read("param_grid"))
     drawdowns = metrics.drawdown(curves, sweep.BY_GRID_RUN, "equity_initial")
-    return approx_quantiles(drawdowns, ["grid_id"], "drawdown", (5, 25, 50, 75), rank_error=0.001)
+    estimates = quantile_estimates("drawdown", (5, 25, 50, 75), rank_error=0.001)
+    return drawdowns.groupBy("grid_id").agg(*estimates)
 
 
 def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:

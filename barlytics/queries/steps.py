@@ -17,7 +17,7 @@ from barlytics.queries.books import full_ledger, priced_positions
 from barlytics.queries.feed import feed_and_catalog, flat_catalog, list_catalog_products
 from barlytics.queries.store import seeded_store
 from barlytics.queries.ticks import clean_ticks
-from barlytics.session import new_work_folder
+from barlytics.session import materialize, new_work_folder
 from barlytics.settings import AVERAGE_LENGTHS, DEFAULT_SETTINGS, WHOLE_HISTORY
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.schemas import BAR_COLUMNS, BAR_KEY
@@ -133,7 +133,7 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     rows, names = feed_and_catalog(data)
     batch = catalog.enrich_with_catalog(feed.newest_versions(rows), names, "inner")
-    return merge.upsert_bars(data.bars(), feed.to_canonical_bars(batch))
+    return merge.upsert_bars(data.bars(), materialize(feed.to_canonical_bars(batch)))
 
 
 def refresh_bars(spark: SparkSession, data_dir: str) -> DataFrame:

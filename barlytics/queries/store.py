@@ -12,7 +12,7 @@ from barlytics.jobs.replay import replay_downloads
 from barlytics.jobs.store import StoreFolders
 from barlytics.operators import feed as feed_ops
 from barlytics.operators import merge, quality, resample, sketches
-from barlytics.plans.refresh import stage_batch
+from barlytics.plans.refresh import refresh_bars, stage_batch
 from barlytics.queries.feed import feed_and_catalog
 from barlytics.session import materialize, new_work_folder
 from barlytics.settings import DEFAULT_SETTINGS, REFRESH_BARS
@@ -140,7 +140,7 @@ def store_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in contracts' histories that a refresh does not reach back far enough to fill."""
     data = Dataset(spark, data_dir)
-    return quality.find_gaps(merge.upsert_bars(data.bars(), staged_batch(data)))
+    return quality.find_gaps(refresh_bars(data.bars(), *feed_and_catalog(data)))
 
 
 def resample_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators import resample
 from barlytics.operators import ticks as tick_ops
-from barlytics.operators.sketches import approx_quantiles
+from barlytics.operators.sketches import quantile_estimates
 from barlytics.session import new_work_folder
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.versioned import publish
@@ -26,13 +26,14 @@ def resample_ticks_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract and day, whether the ticks fit the stored bar's range and volume."""
     data = Dataset(spark, data_dir)
-    return tick_ops.reconcile_with_bars(clean_ticks(data), data.bars())
+    return tick_ops.reconcile_with_bars(data.read("trade_ticks"), data.bars())
 
 
 def approx_slippage_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large tick-to-tick moves per contract, as a guide to its slippage setting."""
     moves = tick_ops.tick_moves(clean_ticks(Dataset(spark, data_dir)))
-    return approx_quantiles(moves, ["symbol"], "move", (50, 90, 99), 0.005, count_as="moves")
+    estimates = quantile_estimates("move", (50, 90, 99), rank_error=0.005, count_as="moves")
+    return moves.groupBy("symbol").agg(*estimates)
 
 
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

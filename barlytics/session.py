@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these. Joins carry no blind broadcast hints: adaptive execution
-# broadcasts a side once it has measured it, and splits skewed partitions otherwise.
+# Results never depend on these. Adaptive execution splits the hot keys of joins that are too
+# large to broadcast, and the cleaner drops materialized rows once nothing refers to them.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlytics.operators.indicators import filter_date_range
+from barlytics.operators.joins import broadcast_if_small
 from barlytics.sources.parquet import conform, require_columns
 from barlytics.sources.schemas import (
     BAR_COLUMNS,
@@ -96,7 +97,8 @@ def scan_bars(
     bars = filter_date_range(conform(bars, BARS, path), start, end)
     for column, wanted in (("product", products), ("symbol", symbols)):
         if isinstance(wanted, DataFrame):
-            bars = bars.join(wanted.toDF(column).distinct(), column, "left_semi")
+            names = broadcast_if_small(wanted.toDF(column).distinct())
+            bars = bars.join(names, column, "left_semi")
         elif wanted is not None:
             bars = bars.where(F.col(column).isin(list(wanted)))
     return bars.select(*BAR_COLUMNS)

@@ -14,6 +14,8 @@ from barlytics.sources.versioned import VersionedTable
 # A table's pending changes are folded into it once so many batches have added theirs.
 COMPACT_AFTER_BATCHES = 64
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class TableStream(ABC):
     """Applies each micro-batch of a stream to tables under ``folder``.
@@ -63,6 +65,8 @@ class TableStream(ABC):
         return self.tables[-1]
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Lets cached rows shrink to few partitions. The batch's session is private to the stream.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
         self.apply_batch(batch, batch_id)
         for table in self.tables:
             table.compact(COMPACT_AFTER_BATCHES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics.operators import feed as feed_ops
 from barlytics.operators.catalog import enrich_with_catalog
+from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.merge import newer_than_stored
 from barlytics.plans.backtest import strategy_positions
 from barlytics.plans.refresh import first_touched_dates
@@ -59,7 +60,7 @@ class CrossoverSignals(FeedUpsert):
 
     def apply_bars(self, bars: DataFrame) -> None:
         super().apply_bars(bars)
-        histories = self.store.read().join(first_touched_dates(bars), "symbol")
+        histories = self.store.read().join(broadcast_if_small(first_touched_dates(bars)), "symbol")
         self.signals.upsert(
             strategy_positions(histories, WHOLE_HISTORY)
             .where(F.isnotnull("feed_seq") & (F.col("trade_date") >= F.col("touched_on")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.temporal import market_date
 from barlytics.operators.feed import latest_bars
 from barlytics.operators.indicators import bias_from
+from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.ticks import usable_ticks
 from barlytics.settings import CROSSOVER_LENGTH
 from barlytics.streaming.base import TableStream, cached
@@ -51,6 +52,7 @@ class LiveBias(TableStream):
         return known if new_days.isEmpty() else known.unionByName(self._stored_averages(new_days))
 
     def _stored_averages(self, days: DataFrame) -> DataFrame:
-        earlier = self.bars.join(days, "symbol").where(F.col("trade_date") < F.col("day"))
+        histories = self.bars.join(broadcast_if_small(days), "symbol")
+        earlier = histories.where(F.col("trade_date") < F.col("day"))
         average = F.when(F.count("close") == self.length, F.avg("close"))
         return latest_bars(earlier, self.length).groupBy("symbol").agg(average.alias("ma"))

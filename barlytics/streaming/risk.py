@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.series import BY_BOOK
 from barlytics.operators.accounting import ledger
 from barlytics.operators.accounts import clean_curves, drawdown_status
+from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.trades import trade_outcomes, with_book_settings
 from barlytics.streaming.base import TableStream, cached
 
@@ -40,6 +41,7 @@ class DrawdownMonitor(TableStream):
         in_order = F.col("since") > F.col("last_date")
         overtaken = known.where(~in_order).select("account_id")
         if not overtaken.isEmpty():
+            overtaken = broadcast_if_small(overtaken)
             replayed = self.history.read().join(overtaken, "account_id", "left_semi")
             values = values.join(overtaken, "account_id", "left_anti").unionByName(replayed)
         return drawdown_status(values, earlier=known.where(in_order).drop("since"))

@@ -38,11 +38,11 @@ class SeenTicks:
         earlier = seen.where(in_reach & (F.col("batch_id") < batch_id))
         return ticks.join(earlier, "tick_id", "left_anti")
 
-    def record(self, ticks: DataFrame, batch_id: int) -> None:
-        """Remember these ticks for later batches."""
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
-        ids = ticks.select("tick_id", stamp, _receipt_day())
-        ids.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.folder)
+    def record(self, batch: DataFrame, batch_id: int) -> None:
+        """Remember the batch's ticks for later batches."""
+        ids = batch.select("tick_id", _receipt_day()).distinct()
+        stamped = ids.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "day")
+        stamped.write.mode("append").partitionBy("day").parquet(self.folder)
 
     def _day_folders(self, batch: DataFrame) -> list[str]:
         existing = files.glob(self.spark, f"{files.escape_glob(self.folder)}/day=*")
@@ -57,7 +57,10 @@ def _receipt_day() -> Column:
 
 
 class TickSummaryStream(TableStream):
-    """Adds each batch's unseen ticks to one table, under a label so that none adds twice."""
+    """Summarizes each batch's unseen ticks and merges that summary into one table.
+
+    Merging adds counts, so it must not happen twice: each version is labelled with its batch.
+    """
 
     table_name: str
     keys: Sequence[str]
@@ -71,20 +74,26 @@ class TickSummaryStream(TableStream):
         label = f"batch-{batch_id}"
         if self.table.labelled(label):
             return
-        with cached(self.seen.unseen(batch, batch_id)) as unseen:
-            self.seen.record(unseen, batch_id)
-            self.add_ticks(unseen, batch, label)
+        summary = self.summarize(self.seen.unseen(batch, batch_id), batch)
+        self.seen.record(batch, batch_id)
+        if self.table.exists():
+            with cached(summary):
+                self.merge(summary, label)
+        else:
+            self.table.publish(summary, label)
+
+    @abstractmethod
+    def summarize(self, unseen: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """What the table would hold if this batch were the only one."""
 
     @abstractmethod
-    def add_ticks(self, unseen: DataFrame, deliveries: DataFrame, label: str) -> None:
-        """Write the batch's effect as one version of the table, under ``label``."""
+    def merge(self, summary: DataFrame, label: str) -> None:
+        """Combine a summary with the stored rows that it touches, as one version of the table."""
 
-    def with_stored_rows(self, partial: DataFrame, time: str) -> DataFrame:
-        """The batch's partial rows and the stored ones of the same keys, which lie no earlier."""
-        if not self.table.exists():
-            return partial
-        recent = self.table.read().where(F.col(time) >= partial.select(F.min(time)).scalar())
-        return partial.unionByName(recent.join(partial, list(self.keys), "left_semi"))
+    def _with_stored_rows(self, summary: DataFrame, time: str) -> DataFrame:
+        """The summary and the stored rows of its keys. Files older than it are skipped."""
+        recent = self.table.read().where(F.col(time) >= summary.select(F.min(time)).scalar())
+        return summary.unionByName(recent.join(summary, list(self.keys), "left_semi"))
 
 
 class MinuteBars(TickSummaryStream):
@@ -93,12 +102,11 @@ class MinuteBars(TickSummaryStream):
     table_name = "minute_bars"
     keys = ("symbol", "bar_start")
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.where(tick_ops.is_usable())
+    def summarize(self, unseen: DataFrame, deliveries: DataFrame) -> DataFrame:
+        return resample.summarize_intervals(tick_ops.usable_ticks(unseen), 60)
 
-    def add_ticks(self, unseen: DataFrame, deliveries: DataFrame, label: str) -> None:
-        partial = resample.summarize_intervals(tick_ops.usable_ticks(unseen), 60)
-        parts = self.with_stored_rows(partial, "bar_start")
+    def merge(self, summary: DataFrame, label: str) -> None:
+        parts = self._with_stored_rows(summary, "bar_start")
         self.table.upsert(resample.merge_summaries(parts, *self.keys), label)
 
     def result(self) -> DataFrame:
@@ -111,21 +119,19 @@ class TradingSessions(TickSummaryStream):
     table_name = "sessions"
     keys = ("symbol", "first_tick")
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.where(tick_ops.is_usable())
+    def summarize(self, unseen: DataFrame, deliveries: DataFrame) -> DataFrame:
+        return resample.summarize_sessions(tick_ops.usable_ticks(unseen))
 
-    def add_ticks(self, unseen: DataFrame, deliveries: DataFrame, label: str) -> None:
-        pause = resample.SESSION_PAUSE_SECONDS
-        parts = resample.summarize_intervals(tick_ops.usable_ticks(unseen), pause).drop("bar_start")
-        neighbours = None
-        if self.table.exists():
-            reach = unseen.groupBy("symbol").agg(
-                (F.min("traded_at") - seconds(pause)).alias("reach")
-            )
-            stored = self.table.read().join(reach, "symbol")
-            neighbours = stored.where(F.col("last.traded_at") >= F.col("reach"))
-            parts = parts.unionByName(neighbours.select(parts.columns))
-        self.table.upsert(resample.merge_into_sessions(parts, pause), label, replacing=neighbours)
+    def merge(self, summary: DataFrame, label: str) -> None:
+        reach = F.min("first.traded_at") - seconds(resample.SESSION_PAUSE_SECONDS)
+        neighbours = (
+            self.table.read()
+            .join(summary.groupBy("symbol").agg(reach.alias("reach")), "symbol")
+            .where(F.col("last.traded_at") >= F.col("reach"))
+            .drop("reach")
+        )
+        merged = resample.merge_into_sessions(summary.unionByName(neighbours))
+        self.table.upsert(merged, label, replacing=neighbours)
 
     def result(self) -> DataFrame:
         return resample.sessions_as_bars(self.table.read())
@@ -136,18 +142,20 @@ class FeedHealth(TickSummaryStream):
 
     table_name = "health"
     keys = ("received_minute",)
+    counts = ("deliveries", "ticks", "unusable", "late", "early")
 
-    def add_ticks(self, unseen: DataFrame, deliveries: DataFrame, label: str) -> None:
-        counts = ["deliveries", "ticks", "unusable", "late", "early"]
-        partial = (
+    def summarize(self, unseen: DataFrame, deliveries: DataFrame) -> DataFrame:
+        return (
             deliveries.select(tick_ops.received_minute().alias("received_minute"))
             .groupBy("received_minute")
             .agg(F.count("*").alias("deliveries"))
             .join(tick_ops.tick_health(unseen), "received_minute", "left")
-            .fillna(0, subset=counts)
+            .fillna(0, subset=self.counts)
         )
-        totals = [F.sum(name).alias(name) for name in counts]
-        minutes = self.with_stored_rows(partial, "received_minute").groupBy("received_minute")
+
+    def merge(self, summary: DataFrame, label: str) -> None:
+        totals = [F.sum(name).alias(name) for name in self.counts]
+        minutes = self._with_stored_rows(summary, "received_minute").groupBy("received_minute")
         self.table.upsert(minutes.agg(*totals, F.max("max_delay").alias("max_delay")), label)
 
     def result(self) -> DataFrame:

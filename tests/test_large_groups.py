@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barlytics.operators import fanout
+from barlytics.functions.series import BY_SYMBOL
+from barlytics.operators import fanout, joins
 from barlytics.operators.components import connected_components
 from barlytics.operators.ordering import exact_median, keep_last, number_rows
 from barlytics.operators.revisions import revision_history
@@ -75,18 +76,19 @@ def test_moves_are_found_across_time_slots(odd, odd_dir):
     assert_same_rows(moves, run_sql(ticks_sql.TICK_MOVES, odd_dir))
 
 
-def test_the_runs_on_a_popular_contract_are_spread_over_tasks(spark, uncoalesced):
+def test_the_runs_on_a_popular_contract_are_spread_over_tasks(spark):
     histories = spark.range(40).selectExpr("id % 4 AS symbol", "id AS bar")
     runs = spark.range(600).selectExpr("if(id < 590, 0, id % 5) AS symbol", "id AS run")
-    attached = fanout.attach_runs(histories, runs, ["symbol"], "run")
+    attached = fanout.attach_runs(histories, runs, BY_SYMBOL, "run")
     assert largest_task_share(attached) < 1 / 3
     assert_same_rows(attached.drop(fanout.SLICE), histories.join(runs, "symbol"))
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
-def test_a_large_grid_reaches_every_contract_once(spark, uncoalesced, max_broadcast):
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_a_large_grid_reaches_every_contract_once(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast)
     bars = spark.range(20).selectExpr("string(id % 2) AS symbol", "id AS bar")
     grid = spark.range(500).toDF("grid_id")
-    attached = fanout.attach_grid(bars, grid, max_broadcast=max_broadcast)
+    attached = fanout.attach_grid(bars, grid)
     assert largest_task_share(attached) < 1 / 3
     assert attached.count() == attached.select("bar", "grid_id").distinct().count() == 20 * 500
