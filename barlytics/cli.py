@@ -16,7 +16,7 @@ from barlytics.jobs import store as store_jobs
 from barlytics.operators import strategies
 from barlytics.operators.catalog import load_catalog
 from barlytics.operators.metrics import format_report
-from barlytics.session import build_session, materialize
+from barlytics.session import build_session
 from barlytics.settings import DEFAULT_SETTINGS, REFRESH_BARS, BacktestSettings
 from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore, scan_bars
@@ -119,6 +119,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     store_jobs.refresh_store(feed, catalog, _folders(args), args.bars, _history(spark, args))
 
 
+@_command("update", "feed", "catalog", "store", "bars")
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Like refresh, but write only the bars that change."""
+    store = BarStore(spark, args.store)
+    store_jobs.update_store(_feed(spark, args), _catalog(spark, args), store, args.bars)
+
+
+@_command("compact", "store")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes of updates and streams into a new full version of the store."""
+    BarStore(spark, args.store).compact()
+
+
 @_command("restore", "store", "snapshots", "number")
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Roll the store back to a snapshot."""
@@ -258,7 +271,7 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
-    return materialize(load_catalog(read_catalog_documents(spark, args.catalog)))
+    return load_catalog(read_catalog_documents(spark, args.catalog))
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame | None:

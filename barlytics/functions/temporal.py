@@ -12,6 +12,9 @@ from barlytics.functions.numeric import as_column
 # The market keeps UTC+8 all year.
 MARKET_OFFSET_HOURS = 8
 
+# Trades from this local hour on are in the night session.
+NIGHT_SESSION_HOUR = 18
+
 # yyyy-MM-dd, and any of yyyy-MM-dd, yyyy/MM/dd and yyyyMMdd. There is no year 0.
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _EXPORT_DATE = r"\A([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})\z"
@@ -39,6 +42,12 @@ def market_date(utc: Column | str) -> Column:
     return market_time(utc).cast("date")
 
 
+def trading_date(utc: Column | str) -> Column:
+    """The day on which a trade settles: a night session belongs to the next weekday."""
+    day = market_time(utc, MARKET_OFFSET_HOURS + 24 - NIGHT_SESSION_HOUR).cast("date")
+    return F.when(F.weekday(day) < 5, day).otherwise(F.next_day(day, "Mon"))
+
+
 def seconds(count: int) -> Column:
     """A fixed interval."""
     return F.make_dt_interval(secs=F.lit(count))

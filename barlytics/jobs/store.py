@@ -74,12 +74,28 @@ def refresh_store(
     current = _current_bars(store, history)
     snapshot_bars(current, folders.snapshots)
     batch = stage_feed(feed, catalog, folders.staging, bars_per_symbol)
-    report = _describe_refresh(batch, current)
+    report = _describe_changes(merge.change_log(batch, current))
     store.publish(merge.upsert_bars(current, batch), label)
     log.info("refreshed %s: %s", folders.store, report)
     return report
 
 
+def update_store(
+    feed: DataFrame, catalog: DataFrame, store: BarStore, bars_per_symbol: int = REFRESH_BARS
+) -> RefreshReport:
+    """Refresh the store by writing only the bars that are new or corrected.
+
+    Readers see the same rows as after `refresh_store`, but the history is neither copied nor
+    rewritten. No snapshot is needed, since the version before stays readable as it is.
+    """
+    batch = materialize(stage_batch(feed, catalog, bars_per_symbol))
+    changes = materialize(merge.change_log(batch, _current_bars(store, None)))
+    store.upsert(batch.join(changes.where(F.col("action") != "same"), store.keys, "left_semi"))
+    report = _describe_changes(changes)
+    log.info("updated %s: %s", store.root, report)
+    return report
+
+
 def stage_feed(
     feed: DataFrame, catalog: DataFrame, staging: str, bars_per_symbol: int = REFRESH_BARS
 ) -> DataFrame:
@@ -138,9 +154,9 @@ def _current_bars(store: BarStore, history: DataFrame | None) -> DataFrame:
     return store.spark.createDataFrame([], ddl(BARS)) if history is None else history
 
 
-def _describe_refresh(batch: DataFrame, history: DataFrame) -> RefreshReport:
+def _describe_changes(change_log: DataFrame) -> RefreshReport:
     action, product = F.col("action"), F.col("product")
-    counts = merge.change_log(batch, history).select(
+    counts = change_log.select(
         F.count_distinct(product),
         F.count_distinct(F.when(action != "same", product)),
         F.count_if(action == "insert"),

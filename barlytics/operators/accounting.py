@@ -196,7 +196,7 @@ def equity_returns(accounted: DataFrame) -> DataFrame:
     """Add each bar's return as ``change_auto`` and ``change_initial``, 0 where it is unknown.
 
     Within a trade both compare with the previous bar. On a trade's first bar ``initial`` compares
-    with ``initial_cash``, so closed trades compound; use it to judge a strategy. ``auto`` does so
+    with ``initial_cash``, so closed trades compound; use it to assess a strategy. ``auto`` does so
     only in a series whose very first bar opens a trade. In any other it compares with the
     previous trade's last value, which erases that trade's result at every reversal.
     """

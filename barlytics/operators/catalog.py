@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.ordering import keep_last, number_rows
+from barlytics.session import materialize
 
 _ENTRY_FIELDS = ("exchange", "product", "symbol")
 
@@ -66,8 +68,9 @@ def resolve_catalog(entries: DataFrame) -> DataFrame:
 
 
 def load_catalog(documents: DataFrame) -> DataFrame:
-    """The flat catalog of a table of documents."""
-    return resolve_catalog(catalog_entries(parse_documents(documents)))
+    """The flat catalog, ready for joins: parsed once, and marked for broadcast if it is small."""
+    flat = resolve_catalog(catalog_entries(parse_documents(documents)))
+    return broadcast_if_small(materialize(flat))
 
 
 def list_products(entries: DataFrame) -> DataFrame:
@@ -83,10 +86,7 @@ def list_products(entries: DataFrame) -> DataFrame:
 
 
 def enrich_with_catalog(rows: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``exchange`` and ``product`` by symbol: null for an unknown one, unless ``how`` is inner.
-
-    The catalog grows with the market, so Spark decides from its size whether to broadcast it.
-    """
+    """Add ``exchange`` and ``product``. An unknown symbol gets nulls, unless ``how`` is inner."""
     return rows.join(catalog.select("symbol", "exchange", "product"), "symbol", how)
 
 

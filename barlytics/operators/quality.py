@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.numeric import positive, rounded
+from barlytics.functions.numeric import positive
 from barlytics.functions.series import BY_SYMBOL, CALENDAR
 from barlytics.operators.feed import is_incomplete
+from barlytics.operators.rolls import JUMP_THRESHOLD, is_jump
 from barlytics.sources.schemas import PRICE_COLUMNS
 
-# An open this far from the previous close is a jump, most often a roll to the next contract.
-JUMP_THRESHOLD = 0.05
-
 
 def audit_bars(bars: DataFrame, jump_threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """Count, per symbol, the bars that would mislead a back-test. One bar can have many faults."""
     close, previous_close, place = F.col("close"), F.col("previous_close"), F.col("place")
-    opening_gap = F.abs(F.try_divide("open", positive(previous_close)) - 1)
+    opening_ratio = F.col("open") / positive(previous_close)
     high_too_low = F.col("high") < F.greatest("low", "open", "close")
     low_too_high = F.col("low") > F.least("open", "close")
     freeze_start = BY_SYMBOL.carried(F.when(~close.eqNullSafe(previous_close), place))
@@ -32,7 +30,7 @@ def audit_bars(bars: DataFrame, jump_threshold: float = JUMP_THRESHOLD) -> DataF
             F.count_if(F.least(*PRICE_COLUMNS) <= 0).alias("nonpositive"),
             F.count_if(high_too_low | low_too_high).alias("inconsistent"),
             F.count_if(F.col("volume") <= 0).alias("bad_volume"),
-            F.count_if(rounded(opening_gap) > jump_threshold).alias("jumps"),
+            F.count_if(is_jump(opening_ratio, jump_threshold)).alias("jumps"),
             F.max("freeze").alias("longest_freeze"),
         )
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +67,9 @@ def _bar_start(local_time: Column | str, length_seconds: int) -> Column:
     return interval_start(local_time, length_seconds)
 
 
-def daily_bars(ticks: DataFrame) -> DataFrame:
-    """One bar per symbol and market day with a clean tick."""
-    summaries = summarize_ticks(ticks, market_date("traded_at").alias("trade_date"), "symbol")
+def daily_bars(ticks: DataFrame, day_of: Callable[[str], Column] = market_date) -> DataFrame:
+    """One bar per symbol and day with a clean tick. ``day_of`` says which day a time belongs to."""
+    summaries = summarize_ticks(ticks, day_of("traded_at").alias("trade_date"), "symbol")
     return summaries_as_bars(summaries, "symbol", "trade_date")
 
 
@@ -82,9 +82,12 @@ def intraday_bar_sets(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Bars of several lengths, told apart by ``bar_seconds``. Ticks are aggregated only once."""
     unit = math.gcd(*lengths)
     shortest = intraday_bars(ticks, unit)
-    bar_sets = [shortest if length == unit else longer_bars(shortest, length) for length in lengths]
-    labelled = [bars.select(F.lit(n).alias("bar_seconds"), "*") for n, bars in zip(lengths, bar_sets)]
-    return reduce(DataFrame.unionByName, labelled)
+
+    def bar_set(length: int) -> DataFrame:
+        bars = shortest if length == unit else longer_bars(shortest, length)
+        return bars.select(F.lit(length).alias("bar_seconds"), "*")
+
+    return reduce(DataFrame.unionByName, map(bar_set, lengths))
 
 
 def longer_bars(bars: DataFrame, length_seconds: int) -> DataFrame:

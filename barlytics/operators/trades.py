@@ -68,6 +68,32 @@ def trade_statistics(blotter: DataFrame, series: Series = BY_BOOK) -> DataFrame:
     )
 
 
+def cost_attribution(ledger: DataFrame, series: Series = BY_BOOK) -> DataFrame:
+    """Split the settled trades' result into the price move and what it cost to trade it.
+
+    ``net_profit`` is ``gross_profit`` less slippage, fees and liquidation losses. A liquidated
+    trade counts only under the last, with all of its capital.
+    """
+    terms, lots, liquidated = Terms.of_row(), F.col("lots"), F.col("liquidated")
+    slipped = 2 * terms.notional(terms.slippage, lots)
+
+    def unless_liquidated(amount: Column) -> Column:
+        return F.sum(F.when(liquidated, 0.0).otherwise(amount))
+
+    return (
+        ledger.where(F.col("is_close") & F.isnotnull("net_value"))
+        .groupBy(*series.keys)
+        .agg(
+            F.count("*").alias("trades"),
+            unless_liquidated(F.col("profit") + slipped).alias("gross_profit"),
+            unless_liquidated(slipped).alias("slippage_cost"),
+            unless_liquidated(F.col("entry_fee") + F.col("exit_fee")).alias("fees"),
+            F.sum(F.when(liquidated, terms.initial_cash).otherwise(0.0)).alias("liquidation_loss"),
+            F.sum(F.col("net_value") - terms.initial_cash).alias("net_profit"),
+        )
+    )
+
+
 def trade_outcomes(ledger: DataFrame, series: Series = BY_BOOK) -> DataFrame:
     """One row per trade with the date, margin ratio and cause of its liquidation, if any."""
     liquidated_on = F.when(F.col("liquidated"), F.col(series.time))

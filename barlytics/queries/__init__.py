@@ -19,7 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def by_name() -> dict[str, Query]:
     """Every public function of this package that takes ``(spark, data_dir)``."""
-    modules = [import_module(f".{found.name}", __name__) for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f".{name}", __name__) for _, name, _ in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

@@ -133,8 +133,9 @@ SELECT grid_id, drawdown FROM ({drawdowns(_SWEEP_CURVES, "grid_id, symbol", "equ
 _COMPOUNDED_SWEEP = report(_SWEEP_CURVES, "grid_id, symbol", "equity_initial")
 
 BEST_PARAMETERS = f"""
-SELECT symbol, row_number() OVER (
-           PARTITION BY symbol ORDER BY round(return_drawdown_ratio, 6) DESC, grid_id)::INT AS place,
+SELECT symbol,
+       row_number() OVER (PARTITION BY symbol
+                          ORDER BY round(return_drawdown_ratio, 6) DESC, grid_id)::INT AS place,
        grid_id, n, annual_return, max_drawdown, return_drawdown_ratio
 FROM ({_COMPOUNDED_SWEEP}) JOIN param_grid USING (grid_id)
 WHERE liquidations = 0 AND return_drawdown_ratio IS NOT NULL QUALIFY place <= 3"""

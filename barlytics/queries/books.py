@@ -50,6 +50,11 @@ def trade_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.trade_statistics(trade_blotter(spark, data_dir))
 
 
+def trade_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each book's result went to slippage, to fees and to liquidations."""
+    return trades.cost_attribution(full_ledger(Dataset(spark, data_dir)))
+
+
 def daily_margin_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots, notional and margin over all books, per contract and day."""
     return trades.margin_exposure(full_ledger(Dataset(spark, data_dir)))

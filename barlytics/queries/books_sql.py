@@ -45,6 +45,17 @@ SELECT book_id, count(*) AS trades, count(*) FILTER (won) AS wins,
 FROM (SELECT *, count(*) FILTER (lost) OVER (PARTITION BY book_id, spell) AS streak FROM settled)
 GROUP BY book_id"""
 
+COST_ATTRIBUTION = f"""
+SELECT book_id, count(*) AS trades,
+       sum(if(liquidated, 0, quantity * (next_open - first_open) * side)) AS gross_profit,
+       sum(if(liquidated, 0, 2 * quantity * slippage)) AS slippage_cost,
+       sum(if(liquidated, 0, entry_fee + exit_fee)) AS fees,
+       sum(if(liquidated, initial_cash, 0)) AS liquidation_loss,
+       gross_profit - slippage_cost - fees - liquidation_loss AS net_profit
+FROM (SELECT *, first_value(open) OVER (PARTITION BY book_id, start_time ORDER BY trade_date)
+                    AS first_open FROM ({FULL_LEDGER}))
+WHERE is_close AND net_value IS NOT NULL GROUP BY book_id"""
+
 MARGIN_EXPOSURE = f"""
 SELECT symbol, trade_date, count(*) AS books, sum(if(side = 1, lots, 0))::BIGINT AS long_lots,
        sum(if(side = -1, lots, 0))::BIGINT AS short_lots, sum(quantity * close) AS gross_notional,

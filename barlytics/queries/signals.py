@@ -43,7 +43,7 @@ def crossover_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positions_from_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outside strategies' sparse signals as daily positions, acted on at once or on the next bar."""
+    """Outside strategies' signals as daily positions, acted on at once or on the next bar."""
     data = Dataset(spark, data_dir)
     return (
         signals_on_bars(data.read("strategy_signals"), data.bars())

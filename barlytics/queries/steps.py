@@ -14,7 +14,7 @@ from barlytics.operators.resample import SECONDS_PER_DAY, intraday_bars
 from barlytics.plans import backtest, refresh, sweep
 from barlytics.queries.accounts import account_curves
 from barlytics.queries.books import full_ledger, priced_positions
-from barlytics.queries.feed import feed_and_catalog, flat_catalog, list_catalog_products
+from barlytics.queries.feed import feed_and_catalog, list_catalog_products
 from barlytics.queries.store import seeded_store
 from barlytics.queries.ticks import clean_ticks
 from barlytics.session import materialize, new_work_folder
@@ -37,7 +37,8 @@ def scan_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The look-up from contract code to exchange and product name."""
-    return flat_catalog(Dataset(spark, data_dir)).select("symbol", "exchange", "product")
+    parsed = catalog.parse_documents(Dataset(spark, data_dir).read("catalog_docs"))
+    return catalog.resolve_catalog(catalog.catalog_entries(parsed)).drop("catalog_id", "entries")
 
 
 def write_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from barlytics.jobs import store as store_jobs
 from barlytics.jobs.replay import replay_downloads
 from barlytics.jobs.store import StoreFolders
 from barlytics.operators import feed as feed_ops
-from barlytics.operators import merge, quality, resample, sketches
+from barlytics.operators import merge, quality, resample, rolls, sketches
 from barlytics.plans.refresh import refresh_bars, stage_batch
 from barlytics.queries.feed import feed_and_catalog
 from barlytics.session import materialize, new_work_folder
@@ -30,6 +30,14 @@ def refresh_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return BarStore(spark, folders.store).bars()
 
 
+def incremental_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same refreshed store, reached by writing only the bars that change."""
+    data = Dataset(spark, data_dir)
+    store = seeded_store(data)
+    store_jobs.update_store(*feed_and_catalog(data), store)
+    return store.bars()
+
+
 def stage_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, named bars that a refresh would merge, as read back from staging."""
     feed, catalog = feed_and_catalog(Dataset(spark, data_dir))
@@ -40,7 +48,6 @@ def replay_refreshes_with_restart(spark: SparkSession, data_dir: str) -> DataFra
     """The store after one refresh per download, by a run that stops and another that resumes."""
     data = Dataset(spark, data_dir)
     feed, catalog = feed_and_catalog(data)
-    catalog = materialize(catalog)
     store = seeded_store(data)
     journal = VersionedTable(spark, new_work_folder(spark, "applied-downloads"))
     replay_downloads(feed, catalog, store, journal, stop_after_steps=1)
@@ -143,6 +150,11 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_gaps(refresh_bars(data.bars(), *feed_and_catalog(data)))
 
 
+def roll_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars with earlier prices scaled so that the jumps at contract rolls vanish."""
+    return rolls.back_adjust(Dataset(spark, data_dir).bars())
+
+
 def resample_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars rolled up to weeks and months."""
     return resample.calendar_bars(Dataset(spark, data_dir).bars())

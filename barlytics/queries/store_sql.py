@@ -115,6 +115,17 @@ SELECT symbol, lag(trade_date) OVER w AS bar_before, trade_date AS bar_after,
 FROM (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS day_no FROM ({REFRESHED_STORE}))
 WINDOW w AS (PARTITION BY symbol ORDER BY trade_date) QUALIFY missing_days > 0"""
 
+ROLL_ADJUSTED_BARS = f"""
+WITH gaps AS (
+    SELECT *, CASE WHEN open > 0 AND lag(close) OVER w > 0 THEN open / lag(close) OVER w END AS gap
+    FROM ({STORED_BARS}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+SELECT trade_date, exchange, product, symbol, open * adjustment AS open, high * adjustment AS high,
+       low * adjustment AS low, close * adjustment AS close, volume, adjustment
+FROM (SELECT *, coalesce(product(gap) FILTER (round(abs(gap - 1), 9) > 0.05) OVER (
+                    PARTITION BY symbol ORDER BY trade_date
+                    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjustment
+      FROM gaps)"""
+
 WEEKLY_AND_MONTHLY_BARS = f"""
 SELECT period, symbol, date_trunc(period, trade_date)::DATE AS period_start,
        arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,

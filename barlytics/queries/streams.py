@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.queries.feed import flat_catalog
 from barlytics.queries.store import seeded_store
-from barlytics.session import materialize, new_work_folder
+from barlytics.session import new_work_folder
 from barlytics.sources.dataset import Dataset
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
 from barlytics.streaming.live_bias import LiveBias
@@ -17,7 +17,7 @@ from barlytics.streaming.ticks import FeedHealth, MinuteBars, TradingSessions
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after all landed feed rows have streamed into it."""
     data = Dataset(spark, data_dir)
-    catalog = materialize(flat_catalog(data))
+    catalog = flat_catalog(data)
     stream = FeedUpsert(seeded_store(data), catalog, new_work_folder(spark, "feed-stream"))
     return stream.catch_up(data.stream("feed_bars"))
 
@@ -25,7 +25,7 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crossover signal of every streamed bar, warmed up on the stored history."""
     data = Dataset(spark, data_dir)
-    catalog = materialize(flat_catalog(data))
+    catalog = flat_catalog(data)
     stream = CrossoverSignals(seeded_store(data), catalog, new_work_folder(spark, "signal-stream"))
     return stream.catch_up(data.stream("feed_bars"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlytics.functions.temporal import trading_date
 from barlytics.operators import resample
 from barlytics.operators import ticks as tick_ops
 from barlytics.operators.sketches import quantile_estimates
@@ -18,6 +19,11 @@ def resample_ticks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(bars, new_work_folder(spark, "tick-bars"))
 
 
+def resample_ticks_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars as exchanges count them, each opening with the night session before its day."""
+    return resample.daily_bars(clean_ticks(Dataset(spark, data_dir)), trading_date)
+
+
 def resample_ticks_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute, five-minute and hourly bars."""
     return resample.intraday_bar_sets(clean_ticks(Dataset(spark, data_dir)), (60, 300, 3600))

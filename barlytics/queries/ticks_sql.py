@@ -28,6 +28,12 @@ DAILY_TICK_BARS = f"""
 SELECT symbol, bar_start::DATE AS trade_date, open, high, low, close, volume, ticks
 FROM ({DAY_LONG_BARS})"""
 
+TRADING_DAY_BARS = f"""
+SELECT symbol, due + CASE isodow(due) WHEN 6 THEN 2 WHEN 7 THEN 1 ELSE 0 END AS trade_date,
+       {TICK_PRICES}, sum(traded) AS volume, count(*) AS ticks
+FROM (SELECT *, local_time::DATE + (hour(local_time) >= 18)::INT AS due FROM ({CLEAN_TICKS}))
+GROUP BY ALL"""
+
 INTRADAY_BARS = " UNION ALL ".join(
     f"SELECT {seconds} AS bar_seconds, * FROM ({tick_bars(seconds)})" for seconds in (60, 300, 3600)
 )

@@ -98,13 +98,6 @@ class VersionedTable:
         untouched = rows.join(changes, self.keys, "left_anti")
         return untouched.select(rows.columns).unionByName(current.select(rows.columns))
 
-    def read_version(self, version: Version) -> DataFrame:
-        """Only the rows that one version wrote."""
-        if version.is_full:
-            return self._scan([version.path])
-        changes = self._scan([version.path], with_change_columns=True)
-        return changes.where(~F.col("_withdrawn")).drop("_withdrawn", "_version")
-
     def compact(self, min_changes: int = 1) -> None:
         """Fold the pending changes into a new full version, if there are at least so many."""
         if len(self._live_versions()) > min_changes:

@@ -19,7 +19,8 @@ from barlytics.sources.dataset import TABLES
 from barlytics.sources.schemas import PRICE_COLUMNS, VALUE_COLUMNS
 from tests.rows import arrow_table, nanos
 
-BAD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5)
+MISSING = (None, math.nan, math.inf, -math.inf)
+BAD_NUMBERS = (*MISSING, 0.0, -0.0, -3.5)
 MONEY = asdict(Money())
 
 # Every fifth day for ten years, and every day in the last months.
@@ -273,7 +274,7 @@ def _account_values(random: Random) -> list[dict]:
         walk = [1.0]
         for _ in range(150):
             walk.append(round(walk[-1] * random.gauss(1, 0.02), 2))
-        curves.append([random.choice(BAD_NUMBERS[:4]) if random.random() < 0.05 else v for v in walk])
+        curves.append([random.choice(MISSING) if random.random() < 0.05 else v for v in walk])
     rows = []
     for account_id, curve in enumerate(curves):
         day = date(2019, 12, 28)

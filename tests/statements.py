@@ -39,6 +39,8 @@ JOBS = [
     (store.store_quality_audit, store_sql.QUALITY_AUDIT),
     (store.missing_bar_gaps, store_sql.BAR_GAPS),
     (store.resample_weekly_monthly, store_sql.WEEKLY_AND_MONTHLY_BARS),
+    (store.incremental_store_refresh, store_sql.REFRESHED_STORE),
+    (store.roll_adjusted_bars, store_sql.ROLL_ADJUSTED_BARS),
     (feed.load_contract_catalog, feed_sql.CONTRACT_CATALOG),
     (feed.list_catalog_products, feed_sql.CATALOG_PRODUCTS),
     (feed.list_feed_symbols, feed_sql.FEED_SYMBOLS),
@@ -50,6 +52,7 @@ JOBS = [
     (ticks.resample_ticks_intraday, ticks_sql.INTRADAY_BARS),
     (ticks.reconcile_ticks_with_bars, ticks_sql.TICKS_AGAINST_BARS),
     (ticks.approx_busiest_symbols, ticks_sql.BUSIEST_SYMBOLS),
+    (ticks.resample_ticks_trading_day, ticks_sql.TRADING_DAY_BARS),
     (signals.indicator_table, signals_sql.INDICATORS),
     (signals.incremental_indicator_update, signals_sql.UPDATED_INDICATORS),
     (signals.crossover_positions, signals_sql.CROSSOVER_POSITIONS),
@@ -81,6 +84,7 @@ JOBS = [
     (books.trade_blotter, books_sql.TRADE_BLOTTER),
     (books.trade_statistics, books_sql.TRADE_STATISTICS),
     (books.daily_margin_exposure, books_sql.MARGIN_EXPOSURE),
+    (books.trade_cost_attribution, books_sql.COST_ATTRIBUTION),
     (accounts.equity_report, accounts_sql.EQUITY_REPORT),
     (accounts.equity_report_formatted, accounts_sql.FORMATTED_EQUITY_REPORT),
     (accounts.drawdown_series, accounts_sql.DRAWDOWN_SERIES),

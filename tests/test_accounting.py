@@ -154,8 +154,8 @@ def test_the_ledger_agrees_with_a_loop_over_bars(spark, books):
         for book_id, bars in enumerate(books)
     ]
     positions = frame(spark, (bar for bars in books for bar in bars), schemas.POSITIONS)
-    in_trade = accounting.ledger(accounting.with_money(positions, money), BY_BOOK).where("side != 0")
-    got = records(in_trade, "book_id", "trade_date")
+    ledger = accounting.ledger(accounting.with_money(positions, money), BY_BOOK)
+    got = records(ledger.where("side != 0"), "book_id", "trade_date")
     trades = [trade for bars in books for trade in trades_of(bars)]
     expected = [row for trade in trades for row in walk_trade(trade, asdict(money))]
     for row, wanted in zip(got, expected, strict=True):

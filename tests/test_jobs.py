@@ -91,6 +91,15 @@ def test_a_refresh_can_be_repeated_and_rolled_back(spark, history, feed, catalog
         store_jobs.restore_snapshot(store, folders.snapshots, number=3)
 
 
+def test_an_update_writes_only_the_bars_that_change(spark, history, feed, catalog, folders):
+    store = BarStore(spark, folders.store)
+    store.publish(history)
+    report = store_jobs.update_store(feed, catalog, store)
+    assert (report, closes(store.bars())) == (RefreshReport(3, 2, 2, 1), REFRESHED)
+    assert spark.read.parquet(store.versions()[-1].path).count() == 3
+    assert closes(store.bars(as_of=1)) == closes(history)
+
+
 def test_an_empty_feed_leaves_the_store_as_it_is(spark, history, feed, catalog, folders):
     report = store_jobs.refresh_store(feed.limit(0), catalog, folders, history=history)
     assert report == RefreshReport(0, 0, 0, 0)
@@ -106,7 +115,7 @@ def test_a_failed_snapshot_blocks_the_refresh(spark, history, feed, catalog, fol
     assert closes(store.bars()) == closes(history)
 
 
-def test_staging_keeps_the_latest_dates_and_nothing_of_earlier_batches(spark, feed, catalog, folders):
+def test_staging_keeps_the_latest_dates_and_no_earlier_batch(spark, feed, catalog, folders):
     store_jobs.stage_feed(feed, catalog, folders.staging)
     store_jobs.stage_feed(feed, catalog, folders.staging, bars_per_symbol=1)
     assert closes(published(spark, folders.staging)) == [("A", 3, 13), ("B", 1, 20)]
@@ -228,8 +237,8 @@ def test_a_sweep_runs_the_callers_strategy_with_the_callers_parameters(odd, tmp_
 def test_unusable_supplied_signals_are_reported(spark, history, tmp_path):
     given = [("A", 1, 1), ("A", 2, 99), ("A", 3, 1), ("a", 1, 1), ("B", 1, None)]
     rows = [
-        {"signal_id": place, "strategy": "s", "symbol": symbol, "trade_date": day(n), "signal": side}
-        for place, (symbol, n, side) in enumerate(given)
+        {"signal_id": place, "strategy": "s", "symbol": symbol, "trade_date": day(n), "signal": to}
+        for place, (symbol, n, to) in enumerate(given)
     ]
     backtests.run_supplied_signals(history, frame(spark, rows * 2, schemas.SIGNALS), str(tmp_path))
     problems = published(spark, tmp_path / "doubtful_signals").select("signal_id", "problem")

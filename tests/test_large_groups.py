@@ -14,7 +14,16 @@ from barlytics.operators.components import connected_components
 from barlytics.operators.ordering import exact_median, keep_last, number_rows
 from barlytics.operators.revisions import revision_history
 from barlytics.operators.ticks import clean_ticks, tick_moves
-from barlytics.queries import feed_sql, ticks_sql
+from barlytics.queries import (
+    backtests,
+    backtests_sql,
+    feed_sql,
+    signals,
+    signals_sql,
+    store,
+    store_sql,
+    ticks_sql,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -44,7 +53,9 @@ def test_rows_are_numbered_across_range_partitions(spark, uncoalesced):
     assert_same_rows(number_rows(rows, ["level", "id"], ["day"]), expected)
 
 
-@pytest.mark.parametrize("value", ["sin(id)", "double(id % 2)", "if(id % 5 = 0, null, cos(id % 90))"])
+@pytest.mark.parametrize(
+    "value", ["sin(id)", "double(id % 2)", "if(id % 5 = 0, null, cos(id % 90))"]
+)
 def test_the_median_is_exact_for_groups_of_any_size(spark, value):
     rows = spark.range(1, 150_000).selectExpr("int(log(id) * 2) AS size", f"{value} AS value")
     expected = rows.dropna().groupBy("size").agg(F.median("value").alias("median"))
@@ -52,8 +63,9 @@ def test_the_median_is_exact_for_groups_of_any_size(spark, value):
 
 
 def test_the_last_row_wins_whole_and_null_keys_are_one_key(spark):
-    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None), (None, 3, 6), (None, 4, 7)], list("ksv"))
-    kept = keep_last(rows, ["k"], "s", count_as="lines").orderBy("s")
+    lines = [("a", 1, 5), ("a", 2, None), (None, 3, 6), (None, 4, 7)]
+    rows = spark.createDataFrame(lines, ["key", "line", "value"])
+    kept = keep_last(rows, ["key"], "line", count_as="lines").orderBy("line")
     assert [tuple(row) for row in kept.collect()] == [("a", 2, None, 2), (None, 4, 7, 2)]
 
 
@@ -76,6 +88,21 @@ def test_moves_are_found_across_time_slots(odd, odd_dir):
     assert_same_rows(moves, run_sql(ticks_sql.TICK_MOVES, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (store.refresh_bar_store, store_sql.REFRESHED_STORE),
+        (store.scan_bar_store, store_sql.REQUESTED_BARS),
+        (signals.bias_quintile_returns, signals_sql.BIAS_QUINTILE_RETURNS),
+        (backtests.sweep_leaderboard, backtests_sql.LEADERBOARD),
+    ],
+    ids=["refresh", "scan", "ranking", "sweep"],
+)
+def test_results_hold_when_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
+
+
 def test_the_runs_on_a_popular_contract_are_spread_over_tasks(spark):
     histories = spark.range(40).selectExpr("id % 4 AS symbol", "id AS bar")
     runs = spark.range(600).selectExpr("if(id < 590, 0, id % 5) AS symbol", "id AS run")

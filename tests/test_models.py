@@ -60,7 +60,8 @@ def test_the_direction_model_matches_a_newton_fit_on_held_out_bars(spark, data_d
     fit = np.zeros(x.shape[1])
     for _ in range(20):
         p = 1 / (1 + np.exp(-x[train] @ fit))
-        fit += np.linalg.solve((x[train].T * p * (1 - p)) @ x[train], x[train].T @ (went_up[train] - p))
+        curvature = (x[train].T * p * (1 - p)) @ x[train]
+        fit += np.linalg.solve(curvature, x[train].T @ (went_up[train] - p))
 
     got = queries.next_bar_direction_model(spark, data_dir).toPandas()
     got = got.sort_values(["symbol", "trade_date"])

@@ -8,8 +8,8 @@ import pytest
 
 from barlytics.plans import backtest, sweep
 from barlytics.queries import backtests, books, signals, store
-from barlytics.sources.bar_store import scan_bars
 from barlytics.queries.store import seeded_store
+from barlytics.sources.bar_store import scan_bars
 from tests.rows import day
 
 
@@ -21,7 +21,10 @@ def plan_of(spark, capsys):
         rows.explain()
         return capsys.readouterr().out
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield explain

@@ -55,7 +55,7 @@ def deliveries(rows):
     places = range(rows.num_rows)
     punctual = [place for place in places if place % 7]
     half = len(punctual) // 2
-    parts = punctual[:half], punctual[half:], places[::7], places[: half : 5]
+    parts = punctual[:half], punctual[half:], places[::7], places[:half:5]
     return [rows.take(list(part)) for part in parts]
 
 
@@ -97,7 +97,7 @@ def test_late_rows_repeats_and_a_crash_leave_no_trace(kind, spark, odd, tmp_path
 
 def test_a_late_tick_joins_two_sessions(spark, tmp_path):
     def ticks(*minutes):
-        times = {minute: datetime(2025, 3, 18, 15) + timedelta(minutes=minute) for minute in minutes}
+        times = {n: datetime(2025, 3, 18, 15) + timedelta(minutes=n) for n in minutes}
         rows = [
             {"tick_id": n, "symbol": "A", "traded_at": time, "received_at": time, "price": n + 1}
             for n, time in times.items()

@@ -30,8 +30,8 @@ def test_reinvested_capital_passes_from_trade_to_trade(spark, data_dir, books):
         for trade in trades_of(bars):
             last = settle_trade(trade, money, initial_cash=capital)
             after = capital if last["net_value"] is None else last["net_value"]
-            start = trade[0]["trade_date"]
-            expected.append([money["book_id"], start, capital, last["lots"], last["liquidated"], after])
+            key = money["book_id"], trade[0]["trade_date"]
+            expected.append([*key, capital, last["lots"], last["liquidated"], after])
             capital = after
     got = records(queries.reinvested_trade_capital(spark, data_dir), "book_id", "start_time")
     assert [list(row.values()) for row in got] == expected
