@@ -141,7 +141,7 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 @_command("replay", "feed", "catalog", "store", "journal", "bars")
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Apply a backlog of downloads, each as a refresh of its own."""
-    store, journal = BarStore(spark, args.store), VersionedTable(spark, args.journal)
+    store, journal = BarStore(spark, args.store), replay.DownloadJournal(spark, args.journal)
     replay.replay_downloads(_feed(spark, args), _catalog(spark, args), store, journal, args.bars)
 
 

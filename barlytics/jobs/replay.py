@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators.merge import newer_than_stored
 from barlytics.plans.refresh import stage_downloads
@@ -22,11 +22,22 @@ DOWNLOADS_PER_STEP = 10
 MAX_STEPS = 32
 
 
+class DownloadJournal(VersionedTable):
+    """The durable record of the downloads that have been applied to a store."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, ["fetched_at"])
+
+    def lacking(self, downloads: DataFrame) -> DataFrame:
+        """Those of the downloads that are not recorded yet."""
+        return downloads.join(self.read(), self.keys, "left_anti") if self.exists() else downloads
+
+
 def replay_downloads(
     feed: DataFrame,
     catalog: DataFrame,
     store: BarStore,
-    journal: VersionedTable,
+    journal: DownloadJournal,
     bars_per_symbol: int = REFRESH_BARS,
     downloads_per_step: int = DOWNLOADS_PER_STEP,
     stop_after_steps: int | None = None,
@@ -38,16 +49,10 @@ def replay_downloads(
     rewritten once, when the backlog is cleared. Returns the number of downloads still waiting.
     """
     downloads = materialize(feed.select("fetched_at").distinct())
-
-    def waiting() -> DataFrame:
-        if not journal.exists():
-            return downloads
-        return downloads.join(journal.read(), "fetched_at", "left_anti")
-
-    backlog = waiting().count()
+    backlog = journal.lacking(downloads).count()
     step_size = max(downloads_per_step, math.ceil(backlog / MAX_STEPS))
     for _ in range(0, backlog, step_size)[:stop_after_steps]:
-        step = materialize(waiting().orderBy("fetched_at").limit(step_size))
+        step = materialize(journal.lacking(downloads).orderBy("fetched_at").limit(step_size))
         rows = feed.join(step, "fetched_at", "left_semi")
         batch = materialize(stage_downloads(rows, catalog, bars_per_symbol))
         if store.exists():

@@ -22,8 +22,8 @@ from barlytics.session import materialize
 # Covariances between different contracts are shrunk by this factor, which makes the answer unique.
 SHRINKAGE = 0.9
 
-# An exchange with more returns than this, a few hundred megabytes in all, is not given to one task.
-MAX_RETURNS_PER_TASK = 5_000_000
+# An exchange with more returns than this, about 100 MB in all, is not given to one task.
+MAX_RETURNS_PER_TASK = 2_000_000
 
 _TOLERANCE = 1e-11
 _WEIGHTS_SCHEMA = "exchange string, symbol string, weight double"
@@ -43,10 +43,11 @@ def equal_risk_weights(
         )
         .where(F.col("returns") > max_returns_per_task)
         .drop("returns")
+        .collect()
     )
-    ordinary = vectors.join(large, "exchange", "left_anti")
+    ordinary = vectors.where(~F.col("exchange").isin([row.exchange for row in large]))
     weights = ordinary.groupBy("exchange").applyInPandas(_solve_in_task, _WEIGHTS_SCHEMA)
-    for exchange, first_day, last_day in large.collect():
+    for exchange, first_day, last_day in large:
         members = materialize(vectors.where(F.col("exchange") == exchange))
         weights = weights.unionByName(_solve_on_cluster(members, range(first_day, last_day + 1)))
     return weights

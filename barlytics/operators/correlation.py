@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from barlytics.functions.numeric import COMPARISON_DECIMALS
 from barlytics.operators.components import connected_components
 from barlytics.operators.indicators import daily_returns
+from barlytics.operators.joins import broadcast_if_small
+from barlytics.operators.partitioning import bucket_of, each_bucket, spread
 from barlytics.session import materialize
 
 MIN_COMMON_DAYS = 60
 LINK_CORRELATION = 0.6
-BLOCK_SYMBOLS = 1024
+BLOCK_SYMBOLS = 512
 
 # Returns with a smaller standard deviation are constant and have no correlation.
 MIN_DEVIATION = 1e-9
@@ -79,16 +81,20 @@ def correlated_groups(
 
 
 def _tiles(vectors: DataFrame, block_symbols: int) -> GroupedData:
+    """Each contract, copied to the tile of its own block with every block of its exchange."""
     eligible = vectors.where(F.size("days") >= MIN_COMMON_DAYS)
-    layout = eligible.groupBy("exchange").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
-    block, partner = F.col("block"), F.col("partner")
-    return (
-        eligible.join(layout, "exchange")
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    fill = (F.count("*") / block_symbols).alias("filled_blocks")
+    layout = materialize(eligible.groupBy("exchange").agg(fill))
+    filled, block, partner = F.col("filled_blocks"), F.col("block"), F.col("partner")
+    filled_tiles = layout.select(F.sum(filled * (filled + 1) / 2)).first()[0] or 0
+    copies = (
+        eligible.join(broadcast_if_small(layout), "exchange")
+        .withColumn("block", bucket_of("symbol", F.ceil(filled)))
+        .withColumn("partner", each_bucket(F.ceil(filled)))
         .withColumns({"row": F.least(block, partner), "column": F.greatest(block, partner)})
-        .groupBy("exchange", "row", "column")
     )
+    tile = ("exchange", "row", "column")
+    return spread(copies, tile, filled_tiles).groupBy(*tile)
 
 
 def _tile_pairs(tile: pd.DataFrame) -> pd.DataFrame:

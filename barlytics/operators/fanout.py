@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.series import BY_SYMBOL, Series
 from barlytics.operators.joins import broadcast_if_small, fits_broadcast
+from barlytics.operators.partitioning import bucket_of, each_bucket, spread
 from barlytics.session import materialize
 
 SLICE = "_slice"
@@ -43,9 +44,9 @@ def attach_runs(
     slices = F.col("_slices")
     demand = runs.groupBy(*keys).agg(F.ceil(F.count("*") / RUNS_PER_SLICE).alias("_slices"))
     demand = broadcast_if_small(demand)
-    dealt = runs.join(demand, keys).withColumn(SLICE, _deal(run_id, slices)).drop("_slices")
-    copies = histories.join(demand, keys).withColumn(SLICE, _each_of(slices)).drop("_slices")
-    copies = _spread(copies, sliced, runs.count() / RUNS_PER_TASK, shared_work)
+    dealt = runs.join(demand, keys).withColumn(SLICE, bucket_of(run_id, slices)).drop("_slices")
+    copies = histories.join(demand, keys).withColumn(SLICE, each_bucket(slices)).drop("_slices")
+    copies = _shuffle(copies, sliced, runs.count() / RUNS_PER_TASK, shared_work)
     return copies.join(dealt.hint("shuffle_hash"), list(sliced.keys))
 
 
@@ -58,27 +59,17 @@ def attach_grid(
     """
     parameter_sets = grid.count()
     slices = F.lit(max(1, math.ceil(parameter_sets / RUNS_PER_SLICE))).cast("long")
-    dealt = grid.withColumn(SLICE, _deal("grid_id", slices))
+    dealt = grid.withColumn(SLICE, bucket_of("grid_id", slices))
     if not fits_broadcast(grid):
-        symbols = bars.select("symbol").distinct().withColumn(SLICE, _each_of(slices))
+        symbols = bars.select("symbol").distinct().withColumn(SLICE, each_bucket(slices))
         runs = symbols.join(dealt, SLICE).drop(SLICE)
         return attach_runs(bars, runs, BY_SYMBOL, "grid_id", shared_work)
     tasks = bars.count() * parameter_sets / ROWS_PER_TASK
-    copies = bars.withColumn(SLICE, _each_of(slices))
-    copies = _spread(copies, BY_SYMBOL.split_by(SLICE), tasks, shared_work)
+    copies = bars.withColumn(SLICE, each_bucket(slices))
+    copies = _shuffle(copies, BY_SYMBOL.split_by(SLICE), tasks, shared_work)
     return copies.join(F.broadcast(dealt), SLICE)
 
 
-def _spread(copies: DataFrame, sliced: Series, tasks: float, work: SharedWork | None) -> DataFrame:
-    """Shuffle to at least so many tasks, rounded up to whole waves of the cluster's cores."""
-    cores = copies.sparkSession.sparkContext.defaultParallelism
-    spread = copies.repartition(max(1, math.ceil(tasks / cores)) * cores, *sliced.keys)
-    return work(spread, sliced) if work else spread
-
-
-def _deal(key: str, hands: Column) -> Column:
-    return F.pmod(F.xxhash64(key), hands)
-
-
-def _each_of(hands: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), hands - 1))
+def _shuffle(copies: DataFrame, sliced: Series, tasks: float, work: SharedWork | None) -> DataFrame:
+    shuffled = spread(copies, sliced.keys, tasks)
+    return work(shuffled, sliced) if work else shuffled

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.jobs import store as store_jobs
-from barlytics.jobs.replay import replay_downloads
+from barlytics.jobs.replay import DownloadJournal, replay_downloads
 from barlytics.jobs.store import StoreFolders
 from barlytics.operators import feed as feed_ops
 from barlytics.operators import merge, quality, resample, rolls, sketches
@@ -19,7 +19,7 @@ from barlytics.settings import DEFAULT_SETTINGS, REFRESH_BARS
 from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.schemas import BAR_COLUMNS
-from barlytics.sources.versioned import VersionedTable, publish
+from barlytics.sources.versioned import publish
 
 
 def refresh_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def replay_refreshes_with_restart(spark: SparkSession, data_dir: str) -> DataFra
     data = Dataset(spark, data_dir)
     feed, catalog = feed_and_catalog(data)
     store = seeded_store(data)
-    journal = VersionedTable(spark, new_work_folder(spark, "applied-downloads"))
+    journal = DownloadJournal(spark, new_work_folder(spark, "applied-downloads"))
     replay_downloads(feed, catalog, store, journal, stop_after_steps=1)
     replay_downloads(feed, catalog, store, journal)
     return store.read().select(*BAR_COLUMNS, "fetched_at")

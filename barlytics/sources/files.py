@@ -24,6 +24,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """Bytes in all files under ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects. PySpark has no public way to reach them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

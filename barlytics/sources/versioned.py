@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,9 +13,14 @@ from pyspark.sql.types import StructType
 from barlytics.operators.ordering import keep_last
 from barlytics.sources import files
 
-_FULL, _CHANGES = "full", "changes"
+# A version holds all rows, the changes of one write, or all changes since the last full version.
+FULL, CHANGES, MERGED = "full", "changes", "merged"
+
 _LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER_NAME = re.compile(rf"v(\d+)-({_FULL}|{_CHANGES})(?:-({_LABEL}))?")
+_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{MERGED})(?:-({_LABEL}))?")
+
+# `tidy` rewrites a table only once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class EmptyTableError(LookupError):
@@ -24,10 +29,10 @@ class EmptyTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One folder of a table: all its rows, or changes to the versions before it."""
+    """One folder of a table."""
 
     number: int
-    is_full: bool
+    kind: str
     label: str
     path: str
 
@@ -41,7 +46,7 @@ class VersionedTable:
     storage's retention rules. A table has one writer at a time.
 
     Args:
-        keys: Non-null columns that identify a row. Without keys, changes can only add rows.
+        keys: Non-null columns that identify a row. Only `upsert` and reading its changes need them.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ()) -> None:
@@ -52,68 +57,104 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        markers = files.glob(self.spark, f"{files.escape_glob(self.root)}/v*/_SUCCESS")
-        return _parse_versions([marker.rpartition("/")[0] for marker in markers])
+        return list(filter(self._is_finished, self._started()))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions())
+        return any(self._finished_newest_first())
 
     def labelled(self, label: str) -> Version | None:
         """The finished version with this label, if any. Jobs use it to skip work already done."""
-        return next((version for version in self.versions() if version.label == label), None)
+        namesakes = (version for version in self._started() if version.label == label)
+        return next(filter(self._is_finished, namesakes), None)
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as read back."""
+        path = self._write(rows, self._next_number(), FULL, label)
         self._schema = rows.schema
-        return self._scan([self._write(rows, self._next_number(), _FULL, label)])
+        return self._scan([path])
 
     def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> None:
         """Replace or insert ``rows`` by key, writing only them.
 
         Stored rows whose keys are in ``replacing`` but not in ``rows`` are withdrawn.
         """
+        self._require_keys()
         if not self.exists():
             self.publish(rows, label)
             return
-        self._schema = rows.schema
-        changes = rows.withColumn("_withdrawn", F.lit(False))
+        changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
-            gone = replacing.select(self.keys).join(rows, self.keys, "left_anti")
-            withdrawals = gone.withColumn("_withdrawn", F.lit(True))
-            changes = changes.unionByName(withdrawals, allowMissingColumns=True)
+            withdrawals = replacing.select(*self.keys, F.lit(False).alias("_present"))
+            both = changes.unionByName(withdrawals, allowMissingColumns=True)
+            changes = keep_last(both, self.keys, "_present")
         number = self._next_number()
-        self._write(changes.withColumn("_version", F.lit(number)), number, _CHANGES, label)
+        self._write(changes.withColumn("_version", F.lit(number)), number, CHANGES, label)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after the version numbered ``as_of``."""
-        base, *later = self._live_versions(as_of)
+        base, *pending = self._live_versions(as_of)
         rows = self._scan([base.path])
-        if not later:
+        if not pending:
             return rows
-        changes = self._scan([version.path for version in later], with_change_columns=True)
-        if not self.keys:
-            return rows.unionByName(changes.select(rows.columns))
-        current = keep_last(changes, self.keys, "_version").where(~F.col("_withdrawn"))
+        changes = self._changes(pending)
         untouched = rows.join(changes, self.keys, "left_anti")
-        return untouched.select(rows.columns).unionByName(current.select(rows.columns))
+        changed = keep_last(changes, self.keys, "_version").where("_present")
+        return untouched.select(rows.columns).unionByName(changed.select(rows.columns))
 
-    def compact(self, min_changes: int = 1) -> None:
-        """Fold the pending changes into a new full version, if there are at least so many."""
-        if len(self._live_versions()) > min_changes:
+    def compact(self) -> None:
+        """Fold any pending changes into a new full version, which reads without a join."""
+        if len(self._live_versions()) > 1:
             self.publish(self.read())
 
-    def _live_versions(self, as_of: int | None = None) -> list[Version]:
-        versions = [v for v in self.versions() if as_of is None or v.number <= as_of]
-        full = [place for place, version in enumerate(versions) if version.is_full]
-        if not full:
-            raise EmptyTableError(f"{self.root} has no finished version")
-        return versions[full[-1] :]
+    def tidy(self, max_pending: int) -> None:
+        """Keep reads short under frequent upserts, but never rewrite a large table for few rows."""
+        base, *pending = self._live_versions()
+        if len(pending) < max_pending:
+            return
+        pending_bytes = sum(files.size(self.spark, version.path) for version in pending)
+        if pending_bytes >= _REWRITE_SHARE * files.size(self.spark, base.path):
+            self.compact()
+        else:
+            merged = keep_last(self._changes(pending), self.keys, "_version")
+            self._write(merged, self._next_number(), MERGED, "")
+
+    def _started(self) -> list[Version]:
+        """All versions, oldest first. Unfinished ones keep their numbers, so none is used twice."""
+        versions = []
+        for path in files.glob(self.spark, f"{files.escape_glob(self.root)}/v*"):
+            if name := _FOLDER_NAME.fullmatch(path.rpartition("/")[2]):
+                versions.append(Version(int(name[1]), name[2], name[3] or "", path))
+        return sorted(versions, key=lambda version: version.number)
+
+    def _is_finished(self, version: Version) -> bool:
+        return files.is_file(self.spark, f"{version.path}/_SUCCESS")
+
+    def _finished_newest_first(self) -> Iterator[Version]:
+        return filter(self._is_finished, reversed(self._started()))
 
     def _next_number(self) -> int:
-        """Unfinished folders keep their numbers, so their leftovers are never mixed in."""
-        started = _parse_versions(files.glob(self.spark, f"{files.escape_glob(self.root)}/v*"))
-        return started[-1].number + 1 if started else 1
+        return max((version.number for version in self._started()), default=0) + 1
+
+    def _live_versions(self, as_of: int | None = None) -> list[Version]:
+        """The latest full version, then the changes that apply on top of it."""
+        pending: list[Version] = []
+        for version in self._finished_newest_first():
+            if as_of is not None and version.number > as_of:
+                continue
+            if version.kind == FULL:
+                return [version, *pending]
+            if not pending or pending[0].kind != MERGED:
+                pending.insert(0, version)
+        raise EmptyTableError(f"{self.root} has no finished version")
+
+    def _require_keys(self) -> None:
+        if not self.keys:
+            raise ValueError(f"changes to {self.root} can only be applied with the table's keys")
+
+    def _changes(self, pending: list[Version]) -> DataFrame:
+        self._require_keys()
+        return self._scan([version.path for version in pending], with_change_columns=True)
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> str:
         if not re.fullmatch(_LABEL, label):
@@ -128,26 +169,16 @@ class VersionedTable:
 
     def _file_schema(self, path: str) -> StructType:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(path).drop("_withdrawn", "_version").schema
+            self._schema = self.spark.read.parquet(path).drop("_present", "_version").schema
         return self._schema
 
     def _scan(self, paths: list[str], with_change_columns: bool = False) -> DataFrame:
         schema = StructType(list(self._file_schema(paths[0])))
         if with_change_columns:
-            schema = schema.add("_withdrawn", "boolean").add("_version", "integer")
+            schema = schema.add("_present", "boolean").add("_version", "integer")
         return self.spark.read.schema(schema).parquet(*paths)
 
 
 def publish(rows: DataFrame, root: str) -> DataFrame:
     """Publish ``rows`` as the table at ``root``, and return them as read back."""
     return VersionedTable(rows.sparkSession, root).publish(rows)
-
-
-def _parse_versions(folders: list[str]) -> list[Version]:
-    matches = [(_FOLDER_NAME.fullmatch(folder.rpartition("/")[2]), folder) for folder in folders]
-    versions = [
-        Version(int(match[1]), match[2] == _FULL, match[3] or "", folder)
-        for match, folder in matches
-        if match
-    ]
-    return sorted(versions, key=lambda version: version.number)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.sources.versioned import VersionedTable
 
-# A table's pending changes are folded into it once so many batches have added theirs.
-COMPACT_AFTER_BATCHES = 64
+# A table's pending changes are merged once so many batches have added theirs.
+TIDY_AFTER_BATCHES = 32
 
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -69,7 +69,7 @@ class TableStream(ABC):
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
         self.apply_batch(batch, batch_id)
         for table in self.tables:
-            table.compact(COMPACT_AFTER_BATCHES)
+            table.tidy(TIDY_AFTER_BATCHES)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A local session in a zone with daylight saving, which no result may depend on."""
     session = build_session(
         "barlytics-tests",
@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

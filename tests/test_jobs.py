@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlytics.jobs import backtests, intake, nightly
 from barlytics.jobs import store as store_jobs
 from barlytics.jobs.indicators import IndicatorTable
-from barlytics.jobs.replay import replay_downloads
+from barlytics.jobs.replay import DownloadJournal, replay_downloads
 from barlytics.jobs.store import LoadReport, RefreshReport, StoreFolders
 from barlytics.operators.merge import upsert_bars
 from barlytics.operators.strategies import Strategy
@@ -146,7 +146,7 @@ def test_an_import_quarantines_bad_lines_and_keeps_the_previous_store(spark, his
 
 
 def test_a_replay_resumes_wherever_it_stopped(spark, odd, odd_dir, tmp_path, monkeypatch):
-    store, journal = seeded_store(odd), VersionedTable(spark, str(tmp_path))
+    store, journal = seeded_store(odd), DownloadJournal(spark, str(tmp_path))
     arguments = (*feed_and_catalog(odd), store, journal)
     assert replay_downloads(*arguments, downloads_per_step=5, stop_after_steps=1) == 8
     with monkeypatch.context() as patched, pytest.raises(Stopped):

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.series import BY_SYMBOL
-from barlytics.operators import fanout, joins
+from barlytics.operators import correlation, fanout, joins
 from barlytics.operators.components import connected_components
 from barlytics.operators.ordering import exact_median, keep_last, number_rows
 from barlytics.operators.revisions import revision_history
@@ -103,6 +103,20 @@ def test_results_hold_when_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch,
     assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_the_pairs_of_a_large_exchange_are_spread_over_tasks(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast)
+    vectors = spark.range(100).selectExpr(
+        "'EX' AS exchange",
+        "string(id) AS symbol",
+        "sequence(1, 60) AS days",
+        "transform(sequence(1, 60), day -> sin(day * id)) AS returns",
+    )
+    pairs = correlation.correlations(vectors, block_symbols=10)
+    assert largest_task_share(pairs) < 1 / 3
+    assert pairs.count() == 100 * 99 / 2
+
+
 def test_the_runs_on_a_popular_contract_are_spread_over_tasks(spark):
     histories = spark.range(40).selectExpr("id % 4 AS symbol", "id AS bar")
     runs = spark.range(600).selectExpr("if(id < 590, 0, id % 5) AS symbol", "id AS run")

@@ -48,12 +48,26 @@ def test_changes_replace_insert_and_withdraw_rows(spark, tmp_path):
     reopened = VersionedTable(spark, str(tmp_path), ["key"])
     assert content(reopened) == {"a": None, "c": 5, "d": 4}
     reopened.compact()
-    assert [version.is_full for version in table.versions()] == [True, False, False, True]
+    assert [version.kind for version in table.versions()] == ["full", "changes", "changes", "full"]
     assert content(table) == {"a": None, "c": 5, "d": 4}
     assert content(table, as_of=1) == {"a": 1, "b": 2, "c": 3}
     assert table.labelled("again").number == 3
 
 
+def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    filler = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")
+    table.publish(pairs(spark, a=1, b=2).union(filler))
+    table.upsert(pairs(spark, a=3), replacing=pairs(spark, b=0))
+    table.upsert(pairs(spark, a=4, c=5))
+    table.tidy(max_pending=2)
+    table.upsert(pairs(spark, c=6))
+    assert [version.kind for version in table.versions()][-2:] == ["merged", "changes"]
+    assert sorted(table.read().where("value > 0").collect()) == [("a", 4), ("c", 6)]
+    with pytest.raises(ValueError, match="keys"):
+        VersionedTable(spark, str(tmp_path)).read()
+
+
 def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(EmptyTableError):

@@ -67,7 +67,7 @@ def test_late_rows_repeats_and_a_crash_leave_no_trace(kind, spark, odd, tmp_path
     landed.mkdir()
     source = stream_parquet(spark, str(landed), TABLES[table])
     first, second, late, repeated = deliveries(rows)
-    monkeypatch.setattr(base, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(base, "TIDY_AFTER_BATCHES", 2)
 
     def restarted():
         return open_stream(kind, odd, str(tmp_path / "stream"))
