@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.numeric import as_column
 
+SECONDS_PER_DAY = 86_400
+
 # The market keeps UTC+8 all year.
 MARKET_OFFSET_HOURS = 8
 
@@ -48,16 +50,26 @@ def trading_date(utc: Column | str) -> Column:
     return F.when(F.weekday(day) < 5, day).otherwise(F.next_day(day, "Mon"))
 
 
-def seconds(count: int) -> Column:
-    """A fixed interval."""
-    return F.make_dt_interval(secs=F.lit(count))
+def seconds(count: Column | int) -> Column:
+    """An interval of so many whole seconds."""
+    return F.expr("INTERVAL 1 SECOND") * count
 
 
 def interval_start(time: Column | str, length_seconds: int) -> Column:
-    """Start of the fixed-length interval that holds ``time``. Drops rows without a time."""
+    """Start of the interval that holds ``time``, when days are cut into intervals this long.
+
+    This is Spark's time window: a projection can hold only one, and loses rows without a time.
+    """
+    check_interval_length(length_seconds)
     return F.window(time, f"{length_seconds} seconds").start
 
 
+def check_interval_length(length_seconds: int) -> None:
+    """Raise unless intervals of this length tile a day."""
+    if length_seconds < 1 or SECONDS_PER_DAY % length_seconds:
+        raise ValueError(f"a day cannot be cut into intervals of {length_seconds} seconds")
+
+
 def iso_date(text: Column | str) -> Column:
     """The date written exactly as yyyy-MM-dd, or null."""
     text = as_column(text)

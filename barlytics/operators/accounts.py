@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,38 +77,60 @@ def rolling_risk(
 ) -> DataFrame:
     """Yearly volatility, Sharpe ratio and worst drawdown over the last ``span`` returns.
 
-    Only positive values count, and a row needs a full span behind it.
+    Only positive values count, and a row needs a full span behind it. A sliding frame would cost
+    ``span`` steps per row. Instead each row summarizes the stretch that ends in it, and that
+    stretch grows by joining it to an earlier row's, in about twice log2(span) steps.
     """
-    returns = series.trailing(span)
-    volatility = F.col("spread") * math.sqrt(TRADING_DAYS_PER_YEAR)
-    yearly_return = F.col("mean_return") * TRADING_DAYS_PER_YEAR
-    trailing = {
-        "spread": F.stddev_samp("daily_return").over(returns),
-        "mean_return": F.avg("daily_return").over(returns),
-        "values": F.collect_list("equity").over(series.trailing(span + 1)),
-    }
-    return (
-        curves.where(F.col("equity") > 0)
-        .withColumn("daily_return", F.col("equity") / series.previous("equity") - 1)
-        .withColumns(trailing)
-        .where(F.size("values") > span)
-        .select(
-            *series.keys,
-            series.time,
-            volatility.alias("volatility"),
-            F.when(volatility >= MIN_VOLATILITY, yearly_return / volatility).alias("sharpe"),
-            _deepest_fall(F.col("values")).alias("span_drawdown"),
-        )
+    equity, before = F.col("equity"), F.col("before")
+    one_return = _stretch(
+        mean=equity / before - 1,
+        scatter=F.lit(0.0),
+        high=F.greatest(before, equity),
+        low=F.least(before, equity),
+        worst=F.least(equity / before, F.lit(1.0)),
     )
+    rows = (
+        curves.where(equity > 0)
+        .withColumn("before", series.previous(equity))
+        .withColumn("step", one_return)
+        .withColumn("stretch", F.col("step"))
+    )
+    length = 1
+    for digit in f"{span:b}"[1:]:
+        rows, length = _extend_stretch(rows, series, length, "stretch", length), 2 * length
+        if digit == "1":
+            rows, length = _extend_stretch(rows, series, length, "step", 1), length + 1
+
+    volatility = F.sqrt(F.col("stretch.scatter") * (TRADING_DAYS_PER_YEAR / (span - 1)))
+    yearly_return = F.col("stretch.mean") * TRADING_DAYS_PER_YEAR
+    return rows.where(yearly_return.isNotNull()).select(
+        *series.keys,
+        series.time,
+        volatility.alias("volatility"),
+        F.when(volatility >= MIN_VOLATILITY, yearly_return / volatility).alias("sharpe"),
+        (F.col("stretch.worst") - 1).alias("span_drawdown"),
+    )
+
 
+def _stretch(**fields: Column) -> Column:
+    """Returns' mean and squared deviations, values' extremes, and the worst value-to-peak ratio."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-def _deepest_fall(values: Column) -> Column:
-    def advance(state: Column, value: Column) -> Column:
-        peak = F.greatest(state["peak"], value)
-        return F.struct(peak.alias("peak"), F.least(state["worst"], value / peak).alias("worst"))
 
-    start = F.struct(F.lit(0.0).alias("peak"), F.lit(1.0).alias("worst"))
-    return F.aggregate(values, start, advance, lambda state: state["worst"] - 1)
+def _extend_stretch(
+    rows: DataFrame, series: Series, length: int, piece: str, piece_length: int
+) -> DataFrame:
+    """Prepend to each row's ``stretch`` the ``piece`` that ends where it begins."""
+    earlier, later = F.col("earlier"), F.col("stretch")
+    shift, share = earlier["mean"] - later["mean"], piece_length / (length + piece_length)
+    joined = _stretch(
+        mean=later["mean"] + shift * share,
+        scatter=earlier["scatter"] + later["scatter"] + shift * shift * (length * share),
+        high=F.greatest(earlier["high"], later["high"]),
+        low=F.least(earlier["low"], later["low"]),
+        worst=F.least(earlier["worst"], later["worst"], later["low"] / earlier["high"]),
+    )
+    return rows.withColumn("earlier", series.previous(piece, length)).withColumn("stretch", joined)
 
 
 def drawdown_status(curves: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.series import Series
-from barlytics.functions.temporal import interval_start, market_date, market_time, seconds
-
-SECONDS_PER_DAY = 86_400
+from barlytics.functions.temporal import (
+    check_interval_length,
+    interval_start,
+    market_date,
+    market_time,
+    seconds,
+)
 
 # A longer silence than this ends a trading session.
 SESSION_PAUSE_SECONDS = 30 * 60
@@ -57,14 +60,8 @@ def summaries_as_bars(summaries: DataFrame, *keys: Column | str) -> DataFrame:
 
 def summarize_intervals(ticks: DataFrame, length_seconds: int) -> DataFrame:
     """One summary per symbol and interval of market time, counted from midnight."""
-    start = _bar_start(market_time("traded_at"), length_seconds)
-    return summarize_ticks(ticks.withColumn("bar_start", start), "bar_start", "symbol")
-
-
-def _bar_start(local_time: Column | str, length_seconds: int) -> Column:
-    if length_seconds < 1 or SECONDS_PER_DAY % length_seconds:
-        raise ValueError(f"a day cannot be cut into bars of {length_seconds} seconds")
-    return interval_start(local_time, length_seconds)
+    start = interval_start(market_time("traded_at"), length_seconds)
+    return summarize_ticks(ticks, start.alias("bar_start"), "symbol")
 
 
 def daily_bars(ticks: DataFrame, day_of: Callable[[str], Column] = market_date) -> DataFrame:
@@ -80,22 +77,17 @@ def intraday_bars(ticks: DataFrame, length_seconds: int) -> DataFrame:
 
 def intraday_bar_sets(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Bars of several lengths, told apart by ``bar_seconds``. Ticks are aggregated only once."""
-    unit = math.gcd(*lengths)
-    shortest = intraday_bars(ticks, unit)
-
-    def bar_set(length: int) -> DataFrame:
-        bars = shortest if length == unit else longer_bars(shortest, length)
-        return bars.select(F.lit(length).alias("bar_seconds"), "*")
-
-    return reduce(DataFrame.unionByName, map(bar_set, lengths))
-
-
-def longer_bars(bars: DataFrame, length_seconds: int) -> DataFrame:
-    """Roll intraday bars up to a multiple of their length."""
+    for length in lengths:
+        check_interval_length(length)
+    start = F.col("part_start")
+    second_of_day = (start - start.cast("date").cast("timestamp_ntz")).cast("long")
     return (
-        bars.withColumnRenamed("bar_start", "part_start")
-        .withColumn("bar_start", _bar_start("part_start", length_seconds))
-        .groupBy("symbol", "bar_start")
+        intraday_bars(ticks, math.gcd(*lengths))
+        .withColumnRenamed("bar_start", "part_start")
+        .withColumn("second", second_of_day)
+        .withColumn("bar_seconds", F.explode(F.lit(list(lengths))))
+        .withColumn("bar_start", start - seconds(F.col("second") % F.col("bar_seconds")))
+        .groupBy("bar_seconds", "symbol", "bar_start")
         .agg(*_roll_up("part_start"), F.sum("ticks").alias("ticks"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.series import Series
 from barlytics.functions.temporal import floor_div
 from barlytics.operators.feed import dated_rows
+from barlytics.session import materialize
 from barlytics.sources.schemas import BAR_KEY, VALUE_COLUMNS
 
 # Width of a block of feed numbers, and so the most sightings of one bar that meet in one window.
@@ -24,7 +25,7 @@ def revision_history(feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     runs of equal values are found within blocks of feed numbers. One summary row per block then
     numbers the runs and joins those that a block boundary has cut.
     """
-    runs = _runs_within_blocks(feed, block_rows)
+    runs = materialize(_runs_within_blocks(feed, block_rows))
     next_sighting = F.coalesce("next_sighting", "next_block_sighting")
     return (
         runs.join(_block_offsets(runs), list(_BY_BLOCK.keys))

@@ -37,31 +37,27 @@ def clean_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def tick_moves(ticks: DataFrame, max_gap_seconds: int = MOVE_SECONDS) -> DataFrame:
-    """The absolute price ``move`` from each clean tick's predecessor, unless that is too old.
+    """The absolute price ``move`` from each usable tick's predecessor, unless that is too old.
 
     Time is cut into slots as long as the largest gap, so a predecessor that counts is in the same
     slot or is the last tick of the slot before. Each slot is lent a copy of that tick.
     """
-    slotted = ticks.select(
-        "symbol",
-        interval_start("traded_at", max_gap_seconds).alias("slot"),
-        F.struct("traded_at", "tick_id", "price").alias("tick"),
-    )
-    max_gap = seconds(max_gap_seconds)
+    tick_columns = ("traded_at", "tick_id", "price")
+    max_gap, slot = seconds(max_gap_seconds), interval_start("traded_at", max_gap_seconds)
+    slotted = usable_ticks(ticks).select(slot.alias("slot"), "symbol", *tick_columns)
+    own = slotted.distinct().withColumn("own", F.lit(True))
     lent = (
-        slotted.groupBy("symbol", "slot")
-        .agg(F.max("tick").alias("tick"))
-        .withColumns({"slot": F.col("slot") + max_gap, "lent": F.lit(True)})
-    )
-    in_slot = Window.partitionBy("slot", "symbol").orderBy("tick")
-    close_enough = F.col("tick.traded_at") - F.col("previous.traded_at") <= max_gap
-    return (
-        slotted.withColumn("lent", F.lit(False))
-        .unionByName(lent)
-        .withColumn("previous", F.lag("tick").over(in_slot))
-        .where(~F.col("lent") & close_enough)
-        .select("symbol", F.abs(F.col("tick.price") - F.col("previous.price")).alias("move"))
+        slotted.groupBy("slot", "symbol")
+        .agg(F.max(F.struct(*tick_columns)).alias("last"))
+        .select(F.col("slot") + max_gap, "symbol", "last.*", F.lit(False))
     )
+    in_slot = Window.partitionBy("slot", "symbol").orderBy("traded_at", "tick_id")
+    steps = {
+        "gap": F.col("traded_at") - F.lag("traded_at").over(in_slot),
+        "move": F.abs(F.col("price") - F.lag("price").over(in_slot)),
+    }
+    counts = F.col("own") & (F.col("gap") <= max_gap)
+    return own.union(lent).withColumns(steps).where(counts).select("symbol", "move")
 
 
 def busiest_symbols(ticks: DataFrame, min_share: float) -> DataFrame:
@@ -114,8 +110,8 @@ def tick_health(distinct_ticks: DataFrame) -> DataFrame:
     """Per minute of receipt: ticks, unusable, late and early ones, and the longest delay."""
     delay = (F.col("received_at") - F.col("traded_at")).cast("decimal(20, 6)").cast("double")
     return (
-        distinct_ticks.withColumns({"received_minute": received_minute(), "delay": delay})
-        .groupBy("received_minute")
+        distinct_ticks.withColumn("delay", delay)
+        .groupBy(received_minute())
         .agg(
             F.count("*").alias("ticks"),
             F.count_if(~is_usable()).alias("unusable"),
@@ -128,4 +124,4 @@ def tick_health(distinct_ticks: DataFrame) -> DataFrame:
 
 def received_minute() -> Column:
     """The UTC minute in which a tick arrived."""
-    return interval_start("received_at", 60)
+    return interval_start("received_at", 60).alias("received_minute")

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.functions.series import BY_ACCOUNT, BY_BOOK, BY_SYMBOL
+from barlytics.functions.temporal import SECONDS_PER_DAY
 from barlytics.jobs import store as store_jobs
 from barlytics.operators import accounting, catalog, feed, indicators, merge, metrics, positions
-from barlytics.operators.resample import SECONDS_PER_DAY, intraday_bars
+from barlytics.operators.resample import intraday_bars
 from barlytics.plans import backtest, refresh, sweep
 from barlytics.queries.accounts import account_curves
 from barlytics.queries.books import full_ledger, priced_positions

@@ -37,7 +37,7 @@ def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_slippage_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large tick-to-tick moves per contract, as a guide to its slippage setting."""
-    moves = tick_ops.tick_moves(clean_ticks(Dataset(spark, data_dir)))
+    moves = tick_ops.tick_moves(Dataset(spark, data_dir).read("trade_ticks"))
     estimates = quantile_estimates("move", (50, 90, 99), rank_error=0.005, count_as="moves")
     return moves.groupBy("symbol").agg(*estimates)
 

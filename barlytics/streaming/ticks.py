@@ -146,8 +146,7 @@ class FeedHealth(TickSummaryStream):
 
     def summarize(self, unseen: DataFrame, deliveries: DataFrame) -> DataFrame:
         return (
-            deliveries.select(tick_ops.received_minute().alias("received_minute"))
-            .groupBy("received_minute")
+            deliveries.groupBy(tick_ops.received_minute())
             .agg(F.count("*").alias("deliveries"))
             .join(tick_ops.tick_health(unseen), "received_minute", "left")
             .fillna(0, subset=self.counts)

@@ -13,7 +13,7 @@ from barlytics.operators import correlation, fanout, joins
 from barlytics.operators.components import connected_components
 from barlytics.operators.ordering import exact_median, keep_last, number_rows
 from barlytics.operators.revisions import revision_history
-from barlytics.operators.ticks import clean_ticks, tick_moves
+from barlytics.operators.ticks import tick_moves
 from barlytics.queries import (
     backtests,
     backtests_sql,
@@ -84,7 +84,7 @@ def test_versions_do_not_depend_on_block_boundaries(odd, odd_dir, block_rows):
 
 
 def test_moves_are_found_across_time_slots(odd, odd_dir):
-    moves = tick_moves(clean_ticks(odd.read("trade_ticks")))
+    moves = tick_moves(odd.read("trade_ticks"))
     assert_same_rows(moves, run_sql(ticks_sql.TICK_MOVES, odd_dir))
 
 
