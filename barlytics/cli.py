@@ -63,6 +63,7 @@ OPTIONS: dict[str, dict] = {
     "run-name": {"help": "names this run, so that a restart can resume it"},
     "summary": {"help": "what to keep current", "choices": TICK_STREAMS},
     "every": {"help": "keep running, one batch every e.g. '1 minute'", "default": None},
+    "files-per-batch": {"help": "most files in one micro-batch", "type": int, "default": None},
     "name": {"help": "which query; see the command list-queries"},
     "data": {"help": "folder that holds the tables under their standard names"},
     "out": {"help": "folder for the results"},
@@ -103,6 +104,7 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 
 _REFRESH_OPTIONS = ("feed", "catalog", "store", "staging", "snapshots", "bars", "history")
+_STREAM_OPTIONS = ("out", "every", "files-per-batch")
 
 
 @_command("load", "feed", "catalog", "store")
@@ -168,6 +170,7 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
         settings = replace(settings, commodity=args.product)
     bars = scan_bars(spark, args.store)
     _preview(backtests.run_backtest(bars, args.out, settings, STRATEGIES[args.strategy]))
+    VersionedTable(spark, f"{args.out}/drawdowns").read().show(truncate=False)
 
 
 @_command("sweep", "store", "grid", "out", "strategy")
@@ -218,43 +221,43 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     _preview(report)
 
 
-@_command("stream-feed", "feed", "catalog", "store", "out", "every")
+@_command("stream-feed", "feed", "catalog", "store", *_STREAM_OPTIONS)
 def _stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Upsert feed rows into the store as they land."""
     stream = FeedUpsert(BarStore(spark, args.store), _catalog(spark, args), args.out)
-    _follow(stream, args.feed, schemas.FEED, args.every)
+    _follow(stream, args.feed, schemas.FEED, args)
 
 
-@_command("stream-signals", "feed", "catalog", "store", "out", "every")
+@_command("stream-signals", "feed", "catalog", "store", *_STREAM_OPTIONS)
 def _stream_signals(spark: SparkSession, args: Namespace) -> None:
     """Like stream-feed, and keep the crossover signals current too."""
     stream = CrossoverSignals(BarStore(spark, args.store), _catalog(spark, args), args.out)
-    _follow(stream, args.feed, schemas.FEED, args.every)
+    _follow(stream, args.feed, schemas.FEED, args)
 
 
-@_command("stream-ticks", "ticks", "summary", "out", "every")
+@_command("stream-ticks", "ticks", "summary", *_STREAM_OPTIONS)
 def _stream_ticks(spark: SparkSession, args: Namespace) -> None:
     """Keep minute bars, session bars or feed health current as ticks land."""
-    _follow(TICK_STREAMS[args.summary](spark, args.out), args.ticks, schemas.TICKS, args.every)
+    _follow(TICK_STREAMS[args.summary](spark, args.out), args.ticks, schemas.TICKS, args)
 
 
-@_command("stream-bias", "ticks", "store", "out", "every")
+@_command("stream-bias", "ticks", "store", *_STREAM_OPTIONS)
 def _stream_bias(spark: SparkSession, args: Namespace) -> None:
     """Keep a board of latest prices against their stored averages."""
-    _follow(LiveBias(scan_bars(spark, args.store), args.out), args.ticks, schemas.TICKS, args.every)
+    _follow(LiveBias(scan_bars(spark, args.store), args.out), args.ticks, schemas.TICKS, args)
 
 
-@_command("stream-alerts", "positions", "books", "out", "every")
+@_command("stream-alerts", "positions", "books", *_STREAM_OPTIONS)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each liquidated trade as positions land."""
     stream = LiquidationAlerts(read_parquet(spark, args.books, schemas.BOOKS), args.out)
-    _follow(stream, args.positions, schemas.POSITIONS, args.every)
+    _follow(stream, args.positions, schemas.POSITIONS, args)
 
 
-@_command("stream-drawdowns", "equity", "out", "every")
+@_command("stream-drawdowns", "equity", *_STREAM_OPTIONS)
 def _stream_drawdowns(spark: SparkSession, args: Namespace) -> None:
     """Watch accounts' drawdowns as their values land."""
-    _follow(DrawdownMonitor(spark, args.out), args.equity, schemas.ACCOUNT_EQUITY, args.every)
+    _follow(DrawdownMonitor(spark, args.out), args.equity, schemas.ACCOUNT_EQUITY, args)
 
 
 @_command("query", "name", "data", "out")
@@ -290,5 +293,6 @@ def _preview(report: DataFrame) -> None:
     format_report(report).show(truncate=False)
 
 
-def _follow(stream: TableStream, path: str, schema: schemas.Schema, every: str | None) -> None:
-    stream.start(stream_parquet(stream.spark, path, schema), every).awaitTermination()
+def _follow(stream: TableStream, path: str, schema: schemas.Schema, args: Namespace) -> None:
+    rows = stream_parquet(stream.spark, path, schema, args.files_per_batch)
+    stream.start(rows, args.every).awaitTermination()

@@ -23,8 +23,8 @@ _TOTALS = ("_closes", "_coarse", "_fine", "_dust")
 STRETCHED_AXIS = "_stretched_place"
 _STRIDE = 2**31
 
-# Largest weight that the exponential average lets one block of bars grow to.
-_MAX_BLOCK_WEIGHT = 1e40
+# Within one block of the exponential average, weights grow from about this value to 1.
+_LOWEST_WEIGHT = 1e-40
 
 
 def filter_date_range(
@@ -142,18 +142,19 @@ def exponential_average(bars: DataFrame, span: int, series: Series = BY_SYMBOL)
     """Add ``ema``, which starts at the first close and moves 2/(span+1) of the way to each next.
 
     Bars without a close are left out. The recursion unrolls into a running sum of closes with
-    growing weights. Those would overflow on a long history, so the sum restarts in blocks, and
-    the decayed results of all earlier blocks are carried in: no bar is ever cut off.
+    growing weights. A long history would exhaust their range, so the sum restarts in blocks,
+    and the decayed results of all earlier blocks are carried in: no bar is ever cut off.
     """
     if span < 2:
         raise ValueError(f"span must be at least 2, got {span}")
     pull = 2 / (span + 1)
     decay = 1 - pull
-    block_bars = int(math.log(_MAX_BLOCK_WEIGHT) / -math.log(decay))
+    block_bars = int(math.log(_LOWEST_WEIGHT, decay))
 
-    place, faded, in_block = F.col("_place"), F.col("_faded"), F.col("_in_block")
+    place, weight, in_block = F.col("_place"), F.col("_weight"), F.col("_in_block")
     offset = place % block_bars
-    weighted = F.when(place == 0, 1.0).otherwise(pull) * F.col("close") / faded
+    layout = {"_block": floor_div(place, block_bars), "_weight": F.pow(decay, block_bars - offset)}
+    weighted = F.when(place == 0, 1.0).otherwise(pull) * F.col("close") * weight
     finished_blocks = F.collect_list(F.when(offset == block_bars - 1, in_block))
     carried_in = F.aggregate(
         "_finished", F.lit(0.0), lambda carry, block: carry * decay**block_bars + block
@@ -161,8 +162,8 @@ def exponential_average(bars: DataFrame, span: int, series: Series = BY_SYMBOL)
     return (
         bars.dropna(subset="close")
         .withColumn("_place", series.place())
-        .withColumns({"_block": floor_div(place, block_bars), "_faded": F.pow(decay, offset)})
-        .withColumn("_in_block", F.sum(weighted).over(series.split_by("_block").so_far) * faded)
+        .withColumns(layout)
+        .withColumn("_in_block", F.sum(weighted).over(series.split_by("_block").so_far) / weight)
         .withColumn("_finished", finished_blocks.over(series.before))
-        .select(*bars.columns, (in_block + carried_in * faded * decay).alias("ema"))
+        .select(*bars.columns, (in_block + carried_in * F.pow(decay, offset + 1)).alias("ema"))
     )

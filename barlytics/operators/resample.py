@@ -135,9 +135,8 @@ def merge_into_sessions(
     """
     by_start = Series(("symbol",), "first")
     silence = F.col("first.traded_at") - F.max("last.traded_at").over(by_start.before)
-    numbered = summaries.withColumn("opens", silence > seconds(pause_seconds)).withColumn(
-        "session", F.count_if("opens").over(by_start.so_far)
-    )
+    marked = summaries.withColumn("opens", silence > seconds(pause_seconds))
+    numbered = marked.withColumn("session", F.count_if("opens").over(by_start.so_far))
     sessions = merge_summaries(numbered, "symbol", "session").drop("session")
     return sessions.withColumn("first_tick", market_time("first.traded_at"))
 

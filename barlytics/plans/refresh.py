@@ -45,10 +45,20 @@ def stage_downloads(
 
 
 def refresh_bars(
-    history: DataFrame, feed: DataFrame, catalog: DataFrame, bars_per_symbol: int = REFRESH_BARS
+    history: DataFrame,
+    feed: DataFrame,
+    catalog: DataFrame,
+    bars_per_symbol: int = REFRESH_BARS,
+    complete_only: bool = False,
 ) -> DataFrame:
-    """The history with the feed's latest bars merged in. Doing it twice changes nothing."""
-    return upsert_bars(history, materialize(stage_batch(feed, catalog, bars_per_symbol)))
+    """The history with the feed's latest bars merged in. Doing it twice changes nothing.
+
+    A fetched bar that lacks a value replaces the stored one too, unless ``complete_only`` is set.
+    """
+    batch = stage_batch(feed, catalog, bars_per_symbol)
+    if complete_only:
+        batch = feed_ops.drop_incomplete_bars(batch)
+    return upsert_bars(history, materialize(batch))
 
 
 def first_touched_dates(batch: DataFrame) -> DataFrame:

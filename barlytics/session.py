@@ -62,4 +62,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # Renewing the columns keeps Spark from confusing them with their source's in a later join.
+    return rows.toDF(*rows.columns).checkpoint()

@@ -29,6 +29,20 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    originals = {}
+
+    def change(name: str, value: str) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The folder of the sample dataset."""

@@ -14,6 +14,7 @@ from barlytics.jobs.replay import DownloadJournal, replay_downloads
 from barlytics.jobs.store import LoadReport, RefreshReport, StoreFolders
 from barlytics.operators.merge import upsert_bars
 from barlytics.operators.strategies import Strategy
+from barlytics.plans.refresh import refresh_bars
 from barlytics.queries import backtests_sql, signals_sql, store_sql
 from barlytics.queries.feed import feed_and_catalog
 from barlytics.queries.store import seeded_store, staged_batch
@@ -100,6 +101,10 @@ def test_an_update_writes_only_the_bars_that_change(spark, history, feed, catalo
     assert closes(store.bars(as_of=1)) == closes(history)
 
 
+def test_an_incomplete_bar_can_be_kept_from_replacing_a_stored_one(history, feed, catalog):
+    assert ("A", 2, 11) in closes(refresh_bars(history, feed, catalog, complete_only=True))
+
+
 def test_an_empty_feed_leaves_the_store_as_it_is(spark, history, feed, catalog, folders):
     report = store_jobs.refresh_store(feed.limit(0), catalog, folders, history=history)
     assert report == RefreshReport(0, 0, 0, 0)
@@ -224,6 +229,12 @@ def test_rerunning_requests_leaves_each_report_and_verdict_once(spark, odd, odd_
     )
 
 
+def test_requests_also_run_without_adaptive_execution(configure, odd, odd_dir, tmp_path):
+    configure("spark.sql.adaptive.enabled", "false")
+    reports = backtests.run_requests(odd.bars(), odd.read("run_configs"), str(tmp_path))
+    assert_same_rows(reports, run_sql(backtests_sql.REQUEST_REPORTS, odd_dir))
+
+
 def test_a_sweep_runs_the_callers_strategy_with_the_callers_parameters(odd, tmp_path):
     def buy_dips(bars, _series):
         return bars.withColumn("signal", F.when(F.col("bias3") < F.col("dip"), 1))

@@ -27,21 +27,13 @@ from barlytics.queries import (
 from tests.comparison import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keeps small shuffles in their separate partitions, as they would be on a large input."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 def largest_task_share(rows) -> float:
     counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
 
 
-def test_rows_are_numbered_across_range_partitions(spark, uncoalesced):
+def test_rows_are_numbered_across_range_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(9000).selectExpr("if(id % 2 = 0, 0, id % 7) AS day", "id % 3 AS level", "id")
     in_order = Window.partitionBy("day").orderBy("level", "id")
     expected = rows.withColumns(

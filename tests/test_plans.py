@@ -14,22 +14,16 @@ from tests.rows import day
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(configure, capsys):
     """Explains a DataFrame as it would be planned if no table were small."""
 
     def explain(rows) -> str:
         rows.explain()
         return capsys.readouterr().out
 
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "999",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.maxMetadataStringLength", "999")
+    return explain
 
 
 def count(node: str, plan: str) -> int:
