@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlytics.functions.numeric import as_column
+from barlytics.functions.numeric import as_column, floor_div
 
 SECONDS_PER_DAY = 86_400
 
@@ -22,12 +22,6 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _EXPORT_DATE = r"\A([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})\z"
 
 
-def floor_div(number: Column | str, divisor: Column | int) -> Column:
-    """Integer division by a positive divisor, rounding down. Exact beyond 2**53."""
-    number = as_column(number)
-    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
-
-
 def utc_from_nanos(nanos: Column | str) -> Column:
     """Epoch nanoseconds as a zoneless UTC timestamp, rounded down to the microsecond."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.numeric import add_up, growth, positive, ratio
+from barlytics.functions.numeric import add_up, floor_div, growth, positive, ratio
 from barlytics.functions.series import BY_SYMBOL, Series
-from barlytics.functions.temporal import floor_div, within
+from barlytics.functions.temporal import within
 from barlytics.settings import AVERAGE_LENGTHS
 
 # Units in which running totals are kept. Powers of two, so scaling by them is exact.

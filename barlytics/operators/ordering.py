@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.functions.numeric import floor_div
 from barlytics.operators.joins import broadcast_if_small
 from barlytics.session import materialize
 
+# The most rows of one group that a single task is asked to sort.
+MAX_WINDOW_ROWS = 100_000
+
 # Accuracy of the sketch that narrows down a median: its rank is off by at most 1 in this many.
 _BRACKET_ACCURACY = 10_000
 
@@ -63,6 +67,54 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     return shifted.select(*rows.columns, place, "places")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for one window."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return materialize(sizes.where(F.col("_rows") > MAX_WINDOW_ROWS).drop("_rows"))
+
+
+def split_off(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of the `crowded_keys`, or None if there are none."""
+    if crowded.isEmpty():
+        return rows, None
+    crowded = broadcast_if_small(crowded)
+    keys = crowded.columns
+    return rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi")
+
+
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its group, and a ``block`` of places that fits a window."""
+    return number_rows(rows, order, keys).withColumn("block", _block_of(F.col("place")))
+
+
+def _block_of(place: Column) -> Column:
+    return floor_div(place, MAX_WINDOW_ROWS)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: DataFrame
+) -> DataFrame:
+    """Add ``previous``: the non-key columns of the row before in its group, null for the first.
+
+    Groups among the `crowded_keys` are cut into blocks, each lent the last row of the one before.
+    """
+    previous = F.lag(F.struct(*(name for name in rows.columns if name not in keys)))
+    ordinary, crowded_rows = split_off(rows, crowded)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    result = ordinary.withColumn("previous", previous.over(in_group))
+    if crowded_rows is None:
+        return result
+    served_blocks = F.sequence("block", _block_of(F.col("place") + 1))
+    in_block = Window.partitionBy("served_block", *keys).orderBy("place")
+    blockwise = (
+        cut_into_blocks(crowded_rows, keys, order)
+        .withColumn("served_block", F.explode(served_blocks))
+        .withColumn("previous", previous.over(in_block))
+        .where(F.col("served_block") == F.col("block"))
+    )
+    return result.unionByName(blockwise.select(result.columns))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` of the non-null values per key. Reads ``rows`` twice.
 

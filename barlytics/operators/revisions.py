@@ -6,76 +6,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.series import Series
-from barlytics.functions.temporal import floor_div
+from barlytics.operators import ordering
 from barlytics.operators.feed import dated_rows
 from barlytics.session import materialize
 from barlytics.sources.schemas import BAR_KEY, VALUE_COLUMNS
 
-# Width of a block of feed numbers, and so the most sightings of one bar that meet in one window.
-BLOCK_ROWS = 250_000
-
-_BY_BLOCK = Series((*BAR_KEY, "block"), "feed_seq")
+_SIGHTINGS_OF_BAR = Series(BAR_KEY, "feed_seq")
 _BLOCKS_OF_BAR = Series(BAR_KEY, "block")
 
 
-def revision_history(feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def revision_history(feed: DataFrame) -> DataFrame:
     """One row per version of a bar: its values, when it was visible and how often it was seen.
 
     A version lasts while successive sightings agree. Nothing bounds the sightings of one bar, so
-    runs of equal values are found within blocks of feed numbers. One summary row per block then
-    numbers the runs and joins those that a block boundary has cut.
+    those of a crowded bar are cut into blocks, whose versions are then joined up.
     """
-    runs = materialize(_runs_within_blocks(feed, block_rows))
-    next_sighting = F.coalesce("next_sighting", "next_block_sighting")
-    return (
-        runs.join(_block_offsets(runs), list(_BY_BLOCK.keys))
-        .withColumn("version", (F.col("first_version") + F.col("run")).cast("int"))
-        .groupBy(*BAR_KEY, "version", *VALUE_COLUMNS)
-        .agg(
-            F.min_by("first_sighting", "block").alias("valid_from"),
-            F.max_by(next_sighting, "block").alias("valid_to"),
-            F.sum("sightings").alias("sightings"),
-        )
-    )
+    rows = dated_rows(feed)
+    ordinary, crowded = ordering.split_off(rows.distinct(), ordering.crowded_keys(rows, BAR_KEY))
+    versions = _versions(ordinary, _SIGHTINGS_OF_BAR)
+    if crowded is None:
+        return versions
+    blocks = ordering.cut_into_blocks(crowded, BAR_KEY, ["feed_seq"])
+    blockwise = materialize(_versions(blocks, _SIGHTINGS_OF_BAR.split_by("block")))
+    return versions.unionByName(_join_blocks(blockwise))
 
 
-def _runs_within_blocks(feed: DataFrame, block_rows: int) -> DataFrame:
+def _versions(sightings: DataFrame, series: Series) -> DataFrame:
     values = F.struct(*VALUE_COLUMNS)
     neighbours = {
-        "revised": values != _BY_BLOCK.previous(values),
-        "next_sighting": _BY_BLOCK.following("fetched_at"),
+        "is_new": ~values.eqNullSafe(series.previous(values)),
+        "next_sighting": series.following("fetched_at"),
     }
     return (
-        dated_rows(feed)
-        .distinct()
-        .withColumn("block", floor_div("feed_seq", block_rows))
-        .withColumns(neighbours)
-        .withColumn("run", F.count_if("revised").over(_BY_BLOCK.so_far))
-        .groupBy(*_BY_BLOCK.keys, "run", *VALUE_COLUMNS)
+        sightings.withColumns(neighbours)
+        .withColumn("version", F.count_if("is_new").over(series.so_far).cast("int"))
+        .groupBy(*series.keys, "version", *VALUE_COLUMNS)
         .agg(
-            F.min_by("fetched_at", "feed_seq").alias("first_sighting"),
-            F.max_by("next_sighting", "feed_seq").alias("next_sighting"),
+            F.min_by("fetched_at", "feed_seq").alias("valid_from"),
+            F.max_by("next_sighting", "feed_seq").alias("valid_to"),
             F.count("*").alias("sightings"),
         )
     )
 
 
-def _block_offsets(runs: DataFrame) -> DataFrame:
+def _join_blocks(versions: DataFrame) -> DataFrame:
+    """Number versions through a bar's blocks, and rejoin those that a block boundary has cut."""
+    return (
+        versions.join(_block_offsets(versions), [*BAR_KEY, "block"])
+        .withColumn("version", (F.col("offset") + F.col("version")).cast("int"))
+        .groupBy(*BAR_KEY, "version", *VALUE_COLUMNS)
+        .agg(
+            F.min_by("valid_from", "block").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_block_from"), "block").alias("valid_to"),
+            F.sum("sightings").alias("sightings"),
+        )
+    )
+
+
+def _block_offsets(versions: DataFrame) -> DataFrame:
     values = F.struct(*VALUE_COLUMNS)
     continues = F.col("first_values").eqNullSafe(_BLOCKS_OF_BAR.previous("last_values"))
     neighbours = {
-        "new_versions": F.col("revisions") + (~continues).cast("int"),
-        "next_block_sighting": _BLOCKS_OF_BAR.following("first_sighting"),
+        "new_versions": F.col("versions") - continues.cast("int"),
+        "next_block_from": _BLOCKS_OF_BAR.following("block_from"),
     }
-    first_version = F.sum("new_versions").over(_BLOCKS_OF_BAR.so_far) - F.col("revisions")
+    offset = F.sum("new_versions").over(_BLOCKS_OF_BAR.so_far) - F.col("versions")
     return (
-        runs.groupBy(*_BY_BLOCK.keys)
+        versions.groupBy(*BAR_KEY, "block")
         .agg(
-            F.min_by(values, "run").alias("first_values"),
-            F.max_by(values, "run").alias("last_values"),
-            F.min_by("first_sighting", "run").alias("first_sighting"),
-            F.max("run").alias("revisions"),
+            F.min_by(values, "version").alias("first_values"),
+            F.max_by(values, "version").alias("last_values"),
+            F.min_by("valid_from", "version").alias("block_from"),
+            F.max("version").alias("versions"),
         )
         .withColumns(neighbours)
-        .select(*_BY_BLOCK.keys, first_version.alias("first_version"), "next_block_sighting")
+        .select(*BAR_KEY, "block", offset.alias("offset"), "next_block_from")
     )

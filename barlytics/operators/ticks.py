@@ -1,16 +1,17 @@
 """Operators on single trades.
 
-One contract can hold a large share of all ticks, so nothing here gathers ticks by symbol alone.
-They are aggregated, which Spark starts before the shuffle, or windowed within short time slots.
+One contract can hold a large share of all ticks, so its ticks never meet in one task. They are
+aggregated, which Spark starts before the shuffle, or cut into blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.numeric import positive
 from barlytics.functions.temporal import interval_start, market_date, seconds
+from barlytics.operators.ordering import crowded_keys, with_previous
 from barlytics.sources.schemas import BAR_KEY
 
 # Ticks further apart than this are separated by a pause, not by a move.
@@ -37,27 +38,15 @@ def clean_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def tick_moves(ticks: DataFrame, max_gap_seconds: int = MOVE_SECONDS) -> DataFrame:
-    """The absolute price ``move`` from each usable tick's predecessor, unless that is too old.
-
-    Time is cut into slots as long as the largest gap, so a predecessor that counts is in the same
-    slot or is the last tick of the slot before. Each slot is lent a copy of that tick.
-    """
-    tick_columns = ("traded_at", "tick_id", "price")
-    max_gap, slot = seconds(max_gap_seconds), interval_start("traded_at", max_gap_seconds)
-    slotted = usable_ticks(ticks).select(slot.alias("slot"), "symbol", *tick_columns)
-    own = slotted.distinct().withColumn("own", F.lit(True))
-    lent = (
-        slotted.groupBy("slot", "symbol")
-        .agg(F.max(F.struct(*tick_columns)).alias("last"))
-        .select(F.col("slot") + max_gap, "symbol", "last.*", F.lit(False))
+    """The absolute price ``move`` from each usable tick's predecessor, unless that is too old."""
+    trades = usable_ticks(ticks).drop("volume").distinct()
+    busy = crowded_keys(ticks, ["symbol"])
+    gap = F.col("traded_at") - F.col("previous.traded_at")
+    return (
+        with_previous(trades, ["symbol"], ["traded_at", "tick_id"], crowded=busy)
+        .where(gap <= seconds(max_gap_seconds))
+        .select("symbol", F.abs(F.col("price") - F.col("previous.price")).alias("move"))
     )
-    in_slot = Window.partitionBy("slot", "symbol").orderBy("traded_at", "tick_id")
-    steps = {
-        "gap": F.col("traded_at") - F.lag("traded_at").over(in_slot),
-        "move": F.abs(F.col("price") - F.lag("price").over(in_slot)),
-    }
-    counts = F.col("own") & (F.col("gap") <= max_gap)
-    return own.union(lent).withColumns(steps).where(counts).select("symbol", "move")
 
 
 def busiest_symbols(ticks: DataFrame, min_share: float) -> DataFrame:

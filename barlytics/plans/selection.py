@@ -8,9 +8,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.numeric import add_up
+from barlytics.functions.numeric import add_up, floor_div
 from barlytics.functions.series import BY_SYMBOL, Series
-from barlytics.functions.temporal import floor_div
 from barlytics.operators import accounting
 from barlytics.operators.positions import position_next
 from barlytics.operators.strategies import ma_cross_signal

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.numeric import TOUCH_TOLERANCE, growth, positive, rounded
+from barlytics.functions.numeric import TOUCH_TOLERANCE, floor_div, growth, positive, rounded
 from barlytics.functions.series import BY_SYMBOL
-from barlytics.functions.temporal import floor_div
 from barlytics.operators.indicators import bias_from
 from barlytics.operators.ordering import number_rows
 from barlytics.operators.sketches import quantile_estimates

@@ -41,7 +41,7 @@ class SeenTicks:
     def record(self, batch: DataFrame, batch_id: int) -> None:
         """Remember the batch's ticks for later batches."""
         ids = batch.select("tick_id", _receipt_day()).distinct()
-        stamped = ids.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "day")
+        stamped = ids.withColumn("batch_id", F.lit(batch_id).cast("long"))
         stamped.write.mode("append").partitionBy("day").parquet(self.folder)
 
     def _day_folders(self, batch: DataFrame) -> list[str]:

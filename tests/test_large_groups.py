@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.series import BY_SYMBOL
-from barlytics.operators import correlation, fanout, joins
+from barlytics.operators import correlation, fanout, joins, ordering
 from barlytics.operators.components import connected_components
 from barlytics.operators.ordering import exact_median, keep_last, number_rows
 from barlytics.operators.revisions import revision_history
@@ -69,13 +69,16 @@ def test_components_are_found_along_long_shuffled_chains(spark):
     assert roots == {node: min(chain) for chain in chains for node in chain if node != min(chain)}
 
 
-@pytest.mark.parametrize("block_rows", [1, 10**9])
-def test_versions_do_not_depend_on_block_boundaries(odd, odd_dir, block_rows):
-    versions = revision_history(odd.read("feed_bars"), block_rows)
+@pytest.mark.parametrize("window_rows", [1, 4])
+def test_versions_do_not_depend_on_block_boundaries(odd, odd_dir, monkeypatch, window_rows):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
+    versions = revision_history(odd.read("feed_bars"))
     assert_same_rows(versions, run_sql(feed_sql.REVISION_HISTORY, odd_dir))
 
 
-def test_moves_are_found_across_time_slots(odd, odd_dir):
+@pytest.mark.parametrize("window_rows", [7, 552])
+def test_moves_are_found_across_the_blocks_of_busy_symbols(odd, odd_dir, monkeypatch, window_rows):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
     moves = tick_moves(odd.read("trade_ticks"))
     assert_same_rows(moves, run_sql(ticks_sql.TICK_MOVES, odd_dir))
 
