@@ -1,4 +1,4 @@
-"""Bisection inside a row, so that a search costs no extra pass over the table."""
+"""Recurrences and searches inside a row, which cost no extra pass over the table."""
 
 from __future__ import annotations
 
@@ -7,12 +7,38 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHUNK_LENGTH = 64
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once. Within lambdas Spark shares no expressions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_fold(
+    values: Column, step: Callable[[Column, Column], Column], state_type: str
+) -> Column:
+    """The state after each element of a non-empty array. The first ``step`` gets a null state.
+
+    Appending to an array copies it, so states are gathered in short chunks.
+    """
+
+    def last(array: Column) -> Column:
+        return F.try_element_at(array, F.lit(-1))
+
+    def add_chunk(chunks: Column, start: Column) -> Column:
+        def add_state(states: Column, value: Column) -> Column:
+            before = F.coalesce(last(states), last(last(chunks)))
+            return F.array_append(states, bind(before, lambda state: step(state, value)))
+
+        no_states = F.array().cast(f"array<{state_type}>")
+        chunk = F.aggregate(F.slice(values, start, _CHUNK_LENGTH), no_states, add_state)
+        return F.array_append(chunks, chunk)
+
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(_CHUNK_LENGTH))
+    return F.flatten(F.aggregate(starts, F.array().cast(f"array<array<{state_type}>>"), add_chunk))
+
+
 def bisect(
     holds: Callable[[Column], Column], low: Column, high: Column, halvings: Column
 ) -> Column:

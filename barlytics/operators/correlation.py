@@ -126,13 +126,22 @@ def _tile_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"symbol": symbols, "root": symbols[roots], "links": links})[links > 0]
 
 
+def _as_matrices(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Returns, and 1 where there is one, by contract and day. Days of one contract alone go."""
+    _, slots, sharers = np.unique(
+        np.concatenate(tile["days"]), return_inverse=True, return_counts=True
+    )
+    shared = sharers > 1
+    kept = shared[slots]
+    cells = np.repeat(tile.index, tile["days"].map(len))[kept], np.cumsum(shared)[slots[kept]] - 1
+    values, present = np.zeros((2, len(tile), shared.sum()))
+    values[cells], present[cells] = np.concatenate(tile["returns"])[kept], 1.0
+    return values, present
+
+
 def _correlate(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The tile's pairs as two row numbers, their common days and their correlation or NaN."""
-    calendar, slots = np.unique(np.concatenate(tile["days"]), return_inverse=True)
-    cells = np.repeat(tile.index, tile["days"].map(len)), slots
-    values, present = np.zeros((2, len(tile), len(calendar)))
-    values[cells], present[cells] = np.concatenate(tile["returns"]), 1.0
-
+    values, present = _as_matrices(tile)
     left, right = (np.flatnonzero(tile["block"] == tile[axis]) for axis in ("row", "column"))
     common = present[left] @ present[right].T
     wanted = common >= MIN_COMMON_DAYS

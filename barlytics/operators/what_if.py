@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.folds import bind, bisect, first_whole_number, running_fold
 from barlytics.functions.margin import Terms
 from barlytics.functions.numeric import finite, positive
-from barlytics.functions.search import bind, bisect, first_whole_number
 from barlytics.functions.series import BY_BOOK
 from barlytics.operators import accounting
 
@@ -96,18 +96,17 @@ def reinvested_capital(positions: DataFrame, books: DataFrame) -> DataFrame:
     it is still open or lacks a fill, leaves the capital as it was.
     """
 
-    def add_trade(settled: Column, trade: Column) -> Column:
-        capital = F.coalesce(F.try_element_at(settled, F.lit(-1))["capital_after"], "initial_cash")
+    def settle_next(previous: Column, trade: Column) -> Column:
+        capital = F.coalesce(previous["capital_after"], "initial_cash")
 
         def row(outcome: Column) -> Column:
             after = F.coalesce(outcome["net_value"], capital)
             fields = (trade["start_time"], capital, outcome["lots"], outcome["liquidated"], after)
             return F.struct(*fields).cast(_REINVESTED_TRADE)
 
-        return F.array_append(settled, bind(settle(trade, Terms.of_row(initial_cash=capital)), row))
+        return bind(settle(trade, Terms.of_row(initial_cash=capital)), row)
 
-    no_trades = F.array().cast(f"array<{_REINVESTED_TRADE}>")
-    settled = F.aggregate("trades", no_trades, add_trade)
+    settled = running_fold(F.col("trades"), settle_next, _REINVESTED_TRADE)
     return _books_with_trades(positions, books).select("book_id", F.inline(settled))
 
 

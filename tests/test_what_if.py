@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from barlytics.functions.folds import running_fold
 from barlytics.queries import books as queries
 from barlytics.sources.dataset import Dataset
 from tests.brute_force import settle_trade, trades_of
@@ -37,6 +39,13 @@ def test_reinvested_capital_passes_from_trade_to_trade(spark, data_dir, books):
     assert [list(row.values()) for row in got] == expected
 
 
+def test_a_running_fold_carries_its_state_across_chunks(spark):
+    arrays = spark.createDataFrame([([*range(size)],) for size in (1, 64, 65, 300)], ["values"])
+    sums = running_fold(F.col("values"), lambda total, x: F.coalesce(total + x, x), "bigint")
+    for values, got in arrays.select("values", sums).collect():
+        assert got == list(accumulate(values))
+
+
 def test_the_breaking_ratio_is_the_lowest_of_all_thousand(spark, data_dir, books):
     def scan(money, trades):
         for step in range(1, 1001):
