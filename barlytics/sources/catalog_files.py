@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators.ordering import number_rows
+from barlytics.sources import files
 from barlytics.sources.parquet import read_parquet
 from barlytics.sources.schemas import CATALOG_DOCUMENTS
 
@@ -17,6 +18,6 @@ def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path.endswith(".json"):
         return read_parquet(spark, path, CATALOG_DOCUMENTS)
-    texts = spark.read.text(path, wholetext=True)
+    texts = spark.read.text(files.glob(spark, path) or path, wholetext=True)
     named = texts.select("_metadata.file_path", F.col("value").alias("body"))
     return number_rows(named, ["file_path"]).select(F.col("place").alias("catalog_id"), "body")

@@ -51,7 +51,8 @@ class CrossoverSignals(FeedUpsert):
     """Keeps the store current, and with it the crossover signal of every streamed bar.
 
     A revised close shifts later averages and may withdraw a signal, so each touched contract's
-    rows are rewritten from its earliest touched bar on.
+    rows are rewritten from its earliest touched bar on. The work resumes from the last signal
+    row before that bar; only a contract without one is warmed up on its whole history.
     """
 
     def __init__(self, store: BarStore, catalog: DataFrame, folder: str) -> None:
@@ -60,12 +61,33 @@ class CrossoverSignals(FeedUpsert):
 
     def apply_bars(self, bars: DataFrame) -> None:
         super().apply_bars(bars)
-        histories = self.store.read().join(broadcast_if_small(first_touched_dates(bars)), "symbol")
-        self.signals.upsert(
-            strategy_positions(histories, WHOLE_HISTORY)
-            .where(F.isnotnull("feed_seq") & (F.col("trade_date") >= F.col("touched_on")))
-            .select(*BAR_KEY, "close", "ma", "signal", "next_side")
-        )
+        with cached(self._resume_points(first_touched_dates(bars))) as touched:
+            histories = self.store.read().join(broadcast_if_small(touched), "symbol")
+            settled = (F.col("trade_date") <= F.col("resume_on")).eqNullSafe(True)
+            warm_up = feed_ops.latest_bars(histories.where(settled), WHOLE_HISTORY.n)
+            needed = histories.where(~settled).unionByName(warm_up.drop("recency"))
+            # A crossover never goes flat, so a side of 0 means that it has not signalled since.
+            side = F.coalesce(F.nullif("next_side", F.lit(0)), "resume_side", F.lit(0))
+            self.signals.upsert(
+                strategy_positions(needed, WHOLE_HISTORY)
+                .where(F.isnotnull("feed_seq") & (F.col("trade_date") >= F.col("touched_on")))
+                .select(*BAR_KEY, "close", "ma", "signal", side.alias("next_side"))
+            )
 
     def result(self) -> DataFrame:
         return self.signals.read()
+
+    def _resume_points(self, touched: DataFrame) -> DataFrame:
+        """Add the date and side of each symbol's last signal row that still holds, if any."""
+        if not self.signals.exists():
+            no_date = F.lit(None).cast("date")
+            return touched.withColumns({"resume_on": no_date, "resume_side": F.lit(0)})
+        holds_on = F.when(F.col("trade_date") < F.col("touched_on"), F.col("trade_date"))
+        return (
+            touched.join(self.signals.read(), "symbol", "left")
+            .groupBy(*touched.columns)
+            .agg(
+                F.max(holds_on).alias("resume_on"),
+                F.max_by("next_side", holds_on).alias("resume_side"),
+            )
+        )

@@ -18,11 +18,13 @@ from barlytics.streaming.base import TableStream, cached
 class SeenTicks:
     """The ids of the ticks of earlier batches, in one folder per day of first receipt.
 
-    Repeats of a tick are identical, so a batch looks only into the folders of its own days and
-    the cost of a look-up does not grow with the age of the stream. Ids count only for later
-    batches, so what an unfinished batch has left behind does no harm when it is repeated.
+    A repeat carries the time at which its tick first arrived. So a batch looks only at its own
+    days, and no further back than its own earliest time, however old the stream is. Ids count
+    only for later batches, so what an unfinished batch has left behind does no harm on a repeat.
     """
 
+    schema = "tick_id bigint, received_at timestamp_ntz, batch_id bigint"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -33,14 +35,14 @@ class SeenTicks:
         folders = self._day_folders(batch)
         if not folders:
             return ticks
-        seen = self.spark.read.schema("tick_id bigint, batch_id bigint").parquet(*folders)
-        in_reach = F.col("tick_id") >= batch.select(F.min("tick_id")).scalar()
+        seen = self.spark.read.schema(self.schema).parquet(*folders)
+        in_reach = F.col("received_at") >= batch.select(F.min("received_at")).scalar()
         earlier = seen.where(in_reach & (F.col("batch_id") < batch_id))
         return ticks.join(earlier, "tick_id", "left_anti")
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
         """Remember the batch's ticks for later batches."""
-        ids = batch.select("tick_id", _receipt_day()).distinct()
+        ids = batch.select("tick_id", "received_at").distinct().select("*", _receipt_day())
         stamped = ids.withColumn("batch_id", F.lit(batch_id).cast("long"))
         stamped.write.mode("append").partitionBy("day").parquet(self.folder)
 

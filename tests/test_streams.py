@@ -21,7 +21,7 @@ from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
 from barlytics.streaming.ticks import FeedHealth, MinuteBars, TradingSessions
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import MONEY
-from tests.rows import bar_rows, frame
+from tests.rows import bar_rows, bars_of, frame, nanos, records
 
 # Stream -> the table that it reads and the SQL of what it must end with.
 STREAMS = {
@@ -112,6 +112,23 @@ def test_a_late_tick_joins_two_sessions(spark, tmp_path):
     assert sorted(sessions) == [(1, 61, 3), (92, 92, 1)]
 
 
+def test_signals_resume_from_their_last_row_and_a_revision_withdraws_one(spark, tmp_path):
+    store = BarStore(spark, f"{tmp_path}/store")
+    store.publish(bars_of(spark, [*range(200, 130, -1), *range(300, 400)]))
+    catalog = spark.createDataFrame([("A", "EX", "product A")], ["symbol", "exchange", "product"])
+    stream = CrossoverSignals(store, catalog, str(tmp_path))
+
+    def land(feed_seq, day_number, close):
+        start = nanos(datetime(2023, 12, 31) + timedelta(days=day_number))
+        row = {"feed_seq": feed_seq, "datetime": start, "symbol": "A", "close": close}
+        stream.apply_batch(frame(spark, [row], schemas.FEED), feed_seq)
+        return [(row["signal"], row["next_side"]) for row in records(stream.result(), "trade_date")]
+
+    assert land(0, 171, 400) == [(None, 1)]
+    assert land(1, 172, 100) == [(None, 1), (-1, -1)]
+    assert land(2, 172, 401) == [(None, 1), (None, 1)]
+
+
 def test_a_late_position_withdraws_an_alert(spark, tmp_path):
     books = frame(spark, [MONEY | {"book_id": 1, "invest_ratio": 0.5}], schemas.BOOKS)
     first, flat, crash = bar_rows([100, 100, 50], book_id=1, position_side=1)
