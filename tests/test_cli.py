@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from barlytics.cli import main
@@ -45,3 +50,15 @@ def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert_same_rows(verdicts, run_sql(backtests_sql.REQUEST_VERDICTS, odd_dir))
     with pytest.raises(SystemExit, match="no query"):
         run("query", name="nonsense", data=odd_dir, out=tmp_path)
+
+
+def test_a_command_runs_on_one_machine_without_any_spark_settings(odd_dir, tmp_path):
+    arguments = ["query", "--name=load_contract_catalog", f"--data={odd_dir}", f"--out={tmp_path}"]
+    subprocess.run(
+        [sys.executable, "-m", "barlytics", *arguments],
+        cwd=Path(__file__).parents[1],
+        env={**os.environ, "SPARK_CONF_DIR": str(tmp_path)},
+        check=True,
+        timeout=300,
+    )
+    assert (tmp_path / "v000001-full" / "_SUCCESS").exists()

@@ -13,7 +13,8 @@ from barlytics.jobs.indicators import IndicatorTable
 from barlytics.jobs.replay import DownloadJournal, replay_downloads
 from barlytics.jobs.store import LoadReport, RefreshReport, StoreFolders
 from barlytics.operators.merge import upsert_bars
-from barlytics.operators.strategies import Strategy
+from barlytics.operators.strategies import Strategy, dual_average
+from barlytics.plans import backtest, sweep
 from barlytics.plans.refresh import refresh_bars
 from barlytics.queries import backtests_sql, signals_sql, store_sql
 from barlytics.queries.feed import feed_and_catalog
@@ -245,6 +246,17 @@ def test_a_sweep_runs_the_callers_strategy_with_the_callers_parameters(odd, tmp_
     assert dict(report.groupBy("grid_id").max("trades").collect()) == {9: 1, 8: 0}
 
 
+def test_a_run_in_a_sweep_equals_the_same_run_on_its_own(odd):
+    grid = odd.read("param_grid").where("n = 21")
+    row = grid.first()
+    money = Money(invest_ratio=row.invest_ratio)
+    alone = BacktestSettings(row.date_start, row.date_end, money=money)
+    strategy = dual_average(5, 30)
+    swept = sweep.evaluate_strategies(odd.bars(), grid, strategy, bases=["auto"])
+    single = backtest.report(backtest.equity_curves(odd.bars(), alone, strategy))
+    assert_same_rows(swept.drop("grid_id", "basis"), single.drop("compounded_equity"), tolerance=0)
+
+
 def test_unusable_supplied_signals_are_reported(spark, history, tmp_path):
     given = [("A", 1, 1), ("A", 2, 99), ("A", 3, 1), ("a", 1, 1), ("B", 1, None)]
     rows = [
