@@ -2,19 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import bpe, packing
+from barlytics.llm import bpe, packing, pii
 from barlytics.llm.exact_dedup import find_exact_duplicates
+from barlytics.llm.licenses import scan_licenses
+from barlytics.llm.line_dedup import drop_recurring_lines
 from barlytics.llm.minhash import Similarity
 from barlytics.llm.near_dedup import find_near_duplicates
+from barlytics.llm.quality import score_quality
+from barlytics.llm.top_k import quantise, top_k
+from barlytics.llm.toxicity import score_toxicity
 from barlytics.llm.vocabulary import Vocabulary, tokenizer_file
 from barlytics.sources.dataset import Dataset
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
+WEIGHT_SCALE = 1024
+QUERY_EVERY = 100
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's identifiers by kind, and the spans that sanitising it would replace."""
+    sanitised = pii.sanitise(read_table(spark, sf_dir, "documents"))
+
+    def of_kind(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.transform(spans, lambda span: F.concat_ws(":", F.lit(kind), span.start, span.end))
+
+    def listed(kinds: tuple[str, ...]) -> Column:
+        return F.concat_ws(",", *map(of_kind, kinds))
+
+    return sanitised.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.IDENTIFIER_KINDS),
+        F.sha2(listed(pii.IDENTIFIER_KINDS), 256).alias("base_sha256"),
+        listed(pii.IDENTIFIER_KINDS + pii.TERM_KINDS).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, at one threshold for all and at that of its language."""
+    documents = read_table(spark, sf_dir, "documents")
+    scored = score_toxicity(documents, training_labels(spark, sf_dir), TOXIC_FROM)
+    return scored.select(*_prediction(TOXIC_FROM), "threshold", "flagged")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, learned from the documents that are labelled good."""
+    documents = read_table(spark, sf_dir, "documents")
+    return score_quality(documents, trusted_documents(spark, sf_dir)).select(_prediction(GOOD_FROM))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licence, its families joined by commas, and its notices as JSON."""
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
+    return scanned.withColumns(
+        {"families": F.array_join("families", ","), "notices": F.to_json("notices")}
+    )
+
+
+def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs across documents."""
+    cleaned = drop_recurring_lines(read_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", F.size("dropped").alias("n_dropped"), "text")
+
+
+def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches, among all embeddings, of every hundredth embedding."""
+    weights = quantise(F.col("embedding"), WEIGHT_SCALE).alias("weights")
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", weights)
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=10)
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,6 +113,25 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that models may learn from. A quarter is held out to measure them."""
+    return read_table(spark, sf_dir, "labels").where(~_held_out())
+
+
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training labels that call their document good."""
+    return training_labels(spark, sf_dir).where(F.col("quality") == 1)
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the dataset folder."""
     return spark.read.parquet(Dataset(spark, sf_dir).path(name))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _prediction(threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), _held_out().alias("held_out"), F.col("score"), predicted]
