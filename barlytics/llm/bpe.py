@@ -126,7 +126,7 @@ def _sure_cuts(data: np.ndarray, bounds: np.ndarray, specials: tuple[str, ...])
     blanks = np.flatnonzero(data[:-1] == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks] = opens_word[data[1:][blanks]]
-    is_cut[bounds - 1] = False
+    is_cut[0] = is_cut[bounds - 1] = False
     return is_cut
 
 
