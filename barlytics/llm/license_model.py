@@ -23,9 +23,11 @@ CLASSES = (NONE, UNKNOWN, *templates.NAMES)
 # An n-gram needs a word other than these, which are in every English text.
 _FUNCTION_WORDS = "a an and are as at be by for from has in is it of on or that the this to was with"
 _FILLER = "zzz"
-_EXAMPLES_PER_CLASS = 240
-_STEPS = 250
+_EXAMPLES_PER_CLASS = 600
+_STEPS = 400
 _BATCH = 192
+_RATE = 0.1
+_DECAY = 1e-5
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def train_license_model(seed: int = 0) -> LicenseModel:
         return ngrams.matrix(pa.array(paragraphs)), np.array(labels)
 
     weights, bias = _fit(*examples(templates.OTHER_NAMES[:-2], _EXAMPLES_PER_CLASS), seed)
-    features, labels = examples(templates.OTHER_NAMES[-2:], _EXAMPLES_PER_CLASS // 4)
+    features, labels = examples(templates.OTHER_NAMES[-2:], _EXAMPLES_PER_CLASS // 10)
     scale, shift = _calibrate(features @ weights + bias, labels)
 
     bigrams = ngrams.matrix(pa.array(texts), slice(1, 2)).T
@@ -146,13 +148,13 @@ def _fit(features: np.ndarray, labels: np.ndarray, seed: int) -> tuple[np.ndarra
     weights = np.zeros((features.shape[1], len(CLASSES)), np.float32)
     bias = np.zeros(len(CLASSES), np.float32)
     bias[CLASSES.index(NONE)] = 5
-    optimiser, draw = Adam([weights, bias], 0.05), np.random.default_rng(seed)
-    for _ in range(_STEPS):
+    optimiser, draw = Adam([weights, bias], _RATE), np.random.default_rng(seed)
+    for pace in np.linspace(1, 0, _STEPS, endpoint=False).tolist():
         batch = draw.integers(len(labels), size=_BATCH)
         rows = features[batch].astype(np.float32)
         errors = _softmax(rows @ weights + bias)
         errors[np.arange(_BATCH), labels[batch]] -= 1
-        optimiser.step([rows.T @ errors / _BATCH + 1e-4 * weights, errors.mean(axis=0)])
+        optimiser.step([rows.T @ errors / _BATCH + _DECAY * weights, errors.mean(axis=0)], pace)
     return weights, bias
 
 
