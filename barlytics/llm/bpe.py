@@ -43,13 +43,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, decode_again: bool = Fa
     than a shard is a shard by itself. An empty table gives an empty result.
     """
 
-    def columns(shard: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
+    def columns(shard: pa.RecordBatch) -> dict:
         ids = encode_texts(shard["text"], vocabulary)
         decoded = {"decoded": decode_ids(ids, vocabulary)} if decode_again else {}
         return {"doc_id": shard["doc_id"], "token_ids": ids, **decoded}
 
     schema = "doc_id long, token_ids binary" + (", decoded binary" if decode_again else "")
-    encoded = map_shards(numbered_texts(documents), "text", vocabulary, columns, schema)
+    encoded = map_shards(numbered_texts(documents), "text", columns, schema)
     return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("long"))
 
 
@@ -60,11 +60,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     a cut sequence may end within a character.
     """
 
-    def columns(shard: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
+    def columns(shard: pa.RecordBatch) -> dict:
         return {"doc_id": shard["doc_id"], "decoded": decode_ids(shard["token_ids"], vocabulary)}
 
     rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
-    return map_shards(rows, "token_ids", vocabulary, columns, "doc_id long, decoded binary")
+    return map_shards(rows, "token_ids", columns, "doc_id long, decoded binary")
 
 
 def numbered_texts(documents: DataFrame) -> DataFrame:
@@ -74,19 +74,14 @@ def numbered_texts(documents: DataFrame) -> DataFrame:
 
 
 def map_shards(
-    rows: DataFrame,
-    sized_by: str,
-    vocabulary: Vocabulary,
-    columns: Callable[[pa.RecordBatch, Vocabulary], dict],
-    schema: str,
+    rows: DataFrame, sized_by: str, columns: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """Replace each run of rows with ``SHARD_BYTES`` in the column ``sized_by`` by its columns."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def over_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in arrays.slices(batch[sized_by], SHARD_BYTES):
-                yield pa.record_batch(columns(batch[shard], shared.value))
+                yield pa.record_batch(columns(batch[shard]))
 
     return rows.mapInArrow(over_shards, schema)
 
@@ -133,7 +128,7 @@ def _sure_cuts(data: np.ndarray, bounds: np.ndarray, specials: tuple[str, ...])
 def _split_into_words(
     chunks: pa.Array, specials: tuple[str, ...]
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The special tokens and the pattern's matches in all chunks, and each chunk's offset in them."""
+    """The special tokens and pattern matches of all chunks, and each chunk's offset in them."""
     words_in = regex.compile(SPLIT_PATTERN).findall
     longest_first = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
     around_specials = regex.compile(f"({longest_first})").split

@@ -22,7 +22,9 @@ MIN_RESEMBLANCE = 0.6
 # A blank line, or the end of a line that ends a sentence. Other line ends are taken as wrapping.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)\s*+"
 
-_PREDICTIONS = "array<struct<paragraph: int, family: string, probability: double, resemblance: double>>"
+_PREDICTIONS = (
+    "array<struct<paragraph: int, family: string, probability: double, resemblance: double>>"
+)
 _COMPARED_AT_ONCE = 512
 
 
@@ -36,15 +38,15 @@ def scan_licenses(
 
     A notice has the number of its ``paragraph``, from 0, a ``family``, the classifier's
     ``probability`` and the ``resemblance`` to the closest template. Its family is ``unknown`` if
-    the classifier says so, or if either figure is too low. ``license`` is the family of the likeliest
-    confirmed notice, else ``unknown`` if there is any notice, else ``none``; ties go to the later
-    name. A null or empty text has no notice. Rows are scanned one for one, whatever their id or
-    length. An empty table gives an empty result.
+    the classifier says so, or if either figure is too low. ``license`` is the family of the
+    likeliest confirmed notice, else ``unknown`` if there is any notice, else ``none``; ties go to
+    the later name. A null or empty text has no notice. Rows are scanned one for one, whatever their
+    id or length, repeated ones too. An empty table gives an empty result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model or train_license_model())
+    model = model or train_license_model()
 
     def predict(paragraphs: pa.Array) -> pa.Array:
-        return _predict(paragraphs, shared.value)
+        return _predict(paragraphs, model)
 
     def confirmed(notice: Column) -> Column:
         sure = (notice.probability >= min_probability) & (notice.resemblance >= min_resemblance)
@@ -67,9 +69,9 @@ def scan_licenses(
 
 def license_census(scanned: DataFrame) -> DataFrame:
     """Per ``family`` in a scan: how many ``documents`` have it, and how many of them no other."""
-    families = scanned.select(F.explode_outer("families").alias("family"), F.size("families").alias("n"))
+    families = scanned.withColumn("family", F.explode_outer("families"))
     return families.groupBy(F.coalesce("family", F.lit(NONE)).alias("family")).agg(
-        F.count("*").alias("documents"), F.count_if(F.col("n") <= 1).alias("sole")
+        F.count("*").alias("documents"), F.count_if(F.size("families") <= 1).alias("sole")
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -34,7 +33,7 @@ class Similarity:
         if self.min_matches < 1:
             raise ValueError("too few coordinates for this similarity and miss_chance")
 
-    @cached_property
+    @property
     def min_matches(self) -> int:
         """In how many coordinates the signatures of a candidate pair must collide."""
         size, agree = self.coordinates, self.percent / 100
@@ -65,7 +64,7 @@ class ShingleSets:
         sets = [arrays.distinct(shingles[start:stop]) for start, stop in zip(starts, stops)]
         return cls(np.concatenate(sets), arrays.offsets_of(np.array(list(map(len, sets)))))
 
-    @cached_property
+    @property
     def sizes(self) -> np.ndarray:
         """The number of shingles in each set."""
         return np.diff(self.offsets)
@@ -107,12 +106,12 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sets = _Overlaps(ShingleSets.of(tile["text"], similarity.shingle_words))
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     _, firsts, known = np.unique(tile["root"].to_numpy(), return_index=True, return_inverse=True)
-    groups = firsts[known]
+    groups, min_matches = firsts[known], similarity.min_matches
 
     for row, partners in _earlier_partners(tile["prefix"].to_pylist()):
         partners = partners[groups[partners] != groups[row]]
         matches = (signatures[partners] == signatures[row]).sum(axis=1)
-        partners = partners[np.argsort(-matches)][: np.sum(matches >= similarity.min_matches)]
+        partners = partners[np.argsort(-matches)][: np.sum(matches >= min_matches)]
         at_once = 4
         while len(partners):
             tried, partners = partners[:at_once], partners[at_once:]

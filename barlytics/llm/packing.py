@@ -36,7 +36,7 @@ def cut_into_pieces(
     Every row is cut for itself, also if it is repeated or has no id.
     """
 
-    def columns(shard: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
+    def columns(shard: pa.RecordBatch) -> dict:
         data, ends = arrays.utf8(bpe.encode_texts(shard["text"], vocabulary))
         width = bpe.ID_TYPE.itemsize
         ids = np.insert(data.view(bpe.ID_TYPE), ends[1:] // width, end_id)
@@ -54,7 +54,7 @@ def cut_into_pieces(
             "token_ids": arrays.binary_array(ids, arrays.offsets_of(stop - start) * width),
         }
 
-    return bpe.map_shards(bpe.numbered_texts(documents), "text", vocabulary, columns, _PIECE)
+    return bpe.map_shards(bpe.numbered_texts(documents), "text", columns, _PIECE)
 
 
 def pack(
@@ -81,7 +81,8 @@ def pack(
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
 
-    places = np.array(list(_places(plan_sequences(counts, capacity, groups, small_share))), np.int64)
+    plan = plan_sequences(counts, capacity, groups, small_share)
+    places = np.array(list(_places(plan)), np.int64)
     places = spark.createDataFrame(pa.table(list(places.reshape(-1, len(_PLACE)).T), _PLACE))
     placed = _number_within_lengths(pieces).join(F.broadcast(places), "length")
     placed = placed.where("number >= first_number AND number < end_number")
@@ -93,7 +94,7 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda done, more: F.concat(done, more))

@@ -32,7 +32,7 @@ class Vocabulary:
 
     ``pairs`` holds ``left * len(tokens) + right``, sorted, for every two tokens that spell a third,
     and ``merged`` the id of that third. ``specials`` are strings that always stand for one token.
-    The size depends on the file alone, a few megabytes for 50,000 tokens, so it can be broadcast.
+    The size depends on the file alone, a few megabytes for 50,000 tokens, and every task gets it.
     """
 
     tokens: pa.Array
