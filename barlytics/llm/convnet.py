@@ -101,7 +101,7 @@ class ConvNet:
         by_embedding, by_filter = np.zeros_like(self.embeddings), []
         for number, bank in enumerate(self.filters):
             own = slice(number * FILTERS_PER_WIDTH, (number + 1) * FILTERS_PER_WIDTH)
-            starts, slopes = (part[..., own].reshape(-1, FILTERS_PER_WIDTH) for part in (at, by_peak))
+            starts, slopes = np.vstack(at[..., own]), np.vstack(by_peak[..., own])
             window = starts + np.arange(len(bank))[:, None, None]
             by_filter.append(np.einsum("pf,wpfd->wfd", slopes, vectors[window]))
             np.add.at(by_embedding, rows[:, window], np.einsum("pf,wfd->wpfd", slopes, bank)[None])

@@ -55,8 +55,8 @@ def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
     kept = rows.join(broadcast_if_small(thinned), "key", "anti")
     if not repeated.isEmpty():
-        once = rows.dropDuplicates(["key"]).join(broadcast_if_small(repeated), "key", "semi")
-        kept = kept.unionByName(once)
+        repeats = rows.join(broadcast_if_small(repeated), "key", "semi")
+        kept = kept.unionByName(repeats.dropDuplicates(["key"]))
     return kept.select("row.*")
 
 

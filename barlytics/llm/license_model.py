@@ -21,7 +21,9 @@ NONE, UNKNOWN = "none", "unknown"
 CLASSES = (NONE, UNKNOWN, *templates.NAMES)
 
 # An n-gram needs a word other than these, which are in every English text.
-_FUNCTION_WORDS = "a an and are as at be by for from has in is it of on or that the this to was with"
+_FUNCTION_WORDS = (
+    "a an and are as at be by for from has in is it of on or that the this to was with"
+)
 _FILLER = "zzz"
 _EXAMPLES_PER_CLASS = 600
 _STEPS = 400
@@ -46,11 +48,12 @@ class NGrams:
         found = [hashes for _, hashes in blank._candidates(pa.array(texts))]
         return cls(words, blank.is_content, arrays.distinct(np.concatenate(found)))
 
-    def find(self, paragraphs: pa.Array, lengths: slice = slice(3)) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, paragraphs: pa.Array, lengths: slice = slice(3)) -> tuple[np.ndarray, ...]:
         """The sparse matrix of which paragraph has which n-gram, as sorted rows and columns."""
         rows, hashes = map(np.concatenate, zip(*self._candidates(paragraphs)[lengths]))
         columns, known = _positions(self.hashes, hashes)
-        return np.divmod(arrays.distinct((rows * len(self.hashes) + columns)[known]), len(self.hashes))
+        cells = arrays.distinct((rows * len(self.hashes) + columns)[known])
+        return np.divmod(cells, len(self.hashes))
 
     def matrix(self, paragraphs: pa.Array, lengths: slice = slice(3)) -> np.ndarray:
         """The same as a dense matrix, for few paragraphs."""
@@ -137,7 +140,8 @@ def _draw_examples(
     def vary(text: str) -> str:
         words = text.split()
         kept = [word for word in words if len(words) < 8 or draw.random() > 0.03]
-        return f" {_FILLER} ".join([" ".join(kept), *draw.choices(strays, k=draw.choice((0, 3, 20)))])
+        added = draw.choices(strays, k=draw.choice((0, 3, 20)))
+        return f" {_FILLER} ".join([" ".join(kept), *added])
 
     names = [*CLASSES, NONE, NONE] * each
     paragraphs = [vary(draw.choice(draw.choice(sources[name]))) for name in names]

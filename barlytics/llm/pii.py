@@ -137,7 +137,8 @@ def _term_spans(
     )
     holders = look_up(mentions.select("key", "entity").distinct(), by_entity, ["entity"], "key")
     risks = holders.select("key", F.inline("terms")).groupBy("key", "term")
-    risks = materialize(risks.agg(F.min("spelling").alias("spelling"), F.max("disclosure").alias("risk")))
+    risk = F.max("disclosure").alias("risk")
+    risks = materialize(risks.agg(F.min("spelling").alias("spelling"), risk))
 
     any_term = F.array_join(F.collect_list("spelling"), "|")
     pattern = F.format_string(f"(?<![{_LETTERS}])(?iu:%s)(?![{_LETTERS}])", any_term)
@@ -183,5 +184,8 @@ def _edited_text() -> Column:
         copied = F.concat(byte_order_mark, wide.substr(4 * edit["covered"] + 1, 4 * kept))
         return F.concat(F.decode(copied, "UTF-32"), edit["replacement"])
 
-    edited = let(F.encode("text", "UTF-32"), lambda wide: F.transform("edits", lambda e: apply(wide, e)))
+    def apply_all(wide: Column) -> Column:
+        return F.transform("edits", lambda edit: apply(wide, edit))
+
+    edited = let(F.encode("text", "UTF-32"), apply_all)
     return F.concat(F.array_join(edited, ""), F.substr("text", F.array_max("spans.end") + 1))

@@ -61,8 +61,8 @@ def score_quality(
     """For each row: ``doc_id`` and a ``score`` that depends on the text alone.
 
     ``trusted`` has the ``doc_id`` of documents known to be good. At most ``max_trusted`` of them,
-    drawn by hash, are learned from; null, repeated and unknown ids in it are ignored. A null text or
-    one without words scores 0. Without any trusted text, all others score 0.5. Repeated rows and
+    drawn by hash, are learned from; null, repeated and unknown ids in it are ignored. A null text
+    or one without words scores 0. Without any trusted text, all others score 0.5. Repeated rows and
     rows without an id are each scored. An empty table gives an empty result.
     """
     measured = measure_documents(documents)
@@ -140,7 +140,7 @@ def _design(statistics: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _fit_on_shards(
     shards: DataFrame, positives: np.ndarray, gradient: Gradient, start: np.ndarray
 ) -> np.ndarray:
-    """The mean of the shards' weights. Fits measure from the mean trusted text, for conditioning."""
+    """The mean of the shards' weights. Each fit is centred on the mean trusted text."""
     centre = np.append(positives.mean(axis=0)[:-1], 0)
     positives = positives - centre
 
@@ -160,7 +160,7 @@ def _fit_on_shards(
 
 
 def _estimate_prior(worded: DataFrame, positives: np.ndarray, ranking: np.ndarray) -> float:
-    """Above a high enough score all text is good, so corpus and trusted shares there differ by it."""
+    """At high scores all text is good, so there the prior is corpus share over trusted share."""
     score = QualityModel(tuple(ranking.tolist()), math.nan).score(F.col("statistics"))
     corpus = np.zeros(_BINS + 1)
     for level, count in worded.groupBy(F.floor(score * _BINS)).count().collect():

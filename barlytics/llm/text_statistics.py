@@ -19,7 +19,7 @@ _CHARACTERS = {
     "symbols": "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS),
     "line_breaks": "\n",
 }
-_IN_CLASS = np.array([[chr(byte) in chars for chars in _CHARACTERS.values()] for byte in range(256)])
+_IN_CLASS = np.array([[chr(byte) in kind for kind in _CHARACTERS.values()] for byte in range(256)])
 _IS_SYMBOL = _IN_CLASS[:, list(_CHARACTERS).index("symbols")]
 _WORD_MEASURES = ("symbol_endings", "echoed_words", "echoed_pairs", "short_words", "long_words")
 

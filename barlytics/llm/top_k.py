@@ -45,11 +45,11 @@ def top_k(
     """Each query's ``k`` best vectors, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and integer ``weights``. Ranks count from 1, and ties go to the
-    smaller id. With fewer than ``k`` candidates all are returned. A row with a null id, null weights
-    or a null among them takes no part. A shorter vector has weight 0 for the terms it lacks. A
-    repeated vector is a candidate each time, while a query id is answered once, for its least
-    weights. Scores beyond 64 bits become the nearest that fit. An empty table on either side gives
-    an empty result.
+    smaller id. With fewer than ``k`` candidates all are returned. A row with a null id, null
+    weights or a null among them takes no part. A shorter vector has weight 0 for the terms it
+    lacks. A repeated vector is a candidate each time, while a query id is answered once, for its
+    least weights. Scores beyond 64 bits become the nearest that fit. An empty table on either side
+    gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -123,7 +123,8 @@ def _alike_together(weights: np.ndarray, rows: np.ndarray, block_rows: int) -> n
 
 
 def _as_long(scores: np.ndarray) -> np.ndarray:
-    return (scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
+    fitting = scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores
+    return fitting.astype(np.int64)
 
 
 def _search_shard(asked: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:

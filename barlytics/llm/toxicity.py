@@ -82,8 +82,8 @@ def toxicity_score(model: convnet.ConvNet, text: Column) -> Column:
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, default: float) -> DataFrame:
     """Each ``language`` with its ``count`` of rows and the ``threshold`` of the best F1 score.
 
-    All labelled rows count. A threshold lies midway between the scores that it separates. A language
-    with fewer than ``MIN_TOXIC_PER_LANGUAGE`` toxic labels gets ``default``.
+    All labelled rows count. A threshold lies midway between the scores that it separates. A
+    language with fewer than ``MIN_TOXIC_PER_LANGUAGE`` toxic labels gets ``default``.
     """
     level = F.least(F.floor(F.col("score") * _LEVELS), F.lit(_LEVELS - 1)).alias("level")
     levels = (
