@@ -98,14 +98,15 @@ class ShingleSets:
 def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Link the near duplicates among some documents, and return a ``node``, ``root`` forest.
 
-    ``tile`` has ``node``, ``root``, ``signature``, ``prefix`` and ``text``. Rows with one root are
+    ``tile`` has ``root``, ``signature``, ``prefix`` and ``text``. Rows with one root are
     known to be connected already. Each document merges the posting lists of its prefix, skipping
     what it is connected to, counts its collisions with the rest, and confirms the best first. The
-    earliest row of each connected group becomes its root.
+    result points each given root to that of the earliest row that it is now connected to.
     """
     sets = _Overlaps(ShingleSets.of(tile["text"], similarity.shingle_words))
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    _, firsts, known = np.unique(tile["root"].to_numpy(), return_index=True, return_inverse=True)
+    roots = tile["root"].to_numpy()
+    _, firsts, known = np.unique(roots, return_index=True, return_inverse=True)
     groups, min_matches = firsts[known], similarity.min_matches
 
     for row, partners in _earlier_partners(tile["prefix"].to_pylist()):
@@ -122,9 +123,8 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
                 partners = partners[groups[partners] != groups[row]]
             at_once *= 16
 
-    nodes = tile["node"].to_numpy()
-    moved = groups != np.arange(len(tile))
-    return pa.table({"node": nodes[moved], "root": nodes[groups[moved]]})
+    moved = firsts[groups[firsts] != firsts]
+    return pa.table({"node": roots[moved], "root": roots[groups[moved]]})
 
 
 def _earlier_partners(prefixes: list[list[int]]):

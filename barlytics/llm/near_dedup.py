@@ -76,8 +76,8 @@ def _components(documents: DataFrame, similarity: Similarity, tile_texts: int) -
     members = materialize(_with_texts(_in_families(candidates, tile_texts), candidates, texts))
 
     within = materialize(_link_families(members, similarity))
-    across = _link_the_rest(members, within, similarity)
-    return _name_components(sketches, connected_components(within.union(across)), copies)
+    across = connected_components(_link_the_rest(members, within, similarity))
+    return _name_components(sketches, _chain(copies, _chain(within, across)))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -158,10 +158,14 @@ def _link_the_rest(members: DataFrame, within: DataFrame, similarity: Similarity
     closed = (F.col("tiles") == 1) | (F.col("root") == F.col("hub"))
     sided = rooted.withColumn("side", F.struct("family", closed.alias("closed")))
     postings = sided.select("node", "load", "side", F.explode("prefix").alias("token"))
-    lists = postings.select("token", F.col("side").alias("partner")).distinct()
+    lists = postings.groupBy("token").agg(
+        F.collect_set("side").alias("sides"), F.count("*").alias("count")
+    )
+    open_lists = lists.where((F.size("sides") > 1) | ~F.get("sides", 0)["closed"])
+    meeting = look_up(postings, open_lists, ["token"], "node")
+    meeting = meeting.select("node", "load", "side", F.explode("sides").alias("partner"))
     undecided = (F.col("side") != F.col("partner")) | ~F.col("side.closed")
-    visits = postings.join(materialize(lists), "token").where(undecided).drop("token").distinct()
-    visits = materialize(visits)
+    visits = materialize(meeting.where(undecided).distinct())
 
     load, none = F.col("load"), F.lit(0.0)
     going = visits.select("side", "partner", load.alias("own"), none.alias("other"))
@@ -188,20 +192,20 @@ def _link_tiles(placed: DataFrame, tile: Column, similarity: Similarity) -> Data
         return link_tile(rows.sort_by("follows_hub"), similarity)
 
     follows_hub = (F.col("node") != F.col("hub")).alias("follows_hub")
-    rows = placed.select(
-        tile.alias("tile"), follows_hub, "node", "root", "prefix", "signature", "text"
-    )
+    rows = placed.select(tile.alias("tile"), follows_hub, "root", "prefix", "signature", "text")
     return rows.groupBy("tile").applyInArrow(link, _FOREST)
 
 
-def _name_components(sketches: DataFrame, roots: DataFrame, copies: DataFrame) -> DataFrame:
-    """Give copies the root of their representative, and name each root by its smallest id."""
-    represented = copies.groupBy(F.col("root").alias("node")).count().join(roots, "node", "left")
-    represented = represented.select(
-        F.col("node").alias("root"), F.coalesce("root", "node").alias("top"), "count"
-    )
-    copy_roots = look_up(copies, represented, ["root"], "node").select("node", "top")
-    rows = sketches.join(roots.union(copy_roots), "node", "left")
+def _chain(first: DataFrame, then: DataFrame) -> DataFrame:
+    """One ``node``, ``root`` forest from two, where the second links some roots of the first."""
+    onward = first.groupBy("root").count().join(then.toDF("root", "top"), "root")
+    followed = look_up(first, onward, ["root"], "node", "left")
+    return followed.select("node", F.coalesce("top", "root").alias("root")).union(then)
+
+
+def _name_components(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """Name each root by the smallest id below it."""
+    rows = sketches.join(roots, "node", "left")
     rows = materialize(
         rows.select("key", "n_shingles", "node", F.coalesce("root", "node").alias("root"))
     )
