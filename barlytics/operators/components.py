@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.session import materialize
+from barlytics.session import materialize, new_work_folder, write_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_pointing_down(edges))
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        folder = new_work_folder(edges.sparkSession, "components")
+        links = write_pass(_small_star(_large_star(links)), folder)
     return links
 
 

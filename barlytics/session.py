@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Set to true where a file: path is a mount that all machines of the cluster share.
+SHARED_MOUNT_SETTING = "spark.barlytics.sharedMount"
+
+_ONE_MACHINE = r"local(-cluster)?(\[.*\])?|spark://(localhost|127\.0\.0\.1):\d+"
+
 # Results never depend on these. Adaptive execution splits the hot keys of joins that are too
 # large to broadcast, and the cleaner drops materialized rows once nothing refers to them.
 SESSION_DEFAULTS = {
@@ -39,11 +44,17 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder. A cluster
+    of several machines may name a ``file:`` path only if it declares that a shared mount.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
+        if folder.startswith("file:") and not _shares_local_files(spark):
+            raise RuntimeError(
+                f"{folder} is local to each machine; name a shared file system in"
+                f" {CHECKPOINT_SETTING}, or set {SHARED_MOUNT_SETTING}=true for a shared mount"
+            )
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
@@ -51,6 +62,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _shares_local_files(spark: SparkSession) -> bool:
+    declared = spark.conf.get(SHARED_MOUNT_SETTING, "false") == "true"
+    return declared or bool(re.fullmatch(_ONE_MACHINE, spark.sparkContext.master))
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -64,3 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
         context.setCheckpointDir(folder)
     # Renewing the columns keeps Spark from confusing them with their source's in a later join.
     return rows.toDF(*rows.columns).checkpoint()
+
+
+def write_pass(rows: DataFrame, path: str) -> DataFrame:
+    """Like `materialize`, for the state of a loop: write it to a new folder and read it back.
+
+    A checkpoint inherits its plan's estimated size. Joins multiply such estimates, so their number
+    of digits can double with every pass, until planning takes longer than the work.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
