@@ -1,48 +1,68 @@
-"""L-BFGS for smooth, strongly convex objectives whose evaluation may be a Spark job."""
+"""L-BFGS for smooth, strongly convex objectives, one evaluation at a time.
+
+A search is plain data between evaluations, so many can be kept as rows and advanced together.
+"""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-# Maps a point to the objective's value and gradient there.
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
-
 _REMEMBERED_STEPS = 20
-_MAX_EVALUATIONS = 2000
 _VALUE_NOISE = 1e-10
 
 
-def minimize(objective: Objective, start: np.ndarray, tolerance: float) -> np.ndarray:
-    """A point whose gradient is shorter than ``tolerance``, relative to the point's length."""
-    point, step_size = start, 1.0
-    value, gradient = objective(point)
-    memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_MAX_EVALUATIONS):
-        if np.linalg.norm(gradient) <= tolerance * max(1.0, np.linalg.norm(point)):
-            return point
-        step = step_size * _direction(gradient, memory)
-        new_value, new_gradient = objective(point + step)
-        # Near the minimum, values drown in rounding noise and only the slope shows an overshoot.
-        level = new_value <= value + _VALUE_NOISE * max(1.0, abs(value))
-        if not level or new_gradient @ step > -0.9 * (gradient @ step):
-            step_size /= 4
-            continue
-        memory.append((step, new_gradient - gradient))
-        point, value, gradient, step_size = point + step, new_value, new_gradient, 1.0
-    raise ArithmeticError(f"no minimum found in {_MAX_EVALUATIONS} evaluations")
-
-
-def _direction(gradient: np.ndarray, memory: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+@dataclass(frozen=True)
+class Search:
+    """The best ``point`` so far, with its value and gradient, and the ``trial`` to evaluate next.
+
+    Each row of ``steps`` is a recent move, and the same row of ``turns`` how it changed the
+    gradient. Once the search is ``settled``, the trial is the minimum.
+    """
+
+    trial: np.ndarray
+    point: np.ndarray
+    value: float
+    gradient: np.ndarray
+    steps: np.ndarray
+    turns: np.ndarray
+    settled: bool = False
+
+    @classmethod
+    def starting_at(cls, point: np.ndarray) -> Search:
+        """A search that has not evaluated anything yet."""
+        nothing = np.zeros((0, len(point)))
+        return cls(point, point, np.inf, np.zeros_like(point), nothing, nothing)
+
+    def advanced(self, value: float, gradient: np.ndarray, tolerance: float) -> Search:
+        """The search after learning the trial's value and gradient.
+
+        It settles at a gradient shorter than ``tolerance``, relative to the point's length.
+        """
+        if np.linalg.norm(gradient) <= tolerance * max(1.0, np.linalg.norm(self.trial)):
+            return replace(Search.starting_at(self.trial), settled=True)
+        step, steps, turns = self.trial - self.point, self.steps, self.turns
+        if np.isfinite(self.value):
+            fall, rise = -self.gradient @ step, gradient @ step
+            # Near the minimum, values drown in rounding noise and only slopes show an overshoot.
+            level = value <= self.value + _VALUE_NOISE * max(1.0, abs(self.value))
+            if not level or rise > 0.9 * fall:
+                share = np.clip(fall / (fall + abs(rise)), 0.02, 0.5)
+                return replace(self, trial=self.point + share * step)
+            steps = np.vstack([steps, step])[-_REMEMBERED_STEPS:]
+            turns = np.vstack([turns, gradient - self.gradient])[-_REMEMBERED_STEPS:]
+        trial = self.trial + _direction(gradient, steps, turns)
+        return Search(trial, self.trial, value, gradient, steps, turns)
+
+
+def _direction(gradient: np.ndarray, steps: np.ndarray, turns: np.ndarray) -> np.ndarray:
     direction, shares = -gradient, []
-    for step, turn in reversed(memory):
+    for step, turn in zip(steps[::-1], turns[::-1]):
         shares.append(step @ direction / (step @ turn))
         direction = direction - shares[-1] * turn
-    if memory:
-        step, turn = memory[-1]
-        direction = direction * (step @ turn) / (turn @ turn)
-    for step, turn in memory:
+    if len(steps):
+        direction = direction * (steps[-1] @ turns[-1]) / (turns[-1] @ turns[-1])
+    for step, turn in zip(steps, turns):
         direction = direction + step * (shares.pop() - turn @ direction / (step @ turn))
     return direction

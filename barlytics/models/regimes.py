@@ -70,7 +70,10 @@ def monthly_features(bars: DataFrame) -> DataFrame:
 
 
 def assign_regimes(months: DataFrame) -> DataFrame:
-    """Add ``regime``, from 0 for the calmest to 3. ``months`` should be materialized."""
+    """Add ``regime``, from 0 for the calmest to 3. ``months`` should be materialized.
+
+    The assignment is always a settled one: a search that does not settle raises.
+    """
     points = months.select(*FEATURES).dropna()
     spreads = points.select([F.stddev_pop(name) for name in FEATURES]).first()
     if spreads[0] is None:
@@ -87,6 +90,8 @@ def assign_regimes(months: DataFrame) -> DataFrame:
         if moved_share <= SETTLED_SHARE and len(means) == len(model.centres):
             break
         cluster, means = next_cluster, next_means
+    else:
+        raise ArithmeticError(f"the regimes have not settled after {_MAX_PASSES} passes")
     calmest_first = F.lit(sorted(means, key=means.get))
     return months.withColumn("regime", (F.array_position(calmest_first, cluster) - 1).cast("int"))
 

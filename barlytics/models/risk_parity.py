@@ -3,120 +3,151 @@
 The covariance matrix is never formed. A contract's risk depends on the others only through the
 portfolio's daily returns, and given those its best exposure is the root of a quadratic. So the
 unknown is one number per day, however many contracts there are, and checking a guess is a sum
-over contracts. An exchange of ordinary size is solved within a task. A larger one stays spread
-over the cluster, and each guess is checked by a Spark job.
+over contracts.
+
+All exchanges are solved together. In each pass, blocks of contracts respond to their exchange's
+guess, Spark adds the responses up per day, and every exchange's search takes one step. The searches
+are rows of a table, and all that leaves the cluster is whether any is still unsettled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import asdict
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.models.minimize import minimize
-from barlytics.session import materialize
+from barlytics.models.minimize import Search
+from barlytics.operators.joins import broadcast_if_small
+from barlytics.operators.partitioning import bucket_of, each_bucket
+from barlytics.session import materialize, new_work_folder, write_pass
 
 # Covariances between different contracts are shrunk by this factor, which makes the answer unique.
 SHRINKAGE = 0.9
 
-# An exchange with more returns than this, about 100 MB in all, is not given to one task.
-MAX_RETURNS_PER_TASK = 2_000_000
+BLOCK_SYMBOLS = 128
 
 _TOLERANCE = 1e-11
+_MAX_PASSES = 2000
 _WEIGHTS_SCHEMA = "exchange string, symbol string, weight double"
+_SEARCH_SCHEMA = (
+    "exchange string, blocks bigint, trial array<double>, point array<double>, value double,"
+    " gradient array<double>, steps array<double>, turns array<double>, settled boolean"
+)
 
 
-def equal_risk_weights(
-    vectors: DataFrame, max_returns_per_task: int = MAX_RETURNS_PER_TASK
-) -> DataFrame:
+def equal_risk_weights(vectors: DataFrame, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
     """The ``weight`` of each symbol of `return_vectors` whose price ever moved."""
     vectors = materialize(vectors.where(F.exists("returns", lambda value: value != 0)))
-    large = (
-        vectors.groupBy("exchange")
-        .agg(
-            F.sum(F.size("days")).alias("returns"),
+    exchanges = materialize(
+        vectors.groupBy("exchange").agg(
+            F.ceil(F.count("*") / block_symbols).alias("blocks"),
             F.min(F.array_min("days")).alias("first_day"),
             F.max(F.array_max("days")).alias("last_day"),
         )
-        .where(F.col("returns") > max_returns_per_task)
-        .drop("returns")
-        .collect()
     )
-    ordinary = vectors.where(~F.col("exchange").isin([row.exchange for row in large]))
-    weights = ordinary.groupBy("exchange").applyInPandas(_solve_in_task, _WEIGHTS_SCHEMA)
-    for exchange, first_day, last_day in large:
-        members = materialize(vectors.where(F.col("exchange") == exchange))
-        weights = weights.unionByName(_solve_on_cluster(members, range(first_day, last_day + 1)))
-    return weights
-
-
-class _Contracts:
-    """Some contracts of one exchange, their returns scaled to length 1 and laid out flat."""
-
-    def __init__(self, vectors: pd.DataFrame, calendar: range) -> None:
-        counts = vectors["days"].map(len).to_numpy()
-        returns = np.concatenate(vectors["returns"].to_list())
-        self._names = vectors[["exchange", "symbol"]]
-        self._owners = np.repeat(np.arange(len(vectors)), counts)
-        self._days = np.concatenate(vectors["days"].to_list()) - calendar.start
-        lengths = np.hypot.reduceat(np.abs(returns), np.cumsum(counts) - counts)
-        self._returns = returns / lengths[self._owners]
-        self._volatilities = lengths / np.sqrt(counts)
-
-    def _exposures(self, portfolio: np.ndarray) -> np.ndarray:
-        """Per contract, the positive ``e`` with ``e * (own * e + shared) == 1``."""
-        own = 1 - SHRINKAGE
-        shared = SHRINKAGE * np.bincount(self._owners, self._returns * portfolio[self._days])
-        larger_root = (np.abs(shared) + np.sqrt(shared**2 + 4 * own)) / 2
-        return np.where(shared > 0, 1 / larger_root, larger_root / own)
-
-    def response(self, portfolio: np.ndarray) -> np.ndarray:
-        """The daily returns that these contracts would add, then their term of the objective."""
-        exposures = self._exposures(portfolio)
-        added = np.bincount(self._days, self._returns * exposures[self._owners], len(portfolio))
-        term = np.sum(np.log(exposures) + (1 - SHRINKAGE) / 2 * exposures**2) / SHRINKAGE
-        return np.append(added, term)
-
-    def weights(self, portfolio: np.ndarray) -> pd.DataFrame:
-        """The contracts' weights, up to a factor common to the exchange."""
-        return self._names.assign(weight=self._exposures(portfolio) / self._volatilities)
-
-
-def _portfolio_returns(response: Callable[[np.ndarray], np.ndarray], calendar: range) -> np.ndarray:
-    """The daily returns that the contracts' responses reproduce, which minimize a convex sum."""
-
-    def objective(portfolio: np.ndarray) -> tuple[float, np.ndarray]:
-        total = response(portfolio)
-        return portfolio @ portfolio / 2 + total[-1], portfolio - total[:-1]
-
-    return minimize(objective, np.zeros(len(calendar)), _TOLERANCE)
-
+    # Cached blocks keep their partitioning, so a pass moves only the guesses.
+    blocks = _in_blocks(vectors.join(broadcast_if_small(exchanges), "exchange")).persist()
+    try:
+        solved = _with_guesses(blocks, _search(blocks, exchanges))
+        weights = materialize(solved.mapInPandas(_weigh, _WEIGHTS_SCHEMA))
+    finally:
+        blocks.unpersist()
+    totals = broadcast_if_small(weights.groupBy("exchange").agg(F.sum("weight").alias("total")))
+    share = (F.col("weight") / F.col("total")).alias("weight")
+    return weights.join(totals, "exchange").select("exchange", "symbol", share)
+
+
+def _in_blocks(vectors: DataFrame) -> DataFrame:
+    """One row per block, with its contracts' days and returns end to end."""
+    days = F.transform("days", lambda day: day - F.col("first_day")).alias("days")
+    members = F.collect_list(F.struct("symbol", F.size("days").alias("size"), days, "returns"))
+    return (
+        vectors.withColumn("block", bucket_of("symbol", F.col("blocks")))
+        .groupBy("exchange", "block")
+        .agg(members.alias("members"))
+        .select(
+            "exchange",
+            "block",
+            F.col("members.symbol").alias("symbols"),
+            F.col("members.size").alias("sizes"),
+            F.flatten("members.days").alias("days"),
+            F.flatten("members.returns").alias("returns"),
+        )
+    )
 
-def _solve_in_task(members: pd.DataFrame) -> pd.DataFrame:
-    calendar = range(members["days"].map(np.min).min(), members["days"].map(np.max).max() + 1)
-    contracts = _Contracts(members, calendar)
-    weights = contracts.weights(_portfolio_returns(contracts.response, calendar))
-    return weights.assign(weight=weights["weight"] / weights["weight"].sum())
 
+def _search(blocks: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Per exchange, the daily returns that the responses reproduce, which minimize a convex sum."""
+    zeros = F.array_repeat(F.lit(0.0), F.col("last_day") - F.col("first_day") + 1)
+    searches = exchanges.select("exchange", "blocks", zeros.alias("trial"))
+    searches = searches.withColumn("settled", F.lit(False))
+    folder = new_work_folder(blocks.sparkSession, "risk-search")
+    for number in range(_MAX_PASSES):
+        unsettled = searches.where(~F.col("settled"))
+        if unsettled.isEmpty():
+            return searches
+        totals = (
+            _with_guesses(blocks, unsettled)
+            .mapInPandas(_respond, "exchange string, parts array<double>")
+            .select("exchange", F.posexplode("parts").alias("slot", "part"))
+            .groupBy("exchange", "slot")
+            .agg(F.sum("part").alias("total"))
+        )
+        paired = searches.groupBy("exchange").cogroup(totals.groupBy("exchange"))
+        searches = write_pass(paired.applyInPandas(_advance, _SEARCH_SCHEMA), f"{folder}/{number}")
+    raise ArithmeticError(f"the risks are not equal after {_MAX_PASSES} passes")
 
-def _solve_on_cluster(members: DataFrame, calendar: range) -> DataFrame:
-    def response(portfolio: np.ndarray) -> np.ndarray:
-        def respond(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            parts = (_Contracts(batch, calendar).response(portfolio) for batch in batches)
-            total = sum(parts, np.zeros(len(calendar) + 1))
-            yield pd.DataFrame({"slot": np.arange(len(total)), "part": total})
 
-        parts = members.mapInPandas(respond, "slot bigint, part double")
-        totals = parts.groupBy("slot").agg(F.sum("part").alias("total")).toArrow()
-        return totals.sort_by("slot")["total"].to_numpy()
+def _with_guesses(blocks: DataFrame, searches: DataFrame) -> DataFrame:
+    guesses = searches.select("exchange", each_bucket(F.col("blocks")).alias("block"), "trial")
+    return blocks.join(guesses.hint("shuffle_hash"), ["exchange", "block"])
 
-    solution = _portfolio_returns(response, calendar)
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_Contracts(batch, calendar).weights(solution) for batch in batches)
+class _Block:
+    """Some contracts of one exchange, their returns scaled to length 1, under a guess."""
 
-    weights = materialize(members.mapInPandas(weigh, _WEIGHTS_SCHEMA))
-    return weights.withColumn("weight", F.col("weight") / weights.select(F.sum("weight")).scalar())
+    def __init__(self, row: tuple) -> None:
+        owners = np.repeat(np.arange(len(row.sizes)), row.sizes)
+        lengths = np.hypot.reduceat(np.abs(row.returns), np.cumsum(row.sizes) - row.sizes)
+        returns = row.returns / lengths[owners]
+        # An exposure is the positive e with e * (own * e + shared) == 1.
+        own, shared = 1 - SHRINKAGE, SHRINKAGE * np.bincount(owners, returns * row.trial[row.days])
+        larger_root = (np.abs(shared) + np.sqrt(shared**2 + 4 * own)) / 2
+        exposures = np.where(shared > 0, 1 / larger_root, larger_root / own)
+
+        self.added_returns = np.bincount(row.days, returns * exposures[owners], len(row.trial))
+        self.objective_term = np.sum(np.log(exposures) + own / 2 * exposures**2) / SHRINKAGE
+        self.weights = exposures * np.sqrt(row.sizes) / lengths
+
+
+def _respond(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        blocks = map(_Block, batch.itertuples())
+        parts = [np.append(block.added_returns, block.objective_term) for block in blocks]
+        yield pd.DataFrame({"exchange": batch["exchange"], "parts": parts})
+
+
+def _weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for row in batch.itertuples():
+            weights = _Block(row).weights
+            yield pd.DataFrame({"exchange": row.exchange, "symbol": row.symbols, "weight": weights})
+
+
+def _advance(state: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+    (row,) = state.itertuples()
+    if row.settled:
+        return state
+    search = Search.starting_at(row.trial)
+    if "point" in state:
+        steps, turns = (flat.reshape(-1, len(row.trial)) for flat in (row.steps, row.turns))
+        search = Search(row.trial, row.point, row.value, row.gradient, steps, turns)
+    total = totals.sort_values("slot")["total"].to_numpy()
+    value, gradient = row.trial @ row.trial / 2 + total[-1], row.trial - total[:-1]
+    search = search.advanced(value, gradient, _TOLERANCE)
+    flat = asdict(search) | {"steps": search.steps.ravel(), "turns": search.turns.ravel()}
+    return pd.DataFrame([{"exchange": row.exchange, "blocks": row.blocks, **flat}])
