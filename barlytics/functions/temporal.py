@@ -17,6 +17,9 @@ MARKET_OFFSET_HOURS = 8
 # Trades from this local hour on are in the night session.
 NIGHT_SESSION_HOUR = 18
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 # yyyy-MM-dd, and any of yyyy-MM-dd, yyyy/MM/dd and yyyyMMdd. There is no year 0.
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _EXPORT_DATE = r"\A([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})\z"
@@ -24,8 +27,12 @@ _EXPORT_DATE = r"\A([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})\z"
 
 def utc_from_nanos(nanos: Column | str) -> Column:
     """Epoch nanoseconds as a zoneless UTC timestamp, rounded down to the microsecond."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return epoch + F.expr("INTERVAL '0.000001' SECOND") * floor_div(nanos, 1000)
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * floor_div(nanos, 1000)
+
+
+def epoch_micros(utc: Column | str) -> Column:
+    """A zoneless UTC timestamp as whole microseconds since the epoch."""
+    return F.call_function("div", as_column(utc) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def market_time(utc: Column | str, offset_hours: int = MARKET_OFFSET_HOURS) -> Column:

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import logging
-import math
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlytics.operators.merge import newer_than_stored
-from barlytics.plans.refresh import stage_downloads
-from barlytics.session import materialize
+from barlytics.plans.refresh import stage_batch
+from barlytics.session import materialize, new_work_folder
 from barlytics.settings import REFRESH_BARS
-from barlytics.sources.bar_store import BarStore
-from barlytics.sources.versioned import VersionedTable
+from barlytics.sources import files
+from barlytics.sources.bar_store import BarStore, written_by
+from barlytics.sources.versioned import MAX_PENDING, VersionedTable
 
 log = logging.getLogger(__name__)
 
-DOWNLOADS_PER_STEP = 10
-
-# However long the backlog, it takes no more steps than this; the steps grow instead.
-MAX_STEPS = 32
-
 
 class DownloadJournal(VersionedTable):
     """The durable record of the downloads that have been applied to a store."""
@@ -29,8 +26,12 @@ class DownloadJournal(VersionedTable):
         super().__init__(spark, root, ["fetched_at"])
 
     def lacking(self, downloads: DataFrame) -> DataFrame:
-        """Those of the downloads that are not recorded yet."""
-        return downloads.join(self.read(), self.keys, "left_anti") if self.exists() else downloads
+        """The downloads that are not recorded yet, and whether a recorded one has ``overtaken``."""
+        if not self.exists():
+            return downloads.withColumn("overtaken", F.lit(False))
+        applied = self.read()
+        overtaken = F.col("fetched_at") < applied.select(F.max("fetched_at")).scalar()
+        return downloads.join(applied, self.keys, "left_anti").withColumn("overtaken", overtaken)
 
 
 def replay_downloads(
@@ -39,28 +40,37 @@ def replay_downloads(
     store: BarStore,
     journal: DownloadJournal,
     bars_per_symbol: int = REFRESH_BARS,
-    downloads_per_step: int = DOWNLOADS_PER_STEP,
-    stop_after_steps: int | None = None,
+    stop_after: int | None = None,
 ) -> int:
     """Apply each download that ``journal`` lacks as a refresh of its own, oldest first.
 
-    A step writes just the bars that its downloads change and then records them in the journal.
-    A run that stops between the two repeats the step, which then changes nothing. The history is
-    rewritten once, when the backlog is cleared. Returns the number of downloads still waiting.
+    The feed is staged once, into a folder per download. Each download then becomes one version of
+    the store and one of the journal, and the history is not read for it. A run that stops between
+    the two writes repeats the download, which changes nothing. A download that lands after later
+    ones were applied leaves their bars alone. The history is rewritten when the backlog is cleared.
+
+    Returns how many downloads still wait, which is 0 unless the run was to ``stop_after`` so many.
     """
-    downloads = materialize(feed.select("fetched_at").distinct())
-    backlog = journal.lacking(downloads).count()
-    step_size = max(downloads_per_step, math.ceil(backlog / MAX_STEPS))
-    for _ in range(0, backlog, step_size)[:stop_after_steps]:
-        step = materialize(journal.lacking(downloads).orderBy("fetched_at").limit(step_size))
-        rows = feed.join(step, "fetched_at", "left_semi")
-        batch = materialize(stage_downloads(rows, catalog, bars_per_symbol))
-        if store.exists():
-            batch = newer_than_stored(batch, store.read(), "fetched_at")
-        store.upsert(batch)
-        journal.upsert(step)
-        backlog = max(0, backlog - step_size)
-        log.info("%d downloads left to apply to %s", backlog, store.root)
-    if not backlog and store.exists():
+    name = F.md5(F.col("fetched_at").cast("string")).alias("download")
+    backlog = materialize(journal.lacking(feed.select("fetched_at").distinct()).select("*", name))
+    waiting = backlog.count()
+    rows = feed.join(backlog, "fetched_at", "left_semi")
+    staged = stage_batch(rows, catalog, bars_per_symbol, per=["fetched_at"], keep=["feed_seq"])
+    staging = new_work_folder(store.spark, "downloads")
+    staged.select("*", name).write.partitionBy("download").parquet(staging)
+
+    in_order = backlog.orderBy("fetched_at").select("download", "overtaken")
+    for download, overtaken in islice(in_order.toLocalIterator(), stop_after):
+        folders = files.glob(store.spark, f"{files.escape_glob(staging)}/download={download}")
+        batch = store.spark.read.schema(staged.schema).parquet(*folders)
+        if overtaken:
+            batch = newer_than_stored(batch, store.rivals_of(batch), "fetched_at")
+        store.upsert(written_by("refresh", batch))
+        journal.upsert(backlog.where(F.col("download") == download).select("fetched_at"))
+        for table in (store, journal):
+            table.tidy(MAX_PENDING)
+        waiting -= 1
+        log.info("%d downloads left to apply to %s", waiting, store.root)
+    if not waiting and store.exists():
         store.compact()
-    return backlog
+    return waiting

@@ -14,7 +14,7 @@ from barlytics.operators.catalog import enrich_with_catalog
 from barlytics.plans.refresh import stage_batch
 from barlytics.session import materialize
 from barlytics.settings import REFRESH_BARS
-from barlytics.sources.bar_store import BarStore, SnapshotStore
+from barlytics.sources.bar_store import BarStore, SnapshotStore, written_by
 from barlytics.sources.schemas import BARS, ddl
 from barlytics.sources.versioned import publish
 
@@ -64,7 +64,8 @@ def refresh_store(
 ) -> RefreshReport:
     """Snapshot the store, stage the feed's latest bars, merge them in and publish the result.
 
-    Any failure, that of the snapshot included, raises and leaves the store as it was.
+    A failure raises and leaves the store either as it was or wholly refreshed. If the snapshot
+    fails, nothing else is tried.
 
     Args:
         history: Bars to start from if the store has no version yet.
@@ -74,8 +75,8 @@ def refresh_store(
     current = _current_bars(store, history)
     snapshot_bars(current, folders.snapshots)
     batch = stage_feed(feed, catalog, folders.staging, bars_per_symbol)
-    report = _describe_changes(merge.change_log(batch, current))
-    store.publish(merge.upsert_bars(current, batch), label)
+    report = _describe_changes(batch, store, current)
+    _republish(store, current, batch, label)
     log.info("refreshed %s: %s", folders.store, report)
     return report
 
@@ -83,15 +84,15 @@ def refresh_store(
 def update_store(
     feed: DataFrame, catalog: DataFrame, store: BarStore, bars_per_symbol: int = REFRESH_BARS
 ) -> RefreshReport:
-    """Refresh the store by writing only the bars that are new or corrected.
+    """Refresh the store by writing only the fetched bars.
 
-    Readers see the same rows as after `refresh_store`, but the history is neither copied nor
-    rewritten. No snapshot is needed, since the version before stays readable as it is.
+    Readers see the same rows as after `refresh_store`, but the history is neither read, copied nor
+    rewritten. No snapshot is needed, since the version before stays readable as it is. A bar that
+    is confirmed unchanged is written too, as its newer ``feed_seq`` shields it from late rows.
     """
-    batch = materialize(stage_batch(feed, catalog, bars_per_symbol))
-    changes = materialize(merge.change_log(batch, _current_bars(store, None)))
-    store.upsert(batch.join(changes.where(F.col("action") != "same"), store.keys, "left_semi"))
-    report = _describe_changes(changes)
+    batch = materialize(_refresh_batch(feed, catalog, bars_per_symbol))
+    report = _describe_changes(batch, store, _current_bars(store, None))
+    store.upsert(batch)
     log.info("updated %s: %s", store.root, report)
     return report
 
@@ -100,7 +101,7 @@ def stage_feed(
     feed: DataFrame, catalog: DataFrame, staging: str, bars_per_symbol: int = REFRESH_BARS
 ) -> DataFrame:
     """Make the feed's cleaned latest bars the staged batch, in place of any earlier one."""
-    return publish(stage_batch(feed, catalog, bars_per_symbol), staging)
+    return publish(_refresh_batch(feed, catalog, bars_per_symbol), staging)
 
 
 def snapshot_bars(bars: DataFrame, snapshots: str) -> DataFrame:
@@ -113,7 +114,7 @@ def restore_snapshot(store: BarStore, snapshots: str, number: int | None = None)
     copies = SnapshotStore(store.spark, snapshots)
     if number is not None and number not in {version.number for version in copies.versions()}:
         raise LookupError(f"{snapshots} has no finished snapshot {number}")
-    return store.publish(copies.bars(as_of=number))
+    return store.publish(copies.read(as_of=number))
 
 
 def load_initial_store(feed: DataFrame, catalog: DataFrame, store: BarStore) -> LoadReport:
@@ -121,7 +122,7 @@ def load_initial_store(feed: DataFrame, catalog: DataFrame, store: BarStore) ->
     if store.exists():
         raise FileExistsError(f"{store.root} already holds bars, refresh it instead")
     named = enrich_with_catalog(feed_ops.newest_versions(feed), catalog, "inner")
-    bars = materialize(feed_ops.to_canonical_bars(named))
+    bars = materialize(written_by("refresh", feed_ops.to_canonical_bars(named, "feed_seq")))
     store.publish(feed_ops.drop_incomplete_bars(feed_ops.drop_zero_volume(bars)))
 
     untraded, incomplete = feed_ops.is_untraded(), feed_ops.is_incomplete()
@@ -144,19 +145,30 @@ def merge_imports(
     publish(checked.dropna(subset="reason").select(*lines.columns, "reason"), quarantine)
 
     usable = feed_ops.to_canonical_bars(checked.where(F.isnull("reason")), "import_seq")
-    batch = materialize(merge.dedup_keep_last(usable, "import_seq"))
-    return store.publish(merge.upsert_bars(_current_bars(store, history), batch))
+    batch = materialize(written_by("import", merge.dedup_keep_last(usable, "import_seq")))
+    return _republish(store, _current_bars(store, history), batch)
+
+
+def _refresh_batch(feed: DataFrame, catalog: DataFrame, bars_per_symbol: int) -> DataFrame:
+    return written_by("refresh", stage_batch(feed, catalog, bars_per_symbol, keep=["feed_seq"]))
 
 
 def _current_bars(store: BarStore, history: DataFrame | None) -> DataFrame:
     if store.exists():
-        return store.bars()
+        return store.read()
     return store.spark.createDataFrame([], ddl(BARS)) if history is None else history
 
 
-def _describe_changes(change_log: DataFrame) -> RefreshReport:
+def _republish(store: BarStore, current: DataFrame, batch: DataFrame, label: str = "") -> DataFrame:
+    """Only bars that are not in a store yet have to be dealt into its buckets."""
+    if store.exists():
+        return store.merge(batch, label)
+    return store.publish(merge.upsert_bars(current, batch), label)
+
+
+def _describe_changes(batch: DataFrame, store: BarStore, current: DataFrame) -> RefreshReport:
     action, product = F.col("action"), F.col("product")
-    counts = change_log.select(
+    counts = merge.change_log(batch, store.rivals_of(batch) if store.exists() else current).select(
         F.count_distinct(product),
         F.count_distinct(F.when(action != "same", product)),
         F.count_if(action == "insert"),

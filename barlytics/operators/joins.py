@@ -10,6 +10,9 @@ from barlytics.functions.numeric import add_up
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Up to so many symbols are named in a filter, which lets Parquet skip the pages of all others.
+MAX_NAMED_SYMBOLS = 100
+
 _BYTES_PER_FIELD = 8
 
 
@@ -28,6 +31,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def scan_bounds(starts: DataFrame) -> tuple[Column, Column]:
+    """What a scan can be narrowed to before it is joined to ``starts`` (``symbol``, ``since``).
+
+    That is a filter that all their symbols pass, and their earliest date as a constant.
+    """
+    days = starts.select("symbol", F.unix_date("since").alias("day"))
+    earliest = days.orderBy("day").head(MAX_NAMED_SYMBOLS + 1)
+    named = F.col("symbol").isin([row.symbol for row in earliest])
+    first_date = F.date_from_unix_date(F.lit(earliest[0].day if earliest else None))
+    return named if len(earliest) <= MAX_NAMED_SYMBOLS else F.lit(True), first_date
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         content = F.col(field.name)

@@ -12,6 +12,9 @@ from barlytics.sources.schemas import PRICE_COLUMNS
 # An open this far from the previous close is a jump, most often a roll.
 JUMP_THRESHOLD = 0.05
 
+# After more calendar days than this without a close, the market itself may have moved that far.
+DOUBTFUL_AFTER_DAYS = 14
+
 
 def is_jump(opening_ratio: Column, threshold: float = JUMP_THRESHOLD) -> Column:
     """Whether an open at this multiple of the previous close is a jump."""
@@ -23,16 +26,20 @@ def back_adjust(bars: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame
 
     A back-test on raw bars books a roll as profit or loss, though no holder could earn it. The
     latest prices stay as they are. The bars do not say when a roll happened, so a genuine gap
-    beyond the threshold is removed as well.
+    beyond the threshold is removed as well. An open is compared with the last positive close
+    before it, and ``doubtful_roll`` marks the jumps for which that close is over two weeks old.
     """
-    opening_ratio = ratio(positive("open"), positive("_previous_close"))
-    step = F.when(is_jump(opening_ratio, threshold), opening_ratio).otherwise(1.0)
+    closed = F.when(positive("close").isNotNull(), F.struct("close", "trade_date"))
+    opening_ratio = ratio(positive("open"), "_last.close")
+    jumps = is_jump(opening_ratio, threshold).eqNullSafe(True)
+    after_hole = F.datediff("trade_date", "_last.trade_date") > DOUBTFUL_AFTER_DAYS
     all_steps = F.product("_step")
     later_steps = ratio(all_steps.over(BY_SYMBOL.whole), all_steps.over(BY_SYMBOL.so_far))
     return (
-        bars.withColumn("_previous_close", BY_SYMBOL.previous("close"))
-        .withColumn("_step", step)
+        bars.withColumn("_last", F.last(closed, ignorenulls=True).over(BY_SYMBOL.before))
+        .withColumn("_step", F.when(jumps, opening_ratio).otherwise(1.0))
         .withColumn("adjustment", later_steps)
+        .withColumn("doubtful_roll", jumps & after_hole)
         .withColumns({name: F.col(name) * F.col("adjustment") for name in PRICE_COLUMNS})
-        .drop("_previous_close", "_step")
+        .drop("_last", "_step")
     )

@@ -12,7 +12,7 @@ from barlytics.operators import feed as feed_ops
 from barlytics.operators.catalog import enrich_with_catalog
 from barlytics.operators.indicators import add_indicators, indicator_columns
 from barlytics.operators.joins import broadcast_if_small
-from barlytics.operators.merge import dedup_keep_last, since_first_date, upsert_bars
+from barlytics.operators.merge import since_first_date, upsert_bars
 from barlytics.session import materialize
 from barlytics.settings import AVERAGE_LENGTHS, REFRESH_BARS
 
@@ -22,28 +22,22 @@ def stage_batch(
     catalog: DataFrame,
     bars_per_symbol: int = REFRESH_BARS,
     per: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each catalogued contract's latest bars, named, and separately per value of ``per``.
 
-    Untraded bars are dropped only after the latest dates are chosen, so fewer may remain.
+    Untraded bars are dropped only after the latest dates are chosen, so fewer may remain. The
+    feed's columns ``per`` and ``keep`` follow the nine of a bar.
     """
     return (
         feed.transform(feed_ops.newest_versions, per)
         .transform(feed_ops.latest_bars, bars_per_symbol, BY_SYMBOL.split_by(*per))
         .transform(feed_ops.drop_zero_volume)
         .transform(enrich_with_catalog, catalog, "inner")
-        .transform(feed_ops.to_canonical_bars, *per)
+        .transform(feed_ops.to_canonical_bars, *per, *keep)
     )
 
 
-def stage_downloads(
-    feed: DataFrame, catalog: DataFrame, bars_per_symbol: int = REFRESH_BARS
-) -> DataFrame:
-    """The net effect of refreshing with each download in turn, with the ``fetched_at`` that won."""
-    staged = stage_batch(feed, catalog, bars_per_symbol, per=["fetched_at"])
-    return dedup_keep_last(staged, "fetched_at")
-
-
 def refresh_bars(
     history: DataFrame,
     feed: DataFrame,

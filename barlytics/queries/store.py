@@ -31,7 +31,7 @@ def refresh_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same refreshed store, reached by writing only the bars that change."""
+    """The same refreshed store, reached by writing only the fetched bars."""
     data = Dataset(spark, data_dir)
     store = seeded_store(data)
     store_jobs.update_store(*feed_and_catalog(data), store)
@@ -41,7 +41,8 @@ def incremental_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, named bars that a refresh would merge, as read back from staging."""
     feed, catalog = feed_and_catalog(Dataset(spark, data_dir))
-    return store_jobs.stage_feed(feed, catalog, new_work_folder(spark, "staging"))
+    staged = store_jobs.stage_feed(feed, catalog, new_work_folder(spark, "staging"))
+    return staged.select(*BAR_COLUMNS)
 
 
 def replay_refreshes_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def replay_refreshes_with_restart(spark: SparkSession, data_dir: str) -> DataFra
     feed, catalog = feed_and_catalog(data)
     store = seeded_store(data)
     journal = DownloadJournal(spark, new_work_folder(spark, "applied-downloads"))
-    replay_downloads(feed, catalog, store, journal, stop_after_steps=1)
+    replay_downloads(feed, catalog, store, journal, stop_after=1)
     replay_downloads(feed, catalog, store, journal)
     return store.read().select(*BAR_COLUMNS, "fetched_at")
 
@@ -117,8 +118,7 @@ def merge_imported_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     store = BarStore(spark, f"{out}/store")
     lines = data.read("imported_bars")
     merged = store_jobs.merge_imports(lines, store, f"{out}/quarantine", history=data.bars())
-    origin = F.when(F.isnull("import_seq"), "store").otherwise("import")
-    return merge.sort_bars(merged.select(*BAR_COLUMNS, origin.alias("origin")))
+    return merge.sort_bars(merged.select(*BAR_COLUMNS, "origin").fillna({"origin": "store"}))
 
 
 def new_listings(spark: SparkSession, data_dir: str) -> DataFrame:

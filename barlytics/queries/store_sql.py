@@ -28,19 +28,22 @@ def upserted(batch: str) -> str:
 CATALOGUED_FEED_ROWS = f"SELECT * FROM ({DATED_FEED_ROWS}) JOIN ({CATALOG_NAMES}) USING (symbol)"
 
 
-def _staged(per: str = "") -> str:
+def staged(rows: str = CATALOGUED_FEED_ROWS, per: str = "", keep: str = "") -> str:
+    """The latest 20 bars of each symbol among the feed rows, less the untraded ones."""
     return f"""
-    SELECT {BAR_COLUMNS}, {per} FROM (
-        SELECT * FROM ({last_per_bar(CATALOGUED_FEED_ROWS, per=per)})
+    SELECT {BAR_COLUMNS}, {per} {keep} FROM (
+        SELECT * FROM ({last_per_bar(rows, per=per)})
         QUALIFY row_number() OVER (PARTITION BY {per} symbol ORDER BY trade_date DESC) <= 20)
     WHERE volume IS DISTINCT FROM 0"""
 
 
-STAGED_BATCH = _staged()
+STAGED_BATCH = staged()
+
+STAGED_DOWNLOADS = staged(per="fetched_at,")
 
 REFRESHED_STORE = upserted(STAGED_BATCH)
 
-REPLAYED_STORE = upserted(last_per_bar(_staged(per="fetched_at,"), "fetched_at"))
+REPLAYED_STORE = upserted(last_per_bar(STAGED_DOWNLOADS, "fetched_at"))
 
 INITIAL_STORE = f"""
 SELECT {BAR_COLUMNS} FROM ({last_per_bar(CATALOGUED_FEED_ROWS)})
@@ -63,13 +66,13 @@ REQUESTED_BARS = f"""
 SELECT * FROM ({STORED_BARS})
 WHERE product IN (SELECT commodity FROM run_configs) AND {IN_DEFAULT_RANGE}"""
 
-_IMPORTED_BATCH = f"""
+IMPORTED_BATCH = f"""
 SELECT {BAR_COLUMNS}, 'import' AS origin FROM ({LAST_IMPORT_LINES}) WHERE trade_date IS NOT NULL"""
 
 BACKFILLED_STORE = f"""
 SELECT * REPLACE (coalesce(origin, 'store') AS origin),
        row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS row_no
-FROM ({upserted(_IMPORTED_BATCH)})"""
+FROM ({upserted(IMPORTED_BATCH)})"""
 
 NEW_LISTINGS = f"SELECT * FROM ({STAGED_BATCH}) ANTI JOIN daily_bars USING (symbol)"
 
@@ -117,10 +120,12 @@ WINDOW w AS (PARTITION BY symbol ORDER BY trade_date) QUALIFY missing_days > 0""
 
 ROLL_ADJUSTED_BARS = f"""
 WITH gaps AS (
-    SELECT *, CASE WHEN open > 0 AND lag(close) OVER w > 0 THEN open / lag(close) OVER w END AS gap
+    SELECT *, if(open > 0, open, NULL) / lag(if(close > 0, close, NULL) IGNORE NULLS) OVER w AS gap,
+           trade_date - lag(if(close > 0, trade_date, NULL) IGNORE NULLS) OVER w AS hole
     FROM ({STORED_BARS}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
 SELECT trade_date, exchange, product, symbol, open * adjustment AS open, high * adjustment AS high,
-       low * adjustment AS low, close * adjustment AS close, volume, adjustment
+       low * adjustment AS low, close * adjustment AS close, volume, adjustment,
+       coalesce(round(abs(gap - 1), 9) > 0.05 AND hole > 14, false) AS doubtful_roll
 FROM (SELECT *, coalesce(product(gap) FILTER (round(abs(gap - 1), 9) > 0.05) OVER (
                     PARTITION BY symbol ORDER BY trade_date
                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjustment

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barlytics.functions.temporal import epoch_micros
+from barlytics.jobs import store as store_jobs
 from barlytics.queries.feed import flat_catalog
 from barlytics.queries.store import seeded_store
 from barlytics.session import new_work_folder
+from barlytics.sources.bar_store import BarStore
 from barlytics.sources.dataset import Dataset
+from barlytics.sources.schemas import BAR_COLUMNS
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
 from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
@@ -22,6 +27,26 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.catch_up(data.stream("feed_bars"))
 
 
+def stream_and_batch_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One store after a refresh, a stream, an import, a restore and a stream of late downloads."""
+    data, out = Dataset(spark, data_dir), new_work_folder(spark, "shared-store")
+    folders = store_jobs.StoreFolders.under(out)
+    store, catalog = BarStore(spark, folders.store), flat_catalog(data)
+    feed, landing = data.read("feed_bars"), data.stream("feed_bars")
+    fetched = epoch_micros("fetched_at")
+    latest = F.lit(feed.select(F.max(fetched)).first()[0])
+    previous = F.lit(feed.where(fetched < latest).select(F.max(fetched)).first()[0])
+
+    store.publish(data.bars())
+    store_jobs.refresh_store(feed.where(fetched == latest), catalog, folders)
+    FeedUpsert(store, catalog, f"{out}/stream").catch_up(landing.where(fetched == previous))
+    store_jobs.merge_imports(data.read("imported_bars"), store, f"{out}/quarantine")
+    store_jobs.snapshot_bars(store.read(), folders.snapshots)
+    store_jobs.restore_snapshot(store, folders.snapshots)
+    FeedUpsert(store, catalog, f"{out}/late-stream").catch_up(landing.where(fetched < previous))
+    return store.read().select(*BAR_COLUMNS, "feed_seq", "origin").fillna({"origin": "store"})
+
+
 def stream_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crossover signal of every streamed bar, warmed up on the stored history."""
     data = Dataset(spark, data_dir)
@@ -51,7 +76,7 @@ def stream_tick_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's latest traded price against its stored 60-bar average."""
     data = Dataset(spark, data_dir)
-    stream = LiveBias(data.bars(), new_work_folder(spark, "live-bias"))
+    stream = LiveBias(spark, data.path("daily_bars"), new_work_folder(spark, "live-bias"))
     return stream.catch_up(data.stream("trade_ticks"))
 
 

@@ -4,7 +4,13 @@ from barlytics.queries.accounts_sql import ACCOUNT_DRAWDOWNS
 from barlytics.queries.books_sql import FULL_LEDGER
 from barlytics.queries.shared_sql import BAR_COLUMNS, STORED_BARS, averaged
 from barlytics.queries.signals_sql import crossover
-from barlytics.queries.store_sql import CATALOGUED_FEED_ROWS, last_per_bar, upserted
+from barlytics.queries.store_sql import (
+    CATALOGUED_FEED_ROWS,
+    IMPORTED_BATCH,
+    last_per_bar,
+    staged,
+    upserted,
+)
 from barlytics.queries.ticks_sql import CLEAN_TICKS, IS_USABLE, TICK_PRICES
 
 _TRADED_FEED_ROWS = f"""
@@ -12,6 +18,32 @@ SELECT {BAR_COLUMNS}, feed_seq FROM ({CATALOGUED_FEED_ROWS}) WHERE volume IS DIS
 
 STREAMED_STORE = upserted(last_per_bar(_TRADED_FEED_ROWS))
 
+_AGED_FEED_ROWS = f"""
+SELECT * FROM ({CATALOGUED_FEED_ROWS})
+JOIN (SELECT fetched_at, row_number() OVER (ORDER BY fetched_at DESC) AS age
+      FROM feed_bars GROUP BY fetched_at) USING (fetched_at)"""
+
+
+def _then_streamed(store: str, ages: str) -> str:
+    arriving = f"""
+    SELECT {BAR_COLUMNS}, feed_seq, 'stream' AS origin FROM ({_AGED_FEED_ROWS})
+    WHERE volume IS DISTINCT FROM 0 AND {ages}"""
+    return last_per_bar(f"({store}) UNION ALL BY NAME ({arriving})")
+
+
+def _then_replaced(store: str, batch: str) -> str:
+    both = f"""
+    SELECT *, 0 AS turn FROM ({store}) UNION ALL BY NAME SELECT *, 1 AS turn FROM ({batch})"""
+    return last_per_bar(both, "turn")
+
+
+_LATEST_BATCH = staged(f"{_AGED_FEED_ROWS} WHERE age = 1", keep="feed_seq, 'refresh' AS origin")
+_BEFORE_IMPORT = _then_streamed(upserted(_LATEST_BATCH), "age = 2")
+
+SHARED_STORE = f"""
+SELECT {BAR_COLUMNS}, feed_seq, coalesce(origin, 'store') AS origin
+FROM ({_then_streamed(_then_replaced(_BEFORE_IMPORT, IMPORTED_BATCH), "age > 2")})"""
+
 STREAMED_SIGNALS = f"""
 SELECT symbol, trade_date, close, ma, signal, next_side
 FROM ({crossover(STREAMED_STORE, where="true")}) WHERE feed_seq IS NOT NULL"""

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlytics.operators.indicators import filter_date_range
-from barlytics.operators.joins import broadcast_if_small
+from barlytics.operators.joins import broadcast_if_small, scan_bounds
+from barlytics.operators.ordering import keep_last
+from barlytics.session import materialize
+from barlytics.sources import buckets, files
 from barlytics.sources.parquet import conform, require_columns
 from barlytics.sources.schemas import (
     BAR_COLUMNS,
@@ -22,7 +26,7 @@ from barlytics.sources.schemas import (
     Schema,
     ddl,
 )
-from barlytics.sources.versioned import VersionedTable
+from barlytics.sources.versioned import FULL, Version, VersionedTable
 
 # The store's Parquet format: zstd level 9, 100,000-row groups, 1 MiB pages, and a dictionary on
 # the contract code only.
@@ -35,48 +39,170 @@ PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{STORED_NAMES['symbol']}": "true",
 }
 
-# Columns that some jobs store after the nine bar columns, to record where a bar came from.
-PROVENANCE: Schema = {"feed_seq": "bigint", "fetched_at": "timestamp_ntz", "import_seq": "bigint"}
+# Columns that jobs store after the nine bar columns, to record where a bar came from. A bar keeps
+# them until it is replaced.
+PROVENANCE: Schema = {
+    "feed_seq": "bigint",
+    "fetched_at": "timestamp_ntz",
+    "import_seq": "bigint",
+    "origin": "string",
+}
 
+# A tail holds enough bars for a refresh and for warming up the crossover before it.
+TAIL_BARS = 128
+MAX_BUCKET_BYTES = 256 * 1024 * 1024
 
-class BarStore(VersionedTable):
-    """A versioned table of one bar per symbol and date, read and written in English names.
+_FILE_COLUMNS = ddl(STORED_BARS | PROVENANCE)
+_FILE_ORDER = [STORED_NAMES[name] for name in ("product", "trade_date", "symbol")]
+_TAILS = "_index/tails"
+_STORED, _WITHDRAWN, _ARRIVING = range(3)
 
-    Files hold the stored column names, sorted by product and date. They are cut by ranges of that
-    order, so they are of even size whatever share one product has, and a filter on products skips
-    the others by their statistics. A folder per product would make millions of tiny files.
 
-    Rows are read with the `PROVENANCE` columns, which are null wherever no job has set them.
-    """
+def written_by(job: str, bars: DataFrame) -> DataFrame:
+    """Record which kind of job is the bars' ``origin``."""
+    return bars.withColumn("origin", F.lit(job))
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, BAR_KEY)
+
+class SnapshotStore(VersionedTable):
+    """Versions of a table of bars, kept under the stored column names and read in English.
+
+    Rows are written as they come, so a copy needs no shuffle. They are read with the `PROVENANCE`
+    columns, which are null wherever no job has set them.
+    """
 
     def bars(self, as_of: int | None = None) -> DataFrame:
         """Just the nine bar columns."""
         return self.read(as_of).select(*BAR_COLUMNS)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = self._spread(rows).sortWithinPartitions("product", "trade_date", "symbol")
         others = [name for name in rows.columns if name not in BARS]
-        stored = ordered.select(*BAR_COLUMNS, *others).withColumnsRenamed(STORED_NAMES)
-        return stored.write.options(**PARQUET_OPTIONS)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange("product", "trade_date")
+        return super()._writer(rows.select(*BAR_COLUMNS, *others).withColumnsRenamed(STORED_NAMES))
 
     def _file_schema(self, path: str) -> StructType:
-        return StructType.fromDDL(ddl(STORED_BARS | PROVENANCE))
+        return StructType.fromDDL(_FILE_COLUMNS)
 
     def _scan(self, paths: list[str], with_change_columns: bool = False) -> DataFrame:
         return super()._scan(paths, with_change_columns).withColumnsRenamed(ENGLISH_NAMES)
 
 
-class SnapshotStore(BarStore):
-    """Full copies of a store, one per version. Copying keeps the layout, so it needs no shuffle."""
+class BarStore(SnapshotStore):
+    """The versioned table of one bar per symbol and date.
+
+    A full version is a file per bucket of products, sorted by product and date. Buckets stay the
+    same from version to version, so `merge` moves only the new bars. A folder per product would
+    make millions of tiny files.
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows
+    No filter on dates can skip anything in that order. So each full version also keeps the
+    *tails*, every contract's latest bars sorted by date, and `bars_since` answers from those.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, BAR_KEY, clustered_by=("trade_date", "symbol"))
+
+    def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Deal ``rows`` into about as many buckets as the session has shuffle partitions."""
+        count = buckets.power_of_two_from(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return self._publish_buckets(rows.repartition(count, "product"), count, label)
+
+    def merge(self, batch: DataFrame | None = None, label: str = "") -> DataFrame:
+        """Publish the store with its pending changes, and then ``batch``, upserted into it."""
+        return self._publish_buckets(*self.merged_buckets(batch), label)
+
+    def compact(self) -> None:
+        if len(self._live_versions()) > 1:
+            self.merge()
+
+    def merged_buckets(self, batch: DataFrame | None = None) -> tuple[DataFrame, int]:
+        """The rows that `merge` would publish, with one partition per bucket, and how many that is.
+
+        Each task reads one bucket and receives only the changes to it. The history is shuffled
+        only when its buckets have outgrown `MAX_BUCKET_BYTES` and are doubled.
+        """
+        base, *pending = self._live_versions()
+        stored = self._scan([base.path])
+        found = buckets.count_buckets(stored)
+        needed = files.size(self.spark, base.path) // MAX_BUCKET_BYTES + 1
+        count = max(found, buckets.power_of_two_from(needed))
+        if count == found:
+            stored = self._buckets(base.path, count)
+        else:
+            stored = stored.repartition(count, "product")
+
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        changes = [self._changes(pending)] if pending else []
+        if batch is not None:
+            marks = {"_present": F.lit(True), "_version": F.lit(self._next_number())}
+            changes.append(batch.withColumns(marks))
+        if not changes:
+            return stored, count
+        newest = keep_last(reduce(union, changes), self.keys, "_version")
+        # A bar may come under a new product name, so it is withdrawn from all that its symbol has.
+        listings = (self._tails(base) or stored).select("product", "symbol").distinct()
+        withdrawn = newest.select(*BAR_KEY).join(listings, "symbol")
+        arriving = newest.where("_present").drop("_present", "_version")
+        moved = union(
+            withdrawn.withColumn("_turn", F.lit(_WITHDRAWN)),
+            arriving.withColumn("_turn", F.lit(_ARRIVING)),
+        ).repartition(count, "product")
+        rows = union(stored.withColumn("_turn", F.lit(_STORED)), moved)
+        in_order = Window.partitionBy("product").orderBy("trade_date", "symbol", "_turn")
+        key = F.struct(*BAR_KEY)
+        rows = rows.withColumn("_replaced", key.eqNullSafe(F.lead(key).over(in_order)))
+        standing = rows.where(~F.col("_replaced") & (F.col("_turn") != _WITHDRAWN))
+        return standing.select(stored.columns), count
+
+    def rivals_of(self, batch: DataFrame) -> DataFrame:
+        """The stored bars that ``batch`` could replace, and some more of the same contracts."""
+        return self.bars_since(batch.groupBy("symbol").agg(F.min("trade_date").alias("since")))
+
+    def bars_since(self, starts: DataFrame, warm_up: int = 0) -> DataFrame:
+        """Join ``starts``, one row per ``symbol`` with a date ``since``, to the symbols' bars.
+
+        These are all bars from that date on, and at least ``warm_up`` before it where they exist.
+        The history is read only for the symbols whose tail does not reach back that far.
+        """
+        base, *pending = self._live_versions()
+        starts = materialize(starts)
+        in_reach, first_date = scan_bounds(starts)
+        if not warm_up:
+            in_reach &= F.col("trade_date") >= first_date
+        starts = broadcast_if_small(starts)
+
+        rows = self._scan([base.path]).where(in_reach)
+        if warm_up < TAIL_BARS and (tails := self._tails(base)):
+            tails = tails.where(in_reach)
+            edges = tails.where(F.col("recency") == TAIL_BARS - warm_up).join(starts, "symbol")
+            short = materialize(edges.where(F.col("trade_date") > F.col("since")).select("symbol"))
+            history, rows = rows, tails.drop("recency")
+            if not short.isEmpty():
+                named, _ = scan_bounds(starts.join(short, "symbol", "left_semi"))
+                short = broadcast_if_small(short)
+                older = history.where(named).join(short, "symbol", "left_semi")
+                rows = rows.join(short, "symbol", "left_anti").unionByName(older)
+        if pending:
+            rows = self._overlay(rows, self._changes(pending).where(in_reach))
+        return rows.join(starts, "symbol")
+
+    def _publish_buckets(self, rows: DataFrame, count: int, label: str) -> DataFrame:
+        path = self._path(self._next_number(), FULL, label)
+        writer = self._writer(rows).options(**PARQUET_OPTIONS)
+        buckets.write_buckets(self.spark, writer, path, _FILE_ORDER, count)
+        latest_first = Window.partitionBy("product", "symbol").orderBy(F.desc("trade_date"))
+        ranked = self._buckets(path, count).withColumn("recency", F.row_number().over(latest_first))
+        self._save(ranked.where(F.col("recency") <= TAIL_BARS), f"{path}/{_TAILS}")
+        return self._scan([path])
+
+    def _buckets(self, path: str, count: int) -> DataFrame:
+        stored = buckets.read_buckets(self.spark, path, _FILE_COLUMNS, _FILE_ORDER[0], count)
+        return stored.withColumnsRenamed(ENGLISH_NAMES)
+
+    def _tails(self, base: Version) -> DataFrame | None:
+        """None if their writer stopped before it finished them. The history then stands in."""
+        path = f"{base.path}/{_TAILS}"
+        if not files.is_file(self.spark, f"{path}/_SUCCESS"):
+            return None
+        tails = self.spark.read.schema(f"{_FILE_COLUMNS}, recency int").parquet(path)
+        return tails.withColumnsRenamed(ENGLISH_NAMES)
 
 
 def scan_bars(

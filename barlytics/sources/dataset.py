@@ -48,6 +48,6 @@ class Dataset:
         keep_non_finite = table == "run_configs"
         return read_parquet(self.spark, self.path(table), TABLES[table], keep_non_finite)
 
-    def stream(self, table: str) -> DataFrame:
-        """The same rows as a stream."""
-        return stream_parquet(self.spark, self.path(table), TABLES[table])
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """The same rows as a stream of bounded batches."""
+        return stream_parquet(self.spark, self.path(table), TABLES[table], files_per_batch)

@@ -30,6 +30,12 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` in full, with its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects. PySpark has no public way to reach them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -9,6 +9,8 @@ from barlytics.functions.numeric import finite
 from barlytics.sources import files
 from barlytics.sources.schemas import Schema, ddl
 
+FILES_PER_CORE = 2
+
 
 class MissingColumnsError(ValueError):
     """An input lacks declared columns. Spark alone would read them as all null."""
@@ -27,11 +29,11 @@ def stream_parquet(
 ) -> DataFrame:
     """Follow the files that land in ``path`` as a stream, NaN and infinities as null.
 
-    The folder may still be empty. If it is not, its files must have the declared columns.
+    The folder may still be empty. If it is not, its files must have the declared columns. A backlog
+    is worked off in batches of ``files_per_batch``, by default `FILES_PER_CORE` for each core.
     """
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files_per_batch = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
     single_file = files.is_file(spark, path)
     if single_file or files.glob(spark, f"{path}/[^_.]*"):
         require_columns(spark.read.parquet(path), schema, path)

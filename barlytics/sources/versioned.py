@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,16 @@ FULL, CHANGES, MERGED = "full", "changes", "merged"
 _LABEL = r"[A-Za-z0-9_.-]*"
 _FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{MERGED})(?:-({_LABEL}))?")
 
+# Later versions lie on nested shelves of these spans, so that no folder has many entries.
+_SHELF_SPANS = (25_000, 1_000, 50)
+_SHELF_NAME = re.compile(r"s(\d+)-(\d+)")
+
+# Jobs that write often merge a table's changes once so many are pending.
+MAX_PENDING = 32
+
+# Small pages let a filter on a clustering column skip most of a file.
+_CLUSTERED_PAGE_ROWS = 1_000
+
 # `tidy` rewrites a table only once its changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
@@ -47,21 +59,38 @@ class VersionedTable:
 
     Args:
         keys: Non-null columns that identify a row. Only `upsert` and reading its changes need them.
+        clustered_by: Keys to sort each file by. A filter on the first then reads little else.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] = (),
+        clustered_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.clustered_by = list(clustered_by)
         self._schema: StructType | None = None
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return list(filter(self._is_finished, self._started()))
+        return list(self._finished_newest_first())[::-1]
+
+    def latest(self) -> Version | None:
+        """The newest finished version, if any."""
+        return next(self._finished_newest_first(), None)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._finished_newest_first())
+        return self.latest() is not None
+
+    def last_label(self) -> str | None:
+        """The label of the newest labelled write. Unlike `labelled`, this looks no further back."""
+        writes = (version for version in self._finished_newest_first() if version.kind != MERGED)
+        return next((version.label for version in writes if version.label), None)
 
     def labelled(self, label: str) -> Version | None:
         """The finished version with this label, if any. Jobs use it to skip work already done."""
@@ -95,12 +124,7 @@ class VersionedTable:
         """The table's rows now, or as they were after the version numbered ``as_of``."""
         base, *pending = self._live_versions(as_of)
         rows = self._scan([base.path])
-        if not pending:
-            return rows
-        changes = self._changes(pending)
-        untouched = rows.join(changes, self.keys, "left_anti")
-        changed = keep_last(changes, self.keys, "_version").where("_present")
-        return untouched.select(rows.columns).unionByName(changed.select(rows.columns))
+        return self._overlay(rows, self._changes(pending)) if pending else rows
 
     def compact(self) -> None:
         """Fold any pending changes into a new full version, which reads without a join."""
@@ -117,37 +141,49 @@ class VersionedTable:
             self.compact()
         else:
             merged = keep_last(self._changes(pending), self.keys, "_version")
-            self._write(merged, self._next_number(), MERGED, "")
-
-    def _started(self) -> list[Version]:
-        """All versions, oldest first. Unfinished ones keep their numbers, so none is used twice."""
-        versions = []
-        for path in files.glob(self.spark, f"{files.escape_glob(self.root)}/v*"):
-            if name := _FOLDER_NAME.fullmatch(path.rpartition("/")[2]):
-                versions.append(Version(int(name[1]), name[2], name[3] or "", path))
-        return sorted(versions, key=lambda version: version.number)
+            self._write(merged, self._next_number(), MERGED, f"on{base.number}")
+
+    def _started(self, up_to: float = math.inf, folder: str | None = None) -> Iterator[Version]:
+        """Versions, finished or not, newest first. A shelf is listed only once it is reached."""
+        entries = []
+        for path in files.glob(self.spark, f"{files.escape_glob(folder or self.root)}/[sv][0-9]*"):
+            name = path.rpartition("/")[2]
+            if (shelf := _SHELF_NAME.fullmatch(name)) and int(shelf[1]) <= up_to:
+                entries.append((int(shelf[2]), self._started(up_to, path)))
+            elif (found := _FOLDER_NAME.fullmatch(name)) and (number := int(found[1])) <= up_to:
+                entries.append((number, [Version(number, found[2], found[3] or "", path)]))
+        for _, versions in sorted(entries, key=itemgetter(0), reverse=True):
+            yield from versions
 
     def _is_finished(self, version: Version) -> bool:
         return files.is_file(self.spark, f"{version.path}/_SUCCESS")
 
-    def _finished_newest_first(self) -> Iterator[Version]:
-        return filter(self._is_finished, reversed(self._started()))
+    def _finished_newest_first(self, up_to: float = math.inf) -> Iterator[Version]:
+        return filter(self._is_finished, self._started(up_to))
 
     def _next_number(self) -> int:
-        return max((version.number for version in self._started()), default=0) + 1
+        """Unfinished versions keep their numbers, so none is used twice."""
+        return next((version.number for version in self._started()), 0) + 1
 
     def _live_versions(self, as_of: int | None = None) -> list[Version]:
         """The latest full version, then the changes that apply on top of it."""
-        pending: list[Version] = []
-        for version in self._finished_newest_first():
-            if as_of is not None and version.number > as_of:
-                continue
-            if version.kind == FULL:
-                return [version, *pending]
-            if not pending or pending[0].kind != MERGED:
-                pending.insert(0, version)
+        live: list[Version] = []
+        for version in self._finished_newest_first(math.inf if as_of is None else as_of):
+            live.insert(0, version)
+            if version.kind == MERGED:
+                # Its label names the full version, which spares a walk past all that it merged.
+                up_to = int(version.label.removeprefix("on") or version.number)
+                earlier = self._finished_newest_first(up_to)
+                live.insert(0, next(base for base in earlier if base.kind == FULL))
+            if live[0].kind == FULL:
+                return live
         raise EmptyTableError(f"{self.root} has no finished version")
 
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes, self.keys, "left_anti")
+        changed = keep_last(changes, self.keys, "_version").where("_present")
+        return untouched.select(rows.columns).unionByName(changed.select(rows.columns))
+
     def _require_keys(self) -> None:
         if not self.keys:
             raise ValueError(f"changes to {self.root} can only be applied with the table's keys")
@@ -157,15 +193,29 @@ class VersionedTable:
         return self._scan([version.path for version in pending], with_change_columns=True)
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> str:
+        path = self._path(number, kind, label)
+        self._save(rows, path)
+        return path
+
+    def _path(self, number: int, kind: str, label: str) -> str:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        path = f"{self.root}/v{number:06d}-{kind}" + (f"-{label}" if label else "")
-        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("errorifexists").parquet(path)
-        return path
+        folder, reached = self.root, 0
+        for span in _SHELF_SPANS:
+            if (first := number - number % span) > reached:
+                folder, reached = f"{folder}/s{first:06d}-{first + span - 1:06d}", first
+        return f"{folder}/v{number:06d}-{kind}" + (f"-{label}" if label else "")
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        if self.clustered_by:
+            writer = self._writer(rows.sortWithinPartitions(self.clustered_by))
+            writer.option("parquet.page.row.count.limit", _CLUSTERED_PAGE_ROWS).parquet(path)
+        else:
+            self._writer(rows).parquet(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("compression", "zstd")
+        writer = rows.write.mode("errorifexists").option("compression", "zstd")
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
     def _file_schema(self, path: str) -> StructType:
         if self._schema is None:

@@ -9,10 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barlytics.sources.versioned import VersionedTable
+from barlytics.sources.versioned import MAX_PENDING, VersionedTable
 
 # A table's pending changes are merged once so many batches have added theirs.
-TIDY_AFTER_BATCHES = 32
+TIDY_AFTER_BATCHES = MAX_PENDING
 
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -60,8 +60,8 @@ class TableStream(ABC):
         self.start(rows).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, keys: Sequence[str]) -> VersionedTable:
-        self.tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", keys))
+    def _table(self, name: str, keys: Sequence[str], *clustered_by: str) -> VersionedTable:
+        self.tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", keys, clustered_by))
         return self.tables[-1]
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

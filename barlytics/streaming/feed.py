@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from barlytics.operators import feed as feed_ops
 from barlytics.operators.catalog import enrich_with_catalog
-from barlytics.operators.joins import broadcast_if_small
+from barlytics.operators.joins import scan_bounds
 from barlytics.operators.merge import newer_than_stored
 from barlytics.plans.backtest import strategy_positions
 from barlytics.plans.refresh import first_touched_dates
+from barlytics.session import materialize
 from barlytics.settings import WHOLE_HISTORY
-from barlytics.sources.bar_store import BarStore
+from barlytics.sources.bar_store import BarStore, written_by
 from barlytics.sources.schemas import BAR_KEY
 from barlytics.streaming.base import TableStream, cached
 
+# How far before a batch the signal table is searched for a row to resume from.
+RESUME_DAYS = 31
+
 
 class FeedUpsert(TableStream):
     """Upserts traded bars of catalogued contracts into the store as they land.
@@ -34,13 +38,13 @@ class FeedUpsert(TableStream):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         named = enrich_with_catalog(feed_ops.newest_versions(batch), self.catalog, "inner")
-        with cached(feed_ops.to_canonical_bars(named, "feed_seq")) as bars:
+        with cached(written_by("stream", feed_ops.to_canonical_bars(named, "feed_seq"))) as bars:
             self.apply_bars(bars)
 
     def apply_bars(self, bars: DataFrame) -> None:
         """Apply a batch that is already reduced to one named row per bar."""
         if self.store.exists():
-            bars = newer_than_stored(bars, self.store.read(), "feed_seq")
+            bars = newer_than_stored(bars, self.store.rivals_of(bars), "feed_seq")
         self.store.upsert(bars)
 
     def result(self) -> DataFrame:
@@ -52,27 +56,29 @@ class CrossoverSignals(FeedUpsert):
 
     A revised close shifts later averages and may withdraw a signal, so each touched contract's
     rows are rewritten from its earliest touched bar on. The work resumes from the last signal
-    row before that bar; only a contract without one is warmed up on its whole history.
+    row before that bar and the store's tails. Only a contract without a recent signal row is
+    warmed up on its whole history.
     """
 
     def __init__(self, store: BarStore, catalog: DataFrame, folder: str) -> None:
         super().__init__(store, catalog, folder)
-        self.signals = self._table("signals", BAR_KEY)
+        self.signals = self._table("signals", BAR_KEY, "trade_date", "symbol")
 
     def apply_bars(self, bars: DataFrame) -> None:
         super().apply_bars(bars)
-        with cached(self._resume_points(first_touched_dates(bars))) as touched:
-            histories = self.store.read().join(broadcast_if_small(touched), "symbol")
-            settled = (F.col("trade_date") <= F.col("resume_on")).eqNullSafe(True)
-            warm_up = feed_ops.latest_bars(histories.where(settled), WHOLE_HISTORY.n)
-            needed = histories.where(~settled).unionByName(warm_up.drop("recency"))
-            # A crossover never goes flat, so a side of 0 means that it has not signalled since.
-            side = F.coalesce(F.nullif("next_side", F.lit(0)), "resume_side", F.lit(0))
-            self.signals.upsert(
-                strategy_positions(needed, WHOLE_HISTORY)
-                .where(F.isnotnull("feed_seq") & (F.col("trade_date") >= F.col("touched_on")))
-                .select(*BAR_KEY, "close", "ma", "signal", side.alias("next_side"))
-            )
+        touched = self._resume_points(materialize(first_touched_dates(bars)))
+        since = F.coalesce(F.date_add("resume_on", 1), F.lit("0001-01-01").cast("date"))
+        histories = self.store.bars_since(touched.withColumn("since", since), WHOLE_HISTORY.n)
+        # A crossover never goes flat, so a side of 0 means that it has not signalled since.
+        side = F.coalesce(F.nullif("next_side", F.lit(0)), "resume_side", F.lit(0))
+        settled = F.col("trade_date") < F.col("since")
+        warm_up = feed_ops.latest_bars(histories.where(settled), WHOLE_HISTORY.n)
+        needed = histories.where(~settled).unionByName(warm_up.drop("recency"))
+        self.signals.upsert(
+            strategy_positions(needed, WHOLE_HISTORY)
+            .where(F.isnotnull("feed_seq") & (F.col("trade_date") >= F.col("touched_on")))
+            .select(*BAR_KEY, "close", "ma", "signal", side.alias("next_side"))
+        )
 
     def result(self) -> DataFrame:
         return self.signals.read()
@@ -83,8 +89,10 @@ class CrossoverSignals(FeedUpsert):
             no_date = F.lit(None).cast("date")
             return touched.withColumns({"resume_on": no_date, "resume_side": F.lit(0)})
         holds_on = F.when(F.col("trade_date") < F.col("touched_on"), F.col("trade_date"))
+        named, first_date = scan_bounds(touched.withColumnRenamed("touched_on", "since"))
+        recent = F.col("trade_date") >= F.date_sub(first_date, RESUME_DAYS)
         return (
-            touched.join(self.signals.read(), "symbol", "left")
+            touched.join(self.signals.read().where(named & recent), "symbol", "left")
             .groupBy(*touched.columns)
             .agg(
                 F.max(holds_on).alias("resume_on"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.functions.temporal import market_date
@@ -10,22 +10,29 @@ from barlytics.operators.feed import latest_bars
 from barlytics.operators.indicators import bias_from
 from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.ticks import usable_ticks
+from barlytics.session import materialize
 from barlytics.settings import CROSSOVER_LENGTH
-from barlytics.streaming.base import TableStream, cached
+from barlytics.sources import files
+from barlytics.sources.bar_store import BarStore, scan_bars
+from barlytics.streaming.base import TableStream
 
 
 class LiveBias(TableStream):
     """Spark's state holds one tick per contract, and each batch rewrites those that it touched.
 
     The average is that of the last ``length`` bars before the tick's market day. It is looked up
-    when a contract first trades on a day, and read from the board for the rest of that day.
+    when a contract first trades on a day, and read from the board for the rest of that day. Each
+    batch opens ``store``, a `BarStore` or plain Parquet, anew. If it has changed since the batch
+    before, all averages on the board are looked up again.
     """
 
     output_mode = "update"
 
-    def __init__(self, bars: DataFrame, folder: str, length: int = CROSSOVER_LENGTH) -> None:
-        super().__init__(bars.sparkSession, folder)
-        self.bars = bars
+    def __init__(
+        self, spark: SparkSession, store: str, folder: str, length: int = CROSSOVER_LENGTH
+    ) -> None:
+        super().__init__(spark, folder)
+        self.store = BarStore(spark, store)
         self.length = length
         self.board = self._table("board", ["symbol"])
 
@@ -35,24 +42,41 @@ class LiveBias(TableStream):
         return quotes.select("symbol", "tick.traded_at", "tick.price")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("day", market_date("traded_at"))) as quotes:
-            priced = quotes.join(self._averages(quotes.select("symbol", "day")), "symbol", "left")
-            bias = bias_from("price", "ma").alias("bias")
-            self.board.upsert(priced.select("symbol", "traded_at", "price", "ma", bias))
+        batch, state = materialize(batch), self._store_state()
+        unchanged = self.board.last_label() == state
+        if not unchanged and self.board.exists():
+            quiet = self.board.read().join(batch, "symbol", "left_anti")
+            batch = batch.unionByName(quiet.select(batch.columns))
+        quotes = batch.withColumn("day", market_date("traded_at"))
+        days = quotes.select("symbol", "day")
+        averages = self._shown_averages(days) if unchanged else self._stored_averages(days)
+        priced = quotes.join(averages, "symbol", "left")
+        bias = bias_from("price", "ma").alias("bias")
+        self.board.upsert(priced.select("symbol", "traded_at", "price", "ma", bias), state)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
-    def _averages(self, days: DataFrame) -> DataFrame:
-        if not self.board.exists():
-            return self._stored_averages(days)
+    def _store_state(self) -> str:
+        """Plain Parquet has no versions, so there a change shows only in the size."""
+        if version := self.store.latest():
+            return f"store-{version.number}"
+        paths = files.glob(self.spark, self.store.root)
+        return f"bytes-{sum(files.size(self.spark, path) for path in paths)}"
+
+    def _shown_averages(self, days: DataFrame) -> DataFrame:
         shown = self.board.read().withColumn("day", market_date("traded_at"))
         known = shown.join(days, ["symbol", "day"], "left_semi").select("symbol", "ma")
         new_days = days.join(shown, ["symbol", "day"], "left_anti")
         return known if new_days.isEmpty() else known.unionByName(self._stored_averages(new_days))
 
     def _stored_averages(self, days: DataFrame) -> DataFrame:
-        histories = self.bars.join(broadcast_if_small(days), "symbol")
-        earlier = histories.where(F.col("trade_date") < F.col("day"))
+        starts = days.withColumnRenamed("day", "since")
+        if self.store.exists():
+            histories = self.store.bars_since(starts, self.length)
+        else:
+            plain = scan_bars(self.spark, self.store.root)
+            histories = plain.join(broadcast_if_small(starts), "symbol")
+        earlier = histories.where(F.col("trade_date") < F.col("since"))
         average = F.when(F.count("close") == self.length, F.avg("close"))
         return latest_bars(earlier, self.length).groupBy("symbol").agg(average.alias("ma"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.functions.temporal import seconds
+from barlytics.functions.temporal import epoch_micros, seconds
 from barlytics.operators import resample
 from barlytics.operators import ticks as tick_ops
 from barlytics.sources import files
@@ -23,7 +23,7 @@ class SeenTicks:
     only for later batches, so what an unfinished batch has left behind does no harm on a repeat.
     """
 
-    schema = "tick_id bigint, received_at timestamp_ntz, batch_id bigint"
+    schema = "tick_id bigint, received bigint, batch_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -36,13 +36,14 @@ class SeenTicks:
         if not folders:
             return ticks
         seen = self.spark.read.schema(self.schema).parquet(*folders)
-        in_reach = F.col("received_at") >= batch.select(F.min("received_at")).scalar()
+        in_reach = F.col("received") >= batch.select(F.min(epoch_micros("received_at"))).scalar()
         earlier = seen.where(in_reach & (F.col("batch_id") < batch_id))
         return ticks.join(earlier, "tick_id", "left_anti")
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
         """Remember the batch's ticks for later batches."""
-        ids = batch.select("tick_id", "received_at").distinct().select("*", _receipt_day())
+        received = epoch_micros("received_at").alias("received")
+        ids = batch.select("tick_id", received, _receipt_day()).distinct()
         stamped = ids.withColumn("batch_id", F.lit(batch_id).cast("long"))
         stamped.write.mode("append").partitionBy("day").parquet(self.folder)
 
@@ -62,6 +63,9 @@ class TickSummaryStream(TableStream):
     """Summarizes each batch's unseen ticks and merges that summary into one table.
 
     Merging adds counts, so it must not happen twice: each version is labelled with its batch.
+
+    Rows also have a ``day`` among their keys, and files are sorted by it. A batch reads the table
+    only from its own first day on. A bound on the zoneless times would not reach the Parquet scan.
     """
 
     table_name: str
@@ -70,11 +74,11 @@ class TickSummaryStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.seen = SeenTicks(spark, f"{self.folder}/seen_ticks")
-        self.table = self._table(self.table_name, self.keys)
+        self.table = self._table(self.table_name, (*self.keys, "day"), "day")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if self.table.labelled(label):
+        if self.table.last_label() == label:
             return
         summary = self.summarize(self.seen.unseen(batch, batch_id), batch)
         self.seen.record(batch, batch_id)
@@ -92,12 +96,21 @@ class TickSummaryStream(TableStream):
     def merge(self, summary: DataFrame, label: str) -> None:
         """Combine a summary with the stored rows that it touches, as one version of the table."""
 
-    def _with_stored_rows(self, summary: DataFrame, time: str) -> DataFrame:
-        """The summary and the stored rows of its keys. Files older than it are skipped."""
-        recent = self.table.read().where(F.col(time) >= summary.select(F.min(time)).scalar())
+    def _stored_since(self, summary: DataFrame, day: Column) -> DataFrame:
+        """The table from the earliest value that ``day`` has in the summary on."""
+        first_day = summary.select(F.unix_date(F.min(day))).first()[0]
+        return self.table.read().where(F.col("day") >= F.date_from_unix_date(F.lit(first_day)))
+
+    def _with_stored_rows(self, summary: DataFrame) -> DataFrame:
+        """The summary and the stored rows of its keys."""
+        recent = self._stored_since(summary, F.col("day"))
         return summary.unionByName(recent.join(summary, list(self.keys), "left_semi"))
 
 
+def _dated_by(summaries: DataFrame, time: str) -> DataFrame:
+    return summaries.withColumn("day", F.col(time).cast("date"))
+
+
 class MinuteBars(TickSummaryStream):
     """One-minute bars in market time, corrected whenever a late tick arrives."""
 
@@ -105,11 +118,12 @@ class MinuteBars(TickSummaryStream):
     keys = ("symbol", "bar_start")
 
     def summarize(self, unseen: DataFrame, deliveries: DataFrame) -> DataFrame:
-        return resample.summarize_intervals(tick_ops.usable_ticks(unseen), 60)
+        minutes = resample.summarize_intervals(tick_ops.usable_ticks(unseen), 60)
+        return _dated_by(minutes, "bar_start")
 
     def merge(self, summary: DataFrame, label: str) -> None:
-        parts = self._with_stored_rows(summary, "bar_start")
-        self.table.upsert(resample.merge_summaries(parts, *self.keys), label)
+        parts = self._with_stored_rows(summary)
+        self.table.upsert(resample.merge_summaries(parts, *self.table.keys), label)
 
     def result(self) -> DataFrame:
         return resample.summaries_as_bars(self.table.read(), *self.keys)
@@ -122,18 +136,19 @@ class TradingSessions(TickSummaryStream):
     keys = ("symbol", "first_tick")
 
     def summarize(self, unseen: DataFrame, deliveries: DataFrame) -> DataFrame:
-        return resample.summarize_sessions(tick_ops.usable_ticks(unseen))
+        sessions = resample.summarize_sessions(tick_ops.usable_ticks(unseen))
+        return _dated_by(sessions, "last.traded_at")
 
     def merge(self, summary: DataFrame, label: str) -> None:
-        reach = F.min("first.traded_at") - seconds(resample.SESSION_PAUSE_SECONDS)
+        reach = F.col("first.traded_at") - seconds(resample.SESSION_PAUSE_SECONDS)
         neighbours = (
-            self.table.read()
-            .join(summary.groupBy("symbol").agg(reach.alias("reach")), "symbol")
+            self._stored_since(summary, reach.cast("date"))
+            .join(summary.groupBy("symbol").agg(F.min(reach).alias("reach")), "symbol")
             .where(F.col("last.traded_at") >= F.col("reach"))
             .drop("reach")
         )
         merged = resample.merge_into_sessions(summary.unionByName(neighbours))
-        self.table.upsert(merged, label, replacing=neighbours)
+        self.table.upsert(_dated_by(merged, "last.traded_at"), label, replacing=neighbours)
 
     def result(self) -> DataFrame:
         return resample.sessions_as_bars(self.table.read())
@@ -152,12 +167,13 @@ class FeedHealth(TickSummaryStream):
             .agg(F.count("*").alias("deliveries"))
             .join(tick_ops.tick_health(unseen), "received_minute", "left")
             .fillna(0, subset=self.counts)
+            .transform(_dated_by, "received_minute")
         )
 
     def merge(self, summary: DataFrame, label: str) -> None:
         totals = [F.sum(name).alias(name) for name in self.counts]
-        minutes = self._with_stored_rows(summary, "received_minute").groupBy("received_minute")
+        minutes = self._with_stored_rows(summary).groupBy(self.table.keys)
         self.table.upsert(minutes.agg(*totals, F.max("max_delay").alias("max_delay")), label)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("day")
