@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from barlytics.functions.series import BY_BOOK
 from barlytics.operators import accounting, metrics, requests, supplied_signals
-from barlytics.operators.positions import position_next
 from barlytics.operators.strategies import CROSSOVER, Strategy
 from barlytics.operators.supplied_signals import BY_STRATEGY
 from barlytics.operators.trades import with_book_settings
@@ -31,7 +30,8 @@ def run_backtest(
     """Back-test every contract, or those of the settings' product. Also publishes ``drawdowns``."""
     curves = backtest.equity_curves(bars, settings, strategy)
     distribution = metrics.describe_drawdowns("equity_auto_drawdown")
-    summary = materialize(backtest.report(curves, extras=distribution))
+    report = backtest.report(curves, extras=distribution, trade_mode=settings.trade_mode)
+    summary = materialize(report)
     publish(summary.select("symbol", *metrics.DRAWDOWN_STATS), f"{out}/drawdowns")
     return publish(summary.drop(*metrics.DRAWDOWN_STATS), f"{out}/report")
 
@@ -60,9 +60,8 @@ def run_supplied_signals(
     publish(supplied_signals.doubtful_signals(signals, bars), f"{out}/doubtful_signals")
     reports = (
         supplied_signals.signals_on_bars(signals, bars)
-        .transform(position_next, BY_STRATEGY)
         .transform(accounting.with_money, money)
-        .transform(accounting.equity_ledger, BY_STRATEGY)
+        .transform(accounting.trade_signals, BY_STRATEGY)
         .transform(backtest.report, BY_STRATEGY)
         .select("strategy", "symbol", *backtest.REPORT_COLUMNS, "compounded_equity")
     )

@@ -47,4 +47,5 @@ def run_nightly(
         F.max("trade_date").alias("last_date"),
         F.max_by("next_side", "trade_date").alias("next_side"),
     ]
-    return publish(backtest.report(curves, extras=outlook), f"{out}/report")
+    report = backtest.report(curves, extras=outlook, trade_mode=settings.trade_mode)
+    return publish(report, f"{out}/report")

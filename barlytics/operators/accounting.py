@@ -8,6 +8,7 @@ null on flat bars, and a missing price makes null whatever depends on it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.margin import Terms
 from barlytics.functions.numeric import finite, growth
 from barlytics.functions.series import BY_SYMBOL, Series
+from barlytics.operators.positions import sides_around
 from barlytics.settings import Money
 
 # The two ways to chain trades into one curve. See `equity_returns`.
@@ -29,14 +31,53 @@ def with_money(positions: DataFrame, money: Money) -> DataFrame:
 
 def ledger(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Account for every bar: trade, fills, lots, fees, net value, margin and liquidation."""
+    return _settle(fill_prices(mark_trade_bounds(positions, series)), series)
+
+
+def equity_ledger(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """The ledger with returns and equity on both bases. Spark prunes a basis that goes unused."""
+    return equity_curve(equity_returns(ledger(positions, series)), series)
+
+
+def trade_signals(
+    signals: DataFrame, series: Series, fill: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The `equity_ledger` of holding each ``signal`` from the next bar on.
+
+    The sides of neighbouring bars follow from the signals too, so positions and trade bounds take
+    one window pass. ``fill`` quotes the trades, by default `fill_prices`.
+    """
+    neighbours = {
+        "previous_close": series.previous("close"),
+        "next_open": series.following("open"),
+        "_next_time": series.following(series.time),
+    }
+    side = F.signum("position_side").cast("int")
+    bounded = signals.withColumns(sides_around(series) | neighbours).withColumns(
+        {
+            "side": side,
+            "is_open": (side != 0) & (side != F.signum("previous_side")),
+            "is_close": (side != 0) & ((side != F.signum("next_side")) | F.isnull("_next_time")),
+        }
+    )
+    quoted = (fill or fill_prices)(bounded.drop("_next_time"))
+    return equity_curve(equity_returns(_settle(quoted, series)), series)
+
+
+def value_trades(quoted: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """From the quotes of `fill_prices` to each bar's ``net_value``, before any liquidation."""
     return (
-        positions.transform(mark_trade_bounds, series)
-        .transform(fill_prices)
-        .transform(apply_slippage)
+        quoted.transform(apply_slippage)
         .transform(assign_trades, series, "entry_price")
         .transform(size_positions)
         .transform(trade_fees)
         .transform(mark_to_market)
+    )
+
+
+def _settle(quoted: DataFrame, series: Series) -> DataFrame:
+    return (
+        quoted.transform(value_trades, series)
         .transform(adverse_excursion)
         .transform(margin_ratio)
         .transform(flag_liquidation)
@@ -44,11 +85,6 @@ def ledger(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     )
 
 
-def equity_ledger(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """The ledger with returns and equity on both bases. Spark prunes a basis that goes unused."""
-    return equity_curve(equity_returns(ledger(positions, series)), series)
-
-
 def mark_trade_bounds(positions: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add ``side``, ``is_open`` and ``is_close``. A one-bar trade both opens and closes.
 
@@ -77,6 +113,21 @@ def fill_prices(bounded: DataFrame) -> DataFrame:
     )
 
 
+def fill_at_close(bounded: DataFrame) -> DataFrame:
+    """For `trade_signals`: quote each trade at the close of the bar that signalled it.
+
+    A trade's first row is the bar after its entry, so the entry bar's range cannot liquidate it.
+    A signal on the very last bar still ends the trade before it.
+    """
+    ended = F.col("is_close") & (F.col("side") != F.signum("next_side"))
+    return bounded.withColumns(
+        {
+            "entry_quote": F.when(F.col("is_open"), F.col("previous_close")),
+            "exit_quote": F.when(ended, F.col("close")),
+        }
+    )
+
+
 def apply_slippage(quoted: DataFrame) -> DataFrame:
     """Add ``entry_price`` and ``exit_price``: the quotes, moved against the trade."""
     terms, side = Terms.of_row(), F.col("side")

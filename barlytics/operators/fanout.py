@@ -24,7 +24,7 @@ SLICE = "_slice"
 RUNS_PER_SLICE = 16
 
 # A task's share of the output: this many rows or, where only runs are counted, this many runs.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 400_000
 RUNS_PER_TASK = 500
 
 # Work that all runs on a history share. It is done once per slice, before the copying.

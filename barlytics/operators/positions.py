@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlytics.functions.series import BY_SYMBOL, Series
@@ -27,5 +27,12 @@ def position_instant(
     return signals.withColumn(name, _last_signal(series.so_far))
 
 
+def sides_around(series: Series) -> dict[str, Column]:
+    """The sides of `position_next` on the bar before, on this bar and on the coming one."""
+    two_back = series.ordered.rowsBetween(Window.unboundedPreceding, -2)
+    frames = {"previous_side": two_back, "position_side": series.before, "next_side": series.so_far}
+    return {name: _last_signal(frame) for name, frame in frames.items()}
+
+
 def _last_signal(frame: WindowSpec) -> Column:
     return F.coalesce(F.last("signal", ignorenulls=True).over(frame), F.lit(0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.numeric import positive
 from barlytics.functions.temporal import iso_date
+from barlytics.operators.partitioning import bucket_of
 from barlytics.settings import (
     CROSSOVER_LENGTH,
     MONEY_COLUMNS,
@@ -15,16 +16,22 @@ from barlytics.settings import (
     REQUIRED_SETTINGS,
 )
 
+_SALTS = 256
+
 
 def check_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Add each request's ``verdict``, ``ok`` or its first fault, and the first ``missing_key``.
 
     Bars shrink to one row per product with its trading days, a set that the calendar bounds, so
-    every request joins a single row however popular its product is.
+    every request joins a single row. The same pass finds the ``symbols`` that the product has been
+    stored under, which running the request needs. A popular product's requests are salted, and its
+    row is repeated for the salts that occur.
     """
     calendars = bars.groupBy(F.col("product").alias("commodity")).agg(
-        F.collect_set("trade_date").alias("_trading_days")
+        F.collect_set("trade_date").alias("_trading_days"), F.collect_set("symbol").alias("symbols")
     )
+    salted = requests.withColumn("_salt", bucket_of("run_id", F.lit(_SALTS)))
+    wanted = salted.select("commodity", "_salt").distinct().join(calendars, "commodity")
     start, end = F.col("_start"), F.col("_end")
     findings = {
         "missing_key": F.coalesce(*(F.when(F.isnull(name), name) for name in REQUIRED_SETTINGS)),
@@ -41,9 +48,9 @@ def check_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        requests.withColumns(findings)
-        .join(calendars, "commodity", "left")
-        .select(*requests.columns, verdict.alias("verdict"), "missing_key")
+        salted.withColumns(findings)
+        .join(wanted, ["commodity", "_salt"], "left")
+        .select(*requests.columns, verdict.alias("verdict"), "missing_key", "symbols")
     )
 
 
@@ -57,6 +64,7 @@ def accepted_requests(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict") == "ok").select(
         "run_id",
         "commodity",
+        "symbols",
         F.coalesce("n", F.lit(CROSSOVER_LENGTH)).alias("n"),
         iso_date("date_start").alias("date_start"),
         iso_date("date_end").alias("date_end"),
@@ -66,4 +74,4 @@ def accepted_requests(checked: DataFrame) -> DataFrame:
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
     """The requests that cannot run, as submitted and with their verdict."""
-    return checked.where(F.col("verdict") != "ok")
+    return checked.where(F.col("verdict") != "ok").drop("symbols")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.series import Series
 from barlytics.functions.temporal import (
     check_interval_length,
+    epoch_micros,
     interval_start,
     market_date,
     market_time,
@@ -66,13 +68,30 @@ def summarize_intervals(ticks: DataFrame, length_seconds: int) -> DataFrame:
 
 def daily_bars(ticks: DataFrame, day_of: Callable[[str], Column] = market_date) -> DataFrame:
     """One bar per symbol and day with a clean tick. ``day_of`` says which day a time belongs to."""
-    summaries = summarize_ticks(ticks, day_of("traded_at").alias("trade_date"), "symbol")
-    return summaries_as_bars(summaries, "symbol", "trade_date")
+    return _tick_bars(ticks, day_of("traded_at").alias("trade_date"))
 
 
 def intraday_bars(ticks: DataFrame, length_seconds: int) -> DataFrame:
     """One bar per symbol and interval with a clean tick, named by its local ``bar_start``."""
-    return summaries_as_bars(summarize_intervals(ticks, length_seconds), "symbol", "bar_start")
+    start = interval_start(market_time("traded_at"), length_seconds)
+    return _tick_bars(ticks, start.alias("bar_start"))
+
+
+def _tick_bars(ticks: DataFrame, period: Column) -> DataFrame:
+    """Time and id are packed into one decimal, as Spark hashes only fixed-width aggregates."""
+    turn = epoch_micros("traded_at") * F.lit(Decimal(2**64)) + F.col("tick_id")
+    return (
+        ticks.withColumn("_turn", turn)
+        .groupBy("symbol", period)
+        .agg(
+            F.min_by("price", "_turn").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "_turn").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("ticks"),
+        )
+    )
 
 
 def intraday_bar_sets(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -16,7 +16,13 @@ from barlytics.functions.series import BY_SYMBOL, Series
 from barlytics.operators import accounting, indicators, metrics
 from barlytics.operators.positions import hold_signal, position_next
 from barlytics.operators.strategies import CROSSOVER, Strategy
-from barlytics.settings import AVERAGE_LENGTHS, DEFAULT_SETTINGS, BacktestSettings
+from barlytics.settings import (
+    AVERAGE_LENGTHS,
+    DEFAULT_SETTINGS,
+    INSTANT_MODE,
+    NEXT_BAR_MODE,
+    BacktestSettings,
+)
 
 ACTIVITY_COLUMNS = ("bars", "trades", "liquidations")
 REPORT_COLUMNS = (*ACTIVITY_COLUMNS, *metrics.REPORT_METRICS)
@@ -40,6 +46,12 @@ def strategy_positions(
     series: Series = BY_SYMBOL,
 ) -> DataFrame:
     """The bars in range with ``ma``, ``signal``, ``position_side`` and ``next_side``."""
+    return hold_signal(position_next(_signals(bars, settings, strategy, series), series), series)
+
+
+def _signals(
+    bars: DataFrame, settings: BacktestSettings, strategy: Strategy, series: Series
+) -> DataFrame:
     if settings.commodity is not None:
         bars = bars.where(F.col("product") == settings.commodity)
     return (
@@ -49,8 +61,6 @@ def strategy_positions(
         .withColumn("ma", F.col(f"ma{settings.n}"))
         .transform(indicators.filter_date_range, start=settings.date_start)
         .transform(strategy.rule, series)
-        .transform(position_next, series)
-        .transform(hold_signal, series)
     )
 
 
@@ -61,19 +71,23 @@ def equity_curves(
     series: Series = BY_SYMBOL,
 ) -> DataFrame:
     """Back-test every series bar by bar: its positions, ledger and equity on both bases."""
-    positions = strategy_positions(bars, settings, strategy, series)
-    return accounting.equity_ledger(accounting.with_money(positions, settings.money), series)
+    signals = accounting.with_money(_signals(bars, settings, strategy, series), settings.money)
+    at_close = settings.trade_mode == INSTANT_MODE
+    return accounting.trade_signals(signals, series, accounting.fill_at_close if at_close else None)
 
 
 def report(
-    curves: DataFrame, series: Series = BY_SYMBOL, extras: Sequence[Column] = ()
+    curves: DataFrame,
+    series: Series = BY_SYMBOL,
+    extras: Sequence[Column] = (),
+    trade_mode: str = NEXT_BAR_MODE,
 ) -> DataFrame:
     """One row per series: ``extras``, its activity and the metrics of its ``auto`` curve.
 
     ``compounded_equity`` closes the row: where the ``initial`` curve, which compounds, ended.
     """
     compounded = finite(F.max_by("equity_initial", series.time)).alias("compounded_equity")
-    aggregates = [*extras, *activity_counts(), compounded]
+    aggregates = [*extras, *activity_counts(trade_mode), compounded]
     summary = metrics.strategy_report(curves, series, "equity_auto", aggregates)
     others = [name for name in summary.columns if name != "compounded_equity"]
     return summary.select(*others, "compounded_equity")
@@ -88,10 +102,14 @@ def report_per_basis(
     return reports.select(*series.keys, "basis", *REPORT_COLUMNS)
 
 
-def activity_counts() -> list[Column]:
-    """Aggregates over a ledger: its bars, its trades, open or not, and the liquidated ones."""
+def activity_counts(trade_mode: str = NEXT_BAR_MODE) -> list[Column]:
+    """Aggregates over a ledger: its bars, its trades, open or not, and the liquidated ones.
+
+    An instant trade counts from its signal on, even if no bar follows to account for it.
+    """
+    turns = (F.col("next_side") != 0) & (F.signum("next_side") != F.col("side"))
     return [
         F.count("*").alias("bars"),
-        F.count_if("is_open").alias("trades"),
+        F.count_if(turns if trade_mode == INSTANT_MODE else "is_open").alias("trades"),
         F.count_if(F.col("is_close") & F.col("liquidated")).alias("liquidations"),
     ]

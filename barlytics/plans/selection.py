@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from barlytics.functions.numeric import add_up, floor_div
 from barlytics.functions.series import BY_SYMBOL, Series
 from barlytics.operators import accounting
-from barlytics.operators.positions import position_next
 from barlytics.operators.strategies import ma_cross_signal
 from barlytics.plans import backtest
 from barlytics.settings import AVERAGE_LENGTHS, DEFAULT_SETTINGS, BacktestSettings
@@ -37,9 +36,8 @@ def curves_per_length(
         backtest.indicators_in_range(bars, lengths, settings)
         .select(*BAR_KEY, *PRICE_COLUMNS, F.inline(F.array(*choices)))
         .transform(ma_cross_signal, BY_LENGTH)
-        .transform(position_next, BY_LENGTH)
         .transform(accounting.with_money, settings.money)
-        .transform(accounting.equity_ledger, BY_LENGTH)
+        .transform(accounting.trade_signals, BY_LENGTH)
     )
 
 

@@ -12,7 +12,6 @@ from barlytics.functions.numeric import rounded
 from barlytics.functions.series import BY_SYMBOL, Series
 from barlytics.operators import accounting, fanout, indicators
 from barlytics.operators.ordering import exact_median
-from barlytics.operators.positions import position_next
 from barlytics.operators.strategies import CROSSOVER, Strategy
 from barlytics.plans import backtest
 from barlytics.session import materialize
@@ -21,12 +20,16 @@ _BY_LISTING = Series(("symbol", "product"))
 
 
 def _runs_on(history: Series, run_id: str) -> Series:
-    return Series((*history.keys, fanout.SLICE, run_id), sorted_by=indicators.STRETCHED_AXIS)
+    # The run's number comes first, since it is far cheaper to sort by than a name.
+    return Series((run_id, *history.keys, fanout.SLICE), sorted_by=indicators.STRETCHED_AXIS)
 
 
 BY_GRID_RUN = _runs_on(BY_SYMBOL, "grid_id")
 BY_REQUEST = _runs_on(_BY_LISTING, "run_id")
 
+# Up to so many different lengths, each average is computed once per contract and not per run.
+MAX_SHARED_LENGTHS = 32
+
 # A run counts as profitable only if it ends above 1 by more than rounding noise.
 BREAK_EVEN_EQUITY = 1.000000001
 
@@ -37,8 +40,19 @@ RANKING_DECIMALS = 6
 def sweep_curves(bars: DataFrame, grid: DataFrame, strategy: Strategy = CROSSOVER) -> DataFrame:
     """Back-test every contract bar by bar under every parameter set with a usable length."""
     usable = grid.where(F.col("n") >= 1)
-    runs = fanout.attach_grid(bars, usable, partial(_shared_indicators, strategy))
-    return _run_curves(runs, strategy, BY_GRID_RUN)
+    lengths = sorted(row.n for row in usable.select("n").distinct().head(MAX_SHARED_LENGTHS + 1))
+    if not 0 < len(lengths) <= MAX_SHARED_LENGTHS:
+        runs = fanout.attach_grid(bars, usable, partial(_shared_totals, strategy))
+        return _run_curves(_with_own_averages(runs, BY_GRID_RUN), strategy, BY_GRID_RUN)
+
+    numbered = usable.withColumn("_length_no", F.array_position(F.lit(lengths), F.col("n")) - 1)
+    runs = fanout.attach_grid(bars, numbered, partial(_shared_averages, strategy, lengths))
+    chosen = {
+        "ma": F.col("_averages")[F.col("_length_no")],
+        indicators.STRETCHED_AXIS: F.unix_date("trade_date"),
+    }
+    averaged = runs.withColumns(chosen).drop("_averages", "_length_no")
+    return _run_curves(averaged, strategy, BY_GRID_RUN)
 
 
 def evaluate_strategies(
@@ -55,19 +69,19 @@ def evaluate_strategies(
 def evaluate_requests(
     bars: DataFrame, requests: DataFrame, strategy: Strategy = CROSSOVER
 ) -> DataFrame:
-    """One report per accepted request and contract of the product that it names.
+    """One report per accepted request and contract among the ``symbols`` of its product.
 
     A request sees only the bars stored under that name, also for warming up its average.
     """
-    listings = bars.select(*_BY_LISTING.keys).distinct()
-    listed = requests.withColumnRenamed("commodity", "product").join(listings, "product")
-    shared_work = partial(_shared_indicators, strategy)
+    listed = requests.withColumnRenamed("commodity", "product")
+    listed = listed.withColumn("symbol", F.explode("symbols")).drop("symbols")
+    shared_work = partial(_shared_totals, strategy)
     runs = fanout.attach_runs(bars, listed, _BY_LISTING, "run_id", shared_work)
-    reports = backtest.report(_run_curves(runs, strategy, BY_REQUEST), BY_REQUEST)
-    return reports.select("run_id", "symbol", *backtest.REPORT_COLUMNS)
+    curves = _run_curves(_with_own_averages(runs, BY_REQUEST), strategy, BY_REQUEST)
+    return backtest.report(curves, BY_REQUEST).select("run_id", "symbol", *backtest.REPORT_COLUMNS)
 
 
-def _shared_indicators(strategy: Strategy, bars: DataFrame, series: Series) -> DataFrame:
+def _shared_totals(strategy: Strategy, bars: DataFrame, series: Series) -> DataFrame:
     return (
         bars.transform(indicators.moving_averages, strategy.lengths, series)
         .transform(indicators.bias, strategy.lengths)
@@ -75,14 +89,26 @@ def _shared_indicators(strategy: Strategy, bars: DataFrame, series: Series) -> D
     )
 
 
-def _run_curves(runs: DataFrame, strategy: Strategy, series: Series) -> DataFrame:
+def _shared_averages(
+    strategy: Strategy, lengths: Sequence[int], bars: DataFrame, series: Series
+) -> DataFrame:
+    return (
+        bars.transform(indicators.moving_averages, sorted({*lengths, *strategy.lengths}), series)
+        .transform(indicators.bias, strategy.lengths)
+        .withColumn("_averages", F.array([f"ma{n}" for n in lengths]))
+    )
+
+
+def _with_own_averages(runs: DataFrame, series: Series) -> DataFrame:
+    needed = indicators.filter_date_range(runs, end=F.col("date_end"))
+    return indicators.own_length_average(needed, series)
+
+
+def _run_curves(averaged: DataFrame, strategy: Strategy, series: Series) -> DataFrame:
     return (
-        runs.transform(indicators.filter_date_range, end=F.col("date_end"))
-        .transform(indicators.own_length_average, series)
-        .transform(indicators.filter_date_range, start=F.col("date_start"))
+        averaged.transform(indicators.filter_date_range, F.col("date_start"), F.col("date_end"))
         .transform(strategy.rule, series)
-        .transform(position_next, series)
-        .transform(accounting.equity_ledger, series)
+        .transform(accounting.trade_signals, series)
     )
 
 

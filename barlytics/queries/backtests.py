@@ -17,7 +17,7 @@ from barlytics.plans import backtest, portfolio, selection, sweep
 from barlytics.queries.feed import feed_and_catalog
 from barlytics.queries.ticks import clean_ticks
 from barlytics.session import new_work_folder
-from barlytics.settings import WHOLE_HISTORY
+from barlytics.settings import WHOLE_HISTORY, InstantSettings
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.schemas import BAR_KEY
 from barlytics.sources.versioned import publish
@@ -29,6 +29,12 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_backtest(Dataset(spark, data_dir).bars(), out).drop("compounded_equity")
 
 
+def instant_mode_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default back-test, with each position taken at the close of its signal's own bar."""
+    out = new_work_folder(spark, "instant-backtest")
+    return jobs.run_backtest(Dataset(spark, data_dir).bars(), out, InstantSettings())
+
+
 def backtest_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default back-test bar by bar: signal, position, lots, net value and equity."""
     curves = backtest.equity_curves(Dataset(spark, data_dir).bars()).select(

@@ -3,6 +3,7 @@
 from barlytics.queries.shared_sql import (
     ACTIVITY,
     COMPOUNDED,
+    DEFAULT_MONEY,
     LENGTHS,
     MONEY,
     STORED_BARS,
@@ -24,6 +25,21 @@ DEFAULT_CURVES = default_curves(crossover())
 
 BACKTEST_REPORT = report(DEFAULT_CURVES, "symbol")
 
+_INSTANT_CURVES = equity_ledger(
+    f"""SELECT * REPLACE (lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS open),
+               {DEFAULT_MONEY} FROM ({crossover()})""",
+    "symbol",
+    exit_at="if(next_side <> side, close, NULL)",
+)
+
+INSTANT_REPORT = report(
+    _INSTANT_CURVES,
+    "symbol",
+    before="""count(*) AS bars, count(*) FILTER (signal <> position_side) AS trades,
+        count(DISTINCT start_time) FILTER (liquidated) AS liquidations,""",
+    after=COMPOUNDED,
+)
+
 EQUITY_CURVES = f"""
 SELECT symbol, trade_date, signal, position_side, lots, net_value, liquidated, equity_auto,
        change_initial, equity_initial

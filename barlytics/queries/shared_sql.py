@@ -20,6 +20,8 @@ DEFAULT_MONEY = """
     1e6 AS initial_cash, 0.1e0 AS invest_ratio, 1e0 AS slippage, 0.0001027e0 AS c_rate,
     0.15e0 AS invest_margin_ratio, 0.18e0 AS min_margin_ratio, 10e0 AS volume_per_lot"""
 
+_NEXT_OPEN = "lead(open) OVER w"
+
 
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite."""
@@ -67,14 +69,14 @@ def held(source: str, keys: str, time: str = "trade_date") -> str:
           FROM ({source}))"""
 
 
-def ledger(source: str, keys: str, time: str = "trade_date") -> str:
+def ledger(source: str, keys: str, time: str = "trade_date", exit_at: str = _NEXT_OPEN) -> str:
     """Margin accounting of rows with prices, ``position_side`` and the money settings."""
     return f"""
     WITH sided AS (SELECT *, sign(position_side)::INT AS side FROM ({source})),
     bounded AS (
         SELECT *, side <> 0 AND side IS DISTINCT FROM lag(side) OVER w AS is_open,
                side <> 0 AND side IS DISTINCT FROM lead(side) OVER w AS is_close,
-               lead(open) OVER w AS next_open
+               {exit_at} AS next_open
         FROM sided WINDOW w AS (PARTITION BY {keys} ORDER BY {time})),
     named AS (
         SELECT *, CASE WHEN side <> 0 THEN max(CASE WHEN is_open THEN {time} END)
@@ -108,7 +110,9 @@ def ledger(source: str, keys: str, time: str = "trade_date") -> str:
     FROM valued WINDOW trade AS (PARTITION BY {keys}, start_time ORDER BY {time})"""
 
 
-def equity_ledger(source: str, keys: str, time: str = "trade_date") -> str:
+def equity_ledger(
+    source: str, keys: str, time: str = "trade_date", exit_at: str = _NEXT_OPEN
+) -> str:
     """The `ledger` with returns and equity on both bases."""
     return f"""
     SELECT *, product(1 + change_auto) OVER w AS equity_auto,
@@ -118,7 +122,8 @@ def equity_ledger(source: str, keys: str, time: str = "trade_date") -> str:
                       initial_cash, lag(net_value) OVER v), 0) - 1, 0) AS change_auto,
                coalesce(net_value / nullif(if(is_open,
                       initial_cash, lag(net_value) OVER v), 0) - 1, 0) AS change_initial
-        FROM ({ledger(source, keys, time)}) WINDOW v AS (PARTITION BY {keys} ORDER BY {time}))
+        FROM ({ledger(source, keys, time, exit_at)})
+        WINDOW v AS (PARTITION BY {keys} ORDER BY {time}))
     WINDOW w AS (PARTITION BY {keys} ORDER BY {time})"""
 
 

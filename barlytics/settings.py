@@ -14,8 +14,9 @@ CROSSOVER_LENGTH = 60
 # Bars per contract that one refresh takes from the feed.
 REFRESH_BARS = 20
 
-# Orders fill at the open of the bar after the signal. No other mode can be accounted.
+# Orders fill at the open of the bar after the signal, or at the close of the signal's own bar.
 NEXT_BAR_MODE = "NEXT"
+INSTANT_MODE = "INSTANTLY"
 
 # Money settings that make no sense at zero. The others only must not be negative.
 NONZERO_SETTINGS = ("initial_cash", "invest_margin_ratio", "volume_per_lot")
@@ -69,10 +70,8 @@ class BacktestSettings:
     commodity: str | None = None
 
     def __post_init__(self) -> None:
-        if self.trade_mode != NEXT_BAR_MODE:
-            raise ValueError(
-                f"trade_mode {self.trade_mode!r} cannot be accounted, use {NEXT_BAR_MODE!r}"
-            )
+        if self.trade_mode != (mode := type(self).trade_mode):
+            raise ValueError(f"trade_mode {self.trade_mode!r} cannot be accounted, use {mode!r}")
         if self.n < 1:
             raise ValueError(f"n must be at least 1, got {self.n}")
         if self.date_start and self.date_end and self.date_start > self.date_end:
@@ -97,5 +96,15 @@ class BacktestSettings:
         )
 
 
+@dataclass(frozen=True)
+class InstantSettings(BacktestSettings):
+    """A back-test that trades at the very close which gave the signal.
+
+    No real order could be placed that fast, so this mode has to be asked for by its own type.
+    """
+
+    trade_mode: str = INSTANT_MODE
+
+
 DEFAULT_SETTINGS = BacktestSettings()
 WHOLE_HISTORY = BacktestSettings(date_start=None, date_end=None)
