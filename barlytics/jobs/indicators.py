@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators.indicators import add_indicators, indicator_columns
 from barlytics.plans.refresh import indicator_changes
+from barlytics.settings import AVERAGE_LENGTHS
 from barlytics.sources.schemas import BAR_KEY
 from barlytics.sources.versioned import VersionedTable
 
 
 class IndicatorTable(VersionedTable):
-    """The standard indicators of every stored bar."""
+    """The change of every stored bar, and its average and bias for each of ``lengths``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, lengths: Sequence[int] = AVERAGE_LENGTHS
+    ) -> None:
         super().__init__(spark, root, BAR_KEY)
+        self.lengths = lengths
 
     def rebuild(self, bars: DataFrame) -> None:
         """Compute the whole table."""
-        self.publish(add_indicators(bars).select(indicator_columns()))
+        self.publish(add_indicators(bars, self.lengths).select(indicator_columns(self.lengths)))
 
     def update(self, refreshed: DataFrame, batch: DataFrame) -> None:
         """Rewrite only the rows that ``batch`` affected. The outcome is that of a rebuild."""
-        self.upsert(indicator_changes(refreshed, batch))
+        if self.read().columns != indicator_columns(self.lengths):
+            raise ValueError(f"{self.root} holds other average lengths, rebuild it instead")
+        self.upsert(indicator_changes(refreshed, batch, self.lengths))

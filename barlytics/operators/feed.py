@@ -11,7 +11,13 @@ from barlytics.functions.series import BY_SYMBOL, Series
 from barlytics.functions.temporal import MARKET_OFFSET_HOURS, market_time, utc_from_nanos
 from barlytics.operators.catalog import enrich_with_catalog
 from barlytics.operators.ordering import keep_last, number_rows
-from barlytics.sources.schemas import BAR_COLUMNS, BAR_KEY, ENGLISH_NAMES, VALUE_COLUMNS
+from barlytics.sources.schemas import (
+    BAR_COLUMNS,
+    BAR_KEY,
+    ENGLISH_NAMES,
+    STORED_NAMES,
+    VALUE_COLUMNS,
+)
 
 
 def localize_bar_time(feed: DataFrame, offset_hours: int = MARKET_OFFSET_HOURS) -> DataFrame:
@@ -56,8 +62,9 @@ def drop_zero_volume(bars: DataFrame) -> DataFrame:
 
 
 def drop_incomplete_bars(bars: DataFrame) -> DataFrame:
-    """Drop bars that lack a price or their volume."""
-    return bars.where(~is_incomplete())
+    """Drop bars or feed rows that lack a price, their volume, their symbol or their time."""
+    identity = [name for name in ("symbol", "datetime", "trade_date") if name in bars.columns]
+    return bars.dropna(subset=[*identity, *VALUE_COLUMNS])
 
 
 def latest_bars(bars: DataFrame, count: int, series: Series = BY_SYMBOL) -> DataFrame:
@@ -65,9 +72,15 @@ def latest_bars(bars: DataFrame, count: int, series: Series = BY_SYMBOL) -> Data
     return bars.withColumn("recency", series.recency()).where(F.col("recency") <= count)
 
 
-def to_canonical_bars(bars: DataFrame, *extra: str) -> DataFrame:
-    """The nine bar columns in English and in order, from either set of names, then ``extra``."""
-    return bars.withColumnsRenamed(ENGLISH_NAMES).select(*BAR_COLUMNS, *extra)
+def to_canonical_bars(bars: DataFrame, *extra: str, names: str = "en") -> DataFrame:
+    """The nine bar columns in order, from either set of names, and then ``extra``.
+
+    ``names`` is ``"en"`` for the English names, or ``"stored"`` for those in the store's files.
+    """
+    if names not in ("en", "stored"):
+        raise ValueError(f"names must be 'en' or 'stored', not {names!r}")
+    english = bars.withColumnsRenamed(ENGLISH_NAMES).select(*BAR_COLUMNS, *extra)
+    return english if names == "en" else english.withColumnsRenamed(STORED_NAMES)
 
 
 def list_symbols(feed: DataFrame) -> DataFrame:

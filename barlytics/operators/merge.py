@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,24 @@ from barlytics.sources.schemas import BAR_COLUMNS, BAR_KEY
 _COMPARED_COLUMNS = tuple(name for name in BAR_COLUMNS if name not in BAR_KEY)
 
 
-def coerce_trade_date(lines: DataFrame) -> DataFrame:
-    """Add ``trade_date`` from ``date_text``. Text that is no date gives null, never an error."""
-    return lines.withColumn("trade_date", export_date("date_text"))
+def coerce_trade_date(lines: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``trade_date`` from ``date_text``. Text that is no date gives null, never an error.
+
+    ``formats`` are Spark date patterns for the whole trimmed text, of which the first that fits
+    counts. Without any, the text must start with yyyy-MM-dd, yyyy/MM/dd or yyyyMMdd.
+    """
+    readings = [F.try_to_date(F.trim("date_text"), pattern) for pattern in formats]
+    return lines.withColumn("trade_date", F.coalesce(*readings or [export_date("date_text")]))
 
 
 def union_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """All rows of both tables. A column that only one of them has is null in the other's rows."""
-    return history.unionByName(batch, allowMissingColumns=True)
+    """All rows of both tables, with a ``source_rank`` of 0 for the history and 1 for the batch.
+
+    `dedup_keep_last` by that rank lets the batch win. A column that only one of the tables has is
+    null in the other's rows.
+    """
+    earlier = history.withColumn("source_rank", F.lit(0))
+    return earlier.unionByName(batch.withColumn("source_rank", F.lit(1)), allowMissingColumns=True)
 
 
 def dedup_keep_last(bars: DataFrame, order: Column | str, count_as: str | None = None) -> DataFrame:
@@ -49,7 +61,7 @@ def upsert_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
         in_reach = since_first_date(batch)
         recent = history.where(in_reach).join(keys, keys.columns, "left_anti")
         surviving = history.where(~in_reach.eqNullSafe(True)).unionByName(recent)
-    return union_bars(surviving.select(history.columns), batch)
+    return surviving.select(history.columns).unionByName(batch, allowMissingColumns=True)
 
 
 def newer_than_stored(batch: DataFrame, stored: DataFrame, order: str) -> DataFrame:

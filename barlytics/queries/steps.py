@@ -72,7 +72,7 @@ def coerce_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows that have all four prices and a volume."""
+    """The feed rows that have a symbol, a time, all four prices and a volume."""
     return feed.drop_incomplete_bars(scan_raw_bars(spark, data_dir))
 
 
@@ -115,7 +115,7 @@ def list_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and the staged bars together, before either replaces the other."""
+    """The stored bars and, ranked after them, the staged ones that would replace some."""
     data = Dataset(spark, data_dir)
     return merge.union_bars(data.bars(), refresh.stage_batch(*feed_and_catalog(data)))
 
@@ -223,8 +223,10 @@ def carry_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's profit since entry and the net value that results."""
-    return _ledger(spark, data_dir, "profit", "net_value")
+    """Each bar's profit since entry and the net value that results, before any liquidation."""
+    bounded = accounting.mark_trade_bounds(priced_positions(Dataset(spark, data_dir)), BY_BOOK)
+    marked = accounting.value_trades(accounting.fill_prices(bounded), BY_BOOK)
+    return marked.select(*_BOOK_DAY, "profit", "net_value")
 
 
 def adverse_excursion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ BAR_TIMES = f"""
 SELECT feed_seq, datetime, utc_time, local_time, local_clock FROM ({LOCALIZED_FEED_ROWS})"""
 FEED_TRADE_DATES = f"SELECT feed_seq, symbol, trade_date FROM ({LOCALIZED_FEED_ROWS})"
 IMPORT_DATES = f"SELECT import_seq, date_text, trade_date FROM ({DATED_IMPORT_LINES})"
-COMPLETE_FEED_ROWS = f"SELECT * FROM ({FEED_ROWS}) WHERE {IS_COMPLETE}"
+COMPLETE_FEED_ROWS = f"""
+SELECT * FROM ({FEED_ROWS}) WHERE {IS_COMPLETE} AND symbol IS NOT NULL AND datetime IS NOT NULL"""
 TRADED_FEED_ROWS = f"SELECT * FROM ({FEED_ROWS}) WHERE volume IS DISTINCT FROM 0"
 FEED_AS_BARS = f"""
 SELECT {BAR_COLUMNS} FROM ({DATED_FEED_ROWS}) LEFT JOIN ({CATALOG_NAMES}) USING (symbol)"""
@@ -49,7 +50,8 @@ SELECT feed_seq, symbol, exchange, product
 FROM feed_bars LEFT JOIN ({CATALOG_NAMES}) USING (symbol)"""
 KNOWN_FEED_ROWS = f"SELECT * FROM ({FEED_ROWS}) SEMI JOIN ({CATALOG_NAMES}) USING (symbol)"
 PRODUCT_NAMES = f"SELECT place, product FROM ({CATALOG_ENTRIES})"
-STORED_AND_STAGED_BARS = f"({STORED_BARS}) UNION ALL ({STAGED_BATCH})"
+STORED_AND_STAGED_BARS = f"""
+SELECT *, 0 AS source_rank FROM ({STORED_BARS}) UNION ALL SELECT *, 1 FROM ({STAGED_BATCH})"""
 NEWEST_FEED_ROWS = f"""
 SELECT trade_date, feed_seq, fetched_at, symbol, open, high, low, close, volume
 FROM ({last_per_bar(DATED_FEED_ROWS)})"""
@@ -81,7 +83,7 @@ FILLS = _per_book_day("CASE WHEN is_open THEN entry_price END AS entry_price, ex
 LOTS = _per_book_day("entry_price, lots")
 FEES = _per_book_day("entry_fee, exit_fee, cash")
 TRADE_STATE = _per_book_day("start_time, entry_price, lots, cash")
-MARKED_VALUES = _per_book_day("profit, net_value")
+MARKED_VALUES = _per_book_day("profit, marked_value AS net_value")
 WORST_MOMENTS = _per_book_day("worst_price, worst_profit, worst_value")
 MARGIN_RATIOS = _per_book_day("margin_ratio")
 BREACHES = _per_book_day("margin_ratio, breached")
