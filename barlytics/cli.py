@@ -11,13 +11,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics import queries
-from barlytics.jobs import backtests, intake, nightly, replay
+from barlytics.jobs import audits, backtests, intake, nightly, replay
 from barlytics.jobs import store as store_jobs
 from barlytics.operators import strategies
 from barlytics.operators.catalog import load_catalog
 from barlytics.operators.metrics import format_report
 from barlytics.session import build_session
-from barlytics.settings import DEFAULT_SETTINGS, REFRESH_BARS, BacktestSettings
+from barlytics.settings import REFRESH_BARS, BacktestSettings, InstantSettings
 from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.catalog_files import read_catalog_documents
@@ -35,6 +35,8 @@ STRATEGIES = {
     "bias-reversion": strategies.bias_reversion(),
 }
 
+FILLS = {"next-open": BacktestSettings, "signal-close": InstantSettings}
+
 TICK_STREAMS = {"minute-bars": MinuteBars, "sessions": TradingSessions, "health": FeedHealth}
 
 # An option without a default is required by every command that takes it.
@@ -52,6 +54,7 @@ OPTIONS: dict[str, dict] = {
     "quarantine": {"help": "folder for unusable lines"},
     "settings": {"help": "TOML file of back-test settings", "default": None},
     "product": {"help": "back-test only this product", "default": None},
+    "fill": {"help": "the price that trades get", "choices": FILLS, "default": "next-open"},
     "strategy": {"help": "the trading rule", "choices": STRATEGIES, "default": "crossover"},
     "grid": {"help": "parameter sets"},
     "requests": {"help": "submitted back-test requests"},
@@ -123,7 +126,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 @_command("update", "feed", "catalog", "store", "bars")
 def _update(spark: SparkSession, args: Namespace) -> None:
-    """Like refresh, but write only the bars that change."""
+    """Like refresh, but write only the fetched bars."""
     store = BarStore(spark, args.store)
     store_jobs.update_store(_feed(spark, args), _catalog(spark, args), store, args.bars)
 
@@ -162,10 +165,10 @@ def _check_feed(spark: SparkSession, args: Namespace) -> None:
     VersionedTable(spark, f"{args.out}/reasons").read().show()
 
 
-@_command("backtest", "store", "out", "settings", "product", "strategy")
+@_command("backtest", "store", "out", "settings", "product", "strategy", "fill")
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Back-test a strategy on every contract, or on one product."""
-    settings = _settings(args)
+    settings = _settings(args, FILLS[args.fill])
     if args.product:
         settings = replace(settings, commodity=args.product)
     bars = scan_bars(spark, args.store)
@@ -200,9 +203,28 @@ def _score_signals(spark: SparkSession, args: Namespace) -> None:
 @_command("score-positions", "positions", "books", "out")
 def _score_positions(spark: SparkSession, args: Namespace) -> None:
     """Score any table of prices and positions."""
-    positions = read_parquet(spark, args.positions, schemas.POSITIONS)
-    books = read_parquet(spark, args.books, schemas.BOOKS)
-    _preview(backtests.score_positions(positions, books, args.out))
+    _preview(backtests.score_positions(*_positions_and_books(spark, args), args.out))
+
+
+@_command("audit-signals", "store", "feed", "catalog", "bars", "out")
+def _audit_signals(spark: SparkSession, args: Namespace) -> None:
+    """Show how the feed's downloads, applied to the store in turn, would revise its signals."""
+    feed, catalog = _feed(spark, args), _catalog(spark, args)
+    audits.audit_signals(scan_bars(spark, args.store), feed, catalog, args.out, args.bars)
+
+
+@_command("audit-risk", "positions", "books", "store", "out")
+def _audit_risk(spark: SparkSession, args: Namespace) -> None:
+    """Measure the books' daily value at risk, and how often it was exceeded."""
+    bars = scan_bars(spark, args.store)
+    audits.audit_value_at_risk(*_positions_and_books(spark, args), bars, args.out)
+
+
+@_command("audit-fills", "positions", "books", "ticks", "out")
+def _audit_fills(spark: SparkSession, args: Namespace) -> None:
+    """Fill the books' orders from the ticks that traded."""
+    ticks = read_parquet(spark, args.ticks, schemas.TICKS)
+    audits.audit_fills(*_positions_and_books(spark, args), ticks, args.out)
 
 
 @_command("nightly", *_REFRESH_OPTIONS, "run-name", "out", "settings")
@@ -244,7 +266,7 @@ def _stream_ticks(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-bias", "ticks", "store", *_STREAM_OPTIONS)
 def _stream_bias(spark: SparkSession, args: Namespace) -> None:
     """Keep a board of latest prices against their stored averages."""
-    _follow(LiveBias(scan_bars(spark, args.store), args.out), args.ticks, schemas.TICKS, args)
+    _follow(LiveBias(spark, args.store, args.out), args.ticks, schemas.TICKS, args)
 
 
 @_command("stream-alerts", "positions", "books", *_STREAM_OPTIONS)
@@ -277,6 +299,11 @@ def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_catalog(read_catalog_documents(spark, args.catalog))
 
 
+def _positions_and_books(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    positions = read_parquet(spark, args.positions, schemas.POSITIONS)
+    return positions, read_parquet(spark, args.books, schemas.BOOKS)
+
+
 def _history(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return scan_bars(spark, args.history) if args.history else None
 
@@ -285,8 +312,8 @@ def _folders(args: Namespace) -> store_jobs.StoreFolders:
     return store_jobs.StoreFolders(args.store, args.staging, args.snapshots)
 
 
-def _settings(args: Namespace) -> BacktestSettings:
-    return BacktestSettings.from_toml(args.settings) if args.settings else DEFAULT_SETTINGS
+def _settings(args: Namespace, kind: type[BacktestSettings] = BacktestSettings) -> BacktestSettings:
+    return kind.from_toml(args.settings) if args.settings else kind()
 
 
 def _preview(report: DataFrame) -> None:

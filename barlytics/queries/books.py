@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.functions.series import BY_BOOK
+from barlytics.jobs import audits
 from barlytics.jobs.backtests import score_positions
 from barlytics.operators import accounting, trades, what_if
 from barlytics.session import new_work_folder
@@ -75,6 +76,18 @@ def breakeven_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.breakeven_slippage(*_positions_and_books(Dataset(spark, data_dir)))
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 99 percent value at risk of all books together, against the next day's loss."""
+    data, out = Dataset(spark, data_dir), new_work_folder(spark, "value-at-risk")
+    return audits.audit_value_at_risk(*_positions_and_books(data), data.bars(), out)
+
+
+def fill_orders_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book's orders, filled from the ticks that traded on their day."""
+    data, out = Dataset(spark, data_dir), new_work_folder(spark, "fills")
+    return audits.audit_fills(*_positions_and_books(data), data.read("trade_ticks"), out)
+
+
 def priced_positions(data: Dataset) -> DataFrame:
     """The dataset's positions, each with its book's settings."""
     return trades.with_book_settings(*_positions_and_books(data))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.jobs import training
-from barlytics.models import direction, regression, risk_parity
+from barlytics.models import direction, regression, risk_parity, significance
 from barlytics.models.examples import BIAS_LENGTHS
 from barlytics.operators import correlation
 from barlytics.plans import backtest
@@ -30,6 +30,11 @@ def equal_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_parity.equal_risk_weights(vectors)
 
 
+def crossover_significance_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract, how often shuffled prices serve the crossover as well as the real ones."""
+    return significance.crossover_significance(Dataset(spark, data_dir).bars())
+
+
 def bias_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract, the next return fitted on three biases and tested from 2023 on."""
     indicators = backtest.indicators_in_range(Dataset(spark, data_dir).bars(), BIAS_LENGTHS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.jobs.audits import audit_signals
 from barlytics.jobs.indicators import IndicatorTable
 from barlytics.operators.indicators import exponential_average, indicator_columns
 from barlytics.operators.merge import upsert_bars
@@ -13,6 +14,7 @@ from barlytics.operators.strategies import ma_cross_signal
 from barlytics.operators.supplied_signals import BY_STRATEGY, signals_on_bars
 from barlytics.plans import backtest, studies
 from barlytics.plans.refresh import first_touched_dates
+from barlytics.queries.feed import feed_and_catalog
 from barlytics.queries.store import staged_batch
 from barlytics.session import new_work_folder
 from barlytics.settings import CROSSOVER_LENGTH
@@ -42,6 +44,12 @@ def crossover_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.select(*BAR_KEY, "close", "ma", "signal", "position_side")
 
 
+def point_in_time_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crossover signal as it stood after each download, beside the final one."""
+    data = Dataset(spark, data_dir)
+    return audit_signals(data.bars(), *feed_and_catalog(data), new_work_folder(spark, "revisions"))
+
+
 def positions_from_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside strategies' signals as daily positions, acted on at once or on the next bar."""
     data = Dataset(spark, data_dir)

@@ -9,7 +9,7 @@ from barlytics.queries.shared_sql import (
     held,
     moving_average,
 )
-from barlytics.queries.store_sql import REFRESHED_STORE, STAGED_BATCH
+from barlytics.queries.store_sql import REFRESHED_STORE, STAGED_BATCH, STAGED_DOWNLOADS
 
 
 def _indicators(bars: str) -> str:
@@ -44,6 +44,30 @@ def crossover(bars: str = STORED_BARS, where: str = IN_DEFAULT_RANGE, length: in
 CROSSOVER_POSITIONS = f"""
 SELECT symbol, trade_date, close, ma, signal, position_side FROM ({crossover()})"""
 
+_VIEWS = f"""
+WITH versions AS (
+    SELECT symbol, trade_date, close, fetched_at AS written FROM ({STAGED_DOWNLOADS})
+    UNION ALL SELECT symbol, trade_date, close, NULL FROM ({STORED_BARS})),
+views AS (
+    SELECT * FROM (SELECT DISTINCT fetched_at FROM feed_bars)
+    JOIN versions ON written IS NULL OR written <= fetched_at
+    QUALIFY row_number() OVER (PARTITION BY fetched_at, symbol, trade_date
+                               ORDER BY written DESC NULLS LAST) = 1)
+SELECT *, {moving_average(60)} AS ma FROM views
+WINDOW w AS (PARTITION BY fetched_at, symbol ORDER BY trade_date)"""
+
+SIGNAL_HISTORY = f"""
+SELECT *, CASE WHEN signal IS NULL THEN if(final_signal IS NULL, 'none', 'added')
+               WHEN final_signal IS NULL THEN 'withdrawn'
+               ELSE if(signal = final_signal, 'kept', 'reversed') END AS outcome
+FROM (SELECT fetched_at, symbol, trade_date, close, ma, signal,
+             first_value(signal) OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC)
+                 AS final_signal,
+             signal IS NOT NULL AND lead(trade_date) OVER w IS NULL AS traded
+      FROM ({crossings(_VIEWS, "fetched_at, symbol")})
+      WINDOW w AS (PARTITION BY fetched_at, symbol ORDER BY trade_date)
+      QUALIFY bool_or(written = fetched_at) OVER w)"""
+
 _SIGNALS_ON_BARS = f"""
 WITH winners AS (
     SELECT strategy, symbol, trade_date, arg_max_null(signal, signal_id) AS given
