@@ -46,6 +46,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The folder of the sample dataset."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -248,7 +248,8 @@ def _positions(random: Random) -> list[dict]:
     for book_id in range(1, 22):
         close, side = 300.0, random.choice([1, 0, -1])
         dirt = 0.03 if book_id % 2 else 0
-        for day in CALENDAR[: 1 if book_id == 10 else 90]:
+        days = CALENDAR[-90:] if book_id % 3 else CALENDAR[:90]
+        for day in days[:1] if book_id == 10 else days:
             if random.random() < 0.2:
                 side = random.choice([1, -1, 0, 3, -2])
             shock = random.choice([0.6, 1.5]) if random.random() < dirt else 1

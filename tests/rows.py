@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.sources import schemas
+from barlytics.sources.dataset import TABLES
 from barlytics.sources.parquet import conform
 
 _ARROW_TYPES = {
@@ -32,6 +35,13 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: schemas.Schema) ->
     return conform(spark.createDataFrame(arrow_table(rows, schema), schemas.ddl(schema)), schema)
 
 
+def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
+    """Write a dataset with these rows, its other tables empty, and return its folder."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def day(number: int) -> date:
     """The day so many days after the last of 2023."""
     return date(2023, 12, 31) + timedelta(days=number)

@@ -56,6 +56,7 @@ JOBS = [
     (signals.indicator_table, signals_sql.INDICATORS),
     (signals.incremental_indicator_update, signals_sql.UPDATED_INDICATORS),
     (signals.crossover_positions, signals_sql.CROSSOVER_POSITIONS),
+    (signals.point_in_time_signals, signals_sql.SIGNAL_HISTORY),
     (signals.positions_from_signals, signals_sql.SUPPLIED_POSITIONS),
     (signals.exponential_average_signals, signals_sql.EXPONENTIAL_AVERAGE_SIGNALS),
     (signals.signal_forward_returns, signals_sql.FORWARD_RETURNS),
@@ -63,6 +64,7 @@ JOBS = [
     (signals.latest_signal_screen, signals_sql.SIGNAL_SCREEN),
     (signals.market_breadth, signals_sql.MARKET_BREADTH),
     (backtests.backtest_report, backtests_sql.BACKTEST_REPORT),
+    (backtests.instant_mode_backtest, backtests_sql.INSTANT_REPORT),
     (backtests.backtest_equity_curves, backtests_sql.EQUITY_CURVES),
     (backtests.dual_average_backtest, backtests_sql.DUAL_AVERAGE_REPORT),
     (backtests.bias_reversion_backtest, backtests_sql.BIAS_REVERSION_REPORT),
@@ -85,6 +87,8 @@ JOBS = [
     (books.trade_statistics, books_sql.TRADE_STATISTICS),
     (books.daily_margin_exposure, books_sql.MARGIN_EXPOSURE),
     (books.trade_cost_attribution, books_sql.COST_ATTRIBUTION),
+    (books.portfolio_value_at_risk, books_sql.VALUE_AT_RISK),
+    (books.fill_orders_from_ticks, books_sql.ORDER_FILLS),
     (accounts.equity_report, accounts_sql.EQUITY_REPORT),
     (accounts.equity_report_formatted, accounts_sql.FORMATTED_EQUITY_REPORT),
     (accounts.drawdown_series, accounts_sql.DRAWDOWN_SERIES),
@@ -95,6 +99,7 @@ JOBS = [
     (models.return_correlations, models_sql.RETURN_CORRELATIONS),
     (models.correlated_contract_groups, models_sql.CORRELATED_GROUPS),
     (streams.stream_feed_upsert, streams_sql.STREAMED_STORE),
+    (streams.stream_and_batch_store, streams_sql.SHARED_STORE),
     (streams.stream_crossover_signals, streams_sql.STREAMED_SIGNALS),
     (streams.stream_minute_bars, streams_sql.MINUTE_BARS),
     (streams.stream_trading_sessions, streams_sql.TRADING_SESSIONS),

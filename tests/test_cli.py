@@ -6,19 +6,22 @@ import os
 import subprocess
 import sys
 from pathlib import Path
+from pkgutil import resolve_name
+from unittest.mock import create_autospec
 
 import pytest
 
-from barlytics.cli import main
+from barlytics import cli
 from barlytics.queries import backtests_sql, shared_sql, store_sql, streams_sql
-from barlytics.sources.bar_store import scan_bars
+from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.versioned import VersionedTable
 from barlytics.streaming.risk import DrawdownMonitor
 from tests.comparison import assert_same_rows, run_sql
 
 
 def run(command: str, **options) -> None:
-    main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    cli.main([command, *flags])
 
 
 def test_refresh_backtest_and_restore(spark, odd, tmp_path, capsys):
@@ -36,6 +39,67 @@ def test_refresh_backtest_and_restore(spark, odd, tmp_path, capsys):
     assert_same_rows(scan_bars(spark, store), run_sql(shared_sql.STORED_BARS, odd.folder))
 
 
+def test_batch_jobs_and_a_stream_share_one_store(spark, odd, tmp_path):
+    store = {"store": f"{tmp_path}/store"}
+    inputs = {"feed": odd.path("feed_bars"), "catalog": odd.path("catalog_docs"), **store}
+    run("load", **inputs)
+    run("update", **inputs)
+    run("import", **store, lines=odd.path("imported_bars"), quarantine=tmp_path / "quarantine")
+    run("stream-feed", **inputs, out=tmp_path / "stream")
+    run("compact", **store)
+    from_feed = BarStore(spark, store["store"]).read().dropna(subset="feed_seq")
+    expected = run_sql(f"FROM ({streams_sql.STREAMED_STORE}) WHERE feed_seq NOTNULL", odd.folder)
+    assert_same_rows(from_feed.select(expected.column_names), expected)
+
+
+# Command -> the function that it hands its inputs to, which has tests of its own.
+DELEGATES = {
+    "audit-fills": "jobs.audits.audit_fills",
+    "audit-risk": "jobs.audits.audit_value_at_risk",
+    "audit-signals": "jobs.audits.audit_signals",
+    "check-feed": "jobs.intake.validate_feed",
+    "nightly": "jobs.nightly.run_nightly",
+    "replay": "jobs.replay.replay_downloads",
+    "run-requests": "jobs.backtests.run_requests",
+    "score-positions": "jobs.backtests.score_positions",
+    "score-signals": "jobs.backtests.run_supplied_signals",
+    "sweep": "jobs.backtests.run_sweep",
+    **dict.fromkeys(
+        ("stream-alerts", "stream-bias", "stream-signals", "stream-ticks"),
+        "streaming.base.TableStream.start",
+    ),
+}
+INPUTS = {
+    "books": "trading_books",
+    "catalog": "catalog_docs",
+    "feed": "feed_bars",
+    "grid": "param_grid",
+    "positions": "book_positions",
+    "requests": "run_configs",
+    "signals": "strategy_signals",
+    "store": "daily_bars",
+    "ticks": "trade_ticks",
+}
+
+
+@pytest.mark.parametrize("command", DELEGATES)
+def test_a_command_reads_its_inputs_and_reaches_its_job(command, odd, tmp_path, monkeypatch):
+    target = f"barlytics.{DELEGATES[command]}"
+    job = create_autospec(resolve_name(target), side_effect=SystemExit("reached"))
+    monkeypatch.setattr(target, job)
+    values = {name: odd.path(table) for name, table in INPUTS.items()} | {"summary": "health"}
+    (options,) = (options for name, _, options in cli._COMMANDS if name == command)
+    required = [name for name in options if "default" not in cli.OPTIONS[name]]
+    with pytest.raises(SystemExit, match="reached"):
+        run(command, **{name: values.get(name, tmp_path / name) for name in required})
+
+
+def test_a_backtest_can_fill_at_the_signals_close(spark, odd, tmp_path):
+    run("backtest", store=odd.path("daily_bars"), out=tmp_path, fill="signal-close")
+    report = VersionedTable(spark, f"{tmp_path}/report").read()
+    assert_same_rows(report, run_sql(backtests_sql.INSTANT_REPORT, odd.folder))
+
+
 def test_a_stream_runs_until_its_input_is_used(spark, odd, tmp_path):
     run("stream-drawdowns", equity=odd.path("account_equity"), out=tmp_path)
     status = DrawdownMonitor(spark, str(tmp_path)).result()

@@ -24,7 +24,7 @@ from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import bar_rows, day, frame, nanos
+from tests.rows import bar_rows, bars_of, column, day, frame, nanos
 
 
 class Stopped(Exception):
@@ -93,12 +93,13 @@ def test_a_refresh_can_be_repeated_and_rolled_back(spark, history, feed, catalog
         store_jobs.restore_snapshot(store, folders.snapshots, number=3)
 
 
-def test_an_update_writes_only_the_bars_that_change(spark, history, feed, catalog, folders):
+def test_an_update_writes_only_the_fetched_bars(spark, history, feed, catalog, folders):
     store = BarStore(spark, folders.store)
     store.publish(history)
     report = store_jobs.update_store(feed, catalog, store)
     assert (report, closes(store.bars())) == (RefreshReport(3, 2, 2, 1), REFRESHED)
-    assert spark.read.parquet(store.versions()[-1].path).count() == 3
+    written = spark.read.parquet(store.latest().path)
+    assert sorted(row.feed_seq for row in written.collect()) == [3, 4, 5, 6, 7]
     assert closes(store.bars(as_of=1)) == closes(history)
 
 
@@ -154,10 +155,10 @@ def test_an_import_quarantines_bad_lines_and_keeps_the_previous_store(spark, his
 def test_a_replay_resumes_wherever_it_stopped(spark, odd, odd_dir, tmp_path, monkeypatch):
     store, journal = seeded_store(odd), DownloadJournal(spark, str(tmp_path))
     arguments = (*feed_and_catalog(odd), store, journal)
-    assert replay_downloads(*arguments, downloads_per_step=5, stop_after_steps=1) == 8
+    assert replay_downloads(*arguments, stop_after=5) == 8
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(journal, "upsert", stop)
-        replay_downloads(*arguments, downloads_per_step=5)
+        replay_downloads(*arguments)
     assert replay_downloads(*arguments) == 0
     assert_same_rows(
         store.read().select(*schemas.BAR_COLUMNS, "fetched_at"),
@@ -165,7 +166,7 @@ def test_a_replay_resumes_wherever_it_stopped(spark, odd, odd_dir, tmp_path, mon
     )
     versions = store.versions()
     assert replay_downloads(*arguments) == 0
-    assert (store.versions(), journal.read().count()) == (versions, 13)
+    assert (store.versions(), journal.read().count(), len(journal.versions())) == (versions, 13, 13)
 
 
 def test_the_nightly_chain_resumes_after_its_refresh(
@@ -195,6 +196,15 @@ def test_updating_indicators_twice_equals_recomputing_them(spark, odd, odd_dir,
     assert_same_rows(table.read(), run_sql(signals_sql.REFRESHED_INDICATORS, odd_dir))
 
 
+def test_an_indicator_table_can_have_its_own_lengths(spark, history, tmp_path):
+    table, batch = IndicatorTable(spark, str(tmp_path), [2]), bars_of(spark, [10, 20, 40])
+    table.rebuild(history)
+    table.update(upsert_bars(history, batch), batch)
+    assert column(table.read().where("symbol = 'A'"), "ma2") == [None, 15, 30]
+    with pytest.raises(ValueError, match="other average lengths"):
+        IndicatorTable(spark, str(tmp_path)).update(history, batch)
+
+
 def test_every_feed_row_is_either_accepted_or_quarantined(spark, odd, tmp_path):
     feed, catalog = feed_and_catalog(odd)
     quarantined = intake.validate_feed(feed, catalog, str(tmp_path))
@@ -257,6 +267,12 @@ def test_a_run_in_a_sweep_equals_the_same_run_on_its_own(odd):
     assert_same_rows(swept.drop("grid_id", "basis"), single.drop("compounded_equity"), tolerance=0)
 
 
+def test_a_sweep_over_too_many_lengths_to_share_gives_the_same_rows(odd, odd_dir, monkeypatch):
+    monkeypatch.setattr(sweep, "MAX_SHARED_LENGTHS", 1)
+    reports = sweep.evaluate_strategies(odd.bars(), odd.read("param_grid"))
+    assert_same_rows(reports, run_sql(backtests_sql.SWEEP_REPORTS, odd_dir))
+
+
 def test_unusable_supplied_signals_are_reported(spark, history, tmp_path):
     given = [("A", 1, 1), ("A", 2, 99), ("A", 3, 1), ("a", 1, 1), ("B", 1, None)]
     rows = [

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,18 +12,18 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from barlytics.jobs import training
-from barlytics.models import direction, regimes, risk_parity
+from barlytics.models import direction, regimes, risk_parity, significance
 from barlytics.models.examples import BIAS_COLUMNS, BIAS_LENGTHS, TEST_START
 from barlytics.operators import correlation
 from barlytics.plans import backtest
 from barlytics.queries import models as queries
 from barlytics.queries import models_sql, signals_sql
-from barlytics.session import materialize
+from barlytics.session import materialize, write_pass
 from barlytics.settings import BacktestSettings, Money
 from barlytics.sources import schemas
 from barlytics.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import bar_rows, bars_of, frame
+from tests.rows import bar_rows, bars_of, frame, write_dataset
 
 
 def labelled_indicators(data_dir: str) -> pd.DataFrame:
@@ -101,6 +104,24 @@ def test_yearly_models_profit_from_a_real_pattern_and_never_see_their_own_year(s
     assert other_2026[2026].coefficients.tolist() == approx(models[2026].coefficients.tolist())
 
 
+def test_the_learned_backtest_trades_a_pattern_only_after_a_year_of_it(spark, tmp_path):
+    closes = [10 * close for close in trending_closes(1096, seed=1, persistence=0.6)]
+    rows = [*bar_rows(closes, "long lived"), *bar_rows(closes[:300], "gone in a year")]
+    earlier = [bar | {"trade_date": bar["trade_date"] - timedelta(days=1461)} for bar in rows]
+    reports = queries.learned_signal_backtest(spark, write_dataset(tmp_path, daily_bars=earlier))
+    gone, lived = sorted(reports.collect())
+    assert (gone.bars, gone.trades, gone.compounded_equity) == (300, 0, 1)
+    assert lived.bars == 1096 and lived.trades > 20 and lived.compounded_equity > 1
+
+
+def test_regimes_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "_MAX_PASSES", 1)
+    schema = dict.fromkeys(regimes.FEATURES, "double")
+    months = frame(spark, [dict.fromkeys(schema, 1.5**n) for n in range(30)], schema)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        regimes.assign_regimes(months)
+
+
 def test_regimes_are_a_settled_clustering_no_worse_than_the_median_split(spark, data_dir):
     months = queries.market_regime_clusters(spark, data_dir)
     assert_same_rows(months.drop("regime"), run_sql(models_sql.MONTHLY_FEATURES, data_dir))
@@ -164,10 +185,65 @@ def test_risks_are_equal_among_many_contracts_that_hedge_each_other(spark):
     assert_risks_are_equal(risk_parity.equal_risk_weights(vectors).toPandas(), changes)
 
 
-def test_an_exchange_too_large_for_a_task_gets_the_same_weights(odd):
-    vectors = correlation.return_vectors(odd.bars()).repartition(3)
-    spread_out = risk_parity.equal_risk_weights(vectors, max_returns_per_task=2500)
-    assert_same_rows(spread_out, risk_parity.equal_risk_weights(vectors))
+def test_exchanges_are_solved_together_in_blocks(spark, monkeypatch):
+    passes = []
+
+    def counted(rows, path):
+        passes[-1] += 1
+        return write_pass(rows, path)
+
+    monkeypatch.setattr(risk_parity, "write_pass", counted)
+    for exchanges in (1, 9):
+        rows = pd.DataFrame(
+            bar
+            for n in range(3 * exchanges)
+            for bar in bar_rows(trending_closes(30, n % 3, 0), f"S{n}", exchange=f"E{n // 3}")
+        )
+        vectors = correlation.return_vectors(frame(spark, rows.to_dict("records"), schemas.BARS))
+        changes = rows.assign(change=rows.groupby("symbol")["close"].pct_change()).dropna()
+        passes.append(0)
+        assert_risks_are_equal(risk_parity.equal_risk_weights(vectors, 1).toPandas(), changes)
+    assert passes[1] <= passes[0] + 1
+
+
+def plain_score(closes: list[float]) -> float:
+    score, side, before = 0.0, 0, 0
+    for at in range(59, len(closes)):
+        score += side * math.log(closes[at] / closes[at - 1])
+        average = math.fsum(closes[at - 59 : at + 1]) / 60
+        now = 0 if abs(closes[at] - average) <= 1e-9 * average else closes[at] - average
+        side = 1 if before < 0 <= now else -1 if now <= 0 < before else side
+        before = now
+    return score
+
+
+@pytest.mark.parametrize("size", [61, 119, 120, 250])
+def test_shuffled_histories_score_as_in_a_plain_loop(size):
+    moves = np.random.default_rng(size).normal(0, 0.01, (20, size))
+    moves[:5, 20:100], moves[5:10, 10], moves[5:10, 30] = 0, 40, -40
+    closes = 100 * np.exp(np.cumsum(np.pad(moves, ((0, 0), (1, 0))), axis=1))
+    assert significance.crossover_scores(moves) == approx(list(map(plain_score, closes.tolist())))
+
+
+def test_only_a_real_trend_beats_its_shuffles(spark, tmp_path):
+    histories = {
+        "waves": [100 + 30 * math.sin(step / 70) for step in range(900)],
+        "frozen": [100.0] * 80,
+        **{f"walk {seed}": trending_closes(130, seed, 0) for seed in range(3)},
+    }
+    rows = [bar for name, closes in histories.items() for bar in bar_rows([0, None, *closes], name)]
+    folder = write_dataset(tmp_path, daily_bars=rows + bar_rows([100.0] * 61, "too short"))
+    got = queries.crossover_significance_test(spark, folder).toPandas().set_index("symbol")
+    assert got["score"].to_dict() == approx({k: plain_score(v) for k, v in histories.items()})
+    assert (got["p_value"]["waves"], got["p_value"]["frozen"]) == (0.001, 1)
+
+    moves, random = np.diff(np.log(histories["walk 0"])), np.random.default_rng(0)
+    shuffled = (np.exp(np.cumsum([0, *random.permutation(moves)])).tolist() for _ in range(2_000))
+    chance = np.mean([plain_score(closes) >= got["score"]["walk 0"] - 1e-9 for closes in shuffled])
+    assert got["p_value"]["walk 0"] == approx(chance, abs=0.06)
+    ranked = got.sort_values("p_value")
+    raised = (ranked["p_value"] * 5 / np.arange(1, 6)).tolist()
+    assert ranked["q_value"].tolist() == approx([min(raised[place:]) for place in range(5)])
 
 
 def test_tiling_changes_neither_correlations_nor_groups(odd, odd_dir):

@@ -6,11 +6,13 @@ import re
 
 import pytest
 
+from barlytics.operators import requests, resample, ticks
 from barlytics.plans import backtest, sweep
 from barlytics.queries import backtests, books, signals, store
 from barlytics.queries.store import seeded_store
+from barlytics.session import materialize
 from barlytics.sources.bar_store import scan_bars
-from tests.rows import day
+from tests.rows import bars_of, day
 
 
 @pytest.fixture
@@ -42,7 +44,23 @@ def test_a_sweep_shuffles_the_bars_but_not_their_copies(odd, plan_of):
     plan = plan_of(sweep.evaluate_strategies(odd.bars(), odd.read("param_grid")))
     above_join = plan[: plan.index("BroadcastHashJoin")]
     assert (count("Exchange", plan), count("Exchange", above_join)) == (1, 0)
-    assert count("Sort", above_join) == 1
+    assert (count("Sort", above_join), count("Window", above_join)) == (1, 8)
+
+
+def test_requests_scan_the_bars_once_to_be_checked_and_once_to_be_run(odd, plan_of):
+    checked = requests.check_requests(odd.read("run_configs"), odd.bars())
+    reports = sweep.evaluate_requests(odd.bars(), requests.accepted_requests(materialize(checked)))
+    assert [plan_of(rows).count("daily_bars.parquet") for rows in (checked, reports)] == [1, 1]
+
+
+def test_tick_bars_are_aggregated_without_a_sort(odd, plan_of):
+    assert "Sort" not in plan_of(resample.daily_bars(ticks.clean_ticks(odd.read("trade_ticks"))))
+
+
+def test_a_merge_shuffles_the_batch_but_not_the_history(odd, plan_of):
+    merged, _ = seeded_store(odd).merged_buckets(bars_of(odd.spark, [1]))
+    above_history, _ = plan_of(merged).split("Bucketed: true")
+    assert "Exchange" not in above_history
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -12,15 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barlytics.operators import catalog, feed
-from barlytics.session import shared_folder
-from barlytics.sources import schemas
+from barlytics.operators import catalog, feed, merge
+from barlytics.session import SHARED_MOUNT_SETTING, shared_folder
+from barlytics.sources import bar_store, files, schemas
 from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.catalog_files import read_catalog_documents
 from barlytics.sources.parquet import MissingColumnsError, read_parquet, stream_parquet
 from barlytics.sources.versioned import EmptyTableError, VersionedTable
 from tests.comparison import assert_same_rows
-from tests.rows import arrow_table, bar_rows, column, day, frame, nanos
+from tests.rows import arrow_table, bar_rows, bars_of, column, day, frame, nanos
 
 
 def pairs(spark, **values):
@@ -82,18 +83,68 @@ def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp
     assert abandoned.exists()
 
 
+def test_the_live_versions_of_an_old_table_are_found_in_few_steps(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table.publish(pairs(spark, a=1))
+    for number in range(2, 10_080):
+        kind, label = ("changes", f"batch-{number}") if number % 32 else ("merged", "on1")
+        folder = Path(table._path(number, kind, label))
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    table.upsert(pairs(spark, b=2), "newest")
+
+    listed, glob = [], files.glob
+
+    def counting_glob(*arguments):
+        listed.append(glob(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(files, "glob", counting_glob)
+    assert (content(table), table.last_label()) == ({"a": 1, "b": 2}, "newest")
+    assert table.latest().number == 10_080
+    assert sum(map(len, listed)) < 600
+
+
+def files_in_order(store: BarStore) -> list[Path]:
+    """The latest version's files, having checked that each product lies in one, by date."""
+    paths = sorted(Path(store.latest().path.removeprefix("file:")).glob("*.parquet"))
+    products = []
+    for path in paths:
+        stored = pq.read_table(path)
+        order = [("主连名称", "ascending"), ("交易日期", "ascending")]
+        assert stored.equals(stored.sort_by(order, null_placement="at_start"))
+        products += stored["主连名称"].unique().to_pylist()
+    assert len(products) == len(set(products))
+    return paths
+
+
+@pytest.mark.parametrize("bucket_bytes", [2**28, 5_000], ids=["same buckets", "more buckets"])
+def test_a_merge_keeps_the_layout_and_follows_renamed_bars(
+    spark, odd, tmp_path, monkeypatch, bucket_bytes
+):
+    monkeypatch.setattr(bar_store, "MAX_BUCKET_BYTES", bucket_bytes)
+    store = BarStore(spark, f"{tmp_path}/it's 100% odd")
+    store.publish(odd.bars())
+    revised = odd.bars().where("day(trade_date) = 1").withColumn("close", F.lit(7.0))
+    renamed = odd.bars().where("month(trade_date) = 1").withColumn("product", F.col("symbol"))
+    batch = renamed.union(bars_of(spark, [1, 2], product=None))
+    store.upsert(revised)
+    store.merge(batch)
+    assert_same_rows(store.bars(), merge.upsert_bars(merge.upsert_bars(odd.bars(), revised), batch))
+    assert (len(files_in_order(store)) > 8) == (bucket_bytes == 5_000)
+
+
 def test_the_store_keeps_its_format_and_order_and_loses_nothing(spark, odd, tmp_path):
-    BarStore(spark, str(tmp_path)).publish(odd.bars())
+    store = BarStore(spark, str(tmp_path))
+    store.publish(odd.bars())
     assert_same_rows(scan_bars(spark, str(tmp_path)), odd.bars(), tolerance=0)
 
-    paths = sorted(tmp_path.glob("*/*.parquet"))
+    paths = files_in_order(store)
     stored = pa.concat_tables(pq.read_table(path) for path in paths)
     assert stored.column_names == list(schemas.STORED_NAMES.values())
     assert stored.schema.field("交易日期").type == pa.date32()
-    layout = list(zip(stored["主连名称"].to_pylist(), stored["交易日期"].to_pylist()))
-    assert layout == sorted(layout)
 
-    group = pq.ParquetFile(paths[0]).metadata.row_group(0)
+    group = pq.ParquetFile(max(paths, key=lambda path: path.stat().st_size)).metadata.row_group(0)
     chunks = [group.column(place) for place in range(group.num_columns)]
     assert {chunk.compression for chunk in chunks} == {"ZSTD"}
     assert [chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page] == ["合约代码"]
@@ -166,3 +217,29 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_cluster_refuses_a_local_folder_unless_it_is_a_shared_mount():
+    def session(master: str, **settings):
+        conf = {"spark.checkpoint.dir": "file:///data", **settings}
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=conf)
+
+    with pytest.raises(RuntimeError, match="local to each machine"):
+        shared_folder(session("yarn"))
+    assert shared_folder(session("yarn", **{SHARED_MOUNT_SETTING: "true"})) == "file:///data"
+    assert shared_folder(session("local-cluster[3,2,3000]")) == "file:///data"
+
+
+def test_dates_can_be_read_in_the_callers_formats(spark):
+    texts = ["02.01.2024", " Jan 3, 2024 ", "2024-01-04", "31.02.2024", "02.01.2024 or so", None]
+    lines = [{"import_seq": place, "date_text": text} for place, text in enumerate(texts)]
+    formats = ["dd.MM.yyyy", "MMM d, yyyy"]
+    dated = merge.coerce_trade_date(frame(spark, lines, schemas.IMPORTED_BARS), formats)
+    assert column(dated, "trade_date", "import_seq") == [day(2), day(3), None, None, None, None]
+
+
+def test_bars_can_be_given_their_stored_names_and_back(spark):
+    bars = bars_of(spark, [1])
+    stored = feed.to_canonical_bars(bars, names="stored")
+    assert stored.columns == list(schemas.STORED_NAMES.values())
+    assert feed.to_canonical_bars(stored).columns == bars.columns

@@ -12,7 +12,7 @@ from barlytics.queries import streams_sql
 from barlytics.queries.feed import flat_catalog
 from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore
-from barlytics.sources.dataset import TABLES
+from barlytics.sources.dataset import TABLES, Dataset
 from barlytics.sources.parquet import stream_parquet
 from barlytics.streaming import base
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
@@ -21,7 +21,7 @@ from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
 from barlytics.streaming.ticks import FeedHealth, MinuteBars, TradingSessions
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import MONEY
-from tests.rows import bar_rows, bars_of, frame, nanos, records
+from tests.rows import arrow_table, bar_rows, bars_of, frame, nanos, records
 
 # Stream -> the table that it reads and the SQL of what it must end with.
 STREAMS = {
@@ -44,7 +44,7 @@ def open_stream(kind, data, folder):
             store.publish(data.bars())
         return kind(store, flat_catalog(data), folder)
     if kind is LiveBias:
-        return kind(data.bars(), folder)
+        return kind(data.spark, data.path("daily_bars"), folder)
     if kind is LiquidationAlerts:
         return kind(data.read("trading_books"), folder)
     return kind(data.spark, folder)
@@ -89,12 +89,44 @@ def test_late_rows_repeats_and_a_crash_leave_no_trace(kind, spark, odd, tmp_path
     assert_same_rows(restarted().catch_up(source), before_repeat)
 
     pq.write_table(late, landed / "late.parquet")
-    if kind is not FeedHealth:
-        pq.write_table(repeated, landed / "repeated.parquet")
-    expected = run_sql(sql, odd.folder)
+    pq.write_table(repeated, landed / "repeated.parquet")
+    expected = run_sql(f"WITH {table} AS (FROM '{landed}/*.parquet') FROM ({sql})", odd.folder)
     assert_same_rows(restarted().catch_up(source).select(expected.column_names), expected)
 
 
+def land_tick(folder, name: str, tick_id: int, symbol: str = "A") -> None:
+    time = datetime(2024, 2, 1, 1, 0, tick_id)
+    row = {"tick_id": tick_id, "symbol": symbol, "traded_at": time, "received_at": time, "price": 1}
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table([row], schemas.TICKS), folder / f".{name}")
+    (folder / f".{name}").rename(folder / f"{name}.parquet")
+
+
+def test_a_backlog_comes_in_bounded_batches_and_repeats_count_across_them(spark, tmp_path):
+    for name, tick_id in (("first", 1), ("second", 2), ("first-again", 1)):
+        land_tick(tmp_path / "trade_ticks.parquet", name, tick_id)
+    stream = FeedHealth(spark, f"{tmp_path}/stream")
+    health = stream.catch_up(Dataset(spark, str(tmp_path)).stream("trade_ticks", 1)).first()
+    assert (len(stream.table.versions()), health.deliveries, health.ticks) == (3, 3, 2)
+
+
+def test_a_running_board_follows_a_refresh_of_the_store(spark, tmp_path):
+    store, landed = BarStore(spark, f"{tmp_path}/store"), tmp_path / "landed"
+    store.publish(bars_of(spark, [100, 100]))
+    land_tick(landed, "first", 1)
+    stream = LiveBias(spark, store.root, f"{tmp_path}/stream", length=2)
+    running = stream.start(stream_parquet(spark, str(landed), schemas.TICKS), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert stream.result().first().ma == 100
+        store.upsert(bars_of(spark, [100, 100, 200]))
+        land_tick(landed, "second", 2, symbol="B")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert dict(stream.result().select("symbol", "ma").collect()) == {"A": 150, "B": None}
+
+
 def test_a_late_tick_joins_two_sessions(spark, tmp_path):
     def ticks(*minutes):
         times = {n: datetime(2025, 3, 18, 15) + timedelta(minutes=n) for n in minutes}
