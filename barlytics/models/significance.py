@@ -83,7 +83,7 @@ def crossover_scores(moves: np.ndarray, length: int = CROSSOVER_LENGTH) -> np.nd
     # Each signal is coded by its place and side, so the running maximum is the latest one.
     places = np.arange(2, 2 * rises.shape[1] + 1, 2, dtype=np.int32)
     latest = np.maximum.accumulate((rises | falls) * places + rises, axis=1)[:, :-1]
-    return np.einsum("ij,ij->i", 2 * (latest & 1) - (latest > 0), moves[:, length + 1 :])
+    return np.einsum("ij,ij->i", 2 * (latest & 1) - (latest > 0), moves[:, length:])
 
 
 def _sliding_sums(values: np.ndarray, length: int) -> np.ndarray:

@@ -90,7 +90,10 @@ def test_late_rows_repeats_and_a_crash_leave_no_trace(kind, spark, odd, tmp_path
 
     pq.write_table(late, landed / "late.parquet")
     pq.write_table(repeated, landed / "repeated.parquet")
-    expected = run_sql(f"WITH {table} AS (FROM '{landed}/*.parquet') FROM ({sql})", odd.folder)
+    if kind is FeedHealth:
+        # This stream is there to count repeats, so its SQL must see them too.
+        sql = f"WITH {table} AS (FROM '{landed}/*.parquet') FROM ({sql})"
+    expected = run_sql(sql, odd.folder)
     assert_same_rows(restarted().catch_up(source).select(expected.column_names), expected)
 
 
