@@ -10,6 +10,8 @@ states. All stages but the last return the columns that they were given, extra o
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from barlytics.llm.near_dedup import drop_near_duplicates
 from barlytics.llm.pii import sanitise_texts
 from barlytics.llm.quality import keep_good_documents
 from barlytics.llm.queries import GOOD_FROM, packing_manifest, read_table, trusted_documents
-from barlytics.session import new_work_folder
+from barlytics.session import build_session, new_work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
