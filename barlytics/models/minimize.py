@@ -9,7 +9,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_REMEMBERED_STEPS = 20
+# An evaluation is a Spark job, so a long memory is cheap beside the evaluations that it saves.
+_REMEMBERED_STEPS = 60
 _VALUE_NOISE = 1e-10
 
 

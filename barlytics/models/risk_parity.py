@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barlytics.models.minimize import Search
 from barlytics.operators.joins import broadcast_if_small
-from barlytics.operators.partitioning import bucket_of, each_bucket
+from barlytics.operators.partitioning import bucket_of, each_bucket, spread
 from barlytics.session import materialize, new_work_folder, write_pass
 
 # Covariances between different contracts are shrunk by this factor, which makes the answer unique.
@@ -30,6 +30,7 @@ SHRINKAGE = 0.9
 
 BLOCK_SYMBOLS = 128
 
+_SYMBOLS_PER_TASK = 4096
 _TOLERANCE = 1e-11
 _MAX_PASSES = 2000
 _WEIGHTS_SCHEMA = "exchange string, symbol string, weight double"
@@ -49,8 +50,9 @@ def equal_risk_weights(vectors: DataFrame, block_symbols: int = BLOCK_SYMBOLS) -
             F.max(F.array_max("days")).alias("last_day"),
         )
     )
+    tasks = vectors.count() / _SYMBOLS_PER_TASK
     # Cached blocks keep their partitioning, so a pass moves only the guesses.
-    blocks = _in_blocks(vectors.join(broadcast_if_small(exchanges), "exchange")).persist()
+    blocks = _in_blocks(vectors.join(broadcast_if_small(exchanges), "exchange"), tasks).persist()
     try:
         solved = _with_guesses(blocks, _search(blocks, exchanges))
         weights = materialize(solved.mapInPandas(_weigh, _WEIGHTS_SCHEMA))
@@ -61,12 +63,13 @@ def equal_risk_weights(vectors: DataFrame, block_symbols: int = BLOCK_SYMBOLS) -
     return weights.join(totals, "exchange").select("exchange", "symbol", share)
 
 
-def _in_blocks(vectors: DataFrame) -> DataFrame:
+def _in_blocks(vectors: DataFrame, tasks: float) -> DataFrame:
     """One row per block, with its contracts' days and returns end to end."""
     days = F.transform("days", lambda day: day - F.col("first_day")).alias("days")
     members = F.collect_list(F.struct("symbol", F.size("days").alias("size"), days, "returns"))
     return (
         vectors.withColumn("block", bucket_of("symbol", F.col("blocks")))
+        .transform(spread, ["exchange", "block"], tasks)
         .groupBy("exchange", "block")
         .agg(members.alias("members"))
         .select(
