@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm import arrays
-from barlytics.llm.documents import whole_text
+from barlytics.llm.documents import in_small_batches, whole_text
 from barlytics.llm.vocabulary import NO_MERGE, SPLIT_PATTERN, Vocabulary
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 ID_TYPE = np.dtype("<u4")
 
 _REPLAY_BYTES = 4 << 20
@@ -82,8 +82,9 @@ def map_shards(
         for batch in batches:
             for shard in arrays.slices(batch[sized_by], SHARD_BYTES):
                 yield pa.record_batch(columns(batch[shard]))
+                pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(over_shards, schema)
+    return in_small_batches(rows).mapInArrow(over_shards, schema)
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 from barlytics.operators.joins import broadcast_if_small
 from barlytics.session import materialize
 
+BATCH_BYTES = 6 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have the session send ``BATCH_BYTES`` at a time to Python, unless it has a limit of its own.
+
+    Spark's default is ten times that. Both the executor and its workers hold several copies of a
+    batch outside the heap, and workers keep that memory from one stage to the next.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return texts
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""

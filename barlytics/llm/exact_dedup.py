@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.documents import keep_documents, keyed_texts
+from barlytics.llm.documents import in_small_batches, keep_documents, keyed_texts
 from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.partitioning import bucket_of
 from barlytics.session import materialize
@@ -74,7 +74,7 @@ def _owners(documents: DataFrame, keep: str, unsplit_copies: int, trie_bytes: in
         subtree = [*_ROUTE, "part"]
         return rows.repartition(*subtree).sortWithinPartitions(*subtree).mapInArrow(own, _OWNED)
 
-    texts = keyed_texts(documents).select(
+    texts = in_small_batches(keyed_texts(documents)).select(
         "key.*",
         F.octet_length("text").alias("length"),
         F.sha2("text", 256).alias("text_sha256"),

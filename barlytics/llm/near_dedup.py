@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm import arrays
-from barlytics.llm.documents import keep_documents, keyed_texts
+from barlytics.llm.documents import in_small_batches, keep_documents, keyed_texts
 from barlytics.llm.joins import look_up, salted_join
 from barlytics.llm.minhash import ShingleSets, Similarity, link_tile
 from barlytics.operators.components import connected_components
@@ -65,7 +65,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _components(documents: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
-    texts = keyed_texts(documents)
+    texts = in_small_batches(keyed_texts(documents))
     sketches = texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCH)
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
 

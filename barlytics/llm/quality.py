@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.numeric import add_up
-from barlytics.llm.documents import keep_documents, keyed_texts
+from barlytics.llm.documents import in_small_batches, keep_documents, keyed_texts
 from barlytics.llm.learning import Adam, sigmoid
 from barlytics.llm.text_statistics import NAMES, text_statistics
 from barlytics.session import materialize
@@ -85,7 +85,7 @@ def keep_good_documents(documents: DataFrame, trusted: DataFrame, min_score: flo
 def measure_documents(documents: DataFrame) -> DataFrame:
     """Each row's ``key`` and ``statistics``. This is the only pass over the texts."""
     statistics = text_statistics(F.col("text")).alias("statistics")
-    return materialize(keyed_texts(documents).select("key", statistics))
+    return materialize(in_small_batches(keyed_texts(documents)).select("key", statistics))
 
 
 def fit_quality_model(
