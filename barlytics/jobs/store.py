@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,8 +76,11 @@ def refresh_store(
     current = _current_bars(store, history)
     snapshot_bars(current, folders.snapshots)
     batch = stage_feed(feed, catalog, folders.staging, bars_per_symbol)
-    report = _describe_changes(batch, store, current)
-    _republish(store, current, batch, label)
+    # Counting reads only the version before, so it need not hold up the writing.
+    with ThreadPoolExecutor(1) as beside:
+        counts = beside.submit(_change_counts(batch, store, current).first)
+        _republish(store, current, batch, label)
+    report = RefreshReport(*counts.result())
     log.info("refreshed %s: %s", folders.store, report)
     return report
 
@@ -91,7 +95,7 @@ def update_store(
     is confirmed unchanged is written too, as its newer ``feed_seq`` shields it from late rows.
     """
     batch = materialize(_refresh_batch(feed, catalog, bars_per_symbol))
-    report = _describe_changes(batch, store, _current_bars(store, None))
+    report = RefreshReport(*_change_counts(batch, store, _current_bars(store, None)).first())
     store.upsert(batch)
     log.info("updated %s: %s", store.root, report)
     return report
@@ -166,12 +170,12 @@ def _republish(store: BarStore, current: DataFrame, batch: DataFrame, label: str
     return store.publish(merge.upsert_bars(current, batch), label)
 
 
-def _describe_changes(batch: DataFrame, store: BarStore, current: DataFrame) -> RefreshReport:
+def _change_counts(batch: DataFrame, store: BarStore, current: DataFrame) -> DataFrame:
+    """One row with the fields of a `RefreshReport`."""
     action, product = F.col("action"), F.col("product")
-    counts = merge.change_log(batch, store.rivals_of(batch) if store.exists() else current).select(
+    return merge.change_log(batch, store.rivals_of(batch) if store.exists() else current).select(
         F.count_distinct(product),
         F.count_distinct(F.when(action != "same", product)),
         F.count_if(action == "insert"),
         F.count_if(action == "update"),
     )
-    return RefreshReport(*counts.first())
