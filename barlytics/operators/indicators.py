@@ -108,6 +108,24 @@ def own_length_average(totalled: DataFrame, series: Series) -> DataFrame:
     )
 
 
+def lag_totals(totalled: DataFrame, lengths: Sequence[int], series: Series) -> DataFrame:
+    """Add to `running_totals` what they were each of ``lengths`` bars earlier."""
+    packed = totalled.withColumn("_totals", F.struct(*_TOTALS))
+    earlier = {f"_totals{n}": series.previous("_totals", n) for n in lengths}
+    return packed.withColumns(earlier).drop("_totals")
+
+
+def chosen_length_average(lagged: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """What `own_length_average` gives, from `lag_totals` and without a window of its own."""
+    earlier = F.coalesce(*(F.when(F.col("n") == n, F.col(f"_totals{n}")) for n in lengths))
+    totals = [F.coalesce(F.col("_earlier")[total], F.lit(0)) for total in _TOTALS]
+    return (
+        lagged.withColumn("_earlier", earlier)
+        .withColumns({"ma": _mean_since(totals, F.col("n")), STRETCHED_AXIS: F.col("_bars")})
+        .drop("_earlier", "_bars", *_TOTALS, *(f"_totals{n}" for n in lengths))
+    )
+
+
 def _mean_since(earlier_totals: Sequence[Column], length: Column | int) -> Column:
     closes, *parts = (F.col(total) - earlier for total, earlier in zip(_TOTALS, earlier_totals))
     return F.when(closes == length, add_up(parts) / length * _COARSE_UNIT)

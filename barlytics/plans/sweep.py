@@ -27,7 +27,7 @@ def _runs_on(history: Series, run_id: str) -> Series:
 BY_GRID_RUN = _runs_on(BY_SYMBOL, "grid_id")
 BY_REQUEST = _runs_on(_BY_LISTING, "run_id")
 
-# Up to so many different lengths, each average is computed once per contract and not per run.
+# Up to so many different lengths, the windows of the averages run per contract and not per run.
 MAX_SHARED_LENGTHS = 32
 
 # A run counts as profitable only if it ends above 1 by more than rounding noise.
@@ -44,15 +44,8 @@ def sweep_curves(bars: DataFrame, grid: DataFrame, strategy: Strategy = CROSSOVE
     if not 0 < len(lengths) <= MAX_SHARED_LENGTHS:
         runs = fanout.attach_grid(bars, usable, partial(_shared_totals, strategy))
         return _run_curves(_with_own_averages(runs, BY_GRID_RUN), strategy, BY_GRID_RUN)
-
-    numbered = usable.withColumn("_length_no", F.array_position(F.lit(lengths), F.col("n")) - 1)
-    runs = fanout.attach_grid(bars, numbered, partial(_shared_averages, strategy, lengths))
-    chosen = {
-        "ma": F.col("_averages")[F.col("_length_no")],
-        indicators.STRETCHED_AXIS: F.unix_date("trade_date"),
-    }
-    averaged = runs.withColumns(chosen).drop("_averages", "_length_no")
-    return _run_curves(averaged, strategy, BY_GRID_RUN)
+    runs = fanout.attach_grid(bars, usable, partial(_shared_lags, strategy, lengths))
+    return _run_curves(indicators.chosen_length_average(runs, lengths), strategy, BY_GRID_RUN)
 
 
 def evaluate_strategies(
@@ -89,14 +82,10 @@ def _shared_totals(strategy: Strategy, bars: DataFrame, series: Series) -> DataF
     )
 
 
-def _shared_averages(
+def _shared_lags(
     strategy: Strategy, lengths: Sequence[int], bars: DataFrame, series: Series
 ) -> DataFrame:
-    return (
-        bars.transform(indicators.moving_averages, sorted({*lengths, *strategy.lengths}), series)
-        .transform(indicators.bias, strategy.lengths)
-        .withColumn("_averages", F.array([f"ma{n}" for n in lengths]))
-    )
+    return indicators.lag_totals(_shared_totals(strategy, bars, series), lengths, series)
 
 
 def _with_own_averages(runs: DataFrame, series: Series) -> DataFrame:
