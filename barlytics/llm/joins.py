@@ -18,14 +18,15 @@ MAX_SALTED_KEYS = 50_000
 def salted_join(
     rows: DataFrame, counted: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, whose ``count`` says how many rows match.
+    """Join ``rows`` to a table with one ``count`` per key, which says how many rows match.
 
     The rows of a frequent key are dealt over many tasks by their ``spread_by`` column. Only the
     ``MAX_SALTED_KEYS`` most frequent keys are broadcast for that. All others are joined unsplit,
     and none of them can hold more than one row in ``MAX_SALTED_KEYS``.
     """
     salts = F.ceil(F.col("count") / ROWS_PER_SALT)
-    frequent = counted.where(salts > 1).orderBy(F.desc("count"), *on).limit(MAX_SALTED_KEYS)
+    frequent = counted.where(salts > 1).select(*on, "count").distinct()
+    frequent = frequent.orderBy(F.desc("count"), *on).limit(MAX_SALTED_KEYS)
     marked = rows.join(F.broadcast(frequent.select(*on, salts.alias("salts"))), list(on), "left")
     dealt = marked.withColumn("salt", bucket_of(spread_by, F.coalesce("salts", F.lit(1))))
     repeated = counted.withColumn("salt", each_bucket(salts))

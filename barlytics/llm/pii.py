@@ -83,7 +83,7 @@ def _sanitised_rows(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame
     disclosures = _disclosures(texts, mentions, policy)
     revealing = disclosures.where(F.col("disclosure") >= policy.generalise_from)
     masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    terms = _term_spans(texts, mentions, revealing, policy)
+    terms = _term_spans(texts, _term_risks(texts, mentions, revealing), policy)
     spans = _spans_by_document(masked.unionByName(terms, allowMissingColumns=True))
     return with_findings(documents, spans).withColumns(
         {
@@ -107,10 +107,8 @@ def _terms(text: Column) -> Column:
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     near = mentions.withColumn("spelling", F.explode(_terms(F.col("context"))))
-    spelling = F.min("spelling").alias("spelling")
-    in_document = near.groupBy("key", "repeats", "entity", F.lower("spelling").alias("term"))
-    pairs = in_document.agg(spelling).groupBy("entity", "term")
-    pairs = pairs.agg(F.sum("repeats").alias("together"), spelling)
+    in_document = near.select("key", "repeats", "entity", F.lower("spelling").alias("term"))
+    pairs = in_document.distinct().groupBy("entity", "term").agg(F.sum("repeats").alias("together"))
     pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
 
     wanted = pairs.groupBy("term").count()
@@ -128,23 +126,33 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
     return counted.withColumn("disclosure", F.try_divide(gain, -F.log(prior)))
 
 
-def _term_spans(
-    texts: DataFrame, mentions: DataFrame, revealing: DataFrame, policy: DisclosurePolicy
-) -> DataFrame:
-    """Every occurrence of a revealing term in the documents that hold its entity."""
-    by_entity = revealing.groupBy("entity", "count").agg(
-        F.collect_list(F.struct("term", "spelling", "disclosure")).alias("terms")
-    )
-    holders = look_up(mentions.select("key", "entity").distinct(), by_entity, ["entity"], "key")
-    risks = holders.select("key", F.inline("terms")).groupBy("key", "term")
-    risk = F.max("disclosure").alias("risk")
-    risks = materialize(risks.agg(F.min("spelling").alias("spelling"), risk))
+def _term_risks(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Per ``key`` and word ``value``: the ``risk``, the most it discloses of the text's entities.
 
-    any_term = F.array_join(F.collect_list("spelling"), "|")
-    pattern = F.format_string(f"(?<![{_LETTERS}])(?iu:%s)(?![{_LETTERS}])", any_term)
+    A frequent entity can have any number of revealing terms, so the join starts from a document's
+    own words. A term reveals an entity only by accompanying it in a good share of the term's
+    documents, which keeps the matches in proportion to the words around identifiers.
+    """
+    revealing = materialize(revealing)
+    entities = revealing.select("entity", "count").distinct()
+    holders = look_up(mentions.select("key", "entity").distinct(), entities, ["entity"], "key")
+    holders = materialize(holders.select("key", "entity"))
+    exposed = texts.join(broadcast_if_small(holders.select("key")), "key", "semi")
+    words = exposed.select("key", F.explode(_terms(F.col("text"))).alias("value"))
+    by_term = revealing.select("term", "entity", "disclosure", F.col("with_term").alias("count"))
+    matches = look_up(words.withColumn("term", F.lower("value")), by_term, ["term"], "key")
+    matches = matches.select("key", "entity", "value", "disclosure").distinct()
+    held = matches.join(holders, ["key", "entity"], "semi")
+    return materialize(held.groupBy("key", "value").agg(F.max("disclosure").alias("risk")))
+
+
+def _term_spans(texts: DataFrame, risks: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Every occurrence of the words that put their document at risk."""
+    any_word = F.array_join(F.collect_list("value"), "|")
+    pattern = F.format_string(f"(?<![{_LETTERS}])(?:%s)(?![{_LETTERS}])", any_word)
     patterns = materialize(risks.groupBy("key").agg(pattern.alias("pattern")))
     found = locate(texts.join(broadcast_if_small(patterns), "key"), {"term": F.col("pattern")})
-    found = found.withColumn("term", F.lower("value")).join(risks, ["key", "term"])
+    found = found.join(risks, ["key", "value"])
 
     removed = F.col("risk") >= policy.remove_from
     replacement = (

@@ -13,6 +13,7 @@ import re
 import pytest
 
 from barlytics.llm import pii, queries
+from barlytics.session import materialize
 from tests.llm.corpus import documents, run_sql
 
 
@@ -110,6 +111,30 @@ def test_revealing_terms_go_only_where_their_entity_is(spark, as_if_large):
     ]
 
 
+def test_a_frequent_entity_does_not_pair_each_holder_with_all_its_terms(spark, monkeypatch):
+    tickets = [f"case{number // 2} went to desk@example.org" for number in range(300)]
+    others = ["it went to the desk at example org"] * 300
+    sizes = []
+
+    def counting(rows):
+        kept = materialize(rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(pii, "materialize", counting)
+    cleaned = pii.sanitise_texts(documents(spark, enumerate(tickets + others)))
+    assert [row.text for row in sorted(cleaned.collect())] == [" went to [EMAIL]"] * 300 + others
+    assert max(sizes) <= len(tickets)
+
+
+def test_a_frequent_term_may_reveal_several_entities(spark, as_if_large):
+    cards = [f"{name} a@b.c 10.0.0.1" for name in ["Zorblat", "ZORBLAT", "zorblat"] * 4]
+    others = ["a b c 10 0 1"] * 20
+    cleaned = pii.sanitise(documents(spark, enumerate(cards + others))).orderBy("doc_id").collect()
+    assert [row.sanitised for row in cleaned] == [" [EMAIL] [IP]"] * 12 + others
+    assert [len(row.spans) for row in cleaned] == [3] * 12 + [0] * 20
+
+
 def test_the_query_lists_and_digests_the_identifiers(spark, sample_dir):
     table = run_sql("SELECT doc_id, text FROM documents", sample_dir).to_pydict()
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
