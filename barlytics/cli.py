@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics import queries
-from barlytics.jobs import audits, backtests, intake, nightly, replay
+from barlytics.jobs import audits, backtests, intake, nightly, replay, upkeep
 from barlytics.jobs import store as store_jobs
 from barlytics.operators import strategies
 from barlytics.operators.catalog import load_catalog
@@ -49,6 +49,7 @@ OPTIONS: dict[str, dict] = {
     "catalog": {"help": "catalog documents: *.json files or a Parquet table of them"},
     "bars": {"help": "bars per contract to take", "type": int, "default": REFRESH_BARS},
     "number": {"help": "which snapshot, by default the latest", "type": int, "default": None},
+    "keep": {"help": "how many states to keep", "type": int, "default": upkeep.KEPT_STATES},
     "journal": {"help": "folder that records the downloads applied"},
     "lines": {"help": "lines of old exports"},
     "quarantine": {"help": "folder for unusable lines"},
@@ -137,6 +138,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     BarStore(spark, args.store).compact()
 
 
+@_command("upkeep", "store", "keep")
+def _upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Compact the store's latest states, and print the folders that none of them needs."""
+    for folder in upkeep.keep_latest_states(BarStore(spark, args.store), args.keep).expired:
+        print(folder)
+
+
 @_command("restore", "store", "snapshots", "number")
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Roll the store back to a snapshot."""

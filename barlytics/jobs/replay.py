@@ -46,7 +46,7 @@ def replay_downloads(
 
     The feed is staged once, into a folder per download. Each download then becomes one version of
     the store and one of the journal, and the history is not read for it. A run that stops between
-    the two writes repeats the download, which changes nothing. A download that lands after later
+    the two writes makes only the second when it resumes. A download that lands after later
     ones were applied leaves their bars alone. The history is rewritten when the backlog is cleared.
 
     Returns how many downloads still wait, which is 0 unless the run was to ``stop_after`` so many.
@@ -65,7 +65,9 @@ def replay_downloads(
         batch = store.spark.read.schema(staged.schema).parquet(*folders)
         if overtaken:
             batch = newer_than_stored(batch, store.rivals_of(batch), "fetched_at")
-        store.upsert(written_by("refresh", batch))
+        latest = store.latest()
+        if latest is None or latest.label != download:
+            store.upsert(written_by("refresh", batch), download)
         journal.upsert(backlog.where(F.col("download") == download).select("fetched_at"))
         for table in (store, journal):
             table.tidy(MAX_PENDING)

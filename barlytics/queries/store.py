@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlytics.jobs import store as store_jobs
 from barlytics.jobs.replay import DownloadJournal, replay_downloads
 from barlytics.jobs.store import StoreFolders
+from barlytics.jobs.upkeep import keep_latest_states
 from barlytics.operators import feed as feed_ops
 from barlytics.operators import merge, quality, resample, rolls, sketches
 from barlytics.plans.refresh import refresh_bars, stage_batch
@@ -56,6 +57,20 @@ def replay_refreshes_with_restart(spark: SparkSession, data_dir: str) -> DataFra
     return store.read().select(*BAR_COLUMNS, "fetched_at")
 
 
+def compact_and_expire_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after and just before its last download, from the two folders that upkeep keeps."""
+    data = Dataset(spark, data_dir)
+    store = seeded_store(data)
+    journal = DownloadJournal(spark, new_work_folder(spark, "applied-downloads"))
+    replay_downloads(*feed_and_catalog(data), store, journal)
+    kept = keep_latest_states(store, 2).kept
+    current, previous = (
+        store.read(version.number).select(F.lit(state).alias("state"), *BAR_COLUMNS, "fetched_at")
+        for state, version in (("current", kept[0]), ("previous", kept[-1]))
+    )
+    return current.unionByName(previous)
+
+
 def initial_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first store built from the whole feed, without incomplete or untraded bars."""
     store = BarStore(spark, new_work_folder(spark, "store"))

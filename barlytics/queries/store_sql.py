@@ -45,6 +45,13 @@ REFRESHED_STORE = upserted(STAGED_BATCH)
 
 REPLAYED_STORE = upserted(last_per_bar(STAGED_DOWNLOADS, "fetched_at"))
 
+EARLIER_DOWNLOADS = f"""
+SELECT * FROM ({STAGED_DOWNLOADS}) WHERE fetched_at < (SELECT max(fetched_at) FROM feed_bars)"""
+
+KEPT_STORE_STATES = f"""
+SELECT 'current' AS state, * FROM ({REPLAYED_STORE}) UNION ALL
+SELECT 'previous', * FROM ({upserted(last_per_bar(EARLIER_DOWNLOADS, "fetched_at"))})"""
+
 INITIAL_STORE = f"""
 SELECT {BAR_COLUMNS} FROM ({last_per_bar(CATALOGUED_FEED_ROWS)})
 WHERE volume <> 0 AND {IS_COMPLETE}"""

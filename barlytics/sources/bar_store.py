@@ -102,23 +102,23 @@ class BarStore(SnapshotStore):
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Deal ``rows`` into about as many buckets as the session has shuffle partitions."""
         count = buckets.power_of_two_from(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return self._publish_buckets(rows.repartition(count, "product"), count, label)
+        path = self._path(self._next_number(), FULL, label)
+        return self._save_buckets(rows.repartition(count, "product"), count, path)
 
     def merge(self, batch: DataFrame | None = None, label: str = "") -> DataFrame:
         """Publish the store with its pending changes, and then ``batch``, upserted into it."""
-        return self._publish_buckets(*self.merged_buckets(batch), label)
-
-    def compact(self) -> None:
-        if len(self._live_versions()) > 1:
-            self.merge()
+        path = self._path(self._next_number(), FULL, label)
+        return self._save_buckets(*self.merged_buckets(batch), path)
 
-    def merged_buckets(self, batch: DataFrame | None = None) -> tuple[DataFrame, int]:
+    def merged_buckets(
+        self, batch: DataFrame | None = None, as_of: int | None = None
+    ) -> tuple[DataFrame, int]:
         """The rows that `merge` would publish, with one partition per bucket, and how many that is.
 
         Each task reads one bucket and receives only the changes to it. The history is shuffled
         only when its buckets have outgrown `MAX_BUCKET_BYTES` and are doubled.
         """
-        base, *pending = self._live_versions()
+        base, *pending = self._live_versions(as_of)
         stored = self._scan([base.path])
         found = buckets.count_buckets(stored)
         needed = files.size(self.spark, base.path) // MAX_BUCKET_BYTES + 1
@@ -183,8 +183,10 @@ class BarStore(SnapshotStore):
             rows = self._overlay(rows, self._changes(pending).where(in_reach))
         return rows.join(starts, "symbol")
 
-    def _publish_buckets(self, rows: DataFrame, count: int, label: str) -> DataFrame:
-        path = self._path(self._next_number(), FULL, label)
+    def _save_whole(self, as_of: int | None, path: str) -> None:
+        self._save_buckets(*self.merged_buckets(as_of=as_of), path)
+
+    def _save_buckets(self, rows: DataFrame, count: int, path: str) -> DataFrame:
         writer = self._writer(rows).options(**PARQUET_OPTIONS)
         buckets.write_buckets(self.spark, writer, path, _FILE_ORDER, count)
         latest_first = Window.partitionBy("product", "symbol").orderBy(F.desc("trade_date"))

@@ -30,6 +30,12 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def count(spark: SparkSession, location: str) -> int:
+    """The number of files under ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getFileCount()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` in full, with its file system."""
     file_system, path = _locate(spark, location)

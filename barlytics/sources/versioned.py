@@ -19,7 +19,7 @@ from barlytics.sources import files
 FULL, CHANGES, MERGED = "full", "changes", "merged"
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{MERGED})(?:-({_LABEL}))?")
+_FOLDER_NAME = re.compile(rf"v(\d+)(?:\.(\d+))?-({FULL}|{CHANGES}|{MERGED})(?:-({_LABEL}))?")
 
 # Later versions lie on nested shelves of these spans, so that no folder has many entries.
 _SHELF_SPANS = (25_000, 1_000, 50)
@@ -41,12 +41,13 @@ class EmptyTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One folder of a table."""
+    """One folder of a table. Later editions of a number hold the same table in fewer files."""
 
     number: int
     kind: str
     label: str
     path: str
+    edition: int = 0
 
 
 class VersionedTable:
@@ -54,8 +55,8 @@ class VersionedTable:
 
     Every write goes to a new folder, and counts only once Spark has marked it with ``_SUCCESS``.
     Readers therefore never see half a write, earlier versions stay readable, and a failed job
-    can simply run again. Nothing is overwritten or deleted: expiring old folders is left to the
-    storage's retention rules. A table has one writer at a time.
+    can simply run again. Nothing is overwritten or deleted: `barlytics.jobs.upkeep` names the
+    folders that may go. A table has one writer at a time.
 
     Args:
         keys: Non-null columns that identify a row. Only `upsert` and reading its changes need them.
@@ -79,6 +80,10 @@ class VersionedTable:
         """The finished versions, oldest first."""
         return list(self._finished_newest_first())[::-1]
 
+    def folders(self) -> list[Version]:
+        """All versions, also those whose write never finished, oldest first."""
+        return list(self._started())[::-1]
+
     def latest(self) -> Version | None:
         """The newest finished version, if any."""
         return next(self._finished_newest_first(), None)
@@ -99,7 +104,8 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as read back."""
-        path = self._write(rows, self._next_number(), FULL, label)
+        path = self._path(self._next_number(), FULL, label)
+        self._save(rows, path)
         self._schema = rows.schema
         return self._scan([path])
 
@@ -118,7 +124,8 @@ class VersionedTable:
             both = changes.unionByName(withdrawals, allowMissingColumns=True)
             changes = keep_last(both, self.keys, "_present")
         number = self._next_number()
-        self._write(changes.withColumn("_version", F.lit(number)), number, CHANGES, label)
+        numbered = changes.withColumn("_version", F.lit(number))
+        self._save(numbered, self._path(number, CHANGES, label))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after the version numbered ``as_of``."""
@@ -126,10 +133,12 @@ class VersionedTable:
         rows = self._scan([base.path])
         return self._overlay(rows, self._changes(pending)) if pending else rows
 
-    def compact(self) -> None:
-        """Fold any pending changes into a new full version, which reads without a join."""
-        if len(self._live_versions()) > 1:
-            self.publish(self.read())
+    def compact(self, as_of: int | None = None) -> Version:
+        """The one folder that holds all of ``read(as_of)``, written now if changes are pending."""
+        _, *pending = self._live_versions(as_of)
+        if pending:
+            self._save_whole(as_of, self._edition_path(pending[-1].number, FULL))
+        return self._live_versions(as_of)[0]
 
     def tidy(self, max_pending: int) -> None:
         """Keep reads short under frequent upserts, but never rewrite a large table for few rows."""
@@ -141,7 +150,7 @@ class VersionedTable:
             self.compact()
         else:
             merged = keep_last(self._changes(pending), self.keys, "_version")
-            self._write(merged, self._next_number(), MERGED, f"on{base.number}")
+            self._save(merged, self._edition_path(pending[-1].number, MERGED, f"on{base.number}"))
 
     def _started(self, up_to: float = math.inf, folder: str | None = None) -> Iterator[Version]:
         """Versions, finished or not, newest first. A shelf is listed only once it is reached."""
@@ -149,10 +158,11 @@ class VersionedTable:
         for path in files.glob(self.spark, f"{files.escape_glob(folder or self.root)}/[sv][0-9]*"):
             name = path.rpartition("/")[2]
             if (shelf := _SHELF_NAME.fullmatch(name)) and int(shelf[1]) <= up_to:
-                entries.append((int(shelf[2]), self._started(up_to, path)))
+                entries.append((int(shelf[2]), 0, self._started(up_to, path)))
             elif (found := _FOLDER_NAME.fullmatch(name)) and (number := int(found[1])) <= up_to:
-                entries.append((number, [Version(number, found[2], found[3] or "", path)]))
-        for _, versions in sorted(entries, key=itemgetter(0), reverse=True):
+                version = Version(number, found[3], found[4] or "", path, int(found[2] or 0))
+                entries.append((number, version.edition, [version]))
+        for *_, versions in sorted(entries, key=itemgetter(0, 1), reverse=True):
             yield from versions
 
     def _is_finished(self, version: Version) -> bool:
@@ -192,19 +202,21 @@ class VersionedTable:
         self._require_keys()
         return self._scan([version.path for version in pending], with_change_columns=True)
 
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> str:
-        path = self._path(number, kind, label)
-        self._save(rows, path)
-        return path
+    def _edition_path(self, number: int, kind: str, label: str = "") -> str:
+        return self._path(number, kind, label, next(self._started(number)).edition + 1)
 
-    def _path(self, number: int, kind: str, label: str) -> str:
+    def _path(self, number: int, kind: str, label: str, edition: int = 0) -> str:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         folder, reached = self.root, 0
         for span in _SHELF_SPANS:
             if (first := number - number % span) > reached:
                 folder, reached = f"{folder}/s{first:06d}-{first + span - 1:06d}", first
-        return f"{folder}/v{number:06d}-{kind}" + (f"-{label}" if label else "")
+        name = f"v{number:06d}" + (f".{edition}" if edition else "")
+        return f"{folder}/{name}-{kind}" + (f"-{label}" if label else "")
+
+    def _save_whole(self, as_of: int | None, path: str) -> None:
+        self._save(self.read(as_of), path)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         if self.clustered_by:

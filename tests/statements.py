@@ -28,6 +28,7 @@ JOBS = [
     (store.refresh_bar_store, store_sql.REFRESHED_STORE),
     (store.stage_feed_batch, store_sql.STAGED_BATCH),
     (store.replay_refreshes_with_restart, store_sql.REPLAYED_STORE),
+    (store.compact_and_expire_store, store_sql.KEPT_STORE_STATES),
     (store.initial_store_load, store_sql.INITIAL_STORE),
     (store.publish_bar_store, store_sql.STORE_MANIFEST),
     (store.snapshot_and_restore_store, store_sql.ROLLBACK_STATES),

@@ -165,6 +165,7 @@ def test_a_replay_resumes_wherever_it_stopped(spark, odd, odd_dir, tmp_path, mon
         run_sql(store_sql.REPLAYED_STORE, odd_dir),
     )
     versions = store.versions()
+    assert versions[-1].number == 1 + 13
     assert replay_downloads(*arguments) == 0
     assert (store.versions(), journal.read().count(), len(journal.versions())) == (versions, 13, 13)
 
