@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.documents import in_small_batches, keep_documents, keyed_texts
-from barlytics.operators.joins import broadcast_if_small
+from barlytics.llm.joins import look_up
 from barlytics.operators.partitioning import bucket_of
 from barlytics.session import materialize
 
@@ -80,11 +80,12 @@ def _owners(documents: DataFrame, keep: str, unsplit_copies: int, trie_bytes: in
         F.sha2("text", 256).alias("text_sha256"),
         F.col("text").cast("binary").alias("content"),
         F.lit(1).cast("long").alias("group_size"),
+        # The input partition spreads even the copies that share an id, or have none.
+        F.xxhash64("key.doc_id", F.spark_partition_id()).alias("lot"),
     )
     crowded = texts.groupBy(*_ROUTE).count().where(F.col("count") > unsplit_copies)
-    crowded = materialize(crowded.select(*_ROUTE, F.ceil(F.sqrt("count")).alias("salts")))
-    salt = bucket_of("doc_id", F.col("salts"))
-    salted = texts.join(broadcast_if_small(crowded), list(_ROUTE), "left").withColumns(
+    salt = bucket_of("lot", F.ceil(F.sqrt("count")))
+    salted = look_up(texts, crowded, _ROUTE, "lot", "left").withColumns(
         {"salt": salt, "part": F.coalesce(salt, F.lit(0))}
     )
     parts = materialize(through_tries(salted))

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barlytics.llm import queries, queries_sql
+from barlytics.llm import exact_dedup, queries, queries_sql
 from barlytics.llm.exact_dedup import TrieNode, drop_exact_duplicates, find_exact_duplicates
+from barlytics.session import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import Rows, bag, documents, run_sql
 
@@ -68,6 +69,20 @@ def test_texts_whose_hashes_collide_stay_apart(spark, monkeypatch):
     assert bag(found, "*") == expected(rows, min)
 
 
+def test_copies_under_one_id_are_dealt_over_several_tries(spark, as_if_large, monkeypatch):
+    parts = []
+
+    def recording(rows):
+        parts.append(materialize(rows))
+        return parts[-1]
+
+    monkeypatch.setattr(exact_dedup, "materialize", recording)
+    table = spark.range(0, 400, 1, 8).select(F.lit(7).alias("doc_id"), F.lit("same").alias("text"))
+    found = find_exact_duplicates(table, unsplit_copies=10)
+    assert bag(found, "*") == expected([(7, "same")] * 400, min)
+    assert max(bag(parts[0], "salt").values()) <= 200
+
+
 def test_dropping_leaves_one_whole_row_per_text(spark, as_if_large):
     table = documents(spark, ROWS)
     kept = drop_exact_duplicates(table)
