@@ -9,7 +9,8 @@
    merges posting lists, counts collisions and confirms links on the full sets. This connects a
    group of near copies in linear time, however large it is.
 4. What is still open goes through tiles of its own: lists that span families, and the texts of a
-   large family that the hub did not reach. So no candidate is passed over.
+   large family that the hub did not reach. Texts with too many shingles of their own to be linked
+   are ruled out first, by exact counts, so pages that only share a template are never paired.
 
 Tiles return spanning forests, so pairs of documents are never shuffled. Shingles are compared as
 64-bit hashes.
@@ -42,6 +43,7 @@ _SKETCH = (
     " signature array<long>"
 )
 _FOREST = "node long, root long"
+_VISITOR = ("node", "n_shingles", "load", "side")
 
 
 def find_near_duplicates(
@@ -130,7 +132,9 @@ def _in_families(candidates: DataFrame, tile_texts: int) -> DataFrame:
         F.count("*").alias("count"),
     )
     members = look_up(loaded, families, ["family"], "node")
-    return members.select("node", "family", "hub", "tiles", "load", "prefix", "signature")
+    return members.select(
+        "node", "n_shingles", "family", "hub", "tiles", "load", "prefix", "signature"
+    )
 
 
 def _with_texts(members: DataFrame, candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -157,36 +161,69 @@ def _link_the_rest(members: DataFrame, within: DataFrame, similarity: Similarity
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     closed = (F.col("tiles") == 1) | (F.col("root") == F.col("hub"))
     sided = rooted.withColumn("side", F.struct("family", closed.alias("closed")))
-    postings = sided.select("node", "load", "side", F.explode("prefix").alias("token"))
+    postings = sided.select(*_VISITOR, F.explode("prefix").alias("token"))
     lists = postings.groupBy("token").agg(
         F.collect_set("side").alias("sides"), F.count("*").alias("count")
     )
     open_lists = lists.where((F.size("sides") > 1) | ~F.get("sides", 0)["closed"])
     meeting = look_up(postings, open_lists, ["token"], "node")
-    meeting = meeting.select("node", "load", "side", F.explode("sides").alias("partner"))
+    meeting = meeting.select(*_VISITOR, F.explode("sides").alias("partner"))
     undecided = (F.col("side") != F.col("partner")) | ~F.col("side.closed")
-    visits = materialize(meeting.where(undecided).distinct())
-
-    load, none = F.col("load"), F.lit(0.0)
-    going = visits.select("side", "partner", load.alias("own"), none.alias("other"))
-    coming = visits.select("partner", "side", none, load)
-    meetings = (
-        going.union(coming)
-        .groupBy("side", "partner")
-        .agg(
-            F.ceil(F.sum("own")).alias("own_parts"),
-            F.ceil(F.sum("other")).alias("other_parts"),
-            F.count("*").alias("count"),
-        )
-    )
-    placed = look_up(visits, meetings, ["side", "partner"], "node")
-    placed = placed.join(rooted.drop("load"), "node")
-    placed = placed.withColumn("other_part", each_bucket(F.col("other_parts")))
-    own = F.struct("side", bucket_of("node", F.col("own_parts")).alias("part"))
+    visits = _within_reach(materialize(meeting.where(undecided).distinct()), members, similarity)
+
+    placed = _with_totals(visits, F.ceil(F.sum("load")).alias("parts"))
+    placed = placed.join(rooted.drop("load", "n_shingles"), "node")
+    placed = placed.withColumn("other_part", each_bucket(F.col("other.parts")))
+    own = F.struct("side", bucket_of("node", F.col("own.parts")).alias("part"))
     other = F.struct(F.col("partner").alias("side"), F.col("other_part").alias("part"))
     return _link_tiles(placed, F.sort_array(F.array(own, other)), similarity)
 
 
+def _within_reach(visits: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The visits that can still end in a link.
+
+    A text's ``private`` shingles, which no other visitor has, are in each of its unions and none
+    of its intersections. Its ``slack`` is how many private shingles that leaves for a partner.
+    Two *aloof* texts, with more private shingles than slack, cannot both have room for the other's.
+    So each side is split in two, and the aloof halves never meet.
+    """
+    visitors = members.join(visits.select("node"), "node", "semi").select("node", "text")
+    listing = partial(_list_shingles, width=similarity.shingle_words)
+    shingles = visitors.mapInArrow(listing, "node long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    private = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("private"))
+    slack = F.expr(f"100 * (n_shingles - private) DIV {similarity.percent} - n_shingles")
+    measured = visits.join(private, "node", "left").fillna(0, "private").withColumn("slack", slack)
+    aloof = F.col("private") > F.col("slack")
+    to_aloof = F.explode(F.array_distinct(F.array(F.lit(False), ~aloof)))
+    halves = measured.withColumn("to_aloof", to_aloof).withColumns(
+        {
+            "side": F.col("side").withField("aloof", aloof),
+            "partner": F.col("partner").withField("aloof", F.col("to_aloof")),
+        }
+    )
+    best = (F.min("private").alias("private"), F.max("slack").alias("slack"))
+    met = _with_totals(materialize(halves), *best)
+    hopeful = met.where("other.private <= slack AND private <= other.slack")
+    return materialize(hopeful.select(*_VISITOR, "partner"))
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in arrays.slices(batch["text"]):
+            sets = ShingleSets.of(batch["text"][rows], width)
+            nodes = np.repeat(batch["node"][rows].to_numpy(), sets.sizes)
+            yield pa.record_batch({"node": nodes, "shingle": sets.hashes.view(np.int64)})
+
+
+def _with_totals(visits: DataFrame, *totals: Column) -> DataFrame:
+    """Adds aggregates over a meeting's ``own`` and ``other`` side. A one-sided meeting ends."""
+    sides = ["side", "partner"]
+    own = visits.groupBy(sides).agg(F.struct(*totals).alias("own"), F.count("*").alias("count"))
+    other = own.select("partner", "side", "own").toDF(*sides, "other")
+    return look_up(visits, own.join(other, sides), sides, "node")
+
+
 def _link_tiles(placed: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         return link_tile(rows.sort_by("follows_hub"), similarity)

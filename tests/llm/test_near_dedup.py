@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barlytics.llm import queries
+from barlytics.llm import near_dedup, queries
 from barlytics.llm.minhash import ShingleSets, Similarity
 from barlytics.llm.near_dedup import find_near_duplicates
 from tests.llm.corpus import Rows, bag, documents, prose, run_sql, words
@@ -67,6 +67,30 @@ def test_chains_crowds_and_odd_rows_lose_no_link_in_tiny_tiles(spark, as_if_larg
     assert bag(found, "*") == expected(rows, 85)
 
 
+def test_pages_that_only_share_a_template_are_not_paired(spark, monkeypatch):
+    def page(number: int, own_words: int) -> str:
+        template = [f"t{place}" for place in range(104)]
+        return " ".join(template + [f"p{number}w{place}" for place in range(own_words)])
+
+    tiled = []
+    link_tiles = near_dedup._link_tiles
+
+    def recording(placed, *arguments):
+        tiled.append(placed)
+        return link_tiles(placed, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_link_tiles", recording)
+    # 119 and 140 shingles: each of these pairs is exactly at the threshold.
+    pairs = [page(number, own) for number in range(-4, 0) for own in (19, 40)]
+    pages = [page(number, 10 + number % 20) for number in range(200)]
+    rows = list(enumerate(pages + pairs))
+    found = find_near_duplicates(documents(spark, rows), Similarity(85), tile_texts=8)
+    assert bag(found, "*") == expected(rows, 85)
+    # A page meets no other page, only the shorter text of each pair.
+    tiles_of = bag(tiled[-1], "text")
+    assert max(tiles_of[text,] for text in pages) <= len(pairs) // 2
+
+
 def test_the_query_matches_the_comparison_of_all_pairs(spark, sample_dir):
     table = run_sql("SELECT doc_id, text FROM documents", sample_dir)
     rows = list(zip(*table.to_pydict().values()))
