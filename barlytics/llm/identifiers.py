@@ -17,7 +17,7 @@ PATTERNS = {
 }
 
 
-def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
+def find_identifiers(texts: DataFrame) -> DataFrame:
     """The valid identifiers in ``texts`` (``key``, ``text``), as :func:`locate` returns them.
 
     Matches are leftmost and do not overlap within a kind. An IP address has parts up to 255, a card
@@ -25,7 +25,7 @@ def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
     fails is dropped, and no part of it is tried again.
     """
     patterns = {kind: F.lit(pattern) for kind, pattern in PATTERNS.items()}
-    matches = locate(texts.where(F.col("text").rlike("[0-9@]")), patterns, context_words)
+    matches = locate(texts.where(F.col("text").rlike("[0-9@]")), patterns)
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
     valid = (
         F.when(kind == "ip", F.forall(F.split("value", r"\."), lambda n: n.try_cast("int") <= 255))
@@ -36,14 +36,14 @@ def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
     return matches.where(valid)
 
 
-def locate(texts: DataFrame, patterns: Mapping[str, Column], context_words: int = 0) -> DataFrame:
-    """One row per match: ``key``, ``kind``, ``value``, ``start``, ``end`` and ``context``.
+def locate(texts: DataFrame, patterns: Mapping[str, Column]) -> DataFrame:
+    """One row per match: ``key``, ``kind``, ``value``, ``start`` and ``end``.
 
     Positions are code points, the end exclusive; they are running sums over the matches and the
-    gaps between them. The context is the match with ``context_words`` words on each side. A
-    repeated row's matches come once, and ``repeats`` says how often the row came.
+    gaps between them. A repeated row's matches come once, and ``repeats`` says how often the row
+    came.
     """
-    per_kind = [_matches(kind, pattern, context_words) for kind, pattern in patterns.items()]
+    per_kind = [_matches(kind, pattern) for kind, pattern in patterns.items()]
     listed = texts.select("key", F.concat(*per_kind).alias("matches"))
     matches = listed.select("key", F.inline_outer("matches")).where(F.col("value").isNotNull())
     matches = matches.groupBy(*matches.columns).agg(F.count("*").alias("repeats"))
@@ -53,19 +53,16 @@ def locate(texts: DataFrame, patterns: Mapping[str, Column], context_words: int
     return placed.drop("number", "skipped")
 
 
-def _matches(kind: str, pattern: Column, context_words: int) -> Column:
+def _matches(kind: str, pattern: Column) -> Column:
     def describe(cut: Column) -> Column:
         return F.transform(cut["values"], lambda value, n: match(value, n, cut["gaps"]))
 
     def match(value: Column, number: Column, gaps: Column) -> Column:
-        before = F.substring_index(gaps[number], " ", -context_words - 1)
-        after = F.substring_index(gaps[number + 1], " ", context_words + 1)
         return F.struct(
             F.lit(kind).alias("kind"),
             number.alias("number"),
             F.length(gaps[number]).alias("skipped"),
             value.alias("value"),
-            F.concat(before, value, after).alias("context"),
         )
 
     values, gaps = F.regexp_extract_all("text", pattern, 0), F.split("text", pattern)

@@ -34,8 +34,8 @@ _LETTERS = r"a-z\p{L}\p{M}\p{N}"
 class DisclosurePolicy:
     """Which terms count as giving an entity away.
 
-    A term accompanies an entity in a document if it stands within ``context_words`` words of it,
-    or is part of it. With fewer than ``min_documents`` such documents there is no evidence. From a
+    A term accompanies an entity in a document if it stands anywhere in its text, the identifier
+    included. With fewer than ``min_documents`` such documents there is no evidence. From a
     disclosure of ``generalise_from`` the term gives way to its class, and from ``remove_from`` it
     goes without a trace.
     """
@@ -43,7 +43,6 @@ class DisclosurePolicy:
     generalise_from: float = 0.85
     remove_from: float = 0.97
     min_documents: int = 2
-    context_words: int = 8
 
 
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -73,15 +72,16 @@ def term_disclosures(
 ) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` that accompanies it often enough."""
     texts = keyed_texts(documents)
-    disclosures = _disclosures(texts, _mentions(texts, policy), policy)
+    mentions = _mentions(texts)
+    disclosures = _disclosures(texts, mentions, _recurring_entities(mentions, policy), policy)
     return disclosures.select("entity", "term", "disclosure")
 
 
 def _sanitised_rows(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     texts = keyed_texts(documents)
-    mentions = _mentions(texts, policy)
-    disclosures = _disclosures(texts, mentions, policy)
-    revealing = disclosures.where(F.col("disclosure") >= policy.generalise_from)
+    mentions = _mentions(texts)
+    entities = _one_per_set_of_holders(_recurring_entities(mentions, policy))
+    revealing = _disclosures(texts, mentions, entities, policy, at_least=policy.generalise_from)
     masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     terms = _term_spans(texts, _term_risks(texts, mentions, revealing), policy)
     spans = _spans_by_document(masked.unionByName(terms, allowMissingColumns=True))
@@ -93,11 +93,11 @@ def _sanitised_rows(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame
     )
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _mentions(texts: DataFrame) -> DataFrame:
     """The identifiers, each with the ``entity`` that all its spellings share."""
     is_number = F.col("kind").isin("card", "phone")
     name = F.when(is_number, F.regexp_replace("value", "[^0-9]", "")).otherwise(F.lower("value"))
-    found = find_identifiers(texts, policy.context_words)
+    found = find_identifiers(texts)
     return materialize(found.withColumn("entity", F.concat_ws(":", "kind", name)))
 
 
@@ -105,25 +105,68 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{_LETTERS}]++"), 0))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    near = mentions.withColumn("spelling", F.explode(_terms(F.col("context"))))
-    in_document = near.select("key", "repeats", "entity", F.lower("spelling").alias("term"))
-    pairs = in_document.distinct().groupBy("entity", "term").agg(F.sum("repeats").alias("together"))
-    pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
+def _recurring_entities(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``entity`` with enough holders for evidence, with their ``count`` and ``digest``."""
+    holders = mentions.select("key", "repeats", "entity").distinct()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in (0, 1)))
+    entities = holders.groupBy("entity").agg(
+        F.sum("repeats").alias("count"), digest.alias("digest")
+    )
+    return entities.where(F.col("count") >= policy.min_documents)
+
+
+def _one_per_set_of_holders(entities: DataFrame) -> DataFrame:
+    """Entities of the very same documents are disclosed alike, so one stands for them all.
+
+    Otherwise two copies of an address list would pair each address with each word of the list.
+    """
+    return entities.groupBy("count", "digest").agg(F.min("entity").alias("entity"))
+
 
-    wanted = pairs.groupBy("term").count()
-    terms = texts.select(F.explode(_terms(F.lower("text"))).alias("term"))
-    if fits_broadcast(pairs.select("term")):
-        terms = terms.join(F.broadcast(wanted), "term", "semi")
+def _disclosures(
+    texts: DataFrame,
+    mentions: DataFrame,
+    entities: DataFrame,
+    policy: DisclosurePolicy,
+    at_least: float | None = None,
+) -> DataFrame:
+    """The ``disclosure`` of ``entities`` by the terms of their holders: all, or from ``at_least``.
+
+    Reaching ``at_least`` takes ``with_term <= together / prior ** (1 - at_least)``, and
+    ``together`` is at most the entity's ``count``. That gives each entity a ``ceiling``: a term in
+    more documents cannot reveal it, and need not be paired with it.
+    """
+    total = max(1, texts.count())
+    prior = F.col("count") / total
+    ceiling = F.lit(total) if at_least is None else F.ceil(F.col("count") / prior ** (1 - at_least))
+    in_reach = F.col("with_term") <= F.col("ceiling")
+
+    holders = mentions.select("key", "entity").distinct()
+    holders = look_up(holders, entities.select("entity", "count"), ["entity"], "key")
+    holders = materialize(holders.withColumn("ceiling", ceiling))
+    by_document = materialize(holders.groupBy("key").agg(F.max("ceiling").alias("ceiling")))
+    term = F.explode(_terms(F.lower("text"))).alias("term")
+    words = texts.join(broadcast_if_small(by_document), "key").select("key", "ceiling", term)
+
+    wanted = words.groupBy("term").agg(
+        F.count("*").alias("count"), F.max("ceiling").alias("ceiling")
+    )
+    wanted = materialize(wanted.where(F.col("count") >= policy.min_documents))
+    terms = texts.select(term)
+    if fits_broadcast(wanted.select("term")):
+        terms = terms.join(F.broadcast(wanted.select("term")), "term", "semi")
     by_term = terms.groupBy("term").agg(F.count("*").alias("with_term")).join(wanted, "term")
-    holders = mentions.select("key", "repeats", "entity").distinct()
-    by_entity = holders.groupBy("entity").agg(F.sum("repeats").alias("count"))
 
-    counted = look_up(pairs, by_term, ["term"], "entity").drop("count")
-    counted = look_up(counted, by_entity, ["entity"], "term")
-    prior = F.col("count") / max(1, texts.count())
+    words = look_up(words, by_term.where(in_reach).drop("ceiling"), ["term"], "key")
+    words = words.where(in_reach).select("key", "term", "with_term")
+    pairs = words.join(broadcast_if_small(holders), "key").where(in_reach)
+    pairs = pairs.groupBy("entity", "count", "term", "with_term").agg(
+        F.count("*").alias("together")
+    )
+    pairs = pairs.where(F.col("together") >= policy.min_documents)
     gain = F.log(F.col("together") / F.col("with_term") / prior)
-    return counted.withColumn("disclosure", F.try_divide(gain, -F.log(prior)))
+    found = pairs.withColumn("disclosure", F.try_divide(gain, -F.log(prior)))
+    return found if at_least is None else found.where(F.col("disclosure") >= at_least)
 
 
 def _term_risks(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -131,7 +174,7 @@ def _term_risks(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) ->
 
     A frequent entity can have any number of revealing terms, so the join starts from a document's
     own words. A term reveals an entity only by accompanying it in a good share of the term's
-    documents, which keeps the matches in proportion to the words around identifiers.
+    documents, which keeps the matches in proportion to the pairs that were counted.
     """
     revealing = materialize(revealing)
     entities = revealing.select("entity", "count").distinct()

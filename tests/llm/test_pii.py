@@ -9,6 +9,7 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -111,6 +112,80 @@ def test_revealing_terms_go_only_where_their_entity_is(spark, as_if_large):
     ]
 
 
+def test_a_revealing_name_goes_however_far_it_stands_from_its_identifier(spark):
+    body = "and so on " * 40
+    letters = [f"Zorblat\n{body}\nz9@example.org", f"z9@example.org solo@example.org {body}Zorblat"]
+    others = ["and so on at example org"] * 20
+    cleaned = pii.sanitise_texts(documents(spark, enumerate(letters + others)))
+    assert [row.text for row in sorted(cleaned.collect())] == [
+        f"\n{body}\n[EMAIL]",
+        f"[EMAIL] [EMAIL] {body}",
+        *others,
+    ]
+
+
+def test_disclosures_and_spans_match_the_formula_over_whole_texts(spark, as_if_large):
+    draw, policy = random.Random(1), pii.DisclosurePolicy()
+    rows = []
+    for number in range(150):
+        owners = draw.sample(range(40), draw.choice([0, 1, 1, 2]))
+        names = [f"name{owner}" for owner in [*owners, draw.randrange(200)] if draw.random() < 0.9]
+        filler = [f"word{draw.randrange(500)}" for _ in range(12)]
+        addresses = [f"{box}{owner}@example.org" for owner in owners for box in "ab"[owner % 2 :]]
+        rows.append((number, " ".join(names + filler + addresses)))
+    rows += [*rows[:5], (None, rows[5][1])]
+
+    holding, having = defaultdict(set), defaultdict(set)
+    for place, (_, text) in enumerate(rows):
+        for kind, start, end in identifiers(text):
+            holding[f"{kind}:{text[start:end]}"].add(place)
+        for term in re.findall("[a-z0-9]+", text):
+            having[term].add(place)
+    expected, risks = {}, defaultdict(float)
+    for entity, holders in holding.items():
+        prior = len(holders) / len(rows)
+        for term, places in having.items():
+            if len(both := holders & places) >= policy.min_documents:
+                share = math.log(len(both) / len(places) / prior) / -math.log(prior)
+                expected[entity, term] = share
+                for doc_id, _ in map(rows.__getitem__, both):
+                    risks[doc_id, term] = max(risks[doc_id, term], share)
+    spans = {
+        (doc_id, *word.span(), "removed" if risk >= policy.remove_from else "generalised")
+        for doc_id, text in rows
+        for word in re.finditer(r"\S+", text)
+        if (risk := risks[doc_id, word[0]]) >= policy.generalise_from
+    }
+    assert {span[-1] for span in spans} == set(pii.TERM_KINDS)
+
+    table = documents(spark, rows)
+    found = {row[:2]: row.disclosure for row in pii.term_disclosures(table).collect()}
+    assert found == pytest.approx(expected)
+    assert spans == {
+        (row.doc_id, span.start, span.end, span.kind)
+        for row in pii.sanitise(table).collect()
+        for span in row.spans
+        if span.kind in pii.TERM_KINDS
+    }
+
+
+def test_copies_of_an_address_list_do_not_pair_each_address_with_each_word(spark, monkeypatch):
+    listing = " ".join(f"name{number} box{number}@example.org" for number in range(200))
+    others = ["example org"] * 20
+    sizes = []
+
+    def counting(rows):
+        kept = materialize(rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(pii, "materialize", counting)
+    cleaned = pii.sanitise_texts(documents(spark, enumerate([listing] * 2 + others)))
+    masked = " ".join([" [EMAIL]"] * 200)
+    assert [row.text for row in sorted(cleaned.collect())] == [masked] * 2 + others
+    assert max(sizes) <= 2 * len(listing.split())
+
+
 def test_a_frequent_entity_does_not_pair_each_holder_with_all_its_terms(spark, monkeypatch):
     tickets = [f"case{number // 2} went to desk@example.org" for number in range(300)]
     others = ["it went to the desk at example org"] * 300
