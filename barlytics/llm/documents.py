@@ -32,6 +32,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_or_empty(name: str) -> Column:
+    """A column as text under its own name, with null as empty."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+
+
 def document_key() -> Column:
     """A document's id with a hash of its text.
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm import bpe, packing, pii
+from barlytics.llm.divergence import audit_sources
 from barlytics.llm.exact_dedup import find_exact_duplicates
 from barlytics.llm.licenses import scan_licenses
 from barlytics.llm.line_dedup import drop_recurring_lines
 from barlytics.llm.minhash import Similarity
 from barlytics.llm.near_dedup import find_near_duplicates
+from barlytics.llm.prefix_trie import PrefixTrie, digest_endings
 from barlytics.llm.quality import score_quality
 from barlytics.llm.top_k import quantise, top_k
 from barlytics.llm.toxicity import score_toxicity
@@ -106,6 +108,17 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, sf_dir, "documents"))
 
 
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far apart each language's sources are, and the ten terms that each overuses most."""
+    return audit_sources(read_table(spark, sf_dir, "documents"))
+
+
+def trie_manifest(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the conversations that end there."""
+    nodes = trie.nodes.join(digest_endings(trie.endings), "node", "left").drop("node", "parent")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """The packed pieces of ``documents``, with a checksum in place of each piece's ids."""
     vocabulary = Vocabulary.from_tokenizer_file(tokenizer_file(TRAINING_TOKENIZER))
