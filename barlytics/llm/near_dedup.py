@@ -4,13 +4,14 @@
 2. Each is posted under the coordinate-value pairs of its signature. Two signatures that collide in
    ``t`` of ``k`` coordinates share one of their ``k - t + 1`` rarest pairs, their *prefix*. Most
    texts have no shared pair in theirs, and are done.
-3. The others form *families* by the list head that they collide with most. A family is cut into
-   tiles of bounded size, and its most central text, the *hub*, joins each tile. One task per tile
-   merges posting lists, counts collisions and confirms links on the full sets. This connects a
-   group of near copies in linear time, however large it is.
-4. What is still open goes through tiles of its own: lists that span families, and the texts of a
-   large family that the hub did not reach. Texts with too many shingles of their own to be linked
-   are ruled out first, by exact counts, so pages that only share a template are never paired.
+3. A posting list's most central text is its *hub*, and the lists of one hub are a *family*. A
+   family is cut into tiles of bounded size, each with the hub in it. One task per tile merges the
+   lists, skips what is connected already, counts collisions and confirms links on the full sets.
+   This connects a group of near copies in linear time, however large it is.
+4. A list is then settled if it lay in one tile or is all connected. The others hold texts that are
+   too alike for signatures to tell apart, such as the pages of one template. Exact bounds from
+   :mod:`barlytics.llm.overlap_bounds` name the few tiles in which such a text may still have a
+   partner, and it visits only those.
 
 Tiles return spanning forests, so pairs of documents are never shuffled. Shingles are compared as
 64-bit hashes.
@@ -30,20 +31,20 @@ from barlytics.llm import arrays
 from barlytics.llm.documents import in_small_batches, keep_documents, keyed_texts
 from barlytics.llm.joins import look_up, salted_join
 from barlytics.llm.minhash import ShingleSets, Similarity, link_tile
+from barlytics.llm.overlap_bounds import tiles_to_visit
 from barlytics.operators.components import connected_components
 from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.partitioning import bucket_of, each_bucket
 from barlytics.session import materialize
 
-TILE_TEXTS = 512
+TILE_TEXTS = 128
 
-_SHINGLES_PER_TEXT = 1024
+_SHINGLES_PER_TEXT = 2048
 _SKETCH = (
     "key struct<doc_id: long, text_hash: long>, n_shingles long, fingerprint binary,"
     " signature array<long>"
 )
 _FOREST = "node long, root long"
-_VISITOR = ("node", "n_shingles", "load", "side")
 
 
 def find_near_duplicates(
@@ -53,9 +54,10 @@ def find_near_duplicates(
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. ``component_id`` is
     the smallest id that a chain of links reaches, and the row with that id is kept. A text without
-    words, or a null one, is linked to nothing. A null id loses against any other. Repeated rows
-    are each returned, and exactly one row per component is kept. An empty table gives an empty
-    result. ``tile_texts`` sizes the tiles, a long text counting as several; it changes no result.
+    words, or a null one, is linked to nothing, and a very long one is compared whole. A null id
+    loses against any other. Repeated rows are each returned, and exactly one row per component is
+    kept. Other columns are ignored, whatever their names. An empty table gives an empty result.
+    ``tile_texts`` sizes the tiles, a long text counting as several; it changes no result.
     """
     components = _components(documents, similarity, tile_texts)
     return components.select("key.doc_id", "n_shingles", "component_id", "kept")
@@ -74,12 +76,20 @@ def _components(documents: DataFrame, similarity: Similarity, tile_texts: int) -
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = materialize(_equal_sets(worded))
     different = worded.join(broadcast_if_small(copies), "node", "anti")
-    candidates = materialize(_prefixes(different, similarity.min_matches).join(sketches, "node"))
-    members = materialize(_with_texts(_in_families(candidates, tile_texts), candidates, texts))
+    load = F.greatest(F.lit(1.0), F.col("n_shingles") / _SHINGLES_PER_TEXT) / tile_texts
+    candidates = _prefixes(different, similarity.min_matches).join(sketches, "node")
+    candidates = materialize(candidates.withColumn("load", load))
+    members = materialize(_with_texts(candidates, texts))
+
+    postings = materialize(_postings_with_hubs(candidates))
+    seats = materialize(_seats(postings))
+    seated = members.join(seats, "node").withColumn("root", F.col("node"))
+    roots = connected_components(_link_tiles(seated, F.struct("hub", "part"), similarity))
 
-    within = materialize(_link_families(members, similarity))
-    across = connected_components(_link_the_rest(members, within, similarity))
-    return _name_components(sketches, _chain(copies, _chain(within, across)))
+    unsettled = materialize(_unsettled(postings, seats, roots))
+    if not unsettled.isEmpty():
+        roots = _link_across_tiles(members.join(unsettled, "node"), roots, similarity)
+    return _name_components(sketches, _chain(copies, roots))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -110,126 +120,91 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 def _prefixes(sketches: DataFrame, min_matches: int) -> DataFrame:
     """The nodes that can reach ``min_matches``, each with the shared pairs of its prefix."""
     postings = sketches.select("node", F.explode("signature").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("count"), F.min("node").alias("head"))
+    lists = postings.groupBy("token").count()
     shared = salted_join(postings, materialize(lists.where(F.col("count") > 1)), ["token"], "node")
     nodes = shared.groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("count", "token"))).alias("rarest"),
-        F.mode("head", deterministic=True).alias("family"),
         F.sum("count").alias("collisions"),
     )
     in_prefix = F.size("rarest") - min_matches + 1
     prefix = F.slice("rarest.token", 1, in_prefix).alias("prefix")
-    return nodes.where(in_prefix > 0).select("node", "family", "collisions", prefix)
+    return nodes.where(in_prefix > 0).select("node", "collisions", prefix)
 
 
-def _in_families(candidates: DataFrame, tile_texts: int) -> DataFrame:
-    """Adds the ``load`` that a text puts on a tile, and its family's ``hub`` and ``tiles``."""
-    load = F.greatest(F.lit(1.0), F.col("n_shingles") / _SHINGLES_PER_TEXT) / tile_texts
-    loaded = candidates.withColumn("load", load)
-    families = loaded.groupBy("family").agg(
-        F.max_by("node", "collisions").alias("hub"),
-        F.ceil(F.sum("load")).alias("tiles"),
-        F.count("*").alias("count"),
-    )
-    members = look_up(loaded, families, ["family"], "node")
-    return members.select(
-        "node", "n_shingles", "family", "hub", "tiles", "load", "prefix", "signature"
-    )
+def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = texts.join(broadcast_if_small(candidates.select("key", "node")), "key")
+    fetched = wanted.select("node", "text").dropDuplicates(["node"])
+    return candidates.select("node", "load", "prefix", "signature").join(fetched, "node")
 
 
-def _with_texts(members: DataFrame, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = texts.join(broadcast_if_small(candidates.select("key", "node")), "key")
-    return members.join(wanted.select("node", "text").dropDuplicates(["node"]), "node")
+def _postings_with_hubs(candidates: DataFrame) -> DataFrame:
+    """Each ``node`` under each ``token`` that another prefix has too, with that list's ``hub``."""
+    postings = candidates.select("node", "load", "collisions", F.explode("prefix").alias("token"))
+    most_central = F.max(F.struct("collisions", "node"))["node"]
+    lists = postings.groupBy("token").agg(most_central.alias("hub"), F.count("*").alias("count"))
+    shared = look_up(postings, lists.where(F.col("count") > 1), ["token"], "node")
+    return shared.select("token", "node", "load", "hub")
 
 
-def _link_families(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The forest of each family's tiles. Whatever reaches the hub has it as its root."""
-    is_hub = F.col("node") == F.col("hub")
-    every_tile = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
-    parts = F.when(is_hub, every_tile).otherwise(F.array(bucket_of("node", F.col("tiles"))))
-    placed = members.withColumn("part", F.explode(parts)).withColumn("root", F.col("node"))
-    return _link_tiles(placed, F.struct("family", "part"), similarity)
+def _seats(postings: DataFrame) -> DataFrame:
+    """The ``part`` in which each ``node`` sits, of the ``parts`` of each ``hub`` of its lists."""
+    followers = postings.select("hub", "node", "load").distinct()
+    families = followers.groupBy("hub").agg(_parts(), F.count("*").alias("count"))
+    every_part = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    own_part = F.array(bucket_of("node", F.col("parts")))
+    part = F.explode(F.when(F.col("node") == F.col("hub"), every_part).otherwise(own_part))
+    sized = look_up(followers, families, ["hub"], "node")
+    return sized.select("hub", "node", "parts", part.alias("part"))
 
 
-def _link_the_rest(members: DataFrame, within: DataFrame, similarity: Similarity) -> DataFrame:
-    """The forest of all candidates that the families' own tiles left open.
+def _parts() -> Column:
+    return F.ceil(F.sum("load")).alias("parts")
 
-    A family has up to two sides. Its closed side needs no more comparing within itself, being a
-    single tile or connected to the hub. A text meets a side only if they share a posting list.
+
+def _unsettled(postings: DataFrame, seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of the lists that span several tiles and several roots.
+
+    Each has its ``root``, and as ``home`` its tile in its largest family. It is a ``stray`` unless
+    it is connected to the hubs of all these lists. Any missing link has a stray at one end.
     """
-    rooted = members.join(broadcast_if_small(within), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    closed = (F.col("tiles") == 1) | (F.col("root") == F.col("hub"))
-    sided = rooted.withColumn("side", F.struct("family", closed.alias("closed")))
-    postings = sided.select(*_VISITOR, F.explode("prefix").alias("token"))
-    lists = postings.groupBy("token").agg(
-        F.collect_set("side").alias("sides"), F.count("*").alias("count")
+    divided = seats.where((F.col("parts") > 1) & (F.col("node") != F.col("hub")))
+    known = broadcast_if_small(roots)
+    rooted = divided.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    hubs = divided.groupBy("hub").count().join(known.toDF("hub", "hub_root"), "hub", "left")
+    stray = F.col("root") != F.coalesce("hub_root", "hub")
+    followers = look_up(rooted, hubs, ["hub"], "node").withColumn("stray", stray).drop("count")
+    listed = materialize(followers.join(postings, ["hub", "node"]))
+    lists = listed.groupBy("token").agg(
+        (F.min("root") != F.max("root")).alias("split"), F.count("*").alias("count")
     )
-    open_lists = lists.where((F.size("sides") > 1) | ~F.get("sides", 0)["closed"])
-    meeting = look_up(postings, open_lists, ["token"], "node")
-    meeting = meeting.select(*_VISITOR, F.explode("sides").alias("partner"))
-    undecided = (F.col("side") != F.col("partner")) | ~F.col("side.closed")
-    visits = _within_reach(materialize(meeting.where(undecided).distinct()), members, similarity)
-
-    placed = _with_totals(visits, F.ceil(F.sum("load")).alias("parts"))
-    placed = placed.join(rooted.drop("load", "n_shingles"), "node")
-    placed = placed.withColumn("other_part", each_bucket(F.col("other.parts")))
-    own = F.struct("side", bucket_of("node", F.col("own.parts")).alias("part"))
-    other = F.struct(F.col("partner").alias("side"), F.col("other_part").alias("part"))
-    return _link_tiles(placed, F.sort_array(F.array(own, other)), similarity)
-
-
-def _within_reach(visits: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The visits that can still end in a link.
-
-    A text's ``private`` shingles, which no other visitor has, are in each of its unions and none
-    of its intersections. Its ``slack`` is how many private shingles that leaves for a partner.
-    Two *aloof* texts, with more private shingles than slack, cannot both have room for the other's.
-    So each side is split in two, and the aloof halves never meet.
-    """
-    visitors = members.join(visits.select("node"), "node", "semi").select("node", "text")
-    listing = partial(_list_shingles, width=similarity.shingle_words)
-    shingles = visitors.mapInArrow(listing, "node long, shingle long")
-    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
-    private = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("private"))
-    slack = F.expr(f"100 * (n_shingles - private) DIV {similarity.percent} - n_shingles")
-    measured = visits.join(private, "node", "left").fillna(0, "private").withColumn("slack", slack)
-    aloof = F.col("private") > F.col("slack")
-    to_aloof = F.explode(F.array_distinct(F.array(F.lit(False), ~aloof)))
-    halves = measured.withColumn("to_aloof", to_aloof).withColumns(
-        {
-            "side": F.col("side").withField("aloof", aloof),
-            "partner": F.col("partner").withField("aloof", F.col("to_aloof")),
-        }
+    largest = F.max(F.struct("parts", "hub", "part"))
+    return (
+        look_up(listed, lists.where("split"), ["token"], "node")
+        .groupBy("node", "root")
+        .agg(largest.dropFields("parts").alias("home"), F.bool_or("stray").alias("stray"))
     )
-    best = (F.min("private").alias("private"), F.max("slack").alias("slack"))
-    met = _with_totals(materialize(halves), *best)
-    hopeful = met.where("other.private <= slack AND private <= other.slack")
-    return materialize(hopeful.select(*_VISITOR, "partner"))
-
-
-def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in arrays.slices(batch["text"]):
-            sets = ShingleSets.of(batch["text"][rows], width)
-            nodes = np.repeat(batch["node"][rows].to_numpy(), sets.sizes)
-            yield pa.record_batch({"node": nodes, "shingle": sets.hashes.view(np.int64)})
 
 
-def _with_totals(visits: DataFrame, *totals: Column) -> DataFrame:
-    """Adds aggregates over a meeting's ``own`` and ``other`` side. A one-sided meeting ends."""
-    sides = ["side", "partner"]
-    own = visits.groupBy(sides).agg(F.struct(*totals).alias("own"), F.count("*").alias("count"))
-    other = own.select("partner", "side", "own").toDF(*sides, "other")
-    return look_up(visits, own.join(other, sides), sides, "node")
+def _link_across_tiles(unsettled: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """``roots`` after the strays have met the tiles that may hold a partner for them."""
+    unsettled = materialize(unsettled)
+    visits = materialize(tiles_to_visit(unsettled, similarity))
+    if visits.isEmpty():
+        return roots
+    visitors = visits.join(unsettled.drop("home"), "node")
+    crowds = visitors.groupBy("home").agg(_parts(), F.count("*").alias("count"))
+    guests = look_up(visitors, crowds, ["home"], "node")
+    guests = guests.withColumn("part", bucket_of("node", F.col("parts")))
+    hosts = unsettled.join(crowds, "home").withColumn("part", each_bucket(F.col("parts")))
+    links = _link_tiles(hosts.unionByName(guests), F.struct("home", "part"), similarity)
+    return _chain(roots, connected_components(links))
 
 
 def _link_tiles(placed: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
-        return link_tile(rows.sort_by("follows_hub"), similarity)
+        return link_tile(rows.sort_by("root"), similarity)
 
-    follows_hub = (F.col("node") != F.col("hub")).alias("follows_hub")
-    rows = placed.select(tile.alias("tile"), follows_hub, "root", "prefix", "signature", "text")
+    rows = placed.select(tile.alias("tile"), "root", "prefix", "signature", "text")
     return rows.groupBy("tile").applyInArrow(link, _FOREST)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barlytics.llm import near_dedup, queries
+from barlytics.llm import near_dedup, overlap_bounds, queries
 from barlytics.llm.minhash import ShingleSets, Similarity
 from barlytics.llm.near_dedup import find_near_duplicates
 from tests.llm.corpus import Rows, bag, documents, prose, run_sql, words
@@ -67,28 +67,76 @@ def test_chains_crowds_and_odd_rows_lose_no_link_in_tiny_tiles(spark, as_if_larg
     assert bag(found, "*") == expected(rows, 85)
 
 
+@pytest.fixture
+def moved(monkeypatch) -> dict[str, list]:
+    """Records the tables of texts that are dealt to tiles, and of shingles that are shuffled."""
+    tables = {"texts": [], "shingles": []}
+
+    def record(module, name: str, kind: str, of_result: bool) -> None:
+        step = getattr(module, name)
+
+        def recording(rows, *arguments):
+            result = step(rows, *arguments)
+            tables[kind].append(result if of_result else rows)
+            return result
+
+        monkeypatch.setattr(module, name, recording)
+
+    record(near_dedup, "_link_tiles", "texts", of_result=False)
+    record(overlap_bounds, "_tally_shingles", "shingles", of_result=True)
+    record(overlap_bounds, "_post_rarest", "shingles", of_result=True)
+    return tables
+
+
 def test_pages_that_only_share_a_template_are_not_paired(spark, monkeypatch):
     def page(number: int, own_words: int) -> str:
         template = [f"t{place}" for place in range(104)]
         return " ".join(template + [f"p{number}w{place}" for place in range(own_words)])
 
-    tiled = []
-    link_tiles = near_dedup._link_tiles
+    travellers = []
 
-    def recording(placed, *arguments):
-        tiled.append(placed)
-        return link_tiles(placed, *arguments)
+    def recording(texts, similarity):
+        visits = overlap_bounds.tiles_to_visit(texts, similarity)
+        travellers.append(visits.select("node").join(texts, "node"))
+        return visits
 
-    monkeypatch.setattr(near_dedup, "_link_tiles", recording)
+    monkeypatch.setattr(near_dedup, "tiles_to_visit", recording)
     # 119 and 140 shingles: each of these pairs is exactly at the threshold.
     pairs = [page(number, own) for number in range(-4, 0) for own in (19, 40)]
     pages = [page(number, 10 + number % 20) for number in range(200)]
     rows = list(enumerate(pages + pairs))
     found = find_near_duplicates(documents(spark, rows), Similarity(85), tile_texts=8)
     assert bag(found, "*") == expected(rows, 85)
-    # A page meets no other page, only the shorter text of each pair.
-    tiles_of = bag(tiled[-1], "text")
-    assert max(tiles_of[text,] for text in pages) <= len(pairs) // 2
+    tiles_of = bag(travellers[0], "text")
+    assert not any(tiles_of[text,] for text in pages)
+
+
+def test_near_copy_pairs_on_one_template_cost_in_proportion_to_their_number(spark, moved):
+    def rows_moved(count: int) -> np.ndarray:
+        template = " ".join(f"t{place}" for place in range(150))
+        shared = [" ".join(f"p{n // 2}w{place}" for place in range(25)) for n in range(count)]
+        rows = [(n, f"{template} {shared[n]} own{n}") for n in range(count)]
+        found = bag(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+        assert found == Counter((n, n - n % 2) for n in range(count))
+        counts = [sum(table.count() for table in tables) for tables in moved.values()]
+        for tables in moved.values():
+            tables.clear()
+        return np.array(counts)
+
+    few, many = rows_moved(1_000), rows_moved(5_000)
+    assert all(few > 0) and all(many <= 6 * few)
+    assert many[0] <= 4 * 5_000
+
+
+def test_a_link_that_one_shingle_decides_is_found_across_tiles(spark, moved):
+    """100 shingles of the template and 13 of their own: 100/126 is no link, but 101/125 is."""
+    template = [f"t{place}" for place in range(104)]
+    firsts = [f"first{n // 2 if n < 60 else n}" for n in range(90)]
+    own = [[first, *(f"p{n}w{at}" for at in range(12))] for n, first in enumerate(firsts)]
+    rows = [(n, " ".join(template + more)) for n, more in enumerate(own)]
+    found = find_near_duplicates(documents(spark, rows), tile_texts=8)
+    assert bag(found, "*") == expected(rows, 80)
+    assert found.where("kept").count() == 60 and len(moved["texts"]) == 2
 
 
 def test_the_query_matches_the_comparison_of_all_pairs(spark, sample_dir):
