@@ -1,13 +1,9 @@
 """A quality classifier learned from trusted documents and the unlabelled corpus, with no negatives.
 
-With ``p`` the share of good text in the corpus, the loss on bad text can be estimated as the loss
-of calling all of the corpus bad, less ``p`` times that of calling the trusted texts bad. Training
-minimises this unbiased risk but does not let it fall below zero, as in Kiryo et al.,
-"Positive-unlabeled learning with non-negative risk estimator" (2017). ``p`` comes from the best-bin
-estimator of Garg et al., "Mixture proportion estimation and PU learning" (2021).
-
-Every document takes part. Each task fits a linear model on a random shard of the corpus and the
-trusted sample, and Spark averages the shards' weights.
+One pass turns every text into the features of :mod:`barlytics.llm.text_statistics`. Training then
+minimises the non-negative risk of :mod:`barlytics.llm.unlabelled_risk`, and for each of its steps
+Spark sums the gradient over all documents' features. So there is one model for a corpus, whatever
+its size and however its files are laid out.
 """
 
 from __future__ import annotations
@@ -19,40 +15,49 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.numeric import add_up
-from barlytics.llm.documents import in_small_batches, keep_documents, keyed_texts
-from barlytics.llm.learning import Adam, sigmoid
-from barlytics.llm.text_statistics import NAMES, text_statistics
+from barlytics.llm import arrays, text_statistics, unlabelled_risk
+from barlytics.llm.documents import in_small_batches, keep_documents, keyed_texts, whole_text
+from barlytics.llm.text_statistics import NAMES, PROFILE, TRIGRAM_SLOTS, UNFAMILIAR
 from barlytics.session import materialize
 
 MAX_TRUSTED = 20_000
-SHARD_ROWS = 50_000
+# A trigram is familiar if so many different trusted texts have it.
+FAMILIAR_FROM = 3
+ROWS_PER_TASK = 1_000_000
 
-_STEPS = 250
-_RATE = 0.1
-_DECAY = np.append(np.full(len(NAMES), 1e-3), 0)
-_BINS = 200
-# A difference of this much in a statistic is one unit to the optimiser.
-_UNIT = 0.1
-
-Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Text unlike any trusted text is presumed bad, even if the corpus has none to learn that from. The
+# profile's many weights are held closest, as they could otherwise memorise a small trusted sample.
+_PRESUMED = np.array([-40.0 if name == UNFAMILIAR else 0.0 for name in NAMES])
+_DECAY = np.array([1e-4 if n == UNFAMILIAR else 2e-2 if n in PROFILE else 3e-5 for n in NAMES])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One weight per text statistic and then a constant. ``prior`` is the share of good text."""
+    """One weight per feature and then a constant. ``prior`` is the share of good text."""
 
     weights: tuple[float, ...]
     prior: float
 
-    def score(self, statistics: Column) -> Column:
+    def score(self, features: Column) -> Column:
         """From 0 for surely bad to 1 for surely good. A text without words scores 0."""
-        terms = [statistics[at] * (weight / _UNIT) for at, weight in enumerate(self.weights[:-1])]
-        return F.coalesce(0.5 + 0.5 * F.tanh(0.5 * (add_up(terms) + self.weights[-1])), F.lit(0.0))
+        weights = np.array(self.weights)
+
+        def score_batch(packed: pa.Array) -> pa.Array:
+            rows = _unpack(packed)
+            return pa.array(unlabelled_risk.scores(rows, weights) * _has_words(rows))
+
+        return F.arrow_udf(score_batch, "double")(features)
+
+
+@dataclass(frozen=True)
+class TrustedSample:
+    """Which trigram slots are ``familiar`` from trusted texts, and those texts' ``features``."""
+
+    familiar: np.ndarray
+    features: np.ndarray
 
 
 def score_quality(
@@ -60,14 +65,15 @@ def score_quality(
 ) -> DataFrame:
     """For each row: ``doc_id`` and a ``score`` that depends on the text alone.
 
-    ``trusted`` has the ``doc_id`` of documents known to be good. At most ``max_trusted`` of them,
-    drawn by hash, are learned from; null, repeated and unknown ids in it are ignored. A null text
-    or one without words scores 0. Without any trusted text, all others score 0.5. Repeated rows and
-    rows without an id are each scored. An empty table gives an empty result.
+    ``trusted`` has the ``doc_id`` of documents known to be good, and should cover every language
+    that is to pass. At most ``max_trusted`` of them, drawn by hash, are learned from; null,
+    repeated and unknown ids in it are ignored. A null text or one without words scores 0, and a
+    very long one is measured whole. Without any trusted text, all others score 0.5. Repeated rows
+    and rows without an id are each scored. Other columns are ignored, whatever their names. An
+    empty table gives an empty result.
     """
-    measured = measure_documents(documents)
-    model = fit_quality_model(measured, trusted, max_trusted)
-    return measured.select("key.doc_id", model.score(F.col("statistics")).alias("score"))
+    measured, model = _measure_and_fit(documents, trusted, max_trusted)
+    return measured.select("key.doc_id", model.score(F.col("features")).alias("score"))
 
 
 def keep_good_documents(documents: DataFrame, trusted: DataFrame, min_score: float) -> DataFrame:
@@ -75,104 +81,104 @@ def keep_good_documents(documents: DataFrame, trusted: DataFrame, min_score: flo
 
     Without any trusted text there are no grounds to reject one, and every text with words stays.
     """
-    measured = measure_documents(documents)
-    model = fit_quality_model(measured, trusted)
+    measured, model = _measure_and_fit(documents, trusted, MAX_TRUSTED)
     needed = min_score if any(model.weights) else min(min_score, 0.5)
-    kept = model.score(F.col("statistics")) >= needed
+    kept = model.score(F.col("features")) >= needed
     return keep_documents(documents, measured.select("key", kept.alias("kept")))
 
 
-def measure_documents(documents: DataFrame) -> DataFrame:
-    """Each row's ``key`` and ``statistics``. This is the only pass over the texts."""
-    statistics = text_statistics(F.col("text")).alias("statistics")
-    return materialize(in_small_batches(keyed_texts(documents)).select("key", statistics))
+def sample_trusted(
+    documents: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED
+) -> TrustedSample:
+    """Measure the different texts of at most ``max_trusted`` trusted documents."""
+    known = documents.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi")
+    drawn = known.distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    rows = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    one_per_id = rows.groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = in_small_batches(materialize(one_per_id.select("text").distinct()))
+    holders = _add_up(texts, _count_holders, TRIGRAM_SLOTS).astype(int)
+    # Each trusted text is measured against the others only, as any other text would be.
+    own = texts.select(_features(holders > FAMILIAR_FROM)).toArrow()["features"]
+    features = _unpack(own)
+    return TrustedSample(holders >= FAMILIAR_FROM, features[_has_words(features)])
+
+
+def measure_documents(documents: DataFrame, sample: TrustedSample) -> DataFrame:
+    """Each row's ``key`` and packed ``features``."""
+    texts = in_small_batches(keyed_texts(documents))
+    return materialize(texts.select("key", _features(sample.familiar)))
 
 
 def fit_quality_model(
-    measured: DataFrame,
-    trusted: DataFrame,
-    max_trusted: int = MAX_TRUSTED,
-    shard_rows: int = SHARD_ROWS,
+    measured: DataFrame, sample: TrustedSample, rows_per_task: int = ROWS_PER_TASK
 ) -> QualityModel:
-    """Learn from the result of :func:`measure_documents` and the ids of trusted documents."""
-    worded = measured.where(F.col("statistics").isNotNull()).select("key.*", "statistics")
-    known = worded.join(trusted.select("doc_id"), "doc_id", "semi")
-    sample = known.orderBy(F.xxhash64("doc_id", "text_hash")).limit(max_trusted)
-    positives = _design(sample.select("statistics").toArrow()["statistics"])
-    if not len(positives):
+    """Learn from all rows of :func:`measure_documents`. ``rows_per_task`` changes no result."""
+    if not len(sample.features):
         return QualityModel((0.0,) * (len(NAMES) + 1), math.nan)
+    cores = measured.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(measured.count() / rows_per_task))
+    corpus = measured.select("features").coalesce(tasks)
+
+    def sum_corpus(weights: np.ndarray) -> np.ndarray:
+        size = len(unlabelled_risk.sum_moments(sample.features[:0], weights))
+        return _add_up(corpus, partial(_sum_moments, weights=weights), size)
 
-    shards = worded.repartition(math.ceil(worded.count() / shard_rows))
-    ranking = _fit_on_shards(shards, positives, _contrast_gradient, np.zeros(len(NAMES) + 1))
-    prior = _estimate_prior(worded, positives, ranking)
-    weights = _fit_on_shards(shards, positives, partial(risk_gradient, prior=prior), ranking)
+    weights, prior = unlabelled_risk.fit(sample.features, sum_corpus, _PRESUMED, _DECAY)
     return QualityModel(tuple(weights.tolist()), prior)
 
 
-def risk_gradient(
-    weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> np.ndarray:
-    """The gradient of the non-negative risk under the sigmoid loss.
+def _measure_and_fit(
+    documents: DataFrame, trusted: DataFrame, max_trusted: int
+) -> tuple[DataFrame, QualityModel]:
+    sample = sample_trusted(documents, trusted, max_trusted)
+    measured = measure_documents(documents, sample)
+    return measured, fit_quality_model(measured, sample)
 
-    A negative estimate of the loss on bad text can only come from overfitting, and counts as 0.
-    """
-    good, mixed = sigmoid(positives @ weights), sigmoid(unlabelled @ weights)
-    good_slope = (good * (1 - good)) @ positives / len(positives)
-    bad_slope = (mixed * (1 - mixed)) @ unlabelled / len(unlabelled) - prior * good_slope
-    if mixed.mean() < prior * good.mean():
-        return -prior * good_slope
-    return bad_slope - prior * good_slope
-
-
-def _contrast_gradient(
-    weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray
-) -> np.ndarray:
-    """Logistic regression of trusted against unlabelled, which ranks texts without a prior."""
-    pull = sigmoid(-positives @ weights) @ positives / len(positives)
-    return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - pull
-
-
-def _design(statistics: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    measures = np.asarray(pc.list_flatten(statistics), float).reshape(-1, len(NAMES))
-    return np.column_stack([measures / _UNIT, np.ones(len(measures))])
-
-
-def _fit_on_shards(
-    shards: DataFrame, positives: np.ndarray, gradient: Gradient, start: np.ndarray
-) -> np.ndarray:
-    """The mean of the shards' weights. Each fit is centred on the mean trusted text."""
-    centre = np.append(positives.mean(axis=0)[:-1], 0)
-    positives = positives - centre
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [_design(batch["statistics"]) - centre for batch in batches]
-        if parts:
-            unlabelled, weights = np.concatenate(parts), start.copy()
-            weights[-1] += weights @ centre
-            optimiser = Adam([weights], _RATE)
-            for pace in np.linspace(1, 0, _STEPS, endpoint=False):
-                optimiser.step([gradient(weights, positives, unlabelled) + _DECAY * weights], pace)
-            weights[-1] -= weights @ centre
-            yield pa.record_batch({"place": np.arange(len(weights)), "weight": weights})
-
-    fitted = shards.mapInArrow(fit, "place long, weight double").groupBy("place").avg("weight")
-    return np.array([weight for _, weight in sorted(fitted.collect())])
-
-
-def _estimate_prior(worded: DataFrame, positives: np.ndarray, ranking: np.ndarray) -> float:
-    """At high scores all text is good, so there the prior is corpus share over trusted share."""
-    score = QualityModel(tuple(ranking.tolist()), math.nan).score(F.col("statistics"))
-    corpus = np.zeros(_BINS + 1)
-    for level, count in worded.groupBy(F.floor(score * _BINS)).count().collect():
-        corpus[level] = count
-    good = np.bincount((sigmoid(positives @ ranking) * _BINS).astype(int), minlength=_BINS + 1)
-    return best_bin_share(corpus, good)
-
-
-def best_bin_share(corpus: np.ndarray, good: np.ndarray) -> float:
-    """The share of good text, from histograms of the scores of the corpus and of good text."""
-    corpus_above, good_above = (np.cumsum(bins[::-1]) / bins.sum() for bins in (corpus, good))
-    doubt = sum(math.sqrt(math.log(40) / (2 * bins.sum())) for bins in (corpus, good))
-    usable = np.flatnonzero(good_above)
-    best = usable[np.argmin((corpus_above[usable] + doubt) / good_above[usable])]
-    return min(1.0, float(corpus_above[best] / good_above[best]))
+
+def _features(familiar: np.ndarray) -> Column:
+    """The features of ``text`` as 16-bit whole numbers, packed into bytes."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        parts = [text_statistics.measure(texts[rows], familiar) for rows in arrays.slices(texts)]
+        features = np.concatenate([np.zeros(0), *parts], axis=None)
+        levels = np.rint(features * unlabelled_risk.FEATURE_LEVELS).astype("<u2")
+        offsets = np.arange(len(texts) + 1) * len(NAMES) * levels.itemsize
+        return arrays.binary_array(levels.view(np.uint8), offsets).cast(pa.binary())
+
+    return F.arrow_udf(pack, "binary")("text").alias("features")
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return arrays.utf8(packed)[0].view("<u2").reshape(-1, len(NAMES))
+
+
+def _has_words(features: np.ndarray) -> np.ndarray:
+    return features[:, NAMES.index("brevity")] < unlabelled_risk.FEATURE_LEVELS
+
+
+def _count_holders(texts: pa.Array) -> np.ndarray:
+    holders = np.zeros(TRIGRAM_SLOTS, np.int64)
+    for rows in arrays.slices(texts):
+        for slots in text_statistics.trigram_slots(texts[rows]):
+            holders[slots] += 1
+    return holders
+
+
+def _sum_moments(packed: pa.Array, weights: np.ndarray) -> np.ndarray:
+    features = _unpack(packed)
+    return unlabelled_risk.sum_moments(features[_has_words(features)], weights)
+
+
+def _add_up(rows: DataFrame, summarise: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """The exact sum of the ``size`` whole numbers that each batch of a one-column table gives."""
+
+    def summarise_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = summarise(batch[0])
+            places = np.flatnonzero(sums)
+            yield pa.record_batch({"place": places, "amount": sums[places]})
+
+    amounts = rows.mapInArrow(summarise_each, "place long, amount long")
+    total = F.sum(F.col("amount").cast("decimal(28, 0)")).cast("double").alias("total")
+    totals = amounts.groupBy("place").agg(total).toArrow()
+    return np.bincount(totals["place"].to_numpy(), totals["total"].to_numpy(), minlength=size)

@@ -1,16 +1,25 @@
-"""Language-neutral measures of a whole text that tell prose from lists, noise and repetition."""
+"""Features of a whole text that tell prose from lists, noise, repetition and gibberish.
+
+Some describe its surface. The others come from its byte trigrams: their hashed profile, and the
+share of them that good text does not use.
+"""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from barlytics.llm import arrays
 
+TRIGRAM_SLOTS = 1 << 18
+PROFILE_BUCKETS = 64
+# Names and rare words give good text some unfamiliar trigrams too. Only the excess counts.
+UNFAMILIAR_ALLOWANCE = 0.1
+
 _PROSE_MARKS = ".,;:'\"()-?"
 _CHARACTERS = {
     "capitals": string.ascii_uppercase,
@@ -23,21 +32,34 @@ _IN_CLASS = np.array([[chr(byte) in kind for kind in _CHARACTERS.values()] for b
 _IS_SYMBOL = _IN_CLASS[:, list(_CHARACTERS).index("symbols")]
 _WORD_MEASURES = ("symbol_endings", "echoed_words", "echoed_pairs", "short_words", "long_words")
 
-NAMES = (*_CHARACTERS, *_WORD_MEASURES, "brevity")
+SURFACE = (*_CHARACTERS, *_WORD_MEASURES, "brevity")
+PROFILE = tuple(f"trigrams_{bucket}" for bucket in range(PROFILE_BUCKETS))
+UNFAMILIAR = "unfamiliar_trigrams"
+NAMES = (*SURFACE, UNFAMILIAR, *PROFILE)
 
 
-def text_statistics(text: Column) -> Column:
-    """An array of the measures in ``NAMES``, each from 0 to 1, or null for a text without words."""
-    return F.arrow_udf(_measure_batch, "array<double>")(text)
+def measure(texts: pa.Array, familiar: np.ndarray) -> np.ndarray:
+    """A row per text with the features in ``NAMES``, each from 0 to 1.
 
+    ``familiar`` says of each trigram slot whether good text uses it. Most shares come as square
+    roots, so that a text which is partly noise lies far from a clean one. Only a text without words
+    has a brevity of 1.
+    """
+    return np.column_stack([_surface(texts), _spelling(texts, familiar)])
 
-def measure(texts: pa.Array) -> np.ndarray:
-    """A row per text: shares of its bytes and of its words, and then its brevity.
 
-    Shares come as square roots, so that a text which is partly noise lies far from a clean one.
-    """
+def trigram_slots(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the hashed slot of each run of three bytes in it."""
+    data, bounds = arrays.utf8(texts)
+    wide = data.astype(np.uint32)
+    scrambled = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1)
+    slots = scrambled // np.uint32(2**32 // TRIGRAM_SLOTS)
+    return (slots[start : max(start, stop - 2)] for start, stop in pairwise(bounds.tolist()))
+
+
+def _surface(texts: pa.Array) -> np.ndarray:
     data, bounds = arrays.utf8(texts)
-    histograms = [np.bincount(data[a:b], minlength=256) for a, b in zip(bounds, bounds[1:])]
+    histograms = [np.bincount(data[a:b], minlength=256) for a, b in pairwise(bounds)]
     of_bytes = np.array(histograms, float) @ _IN_CLASS / np.maximum(np.diff(bounds), 1)[:, None]
 
     words = arrays.Words.of(texts)
@@ -56,9 +78,11 @@ def measure(texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.sqrt(of_bytes), *np.sqrt(of_words), 1 / (counts + 1)])
 
 
-def _measure_batch(texts: pa.Array) -> pa.Array:
-    parts = [measure(texts[rows]) for rows in arrays.slices(texts)]
-    measures = np.concatenate([np.zeros((0, len(NAMES))), *parts])
-    offsets = pa.array(np.arange(len(texts) + 1) * len(NAMES), pa.int32())
-    wordless = pa.array(measures[:, NAMES.index("brevity")] == 1)
-    return pa.ListArray.from_arrays(offsets, measures.ravel(), mask=wordless)
+def _spelling(texts: pa.Array, familiar: np.ndarray) -> np.ndarray:
+    counts = np.zeros((len(texts), 1 + PROFILE_BUCKETS))
+    for row, slots in zip(counts, trigram_slots(texts)):
+        row[0] = len(slots) - np.count_nonzero(familiar.take(slots))
+        row[1:] = np.bincount(slots & (PROFILE_BUCKETS - 1), minlength=PROFILE_BUCKETS)
+    shares = counts / np.maximum(counts[:, 1:].sum(axis=1, keepdims=True), 1)
+    excess = np.maximum(shares[:, 0] - UNFAMILIAR_ALLOWANCE, 0)
+    return np.column_stack([excess, np.sqrt(shares[:, 1:])])

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+import string
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barlytics.llm import quality, queries
+from barlytics.llm import quality, queries, text_statistics, unlabelled_risk
 from barlytics.llm.learning import sigmoid
+from barlytics.llm.unlabelled_risk import FEATURE_LEVELS, Moments, sum_moments
 from tests.llm.corpus import bag, documents, prose, run_sql, words
 
 JUNK = (
@@ -22,15 +31,73 @@ def mixed_corpus() -> list[tuple[int, str]]:
     return [(n, JUNK[n % 3](n) if n % 4 == 0 else prose(40 + n % 300, n)) for n in range(1_200)]
 
 
-def test_the_prior_and_the_junk_are_found_from_trusted_texts_alone(spark):
-    measured = quality.measure_documents(documents(spark, mixed_corpus()))
+def gibberish(text: str, seed: int) -> str:
+    draw = random.Random(seed)
+    return re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxyz"), text)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    table = documents(spark, mixed_corpus())
     trusted = spark.range(900).where("id % 4 > 0").toDF("doc_id")
-    model = quality.fit_quality_model(measured, trusted, max_trusted=400, shard_rows=400)
+    sample = quality.sample_trusted(table, trusted, max_trusted=400)
+    measured = quality.measure_documents(table, sample)
+    return sample, measured, quality.fit_quality_model(measured, sample)
+
+
+def test_the_prior_and_the_junk_are_found_from_trusted_texts_alone(fitted):
+    sample, measured, model = fitted
+    assert len(sample.features) == 400
     assert model.prior == pytest.approx(0.75, abs=0.05)
-    scores = measured.select("key.doc_id", model.score(F.col("statistics"))).collect()
+    scores = measured.select("key.doc_id", model.score(F.col("features"))).collect()
     assert all((score >= 0.7) == (doc_id % 4 > 0) for doc_id, score in scores)
 
 
+def test_the_model_does_not_depend_on_partitions_or_task_size(fitted):
+    sample, measured, model = fitted
+    assert quality.fit_quality_model(measured.repartition(12), sample, rows_per_task=100) == model
+
+
+def test_gibberish_with_the_surface_of_prose_is_rejected(spark, fitted):
+    sample, _, model = fitted
+    table = documents(spark, [(n, gibberish(prose(200, n), n)) for n in range(50)])
+    scores = quality.measure_documents(table, sample).select(model.score(F.col("features")))
+    assert max(row[0] for row in scores.collect()) < 0.3
+
+
+@pytest.mark.parametrize("text", ["Él dijo: NO, no no* 42!\nno no " + "x" * 30, "ab", prose(50, 1)])
+def test_features_match_plain_python(text):
+    data, tokens = text.encode(), text.encode().lower().split()
+    marks = ".,;:'\"()-?"
+    symbols = set(string.punctuation) - set(marks)
+    classes = (string.ascii_uppercase, string.digits, marks, symbols, "\n")
+    pairs = list(pairwise(tokens))
+    of_words = (
+        sum(chr(word[-1]) in symbols for word in tokens),
+        sum(first == second for first, second in pairs),
+        len(pairs) - len(set(pairs)),
+        sum(len(word) <= 3 for word in tokens),
+        sum(len(word) > 24 for word in tokens),
+    )
+    trigrams = (int.from_bytes(data[at : at + 3]) for at in range(len(data) - 2))
+    slots = [trigram * 0x9E3779B1 % 2**32 >> 14 for trigram in trigrams]
+    buckets, total = Counter(slot % 64 for slot in slots), max(1, len(slots))
+    expected = [
+        *(math.sqrt(sum(chr(byte) in kind for byte in data) / len(data)) for kind in classes),
+        *(math.sqrt(count / len(tokens)) for count in of_words),
+        1 / (len(tokens) + 1),
+        max(0, sum(slot % 3 > 0 for slot in slots) / total - 0.1),
+        *(math.sqrt(buckets[bucket] / total) for bucket in range(64)),
+    ]
+    familiar = np.arange(text_statistics.TRIGRAM_SLOTS) % 3 == 0
+    found = text_statistics.measure(pa.array(["before", text, "", "after"]), familiar)
+    assert found[1] == pytest.approx(expected)
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert quality.score_quality(documents(spark, []), spark.range(5).toDF("doc_id")).count() == 0
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark):
     spoilt_late = f"{prose(300, 1)} {JUNK[0](1) * 2_000}"
     odd = [(-1, None), (-2, ""), (-3, " \n"), (-4, spoilt_late), (None, prose(99, 1))]
@@ -51,17 +118,21 @@ def test_without_trusted_texts_only_empty_ones_are_rejected(spark):
 
 @pytest.mark.parametrize("prior", [0.3, 0.99], ids=["unbiased", "held at zero"])
 def test_the_gradient_is_that_of_the_non_negative_risk(prior):
-    random = np.random.default_rng(0)
-    positives, unlabelled = random.normal(1, 1, (50, 3)), random.normal(0, 1, (80, 3))
+    draw = np.random.default_rng(0)
+    positives = draw.integers(FEATURE_LEVELS // 2, FEATURE_LEVELS, (50, 3))
+    unlabelled = draw.integers(0, FEATURE_LEVELS, (80, 3))
 
     def risk(weights: np.ndarray) -> float:
-        good, mixed = sigmoid(positives @ weights).mean(), sigmoid(unlabelled @ weights).mean()
+        good, mixed = (
+            sigmoid(rows / FEATURE_LEVELS @ weights[:-1] + weights[-1]).mean()
+            for rows in (positives, unlabelled)
+        )
         return prior * (1 - good) + max(0, mixed - prior * good)
 
-    weights = np.ones(3)
-    slopes = [(risk(weights + step) - risk(weights)) / 1e-7 for step in np.eye(3) * 1e-7]
-    gradient = quality.risk_gradient(weights, positives, unlabelled, prior)
-    assert gradient == pytest.approx(slopes, abs=1e-6)
+    weights = np.array([1.0, 2.0, 3.0, -3.0])
+    slopes = [(risk(weights + step) - risk(weights)) / 1e-7 for step in np.eye(4) * 1e-7]
+    moments = (Moments.from_sums(sum_moments(rows, weights)) for rows in (positives, unlabelled))
+    assert unlabelled_risk.risk_gradient(*moments, prior) == pytest.approx(slopes, abs=1e-6)
 
 
 def test_the_query_is_accurate_on_labels_that_it_never_saw(spark, sample_dir):
