@@ -1,11 +1,15 @@
 """Dropping boilerplate lines by their templates, with built-in functions only.
 
 Lines are parsed as log messages are in He et al., "Drain: an online log parsing approach with
-fixed depth tree" (2017). A line's path in the tree is its token count and then its leading tokens,
-and a token with a digit is variable from the start. The tree is a grouping here, and within a leaf
-the templates come from counts, so that they do not depend on the order of the lines: each line
-keeps the tokens that most documents of the leaf have in the same place, and the rest become
-``<*>``.
+fixed depth tree" (2017). A line's path in the tree is its token count and then its leading tokens.
+A *field*, a run of visible ASCII with a digit in it, is variable from the start; in a script
+without blanks that is the number and not the sentence around it. The tree is a grouping here, and
+within a leaf the templates come from counts, so that they do not depend on the order of the lines:
+each line keeps the tokens that most documents of the leaf have in the same place, and the rest
+become ``<*>``.
+
+A template must keep a letter. Lines that would not, such as a link or a row of numbers, are never
+generalised, and recur only word for word.
 """
 
 from __future__ import annotations
@@ -44,8 +48,9 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
 
     Lines end at a line feed and count from 0. Every line of a recurring template goes, in every
     document, so remove duplicate documents first if one copy is to stay. Blank lines stay, and so
-    do repeats within one document. A null text is an empty one. Repeated rows are each returned
-    but count as one document. Rows without an id count like any others. An empty table gives an
+    do repeats within one document. A null text is an empty one, and very long texts and lines are
+    parsed whole. Repeated rows are each returned but count as one document. Rows without an id
+    count like any others. Other columns are ignored, whatever their names. An empty table gives an
     empty result.
     """
     numbers = F.sort_array(F.collect_set("number")).alias("dropped")
@@ -88,17 +93,23 @@ def _lines_of_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     spaced = F.trim(F.regexp_replace("line", r"\s(?:\s++|(?<! ))", " "))
     lines = lines.withColumn("line", spaced)
     blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    leading = _mask_numbers(F.substring_index("line", " ", tree.depth))
+    leading = _mask_fields(F.substring_index("line", " ", tree.depth))
     # Exploding the one-element array keeps Spark from parsing the line again in the join's filter.
     path = F.when(F.col("line") != "", F.array(F.xxhash64(blanks, leading)))
     routed = lines.withColumn("leaf", F.explode(path))
     busy = routed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     candidates = look_up(routed, busy, ["leaf"], "key")
-    return candidates.select("key", "number", "leaf", _mask_numbers(F.col("line")).alias("shape"))
+    masked = candidates.withColumn("masked", _mask_fields(F.col("line")))
+    shape = F.when(_has_letter(F.col("masked")), F.col("masked")).otherwise(F.col("line"))
+    return masked.select("key", "number", "leaf", shape.alias("shape"))
 
 
-def _mask_numbers(line: Column) -> Column:
-    return F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
+def _mask_fields(line: Column) -> Column:
+    return F.regexp_replace(line, "(?<![!-~])[!-/:-~]*+[0-9][!-~]*+", VARIABLE)
+
+
+def _has_letter(line: Column) -> Column:
+    return line.rlike(r"\p{L}")
 
 
 def _shape_id() -> Column:
@@ -132,7 +143,11 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         def written(cell: Column) -> Column:
             return F.when(cell["support"] >= least, cell["token"]).otherwise(VARIABLE)
 
-        return F.when(least.isNotNull(), F.array_join(F.transform("cells", written), " "))
+        general = F.array_join(F.transform("cells", written), " ")
+        return F.when(least.isNotNull(), let(general, if_worded))
+
+    def if_worded(general: Column) -> Column:
+        return F.when(_has_letter(general), general).otherwise(F.array_join("cells.token", " "))
 
     template = let(F.element_at(ranked, staying), generalise).alias("template")
     return lines.select("shape_id", "count", template).where(F.col("template").isNotNull())

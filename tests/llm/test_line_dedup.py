@@ -15,8 +15,14 @@ NAMES = ["ada", "bo", "cy", "di", "ed", "flo"]
 
 def expected(rows: Rows, tree: TemplateTree) -> Counter:
     def shape(line: str) -> tuple[str, ...]:
-        tokens = re.findall(r"[^ \t-\r]+", line)
-        return tuple("<*>" if re.search("[0-9]", token) else token for token in tokens)
+        tokens = tuple(re.findall(r"[^ \t-\r]+", line))
+        return if_worded(tuple(re.sub("[!-~]+", masked, token) for token in tokens), tokens)
+
+    def masked(run: re.Match) -> str:
+        return "<*>" if re.search("[0-9]", run[0]) else run[0]
+
+    def if_worded(general: tuple[str, ...], literal: tuple[str, ...]) -> tuple[str, ...]:
+        return general if any(map(str.isalpha, "".join(general))) else literal
 
     def cells(tokens: tuple[str, ...]) -> list[tuple]:
         return [(len(tokens), tokens[: tree.depth], *cell) for cell in enumerate(tokens)]
@@ -34,7 +40,7 @@ def expected(rows: Rows, tree: TemplateTree) -> Counter:
         staying = tree.depth + math.ceil((len(tokens) - tree.depth) * tree.similarity)
         least = sorted(counts, reverse=True)[:staying][-1]
         template = tuple(token if n >= least else "<*>" for token, n in zip(tokens, counts))
-        shapes_of[template].append(tokens)
+        shapes_of[if_worded(template, tokens)].append(tokens)
     recurring = {
         tokens
         for shapes in shapes_of.values()
@@ -86,6 +92,19 @@ def test_only_lines_that_recur_across_documents_go(spark, as_if_large):
     assert found[25, dict(rows)[25], 1] == 1
 
 
+def test_different_unspaced_paragraphs_links_and_number_rows_stay(spark):
+    events = ["河水上涨", "新桥通车", "学校开学", "果园丰收", "港口扩建", "古塔修复"]
+    own = [
+        f"{2000 + n}年{event}。\nhttps://example.org/item/{n}\n1 2 3 4 5 {n}\n{n}.5 | {n}7"
+        for n, event in enumerate(events)
+    ]
+    furniture = "Page {0} of 2\n第{0}页，共2页\nhttps://example.org/v2/home\n* * *"
+    rows = [(n, f"{text}\n{furniture.format(n)}") for n, text in enumerate(own)]
+    found = bag(drop_recurring_lines(documents(spark, rows)), "doc_id", "text", "n_lines")
+    assert found == expected(rows, TemplateTree())
+    assert found == Counter((n, text, 8) for n, text in enumerate(own))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 
