@@ -1,10 +1,11 @@
 """A convolutional text classifier in NumPy, after Kim, "Convolutional neural networks for sentence
 classification" (2014).
 
-A word's vector is the sum of hashed embeddings of the word and of its stems, so that it carries
-over to inflections and compounds. Filters of several widths slide over the whole text, max pooling
-keeps each one's few strongest responses, and a logistic layer weighs those. Keeping more than one
-response tells a single ambiguous word from a tirade.
+There is no vocabulary. Every word and each of its stems hashes to a trainable row of one embedding
+matrix, and the word's vector is the sum of those rows. So it carries over to inflections and
+compounds, and two words seldom share more than one row by chance. Filters of several widths slide
+over the whole text, max pooling keeps each one's few strongest responses, and a logistic layer
+weighs those. Keeping more than one response tells a single ambiguous word from a tirade.
 """
 
 from __future__ import annotations
@@ -23,55 +24,46 @@ FILTERS_PER_WIDTH = 4
 PEAKS = 3
 DIMENSIONS = 8
 STEM_BYTES = (5, 6, 7)
-MAX_EMBEDDINGS = 4096
+EMBEDDING_ROWS = 1 << 19
 
-_SLOT_BITS = 18
-_MIN_SIGHTINGS = 3
-_MIN_EVIDENCE = 12.0
-_COMMON_SHARE = 0.15
+# The row after the hashed ones. It stays zero and stands between texts.
+BLANK = EMBEDDING_ROWS
+
+# The likelihood-ratio statistic at which a row starts with half of its leaning.
+_HALF_EVIDENCE = 12.0
 _BATCH_TEXTS = 32
 _STEPS = 160
 _RATE = 0.02
+_EMBEDDING_RATE = 1.0
 _DECAY = 1e-4
 
 
-@dataclass(frozen=True)
-class HashedRows:
-    """A hash table from the hashes of words and stems to their rows of the embedding matrix.
+def embedding_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A column per word, with its own row and those of its stems, and the offsets of the texts.
 
-    A slot remembers its hash, so that the corpus's countless other words get row 0, which stays
-    zero, and do not borrow the meaning of a trained one.
+    Blank words follow each text, so that no filter sees two texts and none is empty.
     """
+    words = arrays.Words.of(texts, arrays.ALPHANUMERIC)
+    stems = [words.stem_hashes(size) >> np.uint64(4 * size) for size in STEM_BYTES]
+    rows = np.stack([words.hashes(), *stems]).astype(np.int32) & (EMBEDDING_ROWS - 1)
+    blanks = PEAKS + max(WIDTHS) - 1
+    padded = np.insert(rows, np.repeat(words.offsets[1:], blanks), BLANK, axis=1)
+    return padded, words.offsets + blanks * np.arange(len(words.offsets))
 
-    slots: np.ndarray
-    hashes: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray) -> HashedRows:
-        """Rows from 1 for these hashes. Where two want one slot, the earlier gets it."""
-        slots = np.zeros(1 << _SLOT_BITS, np.uint16)
-        wanted, first = np.unique(_slot(hashes), return_index=True)
-        slots[wanted] = first + 1
-        return cls(slots, np.append(np.uint64(0), hashes))
 
-    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of each word as a column, and the offsets of the texts.
+@dataclass(frozen=True)
+class Gradients:
+    """Of the loss: ``by_row`` for the embedding ``rows`` that took part, and ``by_layer``."""
 
-        Blank words follow each text, so that no filter sees two texts and none is empty.
-        """
-        hashes, offsets = _hash_words(texts)
-        rows = self.slots.take(_slot(hashes))
-        rows *= self.hashes.take(rows) == hashes
-        blanks = PEAKS + max(WIDTHS) - 1
-        padded = np.insert(rows, np.repeat(offsets[1:], blanks), 0, axis=1)
-        return padded, offsets + blanks * np.arange(len(offsets))
+    rows: np.ndarray
+    by_row: np.ndarray
+    by_layer: list[np.ndarray]
 
 
 @dataclass(frozen=True)
 class ConvNet:
-    """The trained network. Its size is fixed by the constants above, at under a megabyte."""
+    """The trained network. Its size is fixed by the constants above, at 17 MB."""
 
-    table: HashedRows
     embeddings: np.ndarray
     filters: tuple[np.ndarray, ...]
     filter_bias: np.ndarray
@@ -82,32 +74,36 @@ class ConvNet:
         """For each whole text, the probability of label 1."""
         logits = [np.zeros(0)]
         for part in arrays.slices(texts):
-            rows, offsets = self.table.look_up(texts[part])
+            rows, offsets = embedding_rows(texts[part])
             hidden, _ = self._pooled(self._vectors(rows), offsets)
             logits.append(self._logits(hidden))
         return sigmoid(np.concatenate(logits))
 
-    def parameters(self) -> list[np.ndarray]:
-        """The arrays that training changes."""
-        return [self.embeddings, *self.filters, self.filter_bias, self.output, self.output_bias]
+    def layers(self) -> list[np.ndarray]:
+        """The trainable arrays above the embeddings."""
+        return [*self.filters, self.filter_bias, self.output, self.output_bias]
 
-    def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list:
-        """The mean log loss's gradient by each of :meth:`parameters`, for looked-up texts."""
+    def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Gradients:
+        """The gradients of the mean log loss, for the :func:`embedding_rows` of some texts."""
         vectors = self._vectors(rows)
         hidden, at = self._pooled(vectors, offsets)
         error = (sigmoid(self._logits(hidden)) - labels) / len(labels)
         by_peak = error[:, None, None] * self.output * (hidden > 0)
 
-        by_embedding, by_filter = np.zeros_like(self.embeddings), []
+        places, by_vector, by_filter = [], [], []
         for number, bank in enumerate(self.filters):
             own = slice(number * FILTERS_PER_WIDTH, (number + 1) * FILTERS_PER_WIDTH)
             starts, slopes = np.vstack(at[..., own]), np.vstack(by_peak[..., own])
             window = starts + np.arange(len(bank))[:, None, None]
             by_filter.append(np.einsum("pf,wpfd->wfd", slopes, vectors[window]))
-            np.add.at(by_embedding, rows[:, window], np.einsum("pf,wfd->wpfd", slopes, bank)[None])
-        by_embedding[0] = 0
-        by_output = np.tensordot(error, hidden, 1)
-        return [by_embedding, *by_filter, by_peak.sum(axis=0), by_output, error.sum(keepdims=True)]
+            places.append(window.ravel())
+            by_vector.append(np.einsum("pf,wfd->wpfd", slopes, bank).reshape(-1, DIMENSIONS))
+        touched, at_row = np.unique(rows[:, np.concatenate(places)], return_inverse=True)
+        by_row = np.zeros((len(touched), DIMENSIONS))
+        np.add.at(by_row, at_row, np.concatenate(by_vector)[None])
+        by_row[touched == BLANK] = 0
+        by_top = [by_peak.sum(axis=0), np.tensordot(error, hidden, 1), error.sum(keepdims=True)]
+        return Gradients(touched, by_row, by_filter + by_top)
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(part, axis=0) for part in rows)
@@ -143,91 +139,62 @@ class ConvNet:
 def train(texts: pa.Array, labels: np.ndarray, base_rate: float, seed: int = 0) -> ConvNet:
     """Fit a network on balanced batches, then shift it to the ``base_rate`` of label 1.
 
-    Unless both labels occur, every text gets the base rate.
+    Embeddings take plain gradient steps: adaptive ones would move a rare word as far as a common
+    one, and let the network memorise texts. Unless both labels occur, every text gets the base
+    rate.
     """
     random = np.random.default_rng(seed)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    net = _initial_net(*_telling_hashes(texts, labels), random)
+    examples = []
+    for part in arrays.slices(texts):
+        rows, offsets = embedding_rows(texts[part])
+        examples += np.hsplit(rows, offsets[1:-1])
+    net = _initial_net(_leanings(examples, labels), random)
     if all(map(len, classes)):
-        examples = []
-        for part in arrays.slices(texts):
-            rows, offsets = net.table.look_up(texts[part])
-            examples += np.hsplit(rows, offsets[1:-1])
-        optimiser = Adam(net.parameters(), _RATE)
+        optimiser = Adam(net.layers(), _RATE)
         for pace in np.linspace(1, 0, _STEPS, endpoint=False).tolist():
             batch = np.concatenate([random.choice(some, _BATCH_TEXTS // 2) for some in classes])
             chosen = [examples[at] for at in batch]
             offsets = arrays.offsets_of([example.shape[1] for example in chosen])
-            gradients = net.gradients(np.hstack(chosen), offsets, labels[batch])
-            decayed = [slope + _DECAY * array for slope, array in zip(gradients, net.parameters())]
-            optimiser.step(decayed, pace)
+            slopes = net.gradients(np.hstack(chosen), offsets, labels[batch])
+            net.embeddings[slopes.rows] -= pace * _EMBEDDING_RATE * slopes.by_row
+            layers = zip(slopes.by_layer, net.layers())
+            optimiser.step([slope + _DECAY * array for slope, array in layers], pace)
     else:
         net.output[:] = net.output_bias[:] = 0
     net.output_bias[:] += np.log(base_rate / (1 - base_rate))
     return net
 
 
-def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A column per word, with its own hash and those of its stems, and the offsets of the texts."""
-    words = arrays.Words.of(texts, arrays.ALPHANUMERIC)
-    stems = [words.stem_hashes(size) + np.uint64(size) for size in STEM_BYTES]
-    return np.stack([words.hashes(), *stems]), words.offsets
-
-
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & ((1 << _SLOT_BITS) - 1)
+def _leanings(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Each hashed row's log-odds for label 1, shrunk the more the likelier they are chance.
 
-
-def _telling_hashes(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that deserve an embedding, and how much each speaks for label 1.
-
-    They are those that a likelihood-ratio test ties to label 1, and the most common ones, which
-    make up the context for wide filters. Rare hashes would only let the network memorise texts.
+    A text counts for a row once per different word that has it, up to ``PEAKS`` times.
     """
-    others, marked = (_hashes_by_text(texts.filter(labels == label)) for label in (0, 1))
-    reach = _MIN_SIGHTINGS - 1
-    hashes = arrays.distinct(marked[reach:][marked[reach:] == marked[:-reach]])
-    having = np.array([
-        held.searchsorted(hashes, "right") - held.searchsorted(hashes) for held in (others, marked)
-    ])
+    having = np.zeros((2, BLANK + 1))
+    for words, label in zip(examples, labels):
+        different = words[:, np.unique(words[0], return_index=True)[1]]
+        rows, counts = np.unique(different, return_counts=True)
+        having[label, rows] += np.minimum(counts, PEAKS)
     sizes = PEAKS * np.bincount(labels, minlength=2)[:, None]
     pooled = (having.sum(axis=0) + 1) / (sizes.sum() + 2)
     shares = (having + 0.5) / (sizes + 1)
-    evidence = 2 * np.sum(
-        having * np.log(shares / pooled) + (sizes - having) * np.log((1 - shares) / (1 - pooled)),
-        axis=0,
-    )
-    telling = (evidence >= _MIN_EVIDENCE) & (shares[1] > shares[0])
-    kept = np.flatnonzero(telling | (pooled >= _COMMON_SHARE))
-    kept = kept[np.argsort(-evidence[kept], kind="stable")[:MAX_EMBEDDINGS]]
-    leaning = np.log(shares[1] / shares[0]) * having[1] / (having[1] + 10)
-    return hashes[kept], (telling * leaning)[kept]
-
-
-def _hashes_by_text(texts: pa.Array) -> np.ndarray:
-    """All hashes, sorted. A text lists a stem once per different word, up to ``PEAKS`` times."""
-    found = [np.zeros(0, np.uint64)]
-    for part in arrays.slices(texts):
-        hashes, offsets = _hash_words(texts[part])
-        for words in np.hsplit(hashes, offsets[1:-1]):
-            own = np.sort(words[:, np.unique(words[0], return_index=True)[1]], axis=None)
-            found += [own[:PEAKS].copy(), own[PEAKS:][own[PEAKS:] != own[:-PEAKS]]]
-    hashes = np.concatenate(found)
-    hashes.sort()
-    return hashes
+    fit = having * np.log(shares / pooled) + (sizes - having) * np.log((1 - shares) / (1 - pooled))
+    trust = sigmoid(2 * fit.sum(axis=0) - _HALF_EVIDENCE) * having[1] / (having[1] + 10)
+    return (trust * np.log(shares[1] / shares[0]))[:BLANK]
 
 
-def _initial_net(hashes: np.ndarray, leaning: np.ndarray, random: np.random.Generator) -> ConvNet:
-    """Start one dimension from the words' leaning, so that pooling looks in the right places."""
+def _initial_net(leanings: np.ndarray, random: np.random.Generator) -> ConvNet:
+    """Start one dimension from the rows' leanings, so that pooling looks in the right places."""
 
     def noise(*shape: int) -> np.ndarray:
-        return random.normal(0, 0.1, shape).astype(np.float32)
+        return random.standard_normal(shape, np.float32) / 10
 
-    embeddings = noise(len(hashes) + 1, DIMENSIONS) / 10
-    embeddings[0], embeddings[1:, 0] = 0, leaning / (1 + len(STEM_BYTES))
+    embeddings = noise(BLANK + 1, DIMENSIONS) / 10
+    embeddings[:BLANK, 0], embeddings[BLANK] = leanings / (1 + len(STEM_BYTES)), 0
     filters = tuple(noise(width, FILTERS_PER_WIDTH, DIMENSIONS) for width in WIDTHS)
     for bank in filters:
         bank[:, :, 0] += 1 / len(bank)
     bias = np.zeros((PEAKS, len(WIDTHS) * FILTERS_PER_WIDTH))
     output = np.full(bias.shape, 1 / bias.size)
-    return ConvNet(HashedRows.of(hashes), embeddings, filters, bias, output, np.array([-1.0]))
+    return ConvNet(embeddings, filters, bias, output, np.array([-1.0]))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.llm import convnet
-from barlytics.llm.documents import whole_text
+from barlytics.llm.documents import in_small_batches, whole_text
 from barlytics.llm.joins import look_up
 from barlytics.session import materialize
 
@@ -32,12 +32,14 @@ def score_toxicity(
     ``doc_id`` and ``toxic``; rows with a null in either, or with an unknown id, are ignored, and a
     document labelled both ways is toxic. A null or empty text scores like one of harmless words.
     Unless both labels occur, every text gets the smoothed share of toxic labels, 0.5 without any.
-    Repeated rows and rows without an id are each scored. An empty table gives an empty result.
+    A very long text is scanned whole. Repeated rows and rows without an id are each scored. Other
+    columns are ignored, whatever their names. An empty table gives an empty result.
     """
     model = fit_toxicity_model(documents, labels)
     language = F.struct(F.col("lang").cast("string").alias("name")).alias("language")
     score = toxicity_score(model, whole_text()).alias("score")
-    scored = materialize(documents.select(F.col("doc_id").cast("long"), language, score))
+    doc_id = F.col("doc_id").cast("long")
+    scored = materialize(in_small_batches(documents).select(doc_id, language, score))
     thresholds = calibrate_thresholds(scored, labels, default_threshold)
     judged = look_up(scored, thresholds, ["language"], "doc_id")
     flagged = F.col("score") >= F.col("threshold")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
 
 import numpy as np
@@ -34,14 +36,44 @@ def test_gradients_match_finite_differences(monkeypatch):
         chances = net.probabilities(texts)
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
-    gradients = net.gradients(*net.table.look_up(texts), labels)
-    for array, gradient in zip(net.parameters(), gradients, strict=True):
+    found = net.gradients(*convnet.embedding_rows(texts), labels)
+    by_embedding = np.zeros(net.embeddings.shape)
+    by_embedding[found.rows] = found.by_row
+    pairs = [(net.embeddings, by_embedding), *zip(net.layers(), found.by_layer, strict=True)]
+    for array, gradient in pairs:
         steepest, before = np.abs(gradient).argmax(), loss()
         array.flat[steepest] += 1e-4
         assert (loss() - before) / 1e-4 == pytest.approx(gradient.flat[steepest], rel=0.05)
         array.flat[steepest] -= 1e-4
 
 
+def test_the_forward_pass_matches_plain_loops():
+    labels = np.arange(60) % 2
+    texts = [around("grobnak " * label, seed) for seed, label in enumerate(labels)]
+    net = convnet.train(pa.array(texts), labels, 0.5)
+
+    def vector(word: str) -> np.ndarray:
+        return net.embeddings[convnet.embedding_rows(pa.array([word]))[0][:, 0]].sum(axis=0)
+
+    def probability(text: str) -> float:
+        vectors = [vector(word) for word in re.findall(r"\w+", text.lower())]
+        filters = [weights for bank in net.filters for weights in bank.swapaxes(0, 1)]
+        logit = net.output_bias[0]
+        for number, weights in enumerate(filters):
+            responses = [
+                sum(row @ word for row, word in zip(weights, vectors[start:]))
+                for start in range(len(vectors) + convnet.PEAKS)
+            ]
+            for peak, response in enumerate(sorted(responses, reverse=True)[: convnet.PEAKS]):
+                logit += max(0, response + net.filter_bias[peak, number]) * net.output[peak, number]
+        return 1 / (1 + math.exp(-logit))
+
+    unseen = ["", "Grobnak!", around("neverseenbefore, étrange", 99), around("grobnak", 98)]
+    expected = list(map(probability, unseen))
+    assert net.probabilities(pa.array(unseen)) == pytest.approx(expected, rel=1e-3)
+    assert all(vector(word).any() for word in ("neverseenbefore", "a", "étrange"))
+
+
 def test_wide_filters_learn_the_order_of_words():
     labels = np.arange(400) % 2
     phrases = ("snarf gleep", "gleep snarf")
