@@ -6,12 +6,19 @@ greatest weight, and its least for queries that weigh the term negatively. Their
 bounds every score in the block. A query visits blocks from the highest bound down, scores them
 through their forward index, and stops when the bound falls below its k-th score.
 
-Spark pairs each shard of the vectors with each batch of the queries and merges the shards' lists.
+Each vector is shuffled once, to its shard. A task indexes the shard once, and all queries stream
+past that index in batches. They bring a *floor* along: their k-th score among a bounded sample of
+the vectors, which the true k-th score cannot be below. So all shards prune against one threshold
+from their first block on, and return only what can still make the merged list.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.llm.documents import in_small_batches
 from barlytics.operators.partitioning import bucket_of, each_bucket, spread
 
-SHARD_ROWS = 16_384
+SHARD_ROWS = 65_536
+SEED_ROWS = 8_192
 BATCH_QUERIES = 1_024
 BLOCK_ROWS = 16
 
 _LONG = np.iinfo(np.int64)
+_QUERY_BATCH = "queries array<struct<vec_id: long, weights: array<long>, floor: long>>"
 
 
 def quantise(vector: Column, scale: int) -> Column:
@@ -48,26 +58,28 @@ def top_k(
     smaller id. With fewer than ``k`` candidates all are returned. A row with a null id, null
     weights or a null among them takes no part. A shorter vector has weight 0 for the terms it
     lacks. A repeated vector is a candidate each time, while a query id is answered once, for its
-    least weights. Scores beyond 64 bits become the nearest that fit. An empty table on either side
-    gives an empty result.
+    least weights. Scores beyond 64 bits become the nearest that fit. Other columns are ignored,
+    whatever their names. An empty table on either side gives an empty result. The sizes of shards
+    and batches change no result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    batches = max(1, math.ceil(queries.count() / batch_queries))
-    queries = queries.groupBy("vec_id").agg(F.min("weights").alias("weights"))
-
-    def tiled(rows: DataFrame, shard: Column, batch: Column):
-        placed = rows.select(shard.alias("shard"), batch.alias("batch"), "vec_id", "weights")
-        return spread(placed, ["shard", "batch"], shards * batches).groupBy("shard", "batch")
-
-    def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(asked, shard, k, exclude_own_id)
-
-    asked = tiled(queries, each_bucket(F.lit(shards)), bucket_of("vec_id", F.lit(batches)))
-    indexed = tiled(vectors, bucket_of("vec_id", F.lit(shards)), each_bucket(F.lit(batches)))
-    found = asked.cogroup(indexed).applyInArrow(search, "query_id long, vec_id long, score long")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(vectors.count() / shard_rows))
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(min(SEED_ROWS, shard_rows)).toArrow()
+    options = {"k": k, "exclude_own_id": exclude_own_id}
+
+    queries = spread(queries, ["vec_id"], queries.count() / batch_queries)
+    batches = in_small_batches(queries.groupBy("vec_id").agg(F.min("weights").alias("weights")))
+    seed = partial(_with_floors, sample=Shard(sample), size=batch_queries, **options)
+    asked = batches.mapInArrow(seed, _QUERY_BATCH).withColumn("shard", each_bucket(F.lit(shards)))
+    indexed = vectors.withColumn("shard", bucket_of("vec_id", F.lit(shards)))
+    found = (
+        spread(indexed.unionByName(asked, allowMissingColumns=True), ["shard"], shards)
+        .sortWithinPartitions("shard", F.isnotnull("queries"))
+        .mapInArrow(partial(_search_shards, **options), "query_id long, vec_id long, score long")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -89,10 +101,17 @@ class BlockMaxIndex:
         self._greatest, self._least = self._forward.max(axis=1), self._forward.min(axis=1)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, skip_id: int | None = None):
-        """The ids and the scores of the ``k`` best vectors, best first."""
+    def hold_as(self, number_type: type) -> None:
+        """Convert the weights, for queries of that type."""
+        if self._forward.dtype != number_type:
+            held = self._forward, self._greatest, self._least
+            converted = (weights.astype(np.int64).astype(number_type) for weights in held)
+            self._forward, self._greatest, self._least = converted
+
+    def search(self, query: np.ndarray, k: int, skip_id: int | None = None, floor: int = _LONG.min):
+        """The ids and the scores of the ``k`` best vectors that reach ``floor``, best first."""
         bounds = _as_long(self._greatest @ query.clip(min=0) + self._least @ query.clip(max=0))
-        waiting = np.argsort(bounds)[::-1]
+        waiting = np.argsort(bounds)[::-1][: np.count_nonzero(bounds >= floor)]
         ids = scores = np.zeros(0, np.int64)
         at_once = 2
         while len(waiting):
@@ -100,7 +119,7 @@ class BlockMaxIndex:
             self.blocks_scored += len(blocks)
             new_ids = self._ids[blocks].ravel()
             new_scores = _as_long(self._forward[blocks].reshape(len(new_ids), -1) @ query)
-            kth = scores[-1] if len(scores) == k else _LONG.min
+            kth = scores[-1] if len(scores) == k else floor
             rivals = self._used[blocks].ravel() & (new_ids != skip_id) & (new_scores >= kth)
             ids, scores = np.append(ids, new_ids[rivals]), np.append(scores, new_scores[rivals])
             best = np.lexsort((ids, ~scores))[:k]
@@ -127,26 +146,81 @@ def _as_long(scores: np.ndarray) -> np.ndarray:
     return fitting.astype(np.int64)
 
 
-def _search_shard(asked: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(asked) and len(shard):
-        queries, vectors = _exact_matrices(asked["weights"], shard["weights"])
-        index = BlockMaxIndex(shard["vec_id"].to_numpy(), vectors)
-        for query_id, query in zip(asked["vec_id"].to_pylist(), queries):
-            ids, scores = index.search(query, k, query_id if exclude_own_id else None)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Matrices of one width, in the fastest number type that holds all their products exactly."""
-    sizes = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(1, *(int(size.max()) for size in sizes))
-    matrices, reach = [], width
-    for column, size in zip(columns, sizes):
-        matrix = np.zeros((len(size), width), np.int64)
-        matrix[np.arange(width) < size[:, None]] = pc.list_flatten(column).to_numpy()
-        matrices.append(matrix)
-        reach *= max(1, int(matrix.max()), -int(matrix.min()))
-    exact = np.float32 if reach <= 2**24 else np.float64 if reach <= 2**53 else object
-    return [matrix.astype(exact) for matrix in matrices]
+class Shard:
+    """Indexed vectors that answer queries in the fastest number type that keeps scores exact."""
+
+    def __init__(self, vectors: pa.Table) -> None:
+        self._index = None
+        if len(vectors):
+            self._width = max(1, pc.max(pc.list_value_length(vectors["weights"])).as_py())
+            weights = _as_matrix(vectors["weights"], self._width)
+            self._reach = self._width * _magnitude(weights)
+            self._index = BlockMaxIndex(vectors["vec_id"].to_numpy(), weights)
+
+    def answer(
+        self, queries: pa.RecordBatch, k: int, exclude_own_id: bool
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's id, with the ids and scores of its best vectors from its ``floor`` up."""
+        if self._index is None:
+            return
+        weights = _as_matrix(queries["weights"], self._width)
+        reach = self._reach * _magnitude(weights)
+        exact = np.float32 if reach <= 2**24 else np.float64 if reach <= 2**53 else object
+        self._index.hold_as(exact)
+        ids, floors = queries["vec_id"].to_pylist(), queries["floor"].to_pylist()
+        for query_id, query, floor in zip(ids, weights.astype(exact), floors):
+            skip_id = query_id if exclude_own_id else None
+            yield query_id, *self._index.search(query, k, skip_id, floor)
+
+
+def _with_floors(
+    batches: Iterator[pa.RecordBatch], sample: Shard, size: int, k: int, exclude_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """A row per ``size`` queries, each with its ``floor``."""
+    for batch in batches:
+        floors = np.full(len(batch), _LONG.min)
+        answers = sample.answer(batch.append_column("floor", floors.copy()), k, exclude_own_id)
+        for at, (_, _, scores) in enumerate(answers):
+            floors[at] = scores[-1] if len(scores) == k else _LONG.min
+        queries = batch.append_column("floor", floors).to_struct_array()
+        offsets = [*range(0, len(batch), size), len(batch)]
+        yield pa.record_batch({"queries": pa.ListArray.from_arrays(offsets, queries)})
+
+
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], k: int, exclude_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """Rows come by shard: first its vectors, and then the batches of queries."""
+    for _, runs in groupby(_runs_by_shard(batches), key=itemgetter(0)):
+        vectors, shard = [], None
+        for _, rows in runs:
+            vectors.append(rows.select(["vec_id", "weights"]).drop_null())
+            for queries in rows["queries"].drop_null():
+                shard = shard or Shard(pa.Table.from_batches(vectors))
+                asked = pa.RecordBatch.from_struct_array(queries.values)
+                found = [
+                    np.stack([np.full(len(ids), query_id), ids, scores])
+                    for query_id, ids, scores in shard.answer(asked, k, exclude_own_id)
+                ]
+                if found:
+                    yield pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+
+
+def _runs_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        shards, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
+        for shard, (start, stop) in zip(shards, pairwise([*starts, len(batch)])):
+            yield shard, batch[start:stop]
+
+
+def _as_matrix(weights: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Terms beyond ``width`` are left out: no indexed vector has them, so they score nothing."""
+    weights = pc.list_slice(weights, 0, width)
+    sizes = pc.list_value_length(weights).to_numpy()
+    matrix = np.zeros((len(sizes), width), np.int64)
+    matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(weights).to_numpy()
+    return matrix
+
+
+def _magnitude(weights: np.ndarray) -> int:
+    return max(1, int(weights.max(initial=0)), -int(weights.min(initial=0)))

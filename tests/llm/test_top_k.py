@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm import queries, queries_sql
 from barlytics.llm.top_k import BLOCK_ROWS, BlockMaxIndex, quantise, top_k
+from barlytics.operators.partitioning import spread
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import bag, run_sql
 
@@ -64,6 +65,28 @@ def test_most_blocks_of_clustered_vectors_are_never_opened():
     assert index.blocks_scored < 0.2 * 32 * 4_096 / BLOCK_ROWS
 
 
+def test_a_floor_from_elsewhere_spares_a_shard_that_has_nothing_better():
+    weights = np.random.default_rng(2).integers(-9, 10, (1_000, 4))
+    index, query = BlockMaxIndex(np.arange(1_000), weights), np.array([1, 1, 1, 1])
+    assert len(index.search(query, 10, floor=37)[0]) == index.blocks_scored == 0
+    best = np.sort(weights.sum(axis=1))[::-1]
+    assert index.search(query, 10, floor=best[2])[1].tolist() == best[best >= best[2]][:10].tolist()
+
+
+def test_each_vector_is_shuffled_once_however_many_batches_of_queries_there_are(spark, monkeypatch):
+    dealt = []
+
+    def recording(rows, keys, tasks):
+        dealt.append(rows)
+        return spread(rows, keys, tasks)
+
+    monkeypatch.setattr("barlytics.llm.top_k.spread", recording)
+    rows = list(enumerate(np.random.default_rng(3).integers(-9, 10, (200, 3)).tolist()))
+    found = top_k(vectors(spark, rows), vectors(spark, rows), 3, shard_rows=20, batch_queries=8)
+    assert bag(found, "*") == expected(rows, rows, 3)
+    assert dealt[-1].where("queries IS NULL").count() == len(rows)
+
+
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     given = [[0.5, -0.0001], [math.nan], [-math.inf], [1.0, None], None]
     table = spark.createDataFrame(pa.table({"x": pa.array(given, pa.list_(pa.float32()))}))
