@@ -3,6 +3,9 @@
 Beside the families there are two classes: ``none`` for ordinary text, and ``unknown`` for a licence
 of no known family. Calibration uses licence names that training never saw, so the probability of
 ``unknown`` holds for new licences too.
+
+A paragraph may name several licences. Each family whose name or standard wording, its *mark*, is in
+the paragraph is therefore classified on its own, with the other families' marks left out.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ _STEPS = 400
 _BATCH = 192
 _RATE = 0.1
 _DECAY = 1e-5
+# A paragraph has a mark if it has this share of the mark's n-grams.
+_MARK_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -81,37 +86,76 @@ class NGrams:
         return found
 
 
+@dataclass(frozen=True)
+class Wordings:
+    """Some texts of each family: their ``classes``, and each n-gram's ``shares`` of each text."""
+
+    texts: np.ndarray
+    classes: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, by_family: dict[str, list[str]], ngrams: NGrams, lengths: slice) -> Wordings:
+        """Described by their n-grams of these ``lengths``."""
+        listed = [(text, CLASSES.index(name)) for name, own in by_family.items() for text in own]
+        texts, classes = map(np.array, zip(*listed))
+        held = ngrams.matrix(pa.array(texts), lengths).T
+        return cls(texts, classes, (held / held.sum(axis=0)).astype(np.float32))
+
+
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated weights by n-gram and class, and each template's bigrams as shares of it."""
+    """Calibrated weights by n-gram and class, and the wordings that confirm a prediction."""
 
     ngrams: NGrams
     weights: np.ndarray
     bias: np.ndarray
-    template_shares: np.ndarray
-    template_classes: np.ndarray
+    templates: Wordings
+    marks: Wordings
 
-    def classify(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The paragraphs that are likelier a licence than not, their classes and probabilities."""
+    def screen(self, paragraphs: pa.Array) -> np.ndarray:
+        """The numbers of the paragraphs that are likelier a licence notice than not."""
         rows, columns = self.ngrams.find(paragraphs)
         rows, starts = np.unique(rows, return_index=True)
         chances = _softmax(np.add.reduceat(self.weights[columns], starts) + self.bias)
-        licensed = chances[:, CLASSES.index(NONE)] < 0.5
-        chances[:, CLASSES.index(NONE)] = 0
-        return rows[licensed], chances[licensed].argmax(axis=1), chances[licensed].max(axis=1)
-
-    def resemblance(self, paragraphs: pa.Array, classes: np.ndarray) -> np.ndarray:
-        """The largest share of the bigrams of a template of its class that each paragraph has."""
-        shares = self.ngrams.matrix(paragraphs) @ self.template_shares
-        return np.max(shares * (self.template_classes == classes[:, None]), axis=1)
+        return rows[chances[:, CLASSES.index(NONE)] < 0.5]
+
+    def classify(self, notices: pa.Array) -> dict[str, np.ndarray]:
+        """A finding for each notice's likeliest class, and for each other family that it marks.
+
+        A finding has the notice's ``row``, a ``family`` by number, its ``probability``, and whether
+        it is the ``likeliest``. ``resemblance`` is the largest share of a template's bigrams that
+        the notice has. It is a mere ``reservation`` if its only mark is "all rights reserved".
+        """
+        held = self.ngrams.matrix(notices)
+        logits = held @ self.weights + self.bias
+        logits[:, CLASSES.index(NONE)] = -np.inf
+        each_class = np.eye(len(CLASSES), dtype=bool)
+        likeliest = each_class[logits.argmax(axis=1)]
+        marked = held @ self.marks.shares >= _MARK_SHARE
+        rows, families = np.nonzero(likeliest | marked @ each_class[self.marks.classes])
+
+        held, marked, in_mark = held[rows], marked[rows], self.marks.shares.T
+        own = marked & (self.marks.classes == families[:, None])
+        foreign = (marked @ in_mark > 0) & (own @ in_mark == 0)
+        chances = _softmax((held & ~foreign) @ self.weights + self.bias)
+        shares = held @ self.templates.shares * (self.templates.classes == families[:, None])
+        is_formula = np.isin(self.marks.texts, templates.RESERVATIONS)
+        return {
+            "row": rows,
+            "family": families,
+            "probability": chances[np.arange(len(rows)), families].astype(float),
+            "likeliest": likeliest[rows, families],
+            "resemblance": shares.max(axis=1).astype(float),
+            "reservation": own[:, is_formula].any(axis=1) & ~own[:, ~is_formula].any(axis=1),
+        }
 
 
 def train_license_model(seed: int = 0) -> LicenseModel:
     """Learn from the templates, set among stray words and with some of their own left out."""
     draw = random.Random(seed)
     wordings = templates.templates_by_family()
-    listed = [(CLASSES.index(family), text) for family, texts in wordings.items() for text in texts]
-    classes, texts = map(list, zip(*listed))
+    texts = [text for own in wordings.values() for text in own]
     ngrams = NGrams.of([*texts, *templates.phrased(templates.OTHER_NAMES), *templates.LOOKALIKES])
 
     def examples(other_names: tuple[str, ...], each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,9 +166,9 @@ def train_license_model(seed: int = 0) -> LicenseModel:
     features, labels = examples(templates.OTHER_NAMES[-2:], _EXAMPLES_PER_CLASS // 10)
     scale, shift = _calibrate(features @ weights + bias, labels)
 
-    bigrams = ngrams.matrix(pa.array(texts), slice(1, 2)).T
-    shares = (bigrams / bigrams.sum(axis=0)).astype(np.float32)
-    return LicenseModel(ngrams, weights * scale, bias * scale + shift, shares, np.array(classes))
+    by_bigrams = Wordings.of(wordings, ngrams, slice(1, 2))
+    marks = Wordings.of(templates.marks_by_family(), ngrams, slice(3))
+    return LicenseModel(ngrams, weights * scale, bias * scale + shift, by_bigrams, marks)
 
 
 def _draw_examples(

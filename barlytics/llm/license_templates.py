@@ -3,6 +3,8 @@ its predictions against them."""
 
 from __future__ import annotations
 
+import re
+
 # The usual names and SPDX identifiers of each family.
 NAMES = {
     "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0", "AGPLv3"),
@@ -82,6 +84,14 @@ PHRASINGS = (
     "License: {}",
 )
 
+# The formula that ends a copyright line. It claims all rights unless an open licence follows.
+RESERVATIONS = (
+    "All rights reserved.",
+    "Alle Rechte vorbehalten.",
+    "Todos los derechos reservados.",
+    "Tous droits réservés.",
+)
+
 # Standard wording that identifies a family without naming it.
 NOTICES = {
     "Apache": (
@@ -101,10 +111,7 @@ NOTICES = {
     ),
     "MPL": ("If a copy of the MPL was not distributed with this file, You can obtain one",),
     "proprietary": (
-        "All rights reserved.",
-        "Alle Rechte vorbehalten.",
-        "Todos los derechos reservados.",
-        "Tous droits réservés.",
+        *RESERVATIONS,
         "Proprietary and confidential.",
         "No part of this publication may be reproduced without prior written permission.",
         "Unauthorized copying or distribution is strictly prohibited.",
@@ -151,6 +158,14 @@ def templates_by_family() -> dict[str, list[str]]:
     }
 
 
+def marks_by_family() -> dict[str, list[str]]:
+    """The words that set each family apart: its names without their article, and its notices."""
+    return {
+        family: [*(re.sub("^(the|an?) ", "", name) for name in names), *NOTICES.get(family, ())]
+        for family, names in NAMES.items()
+    }
+
+
 def phrased(names: tuple[str, ...]) -> list[str]:
     """Each of these names in each phrasing."""
     return [phrasing.format(name) for name in names for phrasing in PHRASINGS]

@@ -1,7 +1,7 @@
 """Scanning every paragraph of every document for licence notices.
 
-Spark cuts the paragraphs, :mod:`barlytics.llm.license_model` names a family for those that read
-like a notice, and the name stands only if the paragraph also resembles a template of that family.
+Spark cuts the paragraphs, :mod:`barlytics.llm.license_model` names the families of those that read
+like a notice, and a name stands only if the paragraph also resembles a template of that family.
 A document's paragraphs stay in its row, so the scan needs no shuffle.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm import arrays
-from barlytics.llm.documents import whole_text
+from barlytics.llm.documents import in_small_batches, whole_text
 from barlytics.llm.license_model import CLASSES, NONE, UNKNOWN, LicenseModel, train_license_model
 
 MIN_PROBABILITY = 0.5
@@ -37,27 +37,25 @@ def scan_licenses(
     """For each row: ``doc_id``, its ``license``, all its ``families`` and its ``notices``.
 
     A notice has the number of its ``paragraph``, from 0, a ``family``, the classifier's
-    ``probability`` and the ``resemblance`` to the closest template. Its family is ``unknown`` if
-    the classifier says so, or if either figure is too low. ``license`` is the family of the
-    likeliest confirmed notice, else ``unknown`` if there is any notice, else ``none``; ties go to
-    the later name. A null or empty text has no notice. Rows are scanned one for one, whatever their
-    id or length, repeated ones too. An empty table gives an empty result.
+    ``probability`` and the ``resemblance`` to the closest template. A paragraph has one for each
+    family that both figures confirm. It has one of family ``unknown`` if the classifier says so, or
+    if its likeliest family is not confirmed. "All rights reserved" is no notice where an open
+    licence follows in the same or the next paragraph. ``license`` is the family of the likeliest
+    confirmed notice, else ``unknown`` if there is any notice, else ``none``; ties go to the later
+    name. A null or empty text has no notice. Rows are scanned one for one, whatever their id or
+    length, repeated ones too. Other columns are ignored. An empty table gives an empty result.
     """
     model = model or train_license_model()
 
     def predict(paragraphs: pa.Array) -> pa.Array:
-        return _predict(paragraphs, model)
-
-    def confirmed(notice: Column) -> Column:
-        sure = (notice.probability >= min_probability) & (notice.resemblance >= min_resemblance)
-        return notice.withField("family", F.when(sure, notice.family).otherwise(UNKNOWN))
+        return _predict(paragraphs, model, min_probability, min_resemblance)
 
     def precedence(notice: Column) -> Column:
         return F.struct(notice.family != UNKNOWN, notice.probability, notice.family.alias("family"))
 
-    predictions = F.arrow_udf(predict, _PREDICTIONS)(F.split(whole_text(), PARAGRAPH_BREAK))
-    scanned = documents.select(F.col("doc_id").cast("long"), predictions.alias("notices"))
-    scanned = scanned.withColumn("notices", F.transform("notices", confirmed))
+    notices = F.arrow_udf(predict, _PREDICTIONS)(F.split(whole_text(), PARAGRAPH_BREAK))
+    doc_id = F.col("doc_id").cast("long")
+    scanned = in_small_batches(documents).select(doc_id, notices.alias("notices"))
     leading = F.array_max(F.transform("notices", precedence))["family"]
     return scanned.select(
         "doc_id",
@@ -75,26 +73,37 @@ def license_census(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _predict(documents: pa.ListArray, model: LicenseModel) -> pa.ListArray:
-    """For each list of paragraphs, the list of those that read like a notice."""
-    paragraphs = documents.flatten()
-    found = [np.zeros((4, 0))]
-    for part in arrays.slices(paragraphs):
-        rows, classes, chances = model.classify(paragraphs[part])
-        for start in range(0, len(rows), _COMPARED_AT_ONCE):
-            some = slice(start, start + _COMPARED_AT_ONCE)
-            at = part.start + rows[some]
-            resemblance = model.resemblance(paragraphs.take(at), classes[some])
-            found.append(np.stack([at, classes[some], chances[some], resemblance]))
-    rows, classes, chances, resemblance = np.hstack(found)
-
+def _predict(
+    documents: pa.ListArray, model: LicenseModel, min_probability: float, min_resemblance: float
+) -> pa.ListArray:
+    """For each list of paragraphs, the list of its notices."""
+    found = _findings(documents.flatten(), model)
     firsts = arrays.offsets_of(documents.value_lengths().to_numpy())
-    offsets = rows.searchsorted(firsts)
+    rows, names = found["row"], np.array(CLASSES)[found["family"]]
+    owner = firsts.searchsorted(rows, "right") - 1
+
+    sure = (found["probability"] >= min_probability) & (found["resemblance"] >= min_resemblance)
+    # Adding the document's number keeps a last paragraph apart from the next document's first.
+    place = rows + owner
+    grants = place[sure & ~np.isin(names, [UNKNOWN, "proprietary"])]
+    waived = found["reservation"] & (np.isin(place, grants) | np.isin(place + 1, grants))
+    listed = (sure | found["likeliest"]) & ~waived
     fields = {
-        "paragraph": (rows - firsts[arrays.owners(offsets)]).astype(np.int32),
-        "family": pa.array(CLASSES).take(classes.astype(int)),
-        "probability": chances.round(4),
-        "resemblance": resemblance.round(4),
+        "paragraph": (rows - firsts[owner]).astype(np.int32),
+        "family": np.where(sure, names, UNKNOWN),
+        "probability": found["probability"].round(4),
+        "resemblance": found["resemblance"].round(4),
     }
-    notices = pa.record_batch(fields).to_struct_array()
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), notices)
+    notices = pa.record_batch(fields).filter(listed).to_struct_array()
+    return pa.ListArray.from_arrays(rows[listed].searchsorted(firsts).astype(np.int32), notices)
+
+
+def _findings(paragraphs: pa.Array, model: LicenseModel) -> dict[str, np.ndarray]:
+    """What the model finds in the paragraphs that read like a notice."""
+    parts = (part.start + model.screen(paragraphs[part]) for part in arrays.slices(paragraphs))
+    notices = np.concatenate([np.zeros(0, np.int64), *parts])
+    found = []
+    for some in np.array_split(notices, len(notices) // _COMPARED_AT_ONCE + 1):
+        findings = model.classify(paragraphs.take(some))
+        found.append(findings | {"row": some[findings["row"]]})
+    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}

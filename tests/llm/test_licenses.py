@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from barlytics.llm import queries
@@ -36,6 +40,42 @@ def test_new_wordings_get_their_family_and_new_licences_are_unknown(spark, model
     assert dict(zip(UNSEEN, (row.license for row in found))) == UNSEEN
 
 
+SEVERAL = {
+    "Dual licensed under the MIT License and the GNU General Public License": ["GPL", "MIT"],
+    "Licensed under the Apache License, the BSD License or the MIT License.": [
+        "Apache",
+        "BSD",
+        "MIT",
+    ],
+    "Licensed under the GNU GPL, or under a commercial license.": ["GPL", "proprietary"],
+    "Copyright Example Ltd. All rights reserved. Licensed under the Apache License": ["Apache"],
+    "Copyright Example Ltd.\nAll rights reserved.\n\nRedistribution and use in source and binary"
+    " forms, with or without\nmodification, are permitted provided that the following": ["BSD"],
+    "Released under the MIT License.\nOur logo: All rights reserved.": ["MIT", "proprietary"],
+    "Licensed under the GNU Lesser General Public License.": ["LGPL"],
+}
+
+
+def test_each_licence_of_a_paragraph_is_listed_but_no_copyright_formula_before_one(spark, model):
+    found = scan_licenses(documents(spark, enumerate(SEVERAL)), model).collect()
+    assert dict(zip(SEVERAL, (row.families for row in found))) == SEVERAL
+
+
+def test_the_sparse_classifier_matches_a_plain_sum_over_ngrams(model):
+    def ngrams(text: str) -> set[str]:
+        tokens = re.findall(r"[^\W_]+", text.lower())
+        return {" ".join(tokens[at : at + n]) for n in (1, 2, 3) for at in range(len(tokens))}
+
+    def is_notice(text: str) -> bool:
+        columns = {at for ngram in ngrams(text) for at in model.ngrams.find(pa.array([ngram]))[1]}
+        odds = np.exp(sum((model.weights[column] for column in columns), model.bias))
+        return odds[0] / odds.sum() < 0.5
+
+    texts = [*UNSEEN, *SEVERAL, "", prose(50, 1)]
+    expected = [at for at, text in enumerate(texts) if is_notice(text)]
+    assert model.screen(pa.array(texts)).tolist() == expected
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     table = documents(spark, [(1, "This library uses the BSD license.")])
     (notice,) = scan_licenses(table, model, min_resemblance=0.99).first().notices
