@@ -10,6 +10,7 @@ depend on the capacity and not on the number of pieces.
 from __future__ import annotations
 
 import bisect
+import logging
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -22,6 +23,8 @@ SMALL_SHARE = 0.25
 _PIVOTS_PER_SIZE = 40
 _TOLERANCE = 1e-9
 
+log = logging.getLogger(__name__)
+
 
 class Pattern(NamedTuple):
     """So many ``sequences`` that each hold pieces of these ``lengths``."""
@@ -82,7 +85,8 @@ def optimise_configurations(demand: Mapping[int, int], capacity: int) -> list[Pa
     """The whole part of the fewest sequences that meet ``demand``, if fractions were allowed.
 
     This is the simplex method with a knapsack to find each entering configuration. Every step is a
-    valid packing, and rounding down leaves less than one sequence per size unplaced.
+    valid packing, and rounding down leaves less than one sequence per size unplaced. If the steps
+    run out before the optimum is reached, a warning says how far off the packing can be.
     """
     if not demand:
         return []
@@ -104,6 +108,10 @@ def optimise_configurations(demand: Mapping[int, int], capacity: int) -> list[Pa
         inverse[touched] -= np.outer(direction[touched], row)
         uses -= direction * used
         basis[leaving], inverse[leaving], uses[leaving] = entering, row, used
+    else:
+        prices = inverse.sum(axis=0)
+        excess = prices @ _dearest_configuration(sizes, prices, capacity) - 1
+        log.warning("packing stopped optimising, at most %.2f%% above its optimum", 100 * excess)
     return [
         Pattern(int(used), tuple(np.repeat(sizes, configuration).tolist()))
         for configuration, used in zip(basis, uses)

@@ -57,6 +57,33 @@ def test_configurations_find_the_optimum_where_best_fit_alone_does_not():
     assert count_sequences(plan_sequences(counts, 100, small_share=0.2)) == 900
 
 
+def fewest_sequences(lengths: list[int], rooms: tuple[int, ...], capacity: int) -> int:
+    """Tries every place for every piece."""
+    if not lengths:
+        return len(rooms)
+    length, *rest = lengths
+    choices = {
+        tuple(sorted((*rooms[:at], room - length, *rooms[at + 1 :])))
+        for at, room in enumerate((*rooms, capacity))
+        if room >= length
+    }
+    return min(fewest_sequences(rest, choice, capacity) for choice in choices)
+
+
+def test_small_plans_are_at_or_next_to_the_exhaustive_optimum():
+    excess = Counter()
+    for lengths in np.random.default_rng(0).integers(8, 45, (200, 8)).tolist():
+        fewest = fewest_sequences(sorted(lengths, reverse=True), (), 64)
+        excess[count_sequences(plan_sequences(Counter(lengths), 64)) - fewest] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 190
+
+
+def test_running_out_of_steps_is_reported(monkeypatch, caplog):
+    monkeypatch.setattr(packing_plan, "_PIVOTS_PER_SIZE", 0)
+    plan_sequences({60: 10, 40: 10}, 100)
+    assert "at most 50.00% above" in caplog.text
+
+
 def test_a_plan_for_billions_of_pieces_is_small_and_nearly_full():
     lengths = np.random.default_rng(0).lognormal(6.5, 1, 30_000).astype(int) % 2048 + 1
     counts = {length: n * 10**5 for length, n in Counter(lengths.tolist()).items()}
