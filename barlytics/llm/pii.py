@@ -9,6 +9,9 @@ and Batet, "C-sanitized: a privacy model for document redaction and sanitization
 
 It is 0 for a term that is independent of the entity and 1 for a term that implies it. The
 probabilities are shares of all documents of the corpus.
+
+That share alone would condemn every word that happens to stay within the pages of one footer. So a
+term must also carry enough information outright, judged by a lower confidence bound of p(e | t).
 """
 
 from __future__ import annotations
@@ -35,14 +38,21 @@ class DisclosurePolicy:
     """Which terms count as giving an entity away.
 
     A term accompanies an entity in a document if it stands anywhere in its text, the identifier
-    included. With fewer than ``min_documents`` such documents there is no evidence. From a
-    disclosure of ``generalise_from`` the term gives way to its class, and from ``remove_from`` it
-    goes without a trace.
+    included. There is no evidence unless ``min_documents`` such documents have different texts,
+    since a copy repeats every word of its original. From a disclosure of ``generalise_from`` the
+    term gives way to its class, and from ``remove_from`` it goes without a trace.
+
+    Either way the term must give the share ``min_information`` of the bits that single out one
+    document of the corpus. For that, p(e | t) is taken ``doubt`` standard errors low, by Wilson's
+    interval. At the default, no term counts for an entity that is in more documents than the square
+    root of their total: such an address is a site's, not a person's.
     """
 
     generalise_from: float = 0.85
     remove_from: float = 0.97
     min_documents: int = 2
+    min_information: float = 0.5
+    doubt: float = 1.28
 
 
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -51,9 +61,10 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     A span has ``start`` and ``end`` in code points, a ``kind`` and its ``replacement``. Spans are
     ordered by start and may overlap. Terms are touched only in documents that hold the entity they
     disclose, so a document without personal data stays as it is. A null text is an empty one, and
-    has no spans. Repeated rows and rows without an id are each returned and each count in the
-    statistics. An entity that is in every document carries no information, and no term discloses
-    it. An empty table gives an empty result.
+    has no spans. A very long text is searched and edited whole. Repeated rows and rows without an
+    id are each returned and each count in the statistics. An entity that is in every document
+    carries no information, and no term discloses it. Other columns are ignored, whatever their
+    names. An empty table gives an empty result.
     """
     return _sanitised_rows(documents, policy).select("key.doc_id", "spans", "sanitised")
 
@@ -110,9 +121,13 @@ def _recurring_entities(mentions: DataFrame, policy: DisclosurePolicy) -> DataFr
     holders = mentions.select("key", "repeats", "entity").distinct()
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in (0, 1)))
     entities = holders.groupBy("entity").agg(
-        F.sum("repeats").alias("count"), digest.alias("digest")
+        F.sum("repeats").alias("count"), digest.alias("digest"), _attested(policy)
     )
-    return entities.where(F.col("count") >= policy.min_documents)
+    return entities.where("attested")
+
+
+def _attested(policy: DisclosurePolicy) -> Column:
+    return (F.count_distinct("key.text_hash") >= policy.min_documents).alias("attested")
 
 
 def _one_per_set_of_holders(entities: DataFrame) -> DataFrame:
@@ -130,14 +145,18 @@ def _disclosures(
     policy: DisclosurePolicy,
     at_least: float | None = None,
 ) -> DataFrame:
-    """The ``disclosure`` of ``entities`` by the terms of their holders: all, or from ``at_least``.
+    """The ``disclosure`` of ``entities`` by the terms of their holders.
 
-    Reaching ``at_least`` takes ``with_term <= together / prior ** (1 - at_least)``, and
-    ``together`` is at most the entity's ``count``. That gives each entity a ``ceiling``: a term in
-    more documents cannot reveal it, and need not be paired with it.
+    With ``at_least``, only pairs that reach it and carry the policy's information are returned.
+    Reaching it takes ``with_term <= together / prior ** (1 - at_least)``, and ``together`` is at
+    most the entity's ``count``. That gives each entity a ``ceiling``: a term in more documents
+    cannot reveal it, and need not be paired with it.
     """
     total = max(1, texts.count())
     prior = F.col("count") / total
+    telling_chance = prior * total**policy.min_information
+    if at_least is not None:
+        entities = entities.where(telling_chance <= 1)
     ceiling = F.lit(total) if at_least is None else F.ceil(F.col("count") / prior ** (1 - at_least))
     in_reach = F.col("with_term") <= F.col("ceiling")
 
@@ -161,12 +180,21 @@ def _disclosures(
     words = words.where(in_reach).select("key", "term", "with_term")
     pairs = words.join(broadcast_if_small(holders), "key").where(in_reach)
     pairs = pairs.groupBy("entity", "count", "term", "with_term").agg(
-        F.count("*").alias("together")
+        F.count("*").alias("together"), _attested(policy)
     )
-    pairs = pairs.where(F.col("together") >= policy.min_documents)
+    pairs = pairs.where("attested")
     gain = F.log(F.col("together") / F.col("with_term") / prior)
     found = pairs.withColumn("disclosure", F.try_divide(gain, -F.log(prior)))
-    return found if at_least is None else found.where(F.col("disclosure") >= at_least)
+    if at_least is None:
+        return found
+    chance = _lower_bound(F.col("together"), F.col("with_term"), policy.doubt)
+    return found.where((F.col("disclosure") >= at_least) & (chance >= telling_chance))
+
+
+def _lower_bound(hits: Column, trials: Column, errors: float) -> Column:
+    """The lower end of Wilson's interval for the share of hits."""
+    margin = errors * F.sqrt(hits * (1 - hits / trials) + errors**2 / 4)
+    return (hits + errors**2 / 2 - margin) / (trials + errors**2)
 
 
 def _term_risks(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlytics.llm import pii, queries
 from barlytics.session import materialize
@@ -36,6 +37,7 @@ RULES = {
     ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits_of(value)) <= 15),
 }
+ANY_ENTITY = pii.DisclosurePolicy(min_information=0)
 FRAGMENTS = [
     *" -.@+_(é🙂\n\ufeff",
     *["  ", "a", "7", "00", "256", "b.c", "x@y.z", "1.2.3.4", "99999999999", "+1 (555) 010-0000"],
@@ -60,6 +62,12 @@ def replaced(text: str, spans) -> str:
     return result + text[covered:]
 
 
+def least_chance(hits: int, trials: int, errors: float) -> float:
+    """The lowest chance from which the observed share is at most so many standard errors away."""
+    chances = (step / 10_000 for step in range(10_001))
+    return next(p for p in chances if hits / trials - p <= errors * math.sqrt(p * (1 - p) / trials))
+
+
 def test_identifiers_and_their_masks_are_right_in_tangled_and_odd_texts(spark):
     draw = random.Random(0)
     tangled = ["".join(draw.choices(FRAGMENTS, k=14)) for _ in range(600)]
@@ -145,9 +153,12 @@ def test_disclosures_and_spans_match_the_formula_over_whole_texts(spark, as_if_l
     for entity, holders in holding.items():
         prior = len(holders) / len(rows)
         for term, places in having.items():
-            if len(both := holders & places) >= policy.min_documents:
+            both = holders & places
+            if len({rows[place][1] for place in both}) >= policy.min_documents:
                 share = math.log(len(both) / len(places) / prior) / -math.log(prior)
                 expected[entity, term] = share
+                if least_chance(len(both), len(places), policy.doubt) < prior * len(rows) ** 0.5:
+                    continue
                 for doc_id, _ in map(rows.__getitem__, both):
                     risks[doc_id, term] = max(risks[doc_id, term], share)
     spans = {
@@ -180,12 +191,18 @@ def test_copies_of_an_address_list_do_not_pair_each_address_with_each_word(spark
         return kept
 
     monkeypatch.setattr(pii, "materialize", counting)
-    cleaned = pii.sanitise_texts(documents(spark, enumerate([listing] * 2 + others)))
+    cleaned = pii.sanitise_texts(documents(spark, enumerate([listing, f"{listing} ", *others])))
     masked = " ".join([" [EMAIL]"] * 200)
-    assert [row.text for row in sorted(cleaned.collect())] == [masked] * 2 + others
+    assert [row.text for row in sorted(cleaned.collect())] == [masked, f"{masked} ", *others]
     assert max(sizes) <= 2 * len(listing.split())
 
 
+def test_an_exact_copy_is_no_evidence_against_the_words_of_its_original(spark):
+    texts = [CORPUS[0]] * 2 + CORPUS[4:]
+    first, *_ = sorted(pii.sanitise(documents(spark, enumerate(texts))).collect())
+    assert first.sanitised == CORPUS[0].replace("z9@example.org", "[EMAIL]")
+
+
 def test_a_frequent_entity_does_not_pair_each_holder_with_all_its_terms(spark, monkeypatch):
     tickets = [f"case{number // 2} went to desk@example.org" for number in range(300)]
     others = ["it went to the desk at example org"] * 300
@@ -197,7 +214,7 @@ def test_a_frequent_entity_does_not_pair_each_holder_with_all_its_terms(spark, m
         return kept
 
     monkeypatch.setattr(pii, "materialize", counting)
-    cleaned = pii.sanitise_texts(documents(spark, enumerate(tickets + others)))
+    cleaned = pii.sanitise_texts(documents(spark, enumerate(tickets + others)), ANY_ENTITY)
     assert [row.text for row in sorted(cleaned.collect())] == [" went to [EMAIL]"] * 300 + others
     assert max(sizes) <= len(tickets)
 
@@ -205,11 +222,27 @@ def test_a_frequent_entity_does_not_pair_each_holder_with_all_its_terms(spark, m
 def test_a_frequent_term_may_reveal_several_entities(spark, as_if_large):
     cards = [f"{name} a@b.c 10.0.0.1" for name in ["Zorblat", "ZORBLAT", "zorblat"] * 4]
     others = ["a b c 10 0 1"] * 20
-    cleaned = pii.sanitise(documents(spark, enumerate(cards + others))).orderBy("doc_id").collect()
+    table = documents(spark, enumerate(cards + others))
+    cleaned = pii.sanitise(table, ANY_ENTITY).orderBy("doc_id").collect()
     assert [row.sanitised for row in cleaned] == [" [EMAIL] [IP]"] * 12 + others
     assert [len(row.spans) for row in cleaned] == [3] * 12 + [0] * 20
 
 
+@pytest.mark.parametrize("has_footer", ["lang = 'de'", "doc_id % 2 = 0", "doc_id % 70 = 0"])
+def test_a_footer_does_not_erase_the_ordinary_words_of_its_pages(spark, sample_dir, has_footer):
+    table = queries.read_table(spark, sample_dir, "documents")
+    footer = F.when(F.expr(has_footer), "Contact: info@example.org")
+    table = table.withColumn("text", F.concat_ws("\n", "text", footer))
+    pages = pii.sanitise(table).join(table.where(has_footer), "doc_id").collect()
+    terms = sum(span.kind in pii.TERM_KINDS for page in pages for span in page.spans)
+    assert terms <= 0.01 * sum(len(page.text.split()) for page in pages)
+    assert all(page.sanitised.endswith("[EMAIL]") for page in pages)
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert pii.sanitise(documents(spark, [])).collect() == []
+
+
 def test_the_query_lists_and_digests_the_identifiers(spark, sample_dir):
     table = run_sql("SELECT doc_id, text FROM documents", sample_dir).to_pydict()
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
