@@ -17,6 +17,8 @@ from barlytics.llm import arrays
 
 TRIGRAM_SLOTS = 1 << 18
 PROFILE_BUCKETS = 64
+# Word pairs echo only within stretches of this length, or any long text would seem repetitive.
+ECHO_WORDS = 256
 # Names and rare words give good text some unfamiliar trigrams too. Only the excess counts.
 UNFAMILIAR_ALLOWANCE = 0.1
 
@@ -65,8 +67,9 @@ def _surface(texts: pa.Array) -> np.ndarray:
     words = arrays.Words.of(texts)
     counts, owner = np.diff(words.offsets), arrays.owners(words.offsets)
     hashes, has_next = words.hashes(), owner[:-1] == owner[1:]
-    pairs = arrays.extend_hash(hashes[:-1], hashes[1:]) >> np.uint64(24)
-    pairs = np.sort((owner[1:] << 40 | pairs.astype(np.int64))[has_next])
+    stretch = (np.arange(len(owner)) - words.offsets[owner]) // ECHO_WORDS
+    pairs = arrays.extend_hash((hashes + stretch.astype(np.uint64))[:-1], hashes[1:])
+    pairs = np.sort((owner[1:] << 40 | (pairs >> np.uint64(24)).astype(np.int64))[has_next])
     hits = (
         owner[_IS_SYMBOL[data[words.starts + words.lengths - 1]]],
         owner[1:][has_next & (hashes[:-1] == hashes[1:])],

@@ -65,7 +65,9 @@ def test_gibberish_with_the_surface_of_prose_is_rejected(spark, fitted):
     assert max(row[0] for row in scores.collect()) < 0.3
 
 
-@pytest.mark.parametrize("text", ["Él dijo: NO, no no* 42!\nno no " + "x" * 30, "ab", prose(50, 1)])
+@pytest.mark.parametrize(
+    "text", ["Él dijo: NO, no no* 42!\nno no " + "x" * 30, "ab", prose(600, 1)], ids=len
+)
 def test_features_match_plain_python(text):
     data, tokens = text.encode(), text.encode().lower().split()
     marks = ".,;:'\"()-?"
@@ -75,7 +77,7 @@ def test_features_match_plain_python(text):
     of_words = (
         sum(chr(word[-1]) in symbols for word in tokens),
         sum(first == second for first, second in pairs),
-        len(pairs) - len(set(pairs)),
+        len(pairs) - len({(at // 256, pair) for at, pair in enumerate(pairs)}),
         sum(len(word) <= 3 for word in tokens),
         sum(len(word) > 24 for word in tokens),
     )
