@@ -35,7 +35,7 @@ from barlytics.llm.overlap_bounds import tiles_to_visit
 from barlytics.operators.components import connected_components
 from barlytics.operators.joins import broadcast_if_small
 from barlytics.operators.partitioning import bucket_of, each_bucket
-from barlytics.session import materialize
+from barlytics.session import materialize, new_work_folder, write_pass
 
 TILE_TEXTS = 128
 
@@ -187,8 +187,9 @@ def _unsettled(postings: DataFrame, seats: DataFrame, roots: DataFrame) -> DataF
 
 def _link_across_tiles(unsettled: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """``roots`` after the strays have met the tiles that may hold a partner for them."""
-    unsettled = materialize(unsettled)
-    visits = materialize(tiles_to_visit(unsettled, similarity))
+    folder = new_work_folder(roots.sparkSession, "strays")
+    unsettled = write_pass(unsettled, f"{folder}/texts")
+    visits = write_pass(tiles_to_visit(unsettled, similarity), f"{folder}/visits")
     if visits.isEmpty():
         return roots
     visitors = visits.join(unsettled.drop("home"), "node")
