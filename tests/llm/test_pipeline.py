@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, words
+from tests.llm.corpus import bag, documents, prose, words
 
 DOCUMENTS = pa.schema(
     {
@@ -61,3 +64,47 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, monkeypatch)
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path, monkeypatch):
     written = run_on(spark, tmp_path, monkeypatch, rows=[], trusted=[])
     assert [table.num_rows for table in written.values()] == [0] * 5
+
+
+LONG = prose(60_000, 7)
+ODD_ROWS = [
+    (1, None),
+    (2, ""),
+    (3, LONG),
+    (4, f"{LONG} Write to someone@example.org"),
+    *[(5, prose(150, 5))] * 2,
+    (None, prose(150, 6)),
+]
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        ("exact_dedup", [*ODD_ROWS[1:5], ODD_ROWS[6]]),
+        ("near_dedup", [*ODD_ROWS[:3], *ODD_ROWS[5:]]),
+        ("pii", [*ODD_ROWS[:3], (4, f"{LONG} Write to [EMAIL]"), *ODD_ROWS[4:]]),
+    ],
+    ids=["exact_dedup", "near_dedup", "pii"],
+)
+def test_a_cleaning_stage_takes_odd_rows_on_its_own(spark, stage, expected):
+    table = documents(spark, ODD_ROWS)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, table, "")
+    assert result.columns[: len(table.columns)] == table.columns
+    assert bag(result, "doc_id", "text") == Counter(expected)
+
+
+def test_the_quality_stage_takes_odd_rows_on_its_own(spark, tmp_path):
+    good = [(n, prose(150 + n, n)) for n in range(100, 200)]
+    labels = [{"doc_id": doc_id, "quality": 1} for doc_id, _ in good]
+    pq.write_table(pa.Table.from_pylist(labels, LABELS), tmp_path / "labels.parquet")
+    table = documents(spark, ODD_ROWS + good)
+    result = corpus_pipeline.filter_by_quality(spark, table, str(tmp_path))
+    assert result.columns == table.columns
+    assert bag(result, "doc_id", "text") == Counter(ODD_ROWS[2:] + good)
+
+
+def test_the_packing_stage_takes_odd_rows_on_its_own(spark):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), "").collect()
+    counts = Counter(piece.doc_id for piece in pieces)
+    assert [piece.length for piece in pieces if piece.doc_id in (1, 2)] == [1, 1]
+    assert counts[5] == 2 and counts[None] == 1 and counts[3] > 60_000 / 2_048
