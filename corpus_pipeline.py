@@ -24,27 +24,45 @@ from barlytics.session import build_session, new_work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts."""
+    """Drop what the quality classifier rejects, which includes null and empty texts.
+
+    A very long text is judged whole, and repeated rows all stay or all go.
+    """
     return keep_good_documents(docs, trusted_documents(spark, sf_dir), GOOD_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each text, keep the one row with the largest id."""
+    """Of each text, keep the one row with the largest id.
+
+    Null and empty texts are one text. Very long texts are compared whole, and of repeated rows one
+    stays.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80 percent of their five-word shingles, keep the smallest id."""
+    """Of each group linked by 80 percent of their five-word shingles, keep the smallest id.
+
+    Null and empty texts are linked to nothing and all stay. Very long texts are compared whole, and
+    of repeated rows with words one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that disclose them. ``n_chars`` follows the new text."""
+    """Mask identifiers and the terms that disclose them. ``n_chars`` follows the new text.
+
+    Every row stays, repeated ones too. A null text stays null, and a very long one is edited whole.
+    """
     return sanitise_texts(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and give each piece its place in a sequence of 2,048 tokens."""
+    """Tokenize the texts and give each piece its place in a sequence of 2,048 tokens.
+
+    A null or empty text is just the end token, and a very long one is cut into pieces. Repeated
+    rows are each packed.
+    """
     return packing_manifest(docs)
 
 
