@@ -151,6 +151,17 @@ class BarStore(SnapshotStore):
         standing = rows.where(~F.col("_replaced") & (F.col("_turn") != _WITHDRAWN))
         return standing.select(stored.columns), count
 
+    def buckets_of(self, products: DataFrame) -> DataFrame:
+        """All bars of the products in a one-column table, and some more of other products.
+
+        Of the history, only the one file that each product lies in is opened.
+        """
+        base, *pending = self._live_versions()
+        history = self._scan([base.path])
+        paths = [f"{base.path}/{name}" for name in buckets.files_holding(history, products)]
+        rows = self._scan(paths) if paths else history.limit(0)
+        return self._overlay(rows, self._changes(pending)) if pending else rows
+
     def rivals_of(self, batch: DataFrame) -> DataFrame:
         """The stored bars that ``batch`` could replace, and some more of the same contracts."""
         return self.bars_since(batch.groupBy("symbol").agg(F.min("trade_date").alias("since")))
@@ -218,10 +229,19 @@ def scan_bars(
     """Read the nine bar columns from a `BarStore`, or from plain Parquet in either set of names.
 
     ``products`` and ``symbols`` each narrow the scan. A collection becomes a filter that reaches
-    the files; a one-column DataFrame, which may be of any size, becomes a semi-join.
+    the files; a one-column DataFrame, which may be of any size, becomes a semi-join. Either way, a
+    store opens only the files of the chosen products.
     """
     store = BarStore(spark, path)
-    bars = store.bars() if store.exists() else _read_plain_bars(spark, path)
+    if not store.exists():
+        bars = _read_plain_bars(spark, path)
+    elif products is None:
+        bars = store.bars()
+    elif isinstance(products, DataFrame):
+        bars = store.buckets_of(products)
+    else:
+        names = F.explode(F.lit(list(products)).cast("array<string>"))
+        bars = store.buckets_of(spark.range(1).select(names))
     bars = filter_date_range(conform(bars, BARS, path), start, end)
     for column, wanted in (("product", products), ("symbol", symbols)):
         if isinstance(wanted, DataFrame):

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from barlytics.sources import files
 
@@ -44,6 +45,18 @@ def count_buckets(rows: DataFrame) -> int:
     return power_of_two_from(max(int(name[1]) for name in found) + 1)
 
 
+def files_holding(rows: DataFrame, keys: DataFrame) -> list[str]:
+    """The names of those files of ``rows`` in which the values of a one-column table would lie.
+
+    There may be any number of keys; only the numbers of their buckets are collected.
+    """
+    names, count = [path.rpartition("/")[2] for path in rows.inputFiles()], count_buckets(rows)
+    if not count:
+        return names
+    wanted = {row[0] for row in keys.select(F.pmod(F.hash(keys[0]), count)).distinct().collect()}
+    return [name for name in names if int(_BUCKET_FILE.search(name)[1]) in wanted]
+
+
 def read_buckets(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
     """Read a folder so that Spark knows it to be partitioned by ``key``."""
     location = re.sub(r"(['\\])", r"\\\1", files.qualified(spark, path))
