@@ -43,6 +43,11 @@ def scan_bounds(starts: DataFrame) -> tuple[Column, Column]:
     return named if len(earliest) <= MAX_NAMED_SYMBOLS else F.lit(True), first_date
 
 
+def earliest_date(rows: DataFrame, column: str) -> Column:
+    """The least date of a column as a constant, which a scan can skip by. Null if there is none."""
+    return F.date_from_unix_date(F.lit(rows.select(F.unix_date(F.min(column))).first()[0]))
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         content = F.col(field.name)

@@ -36,6 +36,15 @@ def count(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getFileCount()
 
 
+def last_modified(spark: SparkSession, location: str) -> int:
+    """When the newest file under ``location`` was written, in epoch milliseconds."""
+    file_system, path = _locate(spark, location)
+    listing, newest = file_system.listFiles(path, True), 0
+    while listing.hasNext():
+        newest = max(newest, listing.next().getModificationTime())
+    return newest
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` in full, with its file system."""
     file_system, path = _locate(spark, location)

@@ -58,11 +58,12 @@ class LiveBias(TableStream):
         return self.board.read()
 
     def _store_state(self) -> str:
-        """Plain Parquet has no versions, so there a change shows only in the size."""
+        """Plain Parquet has no versions, so there a change shows in its size or its files' age."""
         if version := self.store.latest():
             return f"store-{version.number}"
         paths = files.glob(self.spark, self.store.root)
-        return f"bytes-{sum(files.size(self.spark, path) for path in paths)}"
+        changed = max((files.last_modified(self.spark, path) for path in paths), default=0)
+        return f"bytes-{sum(files.size(self.spark, path) for path in paths)}-at-{changed}"
 
     def _shown_averages(self, days: DataFrame) -> DataFrame:
         shown = self.board.read().withColumn("day", market_date("traded_at"))

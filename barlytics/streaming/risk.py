@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barlytics.functions.series import BY_BOOK
 from barlytics.operators.accounting import ledger
 from barlytics.operators.accounts import clean_curves, drawdown_status
-from barlytics.operators.joins import broadcast_if_small
+from barlytics.operators.joins import broadcast_if_small, earliest_date
 from barlytics.operators.trades import trade_outcomes, with_book_settings
+from barlytics.session import materialize
 from barlytics.streaming.base import TableStream, cached
 
 
@@ -51,40 +52,53 @@ class LiquidationAlerts(TableStream):
     """One alert per liquidated trade.
 
     Trades do not depend on each other, so a book is accounted again only from the last trade
-    that began before its earliest new row. A late row can split a trade or change its fills, and
-    an alert that no longer holds is then withdrawn.
+    that began before its earliest new row. One row per book says where its latest trade began, so
+    rows that arrive in order cost the same however long the past is. Older trades are read only for
+    a book with a late row. Such a row can split a trade or change its fills, and an alert that no
+    longer holds is then withdrawn.
     """
 
     def __init__(self, books: DataFrame, folder: str) -> None:
         super().__init__(books.sparkSession, folder)
         self.books = books
-        self.positions = self._table("positions", ["book_id", "trade_date"])
-        self.trades = self._table("trade_alerts", ["book_id", "start_time"])
+        self.positions = self._table("positions", ["book_id", "trade_date"], "trade_date")
+        self.trades = self._table("trade_alerts", ["book_id", "start_time"], "start_time")
+        self.latest = self._table("latest_trades", ["book_id"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.positions.upsert(batch)
-        with cached(self._restart_dates(batch)) as restarts:
-            affected = _from_restart(self.positions.read(), "trade_date", restarts)
-            outcomes = trade_outcomes(ledger(with_book_settings(affected, self.books), BY_BOOK))
+        restarts = materialize(self._restart_dates(batch))
+        affected = _from_restart(self.positions.read(), "trade_date", restarts)
+        with cached(ledger(with_book_settings(affected, self.books), BY_BOOK)) as accounted:
             outdated = None
             if self.trades.exists():
                 outdated = _from_restart(self.trades.read(), "start_time", restarts)
-            self.trades.upsert(outcomes, replacing=outdated)
+            self.trades.upsert(trade_outcomes(accounted), replacing=outdated)
+            # A flat day settles everything before it, just as the start of a trade does.
+            settled = F.max(F.coalesce("start_time", "trade_date")).alias("settled")
+            self.latest.upsert(accounted.groupBy("book_id").agg(settled))
 
     def result(self) -> DataFrame:
         return self.trades.read().dropna(subset="alert_date")
 
     def _restart_dates(self, batch: DataFrame) -> DataFrame:
         first_dates = batch.groupBy("book_id").agg(F.min("trade_date").alias("since"))
-        if not self.trades.exists():
+        if not self.latest.exists():
             return first_dates
         start, since = F.col("start_time"), F.col("since")
-        restart = F.coalesce(F.max(F.when(start < since, start)), F.min(since))
-        with_trades = first_dates.join(self.trades.read(), "book_id", "left")
-        return with_trades.groupBy("book_id").agg(restart.alias("since"))
+        books = materialize(first_dates.join(self.latest.read(), "book_id", "left"))
+        is_late = (since <= F.col("settled")).eqNullSafe(True)
+        punctual = books.where(~is_late).select("book_id", F.least("settled", since).alias("since"))
+        late = books.where(is_late)
+        if late.isEmpty():
+            return punctual
+        earlier = self.trades.read().join(broadcast_if_small(late), "book_id").where(start < since)
+        options = late.unionByName(earlier.select("book_id", start), allowMissingColumns=True)
+        restart = F.coalesce(F.max(start), F.min(since)).alias("since")
+        return punctual.union(options.groupBy("book_id").agg(restart))
 
 
 def _from_restart(rows: DataFrame, time: str, restarts: DataFrame) -> DataFrame:
-    """Each book's rows from its restart date on. The overall bound lets the scan skip old files."""
-    recent = rows.where(F.col(time) >= restarts.select(F.min("since")).scalar())
+    """Each book's rows from its restart date on. The overall bound lets the scan skip old pages."""
+    recent = rows.where(F.col(time) >= earliest_date(restarts, "since"))
     return recent.join(restarts, "book_id").where(F.col(time) >= F.col("since")).drop("since")
