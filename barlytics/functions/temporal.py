@@ -27,7 +27,12 @@ _EXPORT_DATE = r"\A([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})\z"
 
 def utc_from_nanos(nanos: Column | str) -> Column:
     """Epoch nanoseconds as a zoneless UTC timestamp, rounded down to the microsecond."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * floor_div(nanos, 1000)
+    return utc_from_micros(floor_div(nanos, 1000))
+
+
+def utc_from_micros(micros: Column | str) -> Column:
+    """Epoch microseconds as a zoneless UTC timestamp."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 
 def epoch_micros(utc: Column | str) -> Column:
@@ -35,6 +40,11 @@ def epoch_micros(utc: Column | str) -> Column:
     return F.call_function("div", as_column(utc) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
+def event_time(utc: Column | str) -> Column:
+    """A zoneless UTC timestamp as an instant, the only type that a watermark can follow."""
+    return F.timestamp_micros(epoch_micros(utc))
+
+
 def market_time(utc: Column | str, offset_hours: int = MARKET_OFFSET_HOURS) -> Column:
     """The market's wall-clock time at a zoneless UTC timestamp."""
     return as_column(utc) + seconds(offset_hours * 3600)

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.temporal import epoch_micros
 from barlytics.jobs import store as store_jobs
+from barlytics.operators.stops import trade_spans
 from barlytics.queries.feed import flat_catalog
 from barlytics.queries.store import seeded_store
 from barlytics.session import new_work_folder
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.schemas import BAR_COLUMNS
+from barlytics.streaming.archive import TickArchive
+from barlytics.streaming.cross_check import RangeBreaches
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
 from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
+from barlytics.streaming.stops import TrailingStops
 from barlytics.streaming.ticks import FeedHealth, MinuteBars, TradingSessions
 
 
@@ -91,3 +95,25 @@ def stream_drawdown_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's current and worst drawdown, and when it first lost a tenth."""
     stream = DrawdownMonitor(spark, new_work_folder(spark, "drawdown-monitor"))
     return stream.catch_up(Dataset(spark, data_dir).stream("account_equity"))
+
+
+def stream_trailing_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trade, the tick at which it had given back 2 percent, or else its last tick."""
+    data = Dataset(spark, data_dir)
+    trades = trade_spans(data.read("book_positions"), data.read("trading_books"))
+    stream = TrailingStops(trades, new_work_folder(spark, "trailing-stops"))
+    return stream.catch_up(data.stream("trade_ticks"))
+
+
+def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick once with its verdict, as read back from the archive and the quarantine."""
+    data = Dataset(spark, data_dir)
+    stream = TickArchive(data.bars(), new_work_folder(spark, "tick-archive"))
+    return stream.catch_up(data.stream("trade_ticks"))
+
+
+def stream_range_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows whose low or high the ticks contradict, from joining the two streams."""
+    data = Dataset(spark, data_dir)
+    stream = RangeBreaches(data.stream("feed_bars"), new_work_folder(spark, "range-breaches"))
+    return stream.catch_up(data.stream("trade_ticks"))

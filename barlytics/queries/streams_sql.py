@@ -1,8 +1,9 @@
 """DuckDB statements of what each stream must end with, computed over all its input at once."""
 
 from barlytics.queries.accounts_sql import ACCOUNT_DRAWDOWNS
-from barlytics.queries.books_sql import FULL_LEDGER
-from barlytics.queries.shared_sql import BAR_COLUMNS, STORED_BARS, averaged
+from barlytics.queries.books_sql import FULL_LEDGER, TRADE_BLOTTER
+from barlytics.queries.feed_sql import DATED_FEED_ROWS
+from barlytics.queries.shared_sql import BAR_COLUMNS, STORED_BARS, averaged, cleaned
 from barlytics.queries.signals_sql import crossover
 from barlytics.queries.store_sql import (
     CATALOGUED_FEED_ROWS,
@@ -93,3 +94,40 @@ SELECT account_id, count(*) OVER account AS days, trade_date AS last_date, equit
        min(trade_date) FILTER (round(drawdown, 9) <= -0.1) OVER account AS breach_date
 FROM ({ACCOUNT_DRAWDOWNS})
 WINDOW account AS (PARTITION BY account_id) QUALIFY trade_date = max(trade_date) OVER account"""
+
+_WATCHED_TICKS = f"""
+SELECT book_id, start_time, symbol, side, tick_id, traded_at, price,
+       side * max(side * price) OVER (PARTITION BY book_id, start_time ORDER BY traded_at, tick_id)
+           AS best_price
+FROM ({TRADE_BLOTTER}) JOIN trading_books USING (book_id) JOIN ({CLEAN_TICKS}) USING (symbol)
+WHERE local_time::DATE BETWEEN start_time AND end_time"""
+
+TRAILING_STOPS = f"""
+SELECT book_id, start_time, symbol, side, stopped, tick_id, traded_at, price, best_price
+FROM (SELECT *, round(side * (1 - price / best_price), 9) >= 0.02 AS stopped,
+             row_number() OVER (ORDER BY traded_at, tick_id) AS place
+      FROM ({_WATCHED_TICKS}))
+QUALIFY row_number() OVER (PARTITION BY book_id, start_time
+                           ORDER BY stopped DESC, if(stopped, place, -place)) = 1"""
+
+JUDGED_TICKS = f"""
+SELECT tick_id, tick.symbol, tick.trade_date, traded_at, received_at, price, tick.volume,
+       bar.close AS last_close,
+       CASE WHEN tick.symbol IS NULL THEN 'no_symbol'
+            WHEN traded_at IS NULL THEN 'no_time'
+            WHEN coalesce(price, 0) <= 0 THEN 'bad_price'
+            WHEN coalesce(tick.volume, 0) <= 0 THEN 'bad_volume'
+            WHEN price > 2 * bar.close OR price < bar.close / 2 THEN 'misprint'
+            ELSE 'ok' END AS verdict
+FROM (SELECT DISTINCT *, (traded_at + INTERVAL 8 HOUR)::DATE AS trade_date
+      FROM ({cleaned("trade_ticks", "price", "volume")})) tick
+ASOF LEFT JOIN (FROM ({STORED_BARS}) WHERE close > 0) bar
+    ON tick.symbol = bar.symbol AND tick.trade_date > bar.trade_date"""
+
+RANGE_BREACHES = f"""
+SELECT feed_seq, symbol, trade_date, low, high, min(price) FILTER (price < low) AS below,
+       max(price) FILTER (price > high) AS above,
+       date_trunc('minute', min(traded_at)) AS first_minute
+FROM ({DATED_FEED_ROWS}) JOIN ({CLEAN_TICKS}) tick USING (symbol)
+WHERE tick.local_time::DATE = trade_date AND (price < low OR price > high)
+GROUP BY feed_seq, symbol, trade_date, low, high"""

@@ -17,13 +17,18 @@ SHARED_MOUNT_SETTING = "spark.barlytics.sharedMount"
 _ONE_MACHINE = r"local(-cluster)?(\[.*\])?|spark://(localhost|127\.0\.0\.1):\d+"
 
 # Results never depend on these. Adaptive execution splits the hot keys of joins that are too
-# large to broadcast, and the cleaner drops materialized rows once nothing refers to them.
+# large to broadcast, the cleaner drops materialized rows once nothing refers to them, and the state
+# of streams is kept on disk rather than on the heap.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -1,5 +1,7 @@
 """Streams that keep a written table current.
 
-No row is ever dropped for being late, so no watermark could bound Spark's state store. Whatever
-grows with time is therefore kept in Parquet, and a batch rewrites only the rows that it affects.
+No row is dropped for being late, unless a stream is given a ``max_lateness``. Results that grow
+with time are kept in Parquet, and a batch rewrites only the rows that it affects. Spark's state
+store holds what later rows are matched against, and a watermark evicts it where lateness is
+bounded.
 """

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barlytics.operators.stops import trade_spans
 from barlytics.queries import streams_sql
 from barlytics.queries.feed import flat_catalog
 from barlytics.sources import schemas
@@ -15,11 +18,15 @@ from barlytics.sources.bar_store import BarStore
 from barlytics.sources.dataset import TABLES, Dataset
 from barlytics.sources.parquet import stream_parquet
 from barlytics.streaming import base
+from barlytics.streaming.archive import TickArchive
+from barlytics.streaming.cross_check import RangeBreaches
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
 from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
+from barlytics.streaming.stops import TrailingStops
 from barlytics.streaming.ticks import FeedHealth, MinuteBars, TradingSessions
 from tests.comparison import assert_same_rows, run_sql
+from tests.event_log import rows_read_by
 from tests.odd_tables import MONEY
 from tests.rows import arrow_table, bar_rows, bars_of, frame, nanos, records
 
@@ -33,6 +40,9 @@ STREAMS = {
     LiveBias: ("trade_ticks", streams_sql.LIVE_BIAS),
     LiquidationAlerts: ("book_positions", streams_sql.LIQUIDATION_ALERTS),
     DrawdownMonitor: ("account_equity", streams_sql.DRAWDOWN_STATUS),
+    TrailingStops: ("trade_ticks", streams_sql.TRAILING_STOPS),
+    TickArchive: ("trade_ticks", streams_sql.JUDGED_TICKS),
+    RangeBreaches: ("trade_ticks", streams_sql.RANGE_BREACHES),
 }
 EVENT_ORDER = {"feed_bars": "feed_seq", "trade_ticks": "traded_at"}
 
@@ -47,6 +57,12 @@ def open_stream(kind, data, folder):
         return kind(data.spark, data.path("daily_bars"), folder)
     if kind is LiquidationAlerts:
         return kind(data.read("trading_books"), folder)
+    if kind is TrailingStops:
+        return kind(trade_spans(data.read("book_positions"), data.read("trading_books")), folder)
+    if kind is TickArchive:
+        return kind(data.bars(), folder)
+    if kind is RangeBreaches:
+        return kind(data.stream("feed_bars"), folder)
     return kind(data.spark, folder)
 
 
@@ -130,6 +146,19 @@ def test_a_running_board_follows_a_refresh_of_the_store(spark, tmp_path):
     assert dict(stream.result().select("symbol", "ma").collect()) == {"A": 150, "B": None}
 
 
+def test_the_board_notices_plain_bars_that_changed_but_kept_their_size(spark, tmp_path):
+    path, landed = tmp_path / "bars.parquet", tmp_path / "landed"
+    stream, sizes = LiveBias(spark, str(path), f"{tmp_path}/stream", length=2), set()
+    for number, close in enumerate([100, 300], start=1):
+        pq.write_table(arrow_table(bar_rows([close] * 2), schemas.BARS), path, compression="none")
+        os.utime(path, (number, number))
+        sizes.add(path.stat().st_size)
+        land_tick(landed, str(number), number)
+        board = stream.catch_up(stream_parquet(spark, str(landed), schemas.TICKS))
+        assert board.first().ma == close
+    assert len(sizes) == 1
+
+
 def test_a_late_tick_joins_two_sessions(spark, tmp_path):
     def ticks(*minutes):
         times = {n: datetime(2025, 3, 18, 15) + timedelta(minutes=n) for n in minutes}
@@ -172,3 +201,22 @@ def test_a_late_position_withdraws_an_alert(spark, tmp_path):
     assert stream.result().first().cause == "margin"
     stream.apply_batch(frame(spark, [flat | {"position_side": 0}], schemas.POSITIONS), 1)
     assert stream.result().count() == 0
+
+
+def test_a_batch_of_positions_reads_no_more_after_tenfold_as_many_trades(spark, tmp_path):
+    books = [MONEY | {"book_id": number, "invest_ratio": 0.5} for number in range(4)]
+    rows_read = []
+    for days in (1_000, 10_000):
+        rows = [
+            bar | {"book_id": book["book_id"], "position_side": (-1) ** (number // 2)}
+            for number, bar in enumerate(bar_rows([100] * (days + 1) + [50]))
+            for book in books
+        ]
+        past = frame(spark, rows[:-4], schemas.POSITIONS).coalesce(1)
+        new = frame(spark, rows[-4:], schemas.POSITIONS)
+        stream = LiquidationAlerts(frame(spark, books, schemas.BOOKS), f"{tmp_path}/{days}")
+        stream.apply_batch(past, 0)
+        log = tmp_path / f"log-{days}"
+        rows_read.append(rows_read_by(partial(stream.apply_batch, new, 1), spark, log))
+        assert stream.result().count() == len(books)
+    assert rows_read[1] <= 1.2 * rows_read[0]
