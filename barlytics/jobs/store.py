@@ -115,10 +115,12 @@ def snapshot_bars(bars: DataFrame, snapshots: str) -> DataFrame:
 
 def restore_snapshot(store: BarStore, snapshots: str, number: int | None = None) -> DataFrame:
     """Make a snapshot, by default the latest, the store's content again. The snapshot stays."""
-    copies = SnapshotStore(store.spark, snapshots)
-    if number is not None and number not in {version.number for version in copies.versions()}:
-        raise LookupError(f"{snapshots} has no finished snapshot {number}")
-    return store.publish(copies.read(as_of=number))
+    return store.publish(_read_snapshot(store, snapshots, number))
+
+
+def preview_restore(store: BarStore, snapshots: str, number: int | None = None) -> DataFrame:
+    """The `bar_differences` that `restore_snapshot` would make. Nothing is written."""
+    return merge.bar_differences(store.read(), _read_snapshot(store, snapshots, number))
 
 
 def load_initial_store(feed: DataFrame, catalog: DataFrame, store: BarStore) -> LoadReport:
@@ -141,10 +143,15 @@ def merge_imports(
 ) -> DataFrame:
     """Back-fill the store from export lines, and return it with ``import_seq`` on their bars.
 
-    Lines without a symbol or a readable date go to ``quarantine``. Of several lines for one bar
-    the last wins. ``history`` is what to start from if the store has no version yet.
+    Lines without a symbol or a readable date go to ``quarantine``, and so do those that
+    `read_exports` left ``unparsed``. Of several lines for one bar the last wins. ``history`` is
+    what to start from if the store has no version yet.
     """
-    reason = F.when(F.isnull("symbol"), "no_symbol").when(F.isnull("trade_date"), "bad_date")
+    reason = (
+        F.when(F.isnotnull("unparsed") if "unparsed" in lines.columns else F.lit(False), "unparsed")
+        .when(F.isnull("symbol"), "no_symbol")
+        .when(F.isnull("trade_date"), "bad_date")
+    )
     checked = merge.coerce_trade_date(lines).withColumn("reason", reason)
     publish(checked.dropna(subset="reason").select(*lines.columns, "reason"), quarantine)
 
@@ -153,6 +160,13 @@ def merge_imports(
     return _republish(store, _current_bars(store, history), batch)
 
 
+def _read_snapshot(store: BarStore, snapshots: str, number: int | None) -> DataFrame:
+    copies = SnapshotStore(store.spark, snapshots)
+    if number is not None and number not in {version.number for version in copies.versions()}:
+        raise LookupError(f"{snapshots} has no finished snapshot {number}")
+    return copies.read(as_of=number)
+
+
 def _refresh_batch(feed: DataFrame, catalog: DataFrame, bars_per_symbol: int) -> DataFrame:
     return written_by("refresh", stage_batch(feed, catalog, bars_per_symbol, keep=["feed_seq"]))
 

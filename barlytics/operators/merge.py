@@ -100,6 +100,21 @@ def change_log(batch: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def bar_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The whole bars that one table has more often than the other, as "removed" or "added".
+
+    A changed bar is both. Nulls count as equal, and a surplus of several copies is as many rows.
+    These are the rows of ``exceptAll`` in both directions, for the price of one shuffle.
+    """
+    lost = before.select(*BAR_COLUMNS, F.lit(-1).alias("copies"))
+    gained = after.select(*BAR_COLUMNS, F.lit(1).alias("copies"))
+    surplus = F.col("surplus")
+    change = F.when(surplus > 0, "added").otherwise("removed")
+    changes = F.explode(F.array_repeat(change, F.abs(surplus).cast("int"))).alias("change")
+    balance = lost.union(gained).groupBy(*BAR_COLUMNS).agg(F.sum("copies").alias("surplus"))
+    return balance.select(changes, *BAR_COLUMNS)
+
+
 def since_first_date(batch: DataFrame) -> Column:
     """Whether a bar is no older than the batch's oldest. The bound reaches the Parquet scan."""
     return F.col("trade_date") >= batch.select(F.min("trade_date")).scalar()

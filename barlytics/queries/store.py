@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.jobs import store as store_jobs
+from barlytics.jobs.repair import repair_store
 from barlytics.jobs.replay import DownloadJournal, replay_downloads
 from barlytics.jobs.store import StoreFolders
 from barlytics.jobs.upkeep import keep_latest_states
 from barlytics.operators import feed as feed_ops
-from barlytics.operators import merge, quality, resample, rolls, sketches
+from barlytics.operators import merge, quality, resample, rolls, sketches, turnover
 from barlytics.plans.refresh import refresh_bars, stage_batch
 from barlytics.queries.feed import feed_and_catalog
 from barlytics.session import materialize, new_work_folder
 from barlytics.settings import DEFAULT_SETTINGS, REFRESH_BARS
 from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.dataset import Dataset
+from barlytics.sources.exports import read_exports, write_exports
 from barlytics.sources.schemas import BAR_COLUMNS
 from barlytics.sources.versioned import publish
 
@@ -136,6 +138,37 @@ def merge_imported_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.sort_bars(merged.select(*BAR_COLUMNS, "origin").fillna({"origin": "store"}))
 
 
+def repair_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed store, its faulty and missing bars mended from other downloads and exports."""
+    data, out = Dataset(spark, data_dir), new_work_folder(spark, "repair")
+    feed, catalog = feed_and_catalog(data)
+    store = BarStore(spark, f"{out}/store")
+    store.publish(refresh_bars(data.bars(), feed, catalog))
+    return repair_store(store, feed, data.read("imported_bars"), out)
+
+
+def restore_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that rolling a refresh back would remove from the store, and those it would add."""
+    data = Dataset(spark, data_dir)
+    folders = StoreFolders.under(new_work_folder(spark, "preview"))
+    store_jobs.refresh_store(*feed_and_catalog(data), folders, history=data.bars())
+    return store_jobs.preview_restore(BarStore(spark, folders.store), folders.snapshots)
+
+
+def csv_export_and_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new store, loaded from the CSV files to which all stored bars were exported."""
+    out = new_work_folder(spark, "exports")
+    write_exports(Dataset(spark, data_dir).bars(), f"{out}/csv")
+    lines = read_exports(spark, f"{out}/csv", multi_line=True)
+    loaded = store_jobs.merge_imports(lines, BarStore(spark, f"{out}/store"), f"{out}/quarantine")
+    return loaded.select(*BAR_COLUMNS)
+
+
+def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, turnover and share per product, exchange and market, by month, year and overall."""
+    return turnover.turnover_rollup(Dataset(spark, data_dir).bars())
+
+
 def new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bars of contracts that the store has never held."""
     data = Dataset(spark, data_dir)

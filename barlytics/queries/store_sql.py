@@ -1,6 +1,11 @@
 """DuckDB statements of the store queries."""
 
-from barlytics.queries.feed_sql import CATALOG_NAMES, DATED_FEED_ROWS, LAST_IMPORT_LINES
+from barlytics.queries.feed_sql import (
+    CATALOG_NAMES,
+    DATED_FEED_ROWS,
+    DATED_IMPORT_LINES,
+    LAST_IMPORT_LINES,
+)
 from barlytics.queries.shared_sql import (
     BAR_COLUMNS,
     IN_DEFAULT_RANGE,
@@ -143,3 +148,50 @@ SELECT period, symbol, date_trunc(period, trade_date)::DATE AS period_start,
        arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,
        arg_max(close, trade_date) AS close, sum(volume) AS volume, count(*) AS bars
 FROM (SELECT *, unnest(['week', 'month']) AS period FROM ({STORED_BARS})) GROUP BY ALL"""
+
+_IS_SOUND = """coalesce(
+    low > 0 AND volume > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high, false)"""
+_FIVE_VALUES = f"struct_pack({', '.join(VALUES)})"
+
+_SPARE_BARS = last_per_bar(
+    f"""
+    SELECT symbol, trade_date, {_FIVE_VALUES} AS spare, source, (source = 'feed', seq) AS preference
+    FROM (SELECT *, 'feed' AS source, feed_seq AS seq FROM ({DATED_FEED_ROWS}) UNION ALL BY NAME
+          SELECT *, 'import' AS source, import_seq AS seq FROM ({DATED_IMPORT_LINES}))
+    WHERE {_IS_SOUND}""",
+    "preference",
+)
+
+REPAIRED_STORE = f"""
+WITH stored AS (SELECT *, {_IS_SOUND} AS sound FROM ({REFRESHED_STORE})),
+     spares AS ({_SPARE_BARS})
+SELECT trade_date, exchange, product, symbol,
+       unnest(if(sound OR spare IS NULL, {_FIVE_VALUES}, spare)),
+       CASE WHEN sound THEN 'kept' WHEN spare IS NULL THEN 'quarantined' ELSE 'replaced' END
+           AS action,
+       if(action = 'replaced', source, 'store') AS source
+FROM stored LEFT JOIN spares USING (symbol, trade_date)
+UNION ALL
+SELECT spares.trade_date, exchange, product, spares.symbol, unnest(spare), 'filled', source
+FROM spares ASOF JOIN stored
+    ON spares.symbol = stored.symbol AND spares.trade_date >= stored.trade_date
+WHERE spares.trade_date > stored.trade_date
+  AND spares.trade_date < (SELECT max(trade_date) FROM stored s WHERE s.symbol = spares.symbol)"""
+
+RESTORE_DIFFERENCES = f"""
+WITH refreshed AS (SELECT {BAR_COLUMNS} FROM ({REFRESHED_STORE})), snapshot AS ({STORED_BARS})
+SELECT 'removed' AS change, * FROM (FROM refreshed EXCEPT ALL FROM snapshot) UNION ALL
+SELECT 'added', * FROM (FROM snapshot EXCEPT ALL FROM refreshed)"""
+
+TURNOVER_ROLLUP = f"""
+WITH totals AS (
+    SELECT level, if(level = 'market', '', exchange) AS exchange,
+           if(level = 'product', product, '') AS product, period,
+           count(DISTINCT symbol) AS symbols, count(DISTINCT trade_date) AS days,
+           sum(volume) AS volume, sum(close * volume) AS turnover
+    FROM ({STORED_BARS}), unnest(['product', 'exchange', 'market']) AS levels(level),
+         unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) AS p(period)
+    WHERE close > 0 AND volume > 0
+    GROUP BY 1, 2, 3, 4)
+SELECT *, turnover / sum(turnover) OVER peers AS share
+FROM totals WINDOW peers AS (PARTITION BY level, period, if(level = 'product', exchange, ''))"""

@@ -42,6 +42,10 @@ JOBS = [
     (store.resample_weekly_monthly, store_sql.WEEKLY_AND_MONTHLY_BARS),
     (store.incremental_store_refresh, store_sql.REFRESHED_STORE),
     (store.roll_adjusted_bars, store_sql.ROLL_ADJUSTED_BARS),
+    (store.repair_bar_store, store_sql.REPAIRED_STORE),
+    (store.restore_preview, store_sql.RESTORE_DIFFERENCES),
+    (store.csv_export_and_import, shared_sql.STORED_BARS),
+    (store.turnover_rollup, store_sql.TURNOVER_ROLLUP),
     (feed.load_contract_catalog, feed_sql.CONTRACT_CATALOG),
     (feed.list_catalog_products, feed_sql.CATALOG_PRODUCTS),
     (feed.list_feed_symbols, feed_sql.FEED_SYMBOLS),
@@ -108,6 +112,9 @@ JOBS = [
     (streams.stream_live_bias, streams_sql.LIVE_BIAS),
     (streams.stream_liquidation_alerts, streams_sql.LIQUIDATION_ALERTS),
     (streams.stream_drawdown_monitor, streams_sql.DRAWDOWN_STATUS),
+    (streams.stream_trailing_stops, streams_sql.TRAILING_STOPS),
+    (streams.stream_tick_archive, streams_sql.JUDGED_TICKS),
+    (streams.stream_range_breaches, streams_sql.RANGE_BREACHES),
 ]
 
 STEPS = [
