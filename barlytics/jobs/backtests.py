@@ -13,7 +13,7 @@ from barlytics.operators import accounting, metrics, requests, supplied_signals
 from barlytics.operators.strategies import CROSSOVER, Strategy
 from barlytics.operators.supplied_signals import BY_STRATEGY
 from barlytics.operators.trades import with_book_settings
-from barlytics.plans import backtest, sweep
+from barlytics.plans import backtest, shared_account, sweep
 from barlytics.session import materialize
 from barlytics.settings import DEFAULT_SETTINGS, BacktestSettings, Money
 from barlytics.sources import schemas
@@ -36,6 +36,19 @@ def run_backtest(
     return publish(summary.drop(*metrics.DRAWDOWN_STATS), f"{out}/report")
 
 
+def run_shared_accounts(
+    bars: DataFrame,
+    out: str,
+    settings: BacktestSettings = DEFAULT_SETTINGS,
+    positions: int = shared_account.POSITIONS,
+    strategy: Strategy = CROSSOVER,
+) -> DataFrame:
+    """Back-test one account per exchange, with so many positions. Also publishes ``curves``."""
+    curves = shared_account.account_curves(bars, settings, positions, strategy)
+    report = metrics.strategy_report(publish(curves, f"{out}/curves"), shared_account.BY_EXCHANGE)
+    return publish(report, f"{out}/report")
+
+
 def run_requests(
     bars: DataFrame, submitted: DataFrame, out: str, strategy: Strategy = CROSSOVER
 ) -> DataFrame:

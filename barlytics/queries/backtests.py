@@ -20,7 +20,7 @@ from barlytics.session import new_work_folder
 from barlytics.settings import WHOLE_HISTORY, InstantSettings
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.schemas import BAR_KEY
-from barlytics.sources.versioned import publish
+from barlytics.sources.versioned import VersionedTable, publish
 
 
 def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,13 @@ def instant_mode_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_backtest(Dataset(spark, data_dir).bars(), out, InstantSettings())
 
 
+def shared_account_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crossover day by day, with each exchange's contracts sharing one account."""
+    out = new_work_folder(spark, "shared-accounts")
+    jobs.run_shared_accounts(Dataset(spark, data_dir).bars(), out)
+    return VersionedTable(spark, f"{out}/curves").read()
+
+
 def backtest_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default back-test bar by bar: signal, position, lots, net value and equity."""
     curves = backtest.equity_curves(Dataset(spark, data_dir).bars()).select(
