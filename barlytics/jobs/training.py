@@ -10,8 +10,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.models import direction, regimes
+from barlytics.models import direction, factors, regimes, volatility
 from barlytics.models.examples import BIAS_LENGTHS, TEST_START
+from barlytics.operators.correlation import return_vectors
 from barlytics.plans.backtest import indicators_in_range
 from barlytics.session import materialize
 from barlytics.sources.versioned import publish
@@ -55,3 +56,20 @@ def learn_regimes(bars: DataFrame, out: str) -> DataFrame:
     assigned = regimes.assign_regimes(materialize(regimes.monthly_features(bars)))
     publish(regimes.regime_centres(assigned), f"{out}/centres")
     return assigned
+
+
+def learn_factors(bars: DataFrame, out: str, count: int = factors.FACTORS) -> DataFrame:
+    """Publish the market's factors as ``movements``, ``shares`` and the returned ``weights``."""
+    model = factors.fit_factors(bars, count)
+    publish(model.movements, f"{out}/movements")
+    shares = publish(model.shares, f"{out}/shares").select("factor", "share")
+    log.info("share of variance by factor: %s", dict(sorted(shares.collect())))
+    return publish(model.weights, f"{out}/weights")
+
+
+def learn_margin_rates(
+    bars: DataFrame, out: str, coverage: float = volatility.COVERAGE
+) -> DataFrame:
+    """Publish each contract's volatility model and margin rate as the returned ``margin_rates``."""
+    rates = volatility.forecast_margin_rates(return_vectors(bars), coverage)
+    return publish(rates, f"{out}/margin_rates")

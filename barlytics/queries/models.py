@@ -59,3 +59,15 @@ def learned_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = direction.direction_examples(backtest.indicators_in_range(bars, BIAS_LENGTHS))
     strategy = direction.learned_strategy(direction.fit_yearly_models(materialize(examples)))
     return backtest.report(backtest.equity_curves(bars, strategy=strategy))
+
+
+def market_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's weight in the five movements that explain most of all daily returns."""
+    bars = Dataset(spark, data_dir).bars()
+    return training.learn_factors(bars, new_work_folder(spark, "factors"))
+
+
+def forecast_margin_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract, the margin rate that should cover its next bar's move 99 times in 100."""
+    bars = Dataset(spark, data_dir).bars()
+    return training.learn_margin_rates(bars, new_work_folder(spark, "margin-rates"))
