@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.numeric import positive
 from barlytics.functions.temporal import iso_date
+from barlytics.operators.joins import fits_broadcast
 from barlytics.operators.partitioning import bucket_of
 from barlytics.settings import (
     CROSSOVER_LENGTH,
@@ -22,11 +23,14 @@ _SALTS = 256
 def check_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Add each request's ``verdict``, ``ok`` or its first fault, and the first ``missing_key``.
 
-    Bars shrink to one row per product with its trading days, a set that the calendar bounds, so
-    every request joins a single row. The same pass finds the ``symbols`` that the product has been
-    stored under, which running the request needs. A popular product's requests are salted, and its
-    row is repeated for the salts that occur.
+    Bars shrink to one row per requested product with its trading days, a set that the calendar
+    bounds, so every request joins a single row. The same pass finds the ``symbols`` that the
+    product has been stored under, which running the request needs. A popular product's requests are
+    salted, and its row is repeated for the salts that occur.
     """
+    named = requests.select(F.col("commodity").alias("product")).distinct()
+    if fits_broadcast(named):
+        bars = bars.join(F.broadcast(named), "product", "left_semi")
     calendars = bars.groupBy(F.col("product").alias("commodity")).agg(
         F.collect_set("trade_date").alias("_trading_days"), F.collect_set("symbol").alias("symbols")
     )
