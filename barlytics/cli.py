@@ -11,22 +11,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics import queries
-from barlytics.jobs import audits, backtests, intake, nightly, replay, upkeep
+from barlytics.jobs import audits, backtests, intake, nightly, repair, replay, training, upkeep
 from barlytics.jobs import store as store_jobs
-from barlytics.operators import strategies
+from barlytics.models.factors import FACTORS
+from barlytics.models.volatility import COVERAGE
+from barlytics.operators import stops, strategies
 from barlytics.operators.catalog import load_catalog
 from barlytics.operators.metrics import format_report
+from barlytics.plans.shared_account import POSITIONS
 from barlytics.session import build_session
 from barlytics.settings import REFRESH_BARS, BacktestSettings, InstantSettings
 from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.catalog_files import read_catalog_documents
+from barlytics.sources.exports import read_exports, write_exports
 from barlytics.sources.parquet import read_parquet, stream_parquet
 from barlytics.sources.versioned import VersionedTable, publish
+from barlytics.streaming.archive import TickArchive
 from barlytics.streaming.base import TableStream
+from barlytics.streaming.cross_check import RangeBreaches
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
 from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
+from barlytics.streaming.stops import TrailingStops
 from barlytics.streaming.ticks import FeedHealth, MinuteBars, TradingSessions
 
 STRATEGIES = {
@@ -52,11 +59,16 @@ OPTIONS: dict[str, dict] = {
     "keep": {"help": "how many states to keep", "type": int, "default": upkeep.KEPT_STATES},
     "journal": {"help": "folder that records the downloads applied"},
     "lines": {"help": "lines of old exports"},
+    "csv": {"help": "CSV files with the nine bar columns"},
+    "encoding": {"help": "character set of the CSV files", "default": "UTF-8"},
     "quarantine": {"help": "folder for unusable lines"},
     "settings": {"help": "TOML file of back-test settings", "default": None},
-    "product": {"help": "back-test only this product", "default": None},
+    "product": {"help": "only this product", "default": None},
     "fill": {"help": "the price that trades get", "choices": FILLS, "default": "next-open"},
     "strategy": {"help": "the trading rule", "choices": STRATEGIES, "default": "crossover"},
+    "max-positions": {"help": "trades that an account may hold", "type": int, "default": POSITIONS},
+    "factors": {"help": "how many factors to find", "type": int, "default": FACTORS},
+    "coverage": {"help": "share of moves that a margin covers", "type": float, "default": COVERAGE},
     "grid": {"help": "parameter sets"},
     "requests": {"help": "submitted back-test requests"},
     "signals": {"help": "signals of outside strategies"},
@@ -67,6 +79,8 @@ OPTIONS: dict[str, dict] = {
     "run-name": {"help": "names this run, so that a restart can resume it"},
     "summary": {"help": "what to keep current", "choices": TICK_STREAMS},
     "every": {"help": "keep running, one batch every e.g. '1 minute'", "default": None},
+    "give-back": {"help": "retreat that fires a stop", "type": float, "default": stops.GIVE_BACK},
+    "max-lateness": {"help": "forget what is older than e.g. '3 days'", "default": None},
     "files-per-batch": {"help": "most files in one micro-batch", "type": int, "default": None},
     "name": {"help": "which query; see the command list-queries"},
     "data": {"help": "folder that holds the tables under their standard names"},
@@ -109,6 +123,7 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 _REFRESH_OPTIONS = ("feed", "catalog", "store", "staging", "snapshots", "bars", "history")
 _STREAM_OPTIONS = ("out", "every", "files-per-batch")
+_WATERMARK_OPTIONS = (*_STREAM_OPTIONS, "max-lateness")
 
 
 @_command("load", "feed", "catalog", "store")
@@ -151,6 +166,13 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     store_jobs.restore_snapshot(BarStore(spark, args.store), args.snapshots, args.number)
 
 
+@_command("preview-restore", "store", "snapshots", "number", "out")
+def _preview_restore(spark: SparkSession, args: Namespace) -> None:
+    """List the bars that a restore would remove and add, leaving the store as it is."""
+    changes = store_jobs.preview_restore(BarStore(spark, args.store), args.snapshots, args.number)
+    publish(changes, args.out).groupBy("change").count().show()
+
+
 @_command("replay", "feed", "catalog", "store", "journal", "bars")
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Apply a backlog of downloads, each as a refresh of its own."""
@@ -166,6 +188,26 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     store_jobs.merge_imports(lines, store, args.quarantine, _history(spark, args))
 
 
+@_command("import-csv", "csv", "encoding", "store", "quarantine", "history")
+def _import_csv(spark: SparkSession, args: Namespace) -> None:
+    """Back-fill the store from CSV files, and quarantine the lines that cannot be read."""
+    lines, store = read_exports(spark, args.csv, args.encoding), BarStore(spark, args.store)
+    store_jobs.merge_imports(lines, store, args.quarantine, _history(spark, args))
+
+
+@_command("export-csv", "store", "product", "out")
+def _export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write all stored bars, or one product's, as CSV files."""
+    write_exports(_stored_bars(spark, args, args.product), args.out)
+
+
+@_command("repair", "store", "feed", "lines", "out")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend the store's faulty and missing bars from the feed and old exports."""
+    lines = read_parquet(spark, args.lines, schemas.IMPORTED_BARS)
+    repair.repair_store(BarStore(spark, args.store), _feed(spark, args), lines, args.out)
+
+
 @_command("check-feed", "feed", "catalog", "out")
 def _check_feed(spark: SparkSession, args: Namespace) -> None:
     """Split the feed into accepted and quarantined rows."""
@@ -179,11 +221,30 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
     settings = _settings(args, FILLS[args.fill])
     if args.product:
         settings = replace(settings, commodity=args.product)
-    bars = scan_bars(spark, args.store)
+    bars = _stored_bars(spark, args, settings.commodity)
     _preview(backtests.run_backtest(bars, args.out, settings, STRATEGIES[args.strategy]))
     VersionedTable(spark, f"{args.out}/drawdowns").read().show(truncate=False)
 
 
+@_command("backtest-shared", "store", "out", "settings", "max-positions", "strategy")
+def _backtest_shared(spark: SparkSession, args: Namespace) -> None:
+    """Back-test with one account per exchange, whose contracts compete for its positions."""
+    bars, limits = scan_bars(spark, args.store), (_settings(args), args.max_positions)
+    _preview(backtests.run_shared_accounts(bars, args.out, *limits, STRATEGIES[args.strategy]))
+
+
+@_command("fit-factors", "store", "factors", "out")
+def _fit_factors(spark: SparkSession, args: Namespace) -> None:
+    """Find the common movements of all contracts, and each contract's weight in them."""
+    training.learn_factors(scan_bars(spark, args.store), args.out, args.factors)
+
+
+@_command("fit-margins", "store", "coverage", "out")
+def _fit_margins(spark: SparkSession, args: Namespace) -> None:
+    """Forecast each contract's volatility and margin rate."""
+    training.learn_margin_rates(scan_bars(spark, args.store), args.out, args.coverage).show()
+
+
 @_command("sweep", "store", "grid", "out", "strategy")
 def _sweep(spark: SparkSession, args: Namespace) -> None:
     """Score a strategy on every contract under every parameter set."""
@@ -277,6 +338,27 @@ def _stream_bias(spark: SparkSession, args: Namespace) -> None:
     _follow(LiveBias(spark, args.store, args.out), args.ticks, schemas.TICKS, args)
 
 
+@_command("stream-stops", "ticks", "positions", "books", "give-back", *_WATERMARK_OPTIONS)
+def _stream_stops(spark: SparkSession, args: Namespace) -> None:
+    """Fire a trailing stop for each trade of the books as ticks land."""
+    trades = stops.trade_spans(*_positions_and_books(spark, args))
+    stream = TrailingStops(trades, args.out, args.give_back, args.max_lateness)
+    _follow(stream, args.ticks, schemas.TICKS, args)
+
+
+@_command("stream-archive", "ticks", "store", *_STREAM_OPTIONS)
+def _stream_archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive each sound tick once, by day, and quarantine the others."""
+    _follow(TickArchive(scan_bars(spark, args.store), args.out), args.ticks, schemas.TICKS, args)
+
+
+@_command("stream-breaches", "ticks", "feed", *_WATERMARK_OPTIONS)
+def _stream_breaches(spark: SparkSession, args: Namespace) -> None:
+    """List the feed's bars that ticks contradict, as both land."""
+    feed = stream_parquet(spark, args.feed, schemas.FEED, args.files_per_batch)
+    _follow(RangeBreaches(feed, args.out, args.max_lateness), args.ticks, schemas.TICKS, args)
+
+
 @_command("stream-alerts", "positions", "books", *_STREAM_OPTIONS)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each liquidated trade as positions land."""
@@ -312,6 +394,10 @@ def _positions_and_books(spark: SparkSession, args: Namespace) -> tuple[DataFram
     return positions, read_parquet(spark, args.books, schemas.BOOKS)
 
 
+def _stored_bars(spark: SparkSession, args: Namespace, product: str | None) -> DataFrame:
+    return scan_bars(spark, args.store, products=None if product is None else [product])
+
+
 def _history(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return scan_bars(spark, args.history) if args.history else None
 

@@ -57,15 +57,20 @@ DELEGATES = {
     "audit-fills": "jobs.audits.audit_fills",
     "audit-risk": "jobs.audits.audit_value_at_risk",
     "audit-signals": "jobs.audits.audit_signals",
+    "backtest-shared": "jobs.backtests.run_shared_accounts",
     "check-feed": "jobs.intake.validate_feed",
+    "fit-factors": "jobs.training.learn_factors",
+    "fit-margins": "jobs.training.learn_margin_rates",
     "nightly": "jobs.nightly.run_nightly",
+    "preview-restore": "jobs.store.preview_restore",
+    "repair": "jobs.repair.repair_store",
     "replay": "jobs.replay.replay_downloads",
     "run-requests": "jobs.backtests.run_requests",
     "score-positions": "jobs.backtests.score_positions",
     "score-signals": "jobs.backtests.run_supplied_signals",
     "sweep": "jobs.backtests.run_sweep",
     **dict.fromkeys(
-        ("stream-alerts", "stream-bias", "stream-signals", "stream-ticks"),
+        (f"stream-{name}" for name in "alerts archive bias breaches signals stops ticks".split()),
         "streaming.base.TableStream.start",
     ),
 }
@@ -74,6 +79,7 @@ INPUTS = {
     "catalog": "catalog_docs",
     "feed": "feed_bars",
     "grid": "param_grid",
+    "lines": "imported_bars",
     "positions": "book_positions",
     "requests": "run_configs",
     "signals": "strategy_signals",
