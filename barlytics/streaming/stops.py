@@ -21,9 +21,9 @@ from barlytics.streaming.base import TableStream, cached
 
 SLICE_SECONDS = 600
 
-_OUTLINE_ROW = (
-    "symbol string, slice long, side int, micros long, tick_id long, price double,"
-    " best_price double"
+_OUTLINE = (
+    "symbol string, slice long, side int,"
+    " ticks array<struct<micros: long, tick_id: long, price: double, best_price: double>>"
 )
 
 
@@ -84,12 +84,10 @@ class TrailingStops(TableStream):
             timeout, expiry = GroupStateTimeout.EventTimeTimeout, self.slice_micros // 1000
         merge = partial(_merge_slice, give_back=self.give_back, expiring_millis=expiry)
         slices = ticks.groupBy("symbol", "slice")
-        return slices.applyInPandasWithState(merge, _OUTLINE_ROW, "ticks binary", "update", timeout)
+        return slices.applyInPandasWithState(merge, _OUTLINE, "ticks binary", "update", timeout)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        day = market_date(utc_from_micros("micros")).alias("day")
-        ticks = F.sort_array(F.collect_list(F.struct(*TICK.names, "best_price")))
-        outlines = batch.groupBy("symbol", "side", day, "slice").agg(ticks.alias("ticks"))
+        outlines = batch.withColumn("day", market_date(utc_from_micros(batch.ticks[0]["micros"])))
         with cached(outlines), cached(self._trades_covering(outlines)) as trades:
             self.outlines.upsert(outlines)
             recent = self.outlines.read().where(F.col("day") >= earliest_date(trades, "start_time"))
@@ -126,9 +124,8 @@ def _merge_slice(
     if expiring_millis:
         slice_end = (int(number) + 1) * expiring_millis
         state.setTimeoutTimestamp(max(slice_end, state.getCurrentWatermarkMs() + 1))
-    listed = ticks[np.concatenate(places)]
-    yield pd.DataFrame(
-        {"symbol": symbol, "slice": number, "side": np.repeat([1, -1], list(map(len, places)))}
-        | {name: listed[name] for name in TICK.names}
-        | {"best_price": np.concatenate(best)}
-    )
+    outlines = [
+        [(*tick, best_price) for tick, best_price in zip(ticks[own].tolist(), best_prices)]
+        for own, best_prices in zip(places, best)
+    ]
+    yield pd.DataFrame({"symbol": symbol, "slice": number, "side": [1, -1], "ticks": outlines})

@@ -109,9 +109,9 @@ def test_bounded_lateness_evicts_old_slices_and_keeps_their_outlines(spark, tick
     from_the_future = tick(8 * DAY, 99.5, received_at=MIDNIGHT)
     assert ticks.feed(stream, tick(0, 100), tick(60, 99), from_the_future) == 3
     assert ticks.feed(stream, tick(4 * DAY, 99)) == 2
-    ticks.feed(stream, tick(1, 150), tick(3 * DAY, 98))
+    ticks.feed(stream, tick(1, 150), tick(3 * DAY, 98, tick_id=2**62 + 1))
     (stop,) = stream.result().collect()
-    assert (stop.stopped, stop.tick_id, stop.best_price) == (True, 3 * DAY, 100)
+    assert (stop.stopped, stop.tick_id, stop.best_price) == (True, 2**62 + 1, 100)
 
 
 def test_the_archive_forgets_ids_but_never_doubles_a_tick(spark, ticks, tmp_path):
