@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.functions.series import BY_ACCOUNT
 from barlytics.operators import accounts, metrics
+from barlytics.operators.custom_metrics import expected_shortfall, measure_curves, median_slope
 from barlytics.sources.dataset import Dataset
 
 
@@ -44,6 +45,12 @@ def rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.rolling_risk(account_curves(Dataset(spark, data_dir)))
 
 
+def custom_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's mean return on its worst days, and a trend that ignores its jumps."""
+    own = {"expected_shortfall": expected_shortfall, "median_slope": median_slope}
+    return measure_curves(account_curves(Dataset(spark, data_dir)), BY_ACCOUNT, own)
+
+
 def account_curves(data: Dataset) -> DataFrame:
     """The dataset's reported values, one per account and date."""
     return accounts.clean_curves(data.read("account_equity"))

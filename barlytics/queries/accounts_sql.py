@@ -87,3 +87,19 @@ SELECT account_id, trade_date, stddev_samp(change) * sqrt(250) AS volatility,
        CASE WHEN volatility >= 1e-6 THEN avg(change) * 250 / volatility END AS sharpe,
        min(fall) AS span_drawdown
 FROM spans GROUP BY account_id, trade_date"""
+
+SHORTFALLS_AND_SLOPES = f"""
+WITH steps AS (
+    SELECT account_id, equity, row_number() OVER w AS step,
+           if(lag(equity) OVER w > 0, equity / lag(equity) OVER w - 1, NULL) AS change
+    FROM ({_CURVES}) WINDOW w AS (PARTITION BY account_id ORDER BY trade_date)
+), worst AS (
+    FROM steps WHERE change IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY change)
+            <= ceil(count(*) OVER (PARTITION BY account_id) / 20)
+)
+SELECT account_id, (SELECT avg(change) FROM worst w WHERE w.account_id = a.account_id)
+           AS expected_shortfall,
+       median((b.equity - a.equity) / (b.step - a.step)) FILTER (a.step < b.step) AS median_slope
+FROM steps a JOIN steps b USING (account_id)
+GROUP BY a.account_id"""

@@ -8,6 +8,7 @@ from barlytics.functions.temporal import trading_date
 from barlytics.operators import resample
 from barlytics.operators import ticks as tick_ops
 from barlytics.operators.sketches import quantile_estimates
+from barlytics.operators.volume_bars import volume_bars
 from barlytics.session import new_work_folder
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.versioned import publish
@@ -47,6 +48,11 @@ def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_ops.busiest_symbols(Dataset(spark, data_dir).read("trade_ticks"), min_share=0.002)
 
 
+def resample_ticks_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that end once 200 lots have traded, or else on the hour."""
+    return volume_bars(clean_ticks(Dataset(spark, data_dir)))
+
+
 def clean_ticks(data: Dataset) -> DataFrame:
     """The dataset's usable ticks, each once."""
     return tick_ops.clean_ticks(data.read("trade_ticks"))

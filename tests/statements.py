@@ -101,6 +101,7 @@ JOBS = [
     (accounts.drawdown_episodes, accounts_sql.DRAWDOWN_EPISODES),
     (accounts.monthly_returns, accounts_sql.MONTHLY_RETURNS),
     (accounts.rolling_risk, accounts_sql.ROLLING_RISK),
+    (accounts.custom_metric_report, accounts_sql.SHORTFALLS_AND_SLOPES),
     (models.return_correlations, models_sql.RETURN_CORRELATIONS),
     (models.correlated_contract_groups, models_sql.CORRELATED_GROUPS),
     (streams.stream_feed_upsert, streams_sql.STREAMED_STORE),
