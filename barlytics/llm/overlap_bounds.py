@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm import arrays
@@ -41,12 +41,19 @@ def tiles_to_visit(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("size").alias("smallest"),
         F.max("room").alias("widest"),
         F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
+        F.bool_and(F.isnotnull("node")).alias("only_strays"),
     )
     asked = tiles.join(probes.groupBy(key).count(), key)
-    elsewhere = (F.col("host") != F.col("home")) & ~F.col("root").eqNullSafe(F.col("only_root"))
-    fitting = (F.col("smallest") <= F.col("room")) & (F.col("size") <= F.col("widest"))
-    met = look_up(probes, asked, key, "node").where(elsewhere & fitting)
-    return met.select("node", F.col("host").alias("home")).distinct()
+    # Of two strays, only the one from the earlier tile travels.
+    home, host = F.col("home"), F.col("host")
+    travels = F.when(F.col("only_strays"), home < host).otherwise(home != host)
+    unlinked = ~F.col("root").eqNullSafe(F.col("only_root"))
+    met = look_up(probes, asked, key, "node").where(travels & unlinked & _within_bounds())
+    return met.select("node", host.alias("home")).distinct()
+
+
+def _within_bounds() -> Column:
+    return (F.col("smallest") <= F.col("room")) & (F.col("size") <= F.col("widest"))
 
 
 def _contested(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,9 +120,8 @@ def _probes(postings: DataFrame) -> DataFrame:
     )
     hopeful = lists.where(F.col("smallest").isNotNull() & (F.col("count") > 0))
     strays = look_up(postings.where(F.col("node").isNotNull()), hopeful, ["shingle"], "node")
-    fitting = (F.col("smallest") <= F.col("room")) & (F.col("size") <= F.col("widest"))
     sought = F.explode(F.array_distinct(F.array(F.lit(True), ~roomy)))
-    return strays.where(fitting).withColumn("roomy", sought).select(postings.columns)
+    return strays.where(_within_bounds()).withColumn("roomy", sought).select(postings.columns)
 
 
 def _at_home(tile: pa.Table, rows: pa.Table) -> pa.Table:

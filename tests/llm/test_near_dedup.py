@@ -139,6 +139,14 @@ def test_a_link_that_one_shingle_decides_is_found_across_tiles(spark, moved):
     assert found.where("kept").count() == 60 and len(moved["texts"]) == 2
 
 
+def test_a_loose_group_without_its_original_loses_none_of_its_chance_links(spark, moved):
+    base = [f"w{place}" for place in range(100)]
+    rows = [(seed, edited(base, 2 + seed % 2, seed)) for seed in range(300)]
+    found = find_near_duplicates(documents(spark, rows), tile_texts=16)
+    assert bag(found, "*") == expected(rows, 80)
+    assert len(moved["texts"]) == 2
+
+
 def test_the_query_matches_the_comparison_of_all_pairs(spark, sample_dir):
     table = run_sql("SELECT doc_id, text FROM documents", sample_dir)
     rows = list(zip(*table.to_pydict().values()))
