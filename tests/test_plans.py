@@ -89,6 +89,6 @@ def test_the_latest_bars_are_trimmed_before_the_shuffle(spark, odd_dir, plan_of)
 
 
 def test_filters_reach_the_files_of_the_store(spark, odd, plan_of):
-    plan = plan_of(scan_bars(spark, seeded_store(odd).root, products=["p"], start=day(1)))
-    assert "EqualTo(`主连名称`,p)" in plan
+    plan = plan_of(scan_bars(spark, seeded_store(odd).root, products=["product 0"], start=day(1)))
+    assert "EqualTo(`主连名称`,product 0)" in plan
     assert "GreaterThanOrEqual(`交易日期`,2024-01-01)" in plan
