@@ -204,7 +204,7 @@ def test_an_exact_copy_is_no_evidence_against_the_words_of_its_original(spark):
 
 
 def test_a_frequent_entity_does_not_pair_each_holder_with_all_its_terms(spark, monkeypatch):
-    tickets = [f"case{number // 2} went to desk@example.org" for number in range(300)]
+    tickets = [f"case{n // 2} went to desk@example.org{'!' * (n % 2)}" for n in range(300)]
     others = ["it went to the desk at example org"] * 300
     sizes = []
 
@@ -215,7 +215,8 @@ def test_a_frequent_entity_does_not_pair_each_holder_with_all_its_terms(spark, m
 
     monkeypatch.setattr(pii, "materialize", counting)
     cleaned = pii.sanitise_texts(documents(spark, enumerate(tickets + others)), ANY_ENTITY)
-    assert [row.text for row in sorted(cleaned.collect())] == [" went to [EMAIL]"] * 300 + others
+    masked = [" went to [EMAIL]", " went to [EMAIL]!"] * 150
+    assert [row.text for row in sorted(cleaned.collect())] == masked + others
     assert max(sizes) <= len(tickets)
 
 
