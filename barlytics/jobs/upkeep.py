@@ -32,7 +32,7 @@ class Footprint:
     def of(cls, spark: SparkSession, folders: Sequence[Version]) -> Footprint:
         """Measure the folders on their file system."""
         return cls(
-            len(folders),
+            len({folder.write_id for folder in folders}),
             sum(files.count(spark, folder.path) for folder in folders),
             sum(files.size(spark, folder.path) for folder in folders),
         )
@@ -70,8 +70,11 @@ def keep_latest_states(table: VersionedTable, states: int = KEPT_STATES) -> Upke
     before = Footprint.of(table.spark, table.folders())
     # Oldest first, so that each state is built from the one before it and a single write.
     kept = [table.compact(as_of=number) for number in numbers][::-1]
-    settled = (folder for folder in table.folders() if folder.number <= numbers[-1])
-    expired = [folder.path for folder in settled if folder not in kept]
-    after = Footprint.of(table.spark, kept)
+    writes, folders = {version.write_id for version in kept}, table.folders()
+    needed = [folder for folder in folders if folder.write_id in writes]
+    in_use = {folder.parent for folder in needed}
+    spare = (folder for folder in folders if folder.number <= numbers[-1] and folder not in needed)
+    expired = {folder.path if folder.parent in in_use else folder.parent for folder in spare}
+    after = Footprint.of(table.spark, needed)
     log.info("%s had %s, and needs %s", table.root, before, after)
-    return UpkeepReport(kept, expired, before, after)
+    return UpkeepReport(kept, sorted(expired), before, after)

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ from barlytics.sources.schemas import (
     Schema,
     ddl,
 )
-from barlytics.sources.versioned import FULL, Version, VersionedTable
+from barlytics.sources.versioned import FULL, Version, VersionedTable, marking_writer
 
 # The store's Parquet format: zstd level 9, 100,000-row groups, 1 MiB pages, and a dictionary on
 # the contract code only.
@@ -48,13 +48,23 @@ PROVENANCE: Schema = {
     "origin": "string",
 }
 
-# A tail holds enough bars for a refresh and for warming up the crossover before it.
-TAIL_BARS = 128
+# So many whole months hold enough bars for a refresh and for warming up the crossover before it.
+RECENT_MONTHS = 6
+
+# A new store's buckets start well below the size at which a merge doubles them.
+BARS_PER_BUCKET = 4_000_000
+MIN_BUCKETS = 8
 MAX_BUCKET_BYTES = 256 * 1024 * 1024
 
+# The tables that are derived from each full version.
+LISTINGS, RECENT = "listings", "recent"
+
+# The store's present is this quantile of its listings' last dates, which a few wrong ones leave be.
+_PRESENT_QUANTILE = 0.9
+
 _FILE_COLUMNS = ddl(STORED_BARS | PROVENANCE)
 _FILE_ORDER = [STORED_NAMES[name] for name in ("product", "trade_date", "symbol")]
-_TAILS = "_index/tails"
+_LISTING_COLUMNS = "product string, symbol string, first_date date, last_date date"
 _STORED, _WITHDRAWN, _ARRIVING = range(3)
 
 
@@ -81,8 +91,8 @@ class SnapshotStore(VersionedTable):
     def _file_schema(self, path: str) -> StructType:
         return StructType.fromDDL(_FILE_COLUMNS)
 
-    def _scan(self, paths: list[str], with_change_columns: bool = False) -> DataFrame:
-        return super()._scan(paths, with_change_columns).withColumnsRenamed(ENGLISH_NAMES)
+    def _scan(self, paths: list[str], as_changes: bool = False) -> DataFrame:
+        return super()._scan(paths, as_changes).withColumnsRenamed(ENGLISH_NAMES)
 
 
 class BarStore(SnapshotStore):
@@ -92,23 +102,24 @@ class BarStore(SnapshotStore):
     same from version to version, so `merge` moves only the new bars. A folder per product would
     make millions of tiny files.
 
-    No filter on dates can skip anything in that order. So each full version also keeps the
-    *tails*, every contract's latest bars sorted by date, and `bars_since` answers from those.
+    No filter on dates can skip anything in that order. So two small tables are derived from each
+    full version for the jobs that follow the market: ``recent``, its last months partitioned by
+    ``month``, and ``listings``, the first and last date of each product and symbol. If a job stops
+    before it has written them, the history stands in.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, BAR_KEY, clustered_by=("trade_date", "symbol"))
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Deal ``rows`` into about as many buckets as the session has shuffle partitions."""
-        count = buckets.power_of_two_from(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        path = self._path(self._next_number(), FULL, label)
-        return self._save_buckets(rows.repartition(count, "product"), count, path)
+        """Deal ``rows`` into as many buckets as their number needs. Counting them takes one job."""
+        count = buckets.power_of_two_from(max(MIN_BUCKETS, -(-rows.count() // BARS_PER_BUCKET)))
+        version = self._new_version(FULL, label)
+        return self._save_buckets(rows.repartition(count, "product"), count, version)
 
     def merge(self, batch: DataFrame | None = None, label: str = "") -> DataFrame:
         """Publish the store with its pending changes, and then ``batch``, upserted into it."""
-        path = self._path(self._next_number(), FULL, label)
-        return self._save_buckets(*self.merged_buckets(batch), path)
+        return self._save_buckets(*self.merged_buckets(batch), self._new_version(FULL, label))
 
     def merged_buckets(
         self, batch: DataFrame | None = None, as_of: int | None = None
@@ -131,15 +142,15 @@ class BarStore(SnapshotStore):
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         changes = [self._changes(pending)] if pending else []
         if batch is not None:
-            marks = {"_present": F.lit(True), "_version": F.lit(self._next_number())}
+            marks = {"_present": F.lit(True), "table_version": F.lit(self.latest().number + 1)}
             changes.append(batch.withColumns(marks))
         if not changes:
             return stored, count
-        newest = keep_last(reduce(union, changes), self.keys, "_version")
+        newest = keep_last(reduce(union, changes), self.keys, "table_version")
         # A bar may come under a new product name, so it is withdrawn from all that its symbol has.
-        listings = (self._tails(base) or stored).select("product", "symbol").distinct()
+        listings = (self._listings(base) or stored).select("product", "symbol").distinct()
         withdrawn = newest.select(*BAR_KEY).join(listings, "symbol")
-        arriving = newest.where("_present").drop("_present", "_version")
+        arriving = newest.where("_present").drop("_present", "table_version")
         moved = union(
             withdrawn.withColumn("_turn", F.lit(_WITHDRAWN)),
             arriving.withColumn("_turn", F.lit(_ARRIVING)),
@@ -157,9 +168,7 @@ class BarStore(SnapshotStore):
         Of the history, only the one file that each product lies in is opened.
         """
         base, *pending = self._live_versions()
-        history = self._scan([base.path])
-        paths = [f"{base.path}/{name}" for name in buckets.files_holding(history, products)]
-        rows = self._scan(paths) if paths else history.limit(0)
+        rows = self._files_of(base, products)
         return self._overlay(rows, self._changes(pending)) if pending else rows
 
     def rivals_of(self, batch: DataFrame) -> DataFrame:
@@ -170,52 +179,95 @@ class BarStore(SnapshotStore):
         """Join ``starts``, one row per ``symbol`` with a date ``since``, to the symbols' bars.
 
         These are all bars from that date on, and at least ``warm_up`` before it where they exist.
-        The history is read only for the symbols whose tail does not reach back that far.
+        Of the history, only the files of symbols that need more than the recent months are opened.
         """
         base, *pending = self._live_versions()
         starts = materialize(starts)
         in_reach, first_date = scan_bounds(starts)
+        in_months = F.lit(True)
         if not warm_up:
             in_reach &= F.col("trade_date") >= first_date
+            in_months = F.col("month") >= _month(first_date)
         starts = broadcast_if_small(starts)
 
-        rows = self._scan([base.path]).where(in_reach)
-        if warm_up < TAIL_BARS and (tails := self._tails(base)):
-            tails = tails.where(in_reach)
-            edges = tails.where(F.col("recency") == TAIL_BARS - warm_up).join(starts, "symbol")
-            short = materialize(edges.where(F.col("trade_date") > F.col("since")).select("symbol"))
-            history, rows = rows, tails.drop("recency")
-            if not short.isEmpty():
-                named, _ = scan_bounds(starts.join(short, "symbol", "left_semi"))
-                short = broadcast_if_small(short)
-                older = history.where(named).join(short, "symbol", "left_semi")
-                rows = rows.join(short, "symbol", "left_anti").unionByName(older)
+        if months := self._recent_months(base):
+            recent = self._recent(base).where(in_months & in_reach).drop("month")
+            older = self._older_bars(base, min(months), recent, starts, warm_up)
+            rows = recent.unionByName(older.where(in_reach))
+        else:
+            rows = self._scan([base.path]).where(in_reach)
         if pending:
             rows = self._overlay(rows, self._changes(pending).where(in_reach))
         return rows.join(starts, "symbol")
 
-    def _save_whole(self, as_of: int | None, path: str) -> None:
-        self._save_buckets(*self.merged_buckets(as_of=as_of), path)
+    def _older_bars(
+        self, base: Version, first_month: int, recent: DataFrame, starts: DataFrame, warm_up: int
+    ) -> DataFrame:
+        """The bars before ``first_month`` of the symbols for which ``recent`` is not enough."""
+        starts = starts.select("symbol", "since")
+        began_earlier = _month("first_date") < first_month
+        listed = self._listings(base).where(began_earlier).join(starts, "symbol")
+        if warm_up:
+            earlier = recent.join(starts, "symbol").where(F.col("trade_date") < F.col("since"))
+            warm = earlier.groupBy("symbol").count().where(F.col("count") >= warm_up)
+            short = listed.join(warm, "symbol", "left_anti")
+        else:
+            short = listed.where(_month("since") < first_month).where("last_date >= since")
+        history = self._files_of(base, short.select("product"))
+        if history.inputFiles():
+            symbols = broadcast_if_small(materialize(short.select("symbol")))
+            history = history.join(symbols, "symbol", "left_semi")
+        return history.where(_month("trade_date") < first_month)
+
+    def _save_whole(self, version: Version) -> None:
+        self._save_buckets(*self.merged_buckets(as_of=version.number), version)
 
-    def _save_buckets(self, rows: DataFrame, count: int, path: str) -> DataFrame:
+    def _save_buckets(self, rows: DataFrame, count: int, version: Version) -> DataFrame:
         writer = self._writer(rows).options(**PARQUET_OPTIONS)
-        buckets.write_buckets(self.spark, writer, path, _FILE_ORDER, count)
-        latest_first = Window.partitionBy("product", "symbol").orderBy(F.desc("trade_date"))
-        ranked = self._buckets(path, count).withColumn("recency", F.row_number().over(latest_first))
-        self._save(ranked.where(F.col("recency") <= TAIL_BARS), f"{path}/{_TAILS}")
-        return self._scan([path])
+        buckets.write_buckets(self.spark, writer, version.path, _FILE_ORDER, count)
+        stored = self._scan([version.path])
+        listings = stored.groupBy("product", "symbol").agg(
+            F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+        )
+        marking_writer(listings).parquet(version.beside(LISTINGS).path)
+        present = F.percentile_approx("last_date", _PRESENT_QUANTILE)
+        first_day = F.trunc(F.add_months(present, -RECENT_MONTHS), "month")
+        is_recent = F.col("trade_date") >= self._listings(version).select(first_day).scalar()
+        recent = stored.where(is_recent).withColumn("month", _month("trade_date"))
+        self._save(recent.hint("rebalance", "month"), version.beside(RECENT).path, ["month"])
+        return stored
 
     def _buckets(self, path: str, count: int) -> DataFrame:
         stored = buckets.read_buckets(self.spark, path, _FILE_COLUMNS, _FILE_ORDER[0], count)
         return stored.withColumnsRenamed(ENGLISH_NAMES)
 
-    def _tails(self, base: Version) -> DataFrame | None:
-        """None if their writer stopped before it finished them. The history then stands in."""
-        path = f"{base.path}/{_TAILS}"
+    def _files_of(self, base: Version, products: DataFrame) -> DataFrame:
+        history = self._scan([base.path])
+        paths = [f"{base.path}/{name}" for name in buckets.files_holding(history, products)]
+        return self._scan(paths) if paths else history.limit(0)
+
+    def _listings(self, base: Version) -> DataFrame | None:
+        path = base.beside(LISTINGS).path
         if not files.is_file(self.spark, f"{path}/_SUCCESS"):
             return None
-        tails = self.spark.read.schema(f"{_FILE_COLUMNS}, recency int").parquet(path)
-        return tails.withColumnsRenamed(ENGLISH_NAMES)
+        return self.spark.read.schema(_LISTING_COLUMNS).parquet(path)
+
+    def _recent_months(self, base: Version) -> list[int]:
+        """The partitions of ``recent``, or none unless both derived tables are whole."""
+        listings, recent = (base.beside(kind).path for kind in (LISTINGS, RECENT))
+        if not all(files.is_file(self.spark, f"{path}/_SUCCESS") for path in (listings, recent)):
+            return []
+        folders = files.glob(self.spark, f"{files.escape_glob(recent)}/month=*")
+        return [int(folder.rpartition("=")[2]) for folder in folders]
+
+    def _recent(self, base: Version) -> DataFrame:
+        reader = self.spark.read.schema(f"{_FILE_COLUMNS}, month int")
+        return reader.parquet(base.beside(RECENT).path).withColumnsRenamed(ENGLISH_NAMES)
+
+
+def _month(day: Column | str) -> Column:
+    """A date's month as a number that sorts, such as 202503."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def scan_bars(

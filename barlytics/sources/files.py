@@ -15,7 +15,15 @@ def escape_glob(path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a Hadoop glob pattern, sorted."""
     file_system, path = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
+    matches, jvm = file_system.globStatus(path), spark._jvm
+    if not matches:
+        return []
+    # The paths leave the JVM as one string, since every call to it is a round trip.
+    paths = spark.sparkContext._gateway.new_array(jvm.Object, len(matches))
+    found = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    jvm.System.arraycopy(found, 0, paths, 0, len(matches))
+    joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    return sorted(joined.split("\0"))
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import re
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from operator import itemgetter
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +14,20 @@ from pyspark.sql.types import StructType
 from barlytics.operators.ordering import keep_last
 from barlytics.sources import files
 
-# A version holds all rows, the changes of one write, or all changes since the last full version.
-FULL, CHANGES, MERGED = "full", "changes", "merged"
+# The datasets of a table: its whole states, and the rows that single writes changed.
+FULL, CHANGES = "full", "changes"
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER_NAME = re.compile(rf"v(\d+)(?:\.(\d+))?-({FULL}|{CHANGES}|{MERGED})(?:-({_LABEL}))?")
+_PARTITION = re.compile(rf"(.*)/(\w+)/table_version=(\d+)(?:/write_id=(\w+)-?({_LABEL}))?", re.S)
 
-# Later versions lie on nested shelves of these spans, so that no folder has many entries.
-_SHELF_SPANS = (25_000, 1_000, 50)
-_SHELF_NAME = re.compile(r"s(\d+)-(\d+)")
-
-# Jobs that write often merge a table's changes once so many are pending.
+# Jobs that write often may compact a table once so many changes are pending.
 MAX_PENDING = 32
 
 # Small pages let a filter on a clustering column skip most of a file.
 _CLUSTERED_PAGE_ROWS = 1_000
 
-# `tidy` rewrites a table only once its changes have grown to this share of its size.
-_REWRITE_SHARE = 0.25
+# Opening a file takes as long as reading so many bytes. This is Spark's own default estimate.
+_OPEN_COST_BYTES = 4 * 1024 * 1024
 
 
 class EmptyTableError(LookupError):
@@ -41,22 +36,44 @@ class EmptyTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One folder of a table. Later editions of a number hold the same table in fewer files."""
+    """The partition that one write added to one dataset of a table."""
 
-    number: int
+    root: str
     kind: str
+    number: int
+    write_id: str
     label: str
-    path: str
-    edition: int = 0
+
+    @classmethod
+    def at(cls, path: str) -> Version:
+        """The partition values in ``path``."""
+        root, kind, number, write_id, label = _PARTITION.match(path).groups("")
+        return cls(root, kind, int(number), write_id, label)
+
+    @property
+    def parent(self) -> str:
+        """The folder of all attempts to write this version."""
+        return f"{self.root}/{self.kind}/table_version={self.number}"
+
+    @property
+    def path(self) -> str:
+        """The folder of this write's files."""
+        return f"{self.parent}/write_id={self.write_id}" + (f"-{self.label}" if self.label else "")
+
+    def beside(self, kind: str) -> Version:
+        """The same write's partition of another dataset."""
+        return replace(self, kind=kind)
 
 
 class VersionedTable:
-    """Numbered Parquet folders under one root, such as ``v000007-full``.
+    """Two ordinary Parquet datasets under one root, ``full`` and ``changes``.
 
-    Every write goes to a new folder, and counts only once Spark has marked it with ``_SUCCESS``.
-    Readers therefore never see half a write, earlier versions stay readable, and a failed job
-    can simply run again. Nothing is overwritten or deleted: `barlytics.jobs.upkeep` names the
-    folders that may go. A table has one writer at a time.
+    Both are partitioned by ``table_version`` and a random ``write_id``, names that the table's own
+    columns must leave free. The table is its latest full version plus the last change to each key
+    since. A partition counts only once Spark has marked it with ``_SUCCESS``, so readers never see
+    half a write, earlier versions stay readable, and a failed job can simply run again. Nothing is
+    overwritten or deleted: `barlytics.jobs.upkeep` names the folders that may go. A table has one
+    writer at a time.
 
     Args:
         keys: Non-null columns that identify a row. Only `upsert` and reading its changes need them.
@@ -78,15 +95,15 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return list(self._finished_newest_first())[::-1]
+        return list(self._newest_first())[::-1]
 
     def folders(self) -> list[Version]:
-        """All versions, also those whose write never finished, oldest first."""
-        return list(self._started())[::-1]
+        """The partitions of all datasets, also those whose write never finished, oldest first."""
+        return self._listed("*/table_version=[0-9]*/write_id=*")
 
     def latest(self) -> Version | None:
         """The newest finished version, if any."""
-        return next(self._finished_newest_first(), None)
+        return next(self._newest_first(), None)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -94,20 +111,19 @@ class VersionedTable:
 
     def last_label(self) -> str | None:
         """The label of the newest labelled write. Unlike `labelled`, this looks no further back."""
-        writes = (version for version in self._finished_newest_first() if version.kind != MERGED)
-        return next((version.label for version in writes if version.label), None)
+        return next((version.label for version in self._newest_first() if version.label), None)
 
     def labelled(self, label: str) -> Version | None:
         """The finished version with this label, if any. Jobs use it to skip work already done."""
-        namesakes = (version for version in self._started() if version.label == label)
-        return next(filter(self._is_finished, namesakes), None)
+        found = self._listed(f"{{{FULL},{CHANGES}}}/*/*-{files.escape_glob(label)}/_SUCCESS")
+        return next((version for version in reversed(found) if version.label == label), None)
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as read back."""
-        path = self._path(self._next_number(), FULL, label)
-        self._save(rows, path)
+        version = self._new_version(FULL, label)
+        self._save(rows, version.path)
         self._schema = rows.schema
-        return self._scan([path])
+        return self._scan([version.path])
 
     def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> None:
         """Replace or insert ``rows`` by key, writing only them.
@@ -123,9 +139,7 @@ class VersionedTable:
             withdrawals = replacing.select(*self.keys, F.lit(False).alias("_present"))
             both = changes.unionByName(withdrawals, allowMissingColumns=True)
             changes = keep_last(both, self.keys, "_present")
-        number = self._next_number()
-        numbered = changes.withColumn("_version", F.lit(number))
-        self._save(numbered, self._path(number, CHANGES, label))
+        self._save(changes, self._new_version(CHANGES, label).path)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after the version numbered ``as_of``."""
@@ -137,61 +151,49 @@ class VersionedTable:
         """The one folder that holds all of ``read(as_of)``, written now if changes are pending."""
         _, *pending = self._live_versions(as_of)
         if pending:
-            self._save_whole(as_of, self._edition_path(pending[-1].number, FULL))
+            self._save_whole(self._new_version(FULL, number=pending[-1].number))
         return self._live_versions(as_of)[0]
 
     def tidy(self, max_pending: int) -> None:
-        """Keep reads short under frequent upserts, but never rewrite a large table for few rows."""
+        """Compact once rereading the changes after every write has cost as much as a rewrite."""
         base, *pending = self._live_versions()
         if len(pending) < max_pending:
             return
-        pending_bytes = sum(files.size(self.spark, version.path) for version in pending)
-        if pending_bytes >= _REWRITE_SHARE * files.size(self.spark, base.path):
+        costs = (files.size(self.spark, version.path) + _OPEN_COST_BYTES for version in pending)
+        spent = sum((len(pending) - place) * cost for place, cost in enumerate(costs))
+        if spent >= files.size(self.spark, base.path):
             self.compact()
-        else:
-            merged = keep_last(self._changes(pending), self.keys, "_version")
-            self._save(merged, self._edition_path(pending[-1].number, MERGED, f"on{base.number}"))
-
-    def _started(self, up_to: float = math.inf, folder: str | None = None) -> Iterator[Version]:
-        """Versions, finished or not, newest first. A shelf is listed only once it is reached."""
-        entries = []
-        for path in files.glob(self.spark, f"{files.escape_glob(folder or self.root)}/[sv][0-9]*"):
-            name = path.rpartition("/")[2]
-            if (shelf := _SHELF_NAME.fullmatch(name)) and int(shelf[1]) <= up_to:
-                entries.append((int(shelf[2]), 0, self._started(up_to, path)))
-            elif (found := _FOLDER_NAME.fullmatch(name)) and (number := int(found[1])) <= up_to:
-                version = Version(number, found[3], found[4] or "", path, int(found[2] or 0))
-                entries.append((number, version.edition, [version]))
-        for *_, versions in sorted(entries, key=itemgetter(0, 1), reverse=True):
-            yield from versions
-
-    def _is_finished(self, version: Version) -> bool:
-        return files.is_file(self.spark, f"{version.path}/_SUCCESS")
-
-    def _finished_newest_first(self, up_to: float = math.inf) -> Iterator[Version]:
-        return filter(self._is_finished, self._started(up_to))
-
-    def _next_number(self) -> int:
-        """Unfinished versions keep their numbers, so none is used twice."""
-        return next((version.number for version in self._started()), 0) + 1
+
+    def _listed(self, pattern: str) -> list[Version]:
+        """The partitions that match, oldest first. A compaction follows the change it ends with."""
+        paths = files.glob(self.spark, f"{files.escape_glob(self.root)}/{pattern}")
+        return sorted(map(Version.at, paths), key=lambda found: (found.number, found.kind == FULL))
+
+    def _newest_first(self, as_of: int | None = None) -> Iterator[Version]:
+        """Finished versions. A version's folder is opened only once it is reached."""
+        for found in reversed(self._listed(f"{{{FULL},{CHANGES}}}/table_version=[0-9]*")):
+            if as_of is None or found.number <= as_of:
+                yield from self._listed(f"{found.kind}/table_version={found.number}/*/_SUCCESS")
 
     def _live_versions(self, as_of: int | None = None) -> list[Version]:
         """The latest full version, then the changes that apply on top of it."""
-        live: list[Version] = []
-        for version in self._finished_newest_first(math.inf if as_of is None else as_of):
-            live.insert(0, version)
-            if version.kind == MERGED:
-                # Its label names the full version, which spares a walk past all that it merged.
-                up_to = int(version.label.removeprefix("on") or version.number)
-                earlier = self._finished_newest_first(up_to)
-                live.insert(0, next(base for base in earlier if base.kind == FULL))
-            if live[0].kind == FULL:
-                return live
+        live = []
+        for version in self._newest_first(as_of):
+            live.append(version)
+            if version.kind == FULL:
+                return live[::-1]
         raise EmptyTableError(f"{self.root} has no finished version")
 
+    def _new_version(self, kind: str, label: str = "", number: int | None = None) -> Version:
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
+        if number is None:
+            number = next((version.number for version in self._newest_first()), 0) + 1
+        return Version(self.root, kind, number, uuid.uuid4().hex[:12], label)
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self.keys, "left_anti")
-        changed = keep_last(changes, self.keys, "_version").where("_present")
+        changed = keep_last(changes, self.keys, "table_version").where("_present")
         return untouched.select(rows.columns).unionByName(changed.select(rows.columns))
 
     def _require_keys(self) -> None:
@@ -200,45 +202,40 @@ class VersionedTable:
 
     def _changes(self, pending: list[Version]) -> DataFrame:
         self._require_keys()
-        return self._scan([version.path for version in pending], with_change_columns=True)
+        return self._scan([version.path for version in pending], as_changes=True)
 
-    def _edition_path(self, number: int, kind: str, label: str = "") -> str:
-        return self._path(number, kind, label, next(self._started(number)).edition + 1)
+    def _save_whole(self, version: Version) -> None:
+        self._save(self.read(version.number), version.path)
 
-    def _path(self, number: int, kind: str, label: str, edition: int = 0) -> str:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        folder, reached = self.root, 0
-        for span in _SHELF_SPANS:
-            if (first := number - number % span) > reached:
-                folder, reached = f"{folder}/s{first:06d}-{first + span - 1:06d}", first
-        name = f"v{number:06d}" + (f".{edition}" if edition else "")
-        return f"{folder}/{name}-{kind}" + (f"-{label}" if label else "")
-
-    def _save_whole(self, as_of: int | None, path: str) -> None:
-        self._save(self.read(as_of), path)
-
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        options = {}
         if self.clustered_by:
-            writer = self._writer(rows.sortWithinPartitions(self.clustered_by))
-            writer.option("parquet.page.row.count.limit", _CLUSTERED_PAGE_ROWS).parquet(path)
-        else:
-            self._writer(rows).parquet(path)
+            rows = rows.sortWithinPartitions(*partition_by, *self.clustered_by)
+            options = {"parquet.page.row.count.limit": _CLUSTERED_PAGE_ROWS}
+        self._writer(rows).options(**options).parquet(path, partitionBy=list(partition_by) or None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.mode("errorifexists").option("compression", "zstd")
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return marking_writer(rows)
 
     def _file_schema(self, path: str) -> StructType:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(path).drop("_present", "_version").schema
+            self._schema = self.spark.read.parquet(path).drop("_present").schema
         return self._schema
 
-    def _scan(self, paths: list[str], with_change_columns: bool = False) -> DataFrame:
-        schema = StructType(list(self._file_schema(paths[0])))
-        if with_change_columns:
-            schema = schema.add("_present", "boolean").add("_version", "integer")
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, paths: list[str], as_changes: bool = False) -> DataFrame:
+        reader, schema = self.spark.read, StructType(list(self._file_schema(paths[0])))
+        if as_changes:
+            reader = reader.option("basePath", f"{self.root}/{CHANGES}")
+            marks = StructType.fromDDL("_present boolean, table_version int, write_id string")
+            schema = StructType([*schema, *marks])
+        rows = reader.schema(schema).parquet(*paths)
+        return rows.drop("write_id") if as_changes else rows
+
+
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that needs a new folder, and marks it with ``_SUCCESS`` when it is whole."""
+    writer = rows.write.mode("errorifexists").option("compression", "zstd")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def publish(rows: DataFrame, root: str) -> DataFrame:

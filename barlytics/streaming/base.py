@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.sources.versioned import MAX_PENDING, VersionedTable
 
-# A table's pending changes are merged once so many batches have added theirs.
+# A table may be compacted once so many batches have added their changes.
 TIDY_AFTER_BATCHES = MAX_PENDING
 
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"

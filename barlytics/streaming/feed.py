@@ -56,8 +56,8 @@ class CrossoverSignals(FeedUpsert):
 
     A revised close shifts later averages and may withdraw a signal, so each touched contract's
     rows are rewritten from its earliest touched bar on. The work resumes from the last signal
-    row before that bar and the store's tails. Only a contract without a recent signal row is
-    warmed up on its whole history.
+    row before that bar and the store's recent months. Only a contract without a recent signal row
+    is warmed up on its whole history.
     """
 
     def __init__(self, store: BarStore, catalog: DataFrame, folder: str) -> None:

@@ -131,4 +131,4 @@ def test_a_command_runs_on_one_machine_without_any_spark_settings(odd_dir, tmp_p
         check=True,
         timeout=300,
     )
-    assert (tmp_path / "v000001-full" / "_SUCCESS").exists()
+    assert len(list(tmp_path.glob("full/table_version=1/*/_SUCCESS"))) == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,7 +20,7 @@ from barlytics.sources import bar_store, files, schemas
 from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.catalog_files import read_catalog_documents
 from barlytics.sources.parquet import MissingColumnsError, read_parquet, stream_parquet
-from barlytics.sources.versioned import EmptyTableError, VersionedTable
+from barlytics.sources.versioned import EmptyTableError, Version, VersionedTable
 from tests.comparison import assert_same_rows
 from tests.rows import arrow_table, bar_rows, bars_of, column, day, frame, nanos
 
@@ -55,18 +56,30 @@ def test_changes_replace_insert_and_withdraw_rows(spark, tmp_path):
     assert table.labelled("again").number == 3
 
 
-def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(spark, tmp_path):
+def test_a_table_is_ordinary_partitioned_parquet(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"])
-    filler = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")
+    for value in (1, 2, 3):
+        table.upsert(pairs(spark, a=value), f"batch-{value}")
+    changes = spark.read.parquet(f"{tmp_path}/changes").select("table_version", "value")
+    assert sorted(changes.collect()) == [(2, 2), (3, 3)]
+    full = pq.read_table(tmp_path / "full", columns=["table_version", "value"])
+    assert full.to_pylist() == [{"table_version": 1, "value": 1}]
+
+
+def test_a_large_table_is_rewritten_only_once_its_changes_have_cost_as_much(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    filler = spark.range(1_000_000).selectExpr("md5(string(id)) AS key", "0 AS value")
     table.publish(pairs(spark, a=1, b=2).union(filler))
     table.upsert(pairs(spark, a=3), replacing=pairs(spark, b=0))
     table.upsert(pairs(spark, a=4, c=5))
     table.tidy(max_pending=2)
     table.upsert(pairs(spark, c=6))
-    assert [version.kind for version in table.versions()][-2:] == ["merged", "changes"]
-    assert sorted(table.read().where("value > 0").collect()) == [("a", 4), ("c", 6)]
+    assert [version.kind for version in table.versions()] == ["full"] + ["changes"] * 3
     with pytest.raises(ValueError, match="keys"):
         VersionedTable(spark, str(tmp_path)).read()
+    table.tidy(max_pending=2)
+    assert (table.latest().kind, table.latest().number) == ("full", 4)
+    assert sorted(table.read().where("value > 0").collect()) == [("a", 4), ("c", 6)]
 
 
 def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp_path):
@@ -74,8 +87,8 @@ def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp
     with pytest.raises(EmptyTableError):
         table.read()
     table.publish(pairs(spark, a=1))
-    abandoned = tmp_path / "v000002-full"
-    abandoned.mkdir()
+    abandoned = tmp_path / "full/table_version=2/write_id=stopped"
+    abandoned.mkdir(parents=True)
     pq.write_table(pairs(spark, half=0).toArrow(), abandoned / "part-0.parquet")
     assert content(table) == {"a": 1}
     table.publish(pairs(spark, b=2))
@@ -87,10 +100,10 @@ def test_the_live_versions_of_an_old_table_are_found_in_few_steps(spark, tmp_pat
     table = VersionedTable(spark, str(tmp_path), ["key"])
     table.publish(pairs(spark, a=1))
     for number in range(2, 10_080):
-        kind, label = ("changes", f"batch-{number}") if number % 32 else ("merged", "on1")
-        folder = Path(table._path(number, kind, label))
+        folder = tmp_path / f"changes/table_version={number}/write_id=0-batch-{number}"
         folder.mkdir(parents=True)
         (folder / "_SUCCESS").touch()
+    shutil.copytree(tmp_path / "full/table_version=1", tmp_path / "full/table_version=10079")
     table.upsert(pairs(spark, b=2), "newest")
 
     listed, glob = [], files.glob
@@ -102,7 +115,8 @@ def test_the_live_versions_of_an_old_table_are_found_in_few_steps(spark, tmp_pat
     monkeypatch.setattr(files, "glob", counting_glob)
     assert (content(table), table.last_label()) == ({"a": 1, "b": 2}, "newest")
     assert table.latest().number == 10_080
-    assert sum(map(len, listed)) < 600
+    opened = {Version.at(path).number for paths in listed for path in paths if "write_id" in path}
+    assert len(listed) < 10 and opened == {10_079, 10_080}
 
 
 def files_in_order(store: BarStore) -> list[Path]:
@@ -140,7 +154,7 @@ def test_the_store_keeps_its_format_and_order_and_loses_nothing(spark, odd, tmp_
     assert_same_rows(scan_bars(spark, str(tmp_path)), odd.bars(), tolerance=0)
 
     paths = files_in_order(store)
-    stored = pa.concat_tables(pq.read_table(path) for path in paths)
+    stored = pa.concat_tables(pq.ParquetFile(path).read() for path in paths)
     assert stored.column_names == list(schemas.STORED_NAMES.values())
     assert stored.schema.field("交易日期").type == pa.date32()
 
@@ -154,7 +168,7 @@ def test_row_groups_hold_at_most_a_hundred_thousand_bars(spark, tmp_path):
     one_bar = frame(spark, bar_rows([1.0]), schemas.BARS)
     symbols = F.explode(F.sequence(F.lit(1), F.lit(120_000)).cast("array<string>"))
     BarStore(spark, str(tmp_path)).publish(one_bar.withColumn("symbol", symbols))
-    footers = [pq.read_metadata(path) for path in tmp_path.glob("*/*.parquet")]
+    footers = [pq.read_metadata(path) for path in tmp_path.glob("full/*/*/*.parquet")]
     sizes = [f.row_group(place).num_rows for f in footers for place in range(f.num_row_groups)]
     assert sum(sizes) == 120_000 and max(sizes) <= 100_000
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime, time
 
 import pytest
@@ -43,6 +44,63 @@ def test_reading_one_product_opens_one_file(spark, tmp_path, as_table):
     assert sorted(column(scan("product 螺1"), "close")) == [1, 2, 5]
 
 
+def test_the_number_of_buckets_follows_the_bars(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.shuffle.partitions", "64")
+    monkeypatch.setattr("barlytics.sources.bar_store.BARS_PER_BUCKET", 20)
+    store = store_with(spark, tmp_path, [b for n in range(300) for b in bar_rows([1], f"S{n}")])
+    assert len(store.bars().inputFiles()) == 16
+
+
+# The days on which each contract has a bar.
+LIVES = {
+    "old": range(1, 601),
+    "young": range(595, 601),
+    "ended": range(1, 101),
+    "resumed": [*range(1, 101), 599, 600],
+    "monthly": range(1, 601, 30),
+}
+
+
+def starting(spark, **days: int):
+    rows = [{"symbol": symbol, "since": day(number)} for symbol, number in days.items()]
+    return frame(spark, rows, {"symbol": "string", "since": "date"})
+
+
+def lives() -> list[dict]:
+    """The bars of `LIVES`. Every contract changes its name on day 50."""
+    return [
+        {"symbol": symbol, "product": f"{symbol} {n < 50}", "trade_date": day(n), "close": 1.0 * n}
+        for symbol, days in LIVES.items()
+        for n in days
+    ]
+
+
+@pytest.mark.parametrize("unwritten", [(), ("recent",), ("recent", "listings")])
+def test_bars_since_a_date_are_whole_whatever_a_contracts_life(spark, tmp_path, unwritten):
+    written = store_with(spark, tmp_path, lives())
+    shutil.copytree(written.root, tmp_path / "copy", ignore=shutil.ignore_patterns(*unwritten))
+    store = BarStore(spark, f"{tmp_path}/copy")
+    for since, warm_up in ((40, 0), (598, 0), (598, 60), (380, 60)):
+        starts = starting(spark, unknown=since, **dict.fromkeys(LIVES, since))
+        found = store.bars_since(starts, warm_up).select("symbol", "close").collect()
+        assert len(found) == len(set(found))
+        for symbol, days in LIVES.items():
+            first = max(0, sum(n < since for n in days) - warm_up)
+            assert {(symbol, n) for n in days[first:]} <= set(found)
+
+
+def test_the_history_is_opened_only_for_contracts_that_need_it(spark, tmp_path):
+    store = store_with(spark, tmp_path, lives())
+
+    def opened(warm_up: int, **days: int) -> int:
+        bars = store.bars_since(starting(spark, **days), warm_up)
+        return sum("/full/" in path for path in bars.inputFiles())
+
+    assert opened(0, old=590, young=1, ended=200, unknown=1) == 0
+    assert opened(60, old=590, young=598, unknown=1) == 0
+    assert opened(0, old=590, ended=90) == 1
+
+
 def test_a_repair_replaces_fills_and_quarantines(spark, tmp_path):
     rows = bar_rows([10, 0, None, 40, 50, -1, 70], product="old")
     rows[6]["product"] = "new"

@@ -20,15 +20,25 @@ def test_kept_states_survive_a_stop_and_need_no_expired_folder(spark, tmp_path,
     store = BarStore(spark, str(root))
     for closes in ([1, 1, 1], [2, 2], [3]):
         store.upsert(bars_of(spark, closes))
-    (root / "v000002.1-full").mkdir()
+    (root / "full/table_version=2/write_id=stopped").mkdir(parents=True)
 
     report = keep_latest_states(store)
-    expired = [Path(folder).name for folder in report.expired]
-    assert expired == ["v000001-full", "v000002-changes", "v000002.1-full", "v000003-changes"]
-    assert all((root / name).exists() for name in expired)
+    expired = [Path(folder.removeprefix("file:")) for folder in report.expired]
+    assert [str(folder.relative_to(root)) for folder in expired] == [
+        "changes/table_version=2",
+        "changes/table_version=3",
+        "full/table_version=1",
+        "full/table_version=2/write_id=stopped",
+        "listings/table_version=1",
+        "recent/table_version=1",
+    ]
+    assert all(folder.exists() for folder in expired)
     assert (report.before.versions, report.after.versions) == (4, 2)
 
-    shutil.copytree(root, tmp_path / "left", ignore=shutil.ignore_patterns(*expired))
+    def gone(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if Path(folder, name) in expired]
+
+    shutil.copytree(root, tmp_path / "left", ignore=gone)
     left = BarStore(spark, f"{tmp_path}/left")
     assert column(left.bars(), "close") == [3, 2, 1]
     assert column(left.bars(as_of=2), "close") == [2, 2, 1]
@@ -36,7 +46,9 @@ def test_kept_states_survive_a_stop_and_need_no_expired_folder(spark, tmp_path,
     assert (again.expired, again.before, again.after) == ([], report.after, report.after)
 
     cli.main(["upkeep", f"--store={root}", "--keep=1"])
-    assert set(capsys.readouterr().out.split()) == {*report.expired, report.kept[1].path}
+    previous = [report.kept[1].beside(kind).parent for kind in ("full", "listings", "recent")]
+    elsewhere = [folder for folder in report.expired if not folder.startswith(previous[0])]
+    assert set(capsys.readouterr().out.split()) == {*elsewhere, *previous}
 
 
 def test_an_empty_write_is_a_state_and_a_compaction_is_none(spark, tmp_path):
@@ -44,8 +56,8 @@ def test_an_empty_write_is_a_state_and_a_compaction_is_none(spark, tmp_path):
     for size in (1, 2, 0):
         table.upsert(spark.range(size))
         table.compact()
-    unfinished = tmp_path / "v000004-changes"
-    unfinished.mkdir()
+    unfinished = tmp_path / "changes/table_version=4"
+    (unfinished / "write_id=running").mkdir(parents=True)
     report = keep_latest_states(table)
     assert [version.number for version in report.kept] == [3, 2]
     assert unfinished.name not in [Path(folder).name for folder in report.expired]
