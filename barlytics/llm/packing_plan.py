@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import bisect
 import logging
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -44,22 +45,14 @@ def plan_sequences(
     Pieces above ``small_share`` of the capacity are dealt into ``groups`` equally large groups and
     rounded up to the longest of theirs. Configurations of those few sizes are optimised, and the
     real lengths put in their places. All other pieces go where they fit best, longest first.
-    Last, the room that rounding left is won back where that saves sequences.
     """
     full = [Pattern(counts[capacity], (capacity,))] if capacity in counts else []
-    small = Counter({size: n for size, n in counts.items() if size < capacity})
-    large = {size: small.pop(size) for size in list(small) if size > small_share * capacity}
-    queues = round_up_in_groups(large, groups)
-    demand = {size: sum(n for _, n in queue) for size, queue in queues.items()}
-    patterns = [
-        pattern
-        for configuration in optimise_configurations(demand, capacity)
-        for pattern in _substitute(configuration, queues)
-    ]
-    for queue in queues.values():
-        for length, unplaced in queue:
-            small[length] += unplaced
-    return full + _tighten(best_fit(patterns, small, capacity), capacity)
+    partial = {length: n for length, n in counts.items() if length < capacity}
+    large = {length: n for length, n in partial.items() if length > small_share * capacity}
+    rounded = round_up_in_groups(large, groups)
+    demand = {size: sum(n for _, n in runs) for size, runs in rounded.items()}
+    patterns, unplaced = substitute(optimise_configurations(demand, capacity), partial, capacity)
+    return full + best_fit(patterns, unplaced, capacity)
 
 
 def count_sequences(patterns: list[Pattern]) -> int:
@@ -67,18 +60,18 @@ def count_sequences(patterns: list[Pattern]) -> int:
     return sum(pattern.sequences for pattern in patterns)
 
 
-def round_up_in_groups(counts: Mapping[int, int], groups: int) -> dict[int, deque]:
+def round_up_in_groups(counts: Mapping[int, int], groups: int) -> dict[int, list[tuple[int, int]]]:
     """For each rounded size, the runs of ``(length, pieces)`` that it stands for, longest first."""
     group_size = -(-sum(counts.values()) // groups)
-    queues, room = {}, 0
+    rounded, room = {}, 0
     for length, left in sorted(counts.items(), reverse=True):
         while left:
             if not room:
-                queue, room = queues.setdefault(length, deque()), group_size
+                runs, room = rounded.setdefault(length, []), group_size
             taken = min(left, room)
-            queue.append((length, taken))
+            runs.append((length, taken))
             left, room = left - taken, room - taken
-    return queues
+    return rounded
 
 
 def optimise_configurations(demand: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -119,6 +112,40 @@ def optimise_configurations(demand: Mapping[int, int], capacity: int) -> list[Pa
     ]
 
 
+def substitute(
+    configurations: list[Pattern], counts: Mapping[int, int], capacity: int
+) -> tuple[list[Pattern], Counter]:
+    """Put real pieces in the places of rounded sizes. Returns the patterns and the pieces left.
+
+    Places are filled from the largest down, each with the longest piece that fits. Room that
+    rounding leaves in a place passes to the next, and a sequence's last place takes all that
+    remains, so the rounding costs next to nothing.
+    """
+    left = +Counter(counts)
+    lengths = sorted(left)
+
+    def extended(pattern: Pattern, end: int) -> Iterator[Pattern]:
+        wanted, room = pattern.sequences, end - sum(pattern.lengths)
+        while wanted and (fitting := bisect.bisect_right(lengths, room)):
+            length = lengths[fitting - 1]
+            taken = min(wanted, left[length])
+            wanted, left[length] = wanted - taken, left[length] - taken
+            if not left[length]:
+                del lengths[fitting - 1]
+            yield Pattern(taken, (*pattern.lengths, length))
+        if wanted:
+            yield Pattern(wanted, pattern.lengths)
+
+    patterns = []
+    for sequences, sizes in sorted(configurations, key=lambda found: -max(found.lengths)):
+        *ends, _ = accumulate(sorted(sizes, reverse=True))
+        filled = [Pattern(sequences, ())]
+        for end in (*ends, capacity):
+            filled = [longer for pattern in filled for longer in extended(pattern, end)]
+        patterns += [pattern for pattern in filled if pattern.lengths]
+    return patterns, +left
+
+
 def best_fit(patterns: list[Pattern], counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Add pieces, longest first, each to the fullest sequence that has room, or to a new one."""
 
@@ -140,17 +167,6 @@ def best_fit(patterns: list[Pattern], counts: Mapping[int, int], capacity: int)
     return patterns
 
 
-def _tighten(patterns: list[Pattern], capacity: int) -> list[Pattern]:
-    """Empty the sequences that are not full and fit their pieces again, if fewer will then do."""
-    full = [pattern for pattern in patterns if sum(pattern.lengths) == capacity]
-    loose = [pattern for pattern in patterns if sum(pattern.lengths) < capacity]
-    pieces = Counter()
-    for pattern in loose:
-        for length in pattern.lengths:
-            pieces[length] += pattern.sequences
-    return full + min(loose, best_fit([], pieces, capacity), key=count_sequences)
-
-
 def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """How many pieces of each size fill one sequence at the highest total price."""
     by_size = np.argsort(sizes)
@@ -168,28 +184,3 @@ def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int)
         chosen[pick] += 1
         room -= sizes[pick]
     return chosen
-
-
-def _substitute(configuration: Pattern, queues: Mapping[int, deque]) -> list[Pattern]:
-    """Fill each place of a configuration with real lengths from the queue of its rounded size."""
-    patterns = [Pattern(configuration.sequences, ())]
-    for size in configuration.lengths:
-        patterns = [
-            Pattern(taken, pattern.lengths + lengths)
-            for pattern in patterns
-            for taken, lengths in _take(queues[size], pattern.sequences)
-        ]
-    return [pattern for pattern in patterns if pattern.lengths]
-
-
-def _take(queue: deque, wanted: int) -> Iterator[Pattern]:
-    """Runs of ``wanted`` pieces in all. Places stay empty if rounding made the queue run out."""
-    while wanted and queue:
-        length, available = queue.popleft()
-        taken = min(wanted, available)
-        if taken < available:
-            queue.appendleft((length, available - taken))
-        wanted -= taken
-        yield Pattern(taken, (length,))
-    if wanted:
-        yield Pattern(wanted, ())

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barlytics.llm import packing, packing_plan, queries
-from barlytics.llm.packing_plan import count_sequences, plan_sequences
+from barlytics.llm.packing_plan import Pattern, count_sequences, plan_sequences
 from barlytics.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.corpus import bag, documents, run_sql
 
@@ -57,6 +57,18 @@ def test_configurations_find_the_optimum_where_best_fit_alone_does_not():
     assert count_sequences(plan_sequences(counts, 100, small_share=0.2)) == 900
 
 
+def test_room_that_rounding_leaves_passes_to_the_next_place():
+    counts = {60: 1, 55: 1, 45: 1, 40: 1, 5: 1}
+    patterns, unplaced = packing_plan.substitute([Pattern(2, (40, 60))], counts, 100)
+    assert (patterns, unplaced) == ([Pattern(1, (60, 40)), Pattern(1, (55, 45))], {5: 1})
+
+
+def test_pieces_near_a_third_need_far_fewer_sequences_than_by_best_fit():
+    counts = Counter(np.random.default_rng(0).integers(513, 1_000, 20_000).tolist())
+    by_best_fit = count_sequences(packing_plan.best_fit([], counts, 2048))
+    assert count_sequences(plan_sequences(counts, 2048)) < 0.94 * by_best_fit
+
+
 def fewest_sequences(lengths: list[int], rooms: tuple[int, ...], capacity: int) -> int:
     """Tries every place for every piece."""
     if not lengths:
@@ -138,4 +150,4 @@ def test_the_query_cuts_the_tokenizers_ids_and_needs_few_sequences(spark, sample
     packed = queries.packed_pieces(spark, sample_dir)
     assert bag(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     fewest = math.ceil(sum(piece[3] for piece in expected) / 2048)
-    assert assert_gapless(packed.collect(), 2048) <= fewest + 2
+    assert assert_gapless(packed.collect(), 2048) == fewest
