@@ -17,13 +17,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm import arrays
 from barlytics.llm.documents import in_small_batches, whole_text
-from barlytics.llm.vocabulary import NO_MERGE, SPLIT_PATTERN, Vocabulary
+from barlytics.llm.vocabulary import NO_MERGE, Vocabulary
+from barlytics.llm.word_splitting import word_offsets
 
 SHARD_BYTES = 8 << 20
 ID_TYPE = np.dtype("<u4")
@@ -130,18 +130,9 @@ def _split_into_words(
     chunks: pa.Array, specials: tuple[str, ...]
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The special tokens and pattern matches of all chunks, and each chunk's offset in them."""
-    words_in = regex.compile(SPLIT_PATTERN).findall
-    longest_first = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
-    around_specials = regex.compile(f"({longest_first})").split
-
     data, bounds = arrays.utf8(chunks)
-    runs = arrays.binary_array(data, bounds[~_sure_cuts(data, bounds, specials)[bounds]])
-    found = []
-    for run in runs.cast(pa.large_string()).to_pylist():
-        for part in around_specials(run) if specials else [run]:
-            found += [part] if part in specials else words_in(part)
-    words = pa.array(found, pa.large_string()).cast(pa.large_binary())
-    return words.dictionary_encode(), arrays.utf8(words)[1].searchsorted(bounds)
+    offsets = word_offsets(chunks, specials)
+    return arrays.binary_array(data, offsets).dictionary_encode(), offsets.searchsorted(bounds)
 
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -155,28 +146,53 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.concat_arrays(parts).take(pc.coalesce(whole, size + np.arange(len(words))))
 
 
+class _Partners:
+    """What each token makes with its neighbours on one side, found without a search."""
+
+    def __init__(self, tokens: np.ndarray, partners: np.ndarray, vocabulary: Vocabulary) -> None:
+        order = np.argsort(tokens)
+        self._partners, self._merged = partners[order], vocabulary.merged[order]
+        self._offsets = arrays.offsets_of(np.bincount(tokens, minlength=len(vocabulary.tokens)))
+        # The extra last cell is the one that a gap between words reads.
+        self._row = np.full(len(vocabulary.tokens) + 1, NO_MERGE, np.int32)
+
+    def merges(self, token: int, neighbours: np.ndarray) -> np.ndarray:
+        """The merge of ``token`` with each of its ``neighbours``, or ``NO_MERGE``."""
+        own = slice(self._offsets[token], self._offsets[token + 1])
+        self._row[self._partners[own]] = self._merged[own]
+        found = self._row.take(neighbours)
+        self._row[self._partners[own]] = NO_MERGE
+        return found
+
+
 class MergeReplay:
     """The tokens of many words as one linked list, and an index from merge to positions."""
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary) -> None:
         data, offsets = arrays.utf8(words)
-        self._vocabulary = vocabulary
+        left, right = np.divmod(vocabulary.pairs[:-1], len(vocabulary.tokens))
+        self._to_right = _Partners(left, right, vocabulary)
+        self._to_left = _Partners(right, left, vocabulary)
         self._tokens = np.insert(vocabulary.byte_ids[data], offsets, _GAP)
         size = len(self._tokens)
         self._next = np.arange(1, size + 1, dtype=np.int32)
         self._previous = np.arange(-1, size - 1, dtype=np.int32)
-        self._merge_at = np.full(size, NO_MERGE, np.int32)
-        self._positions: dict[int, list[np.ndarray]] = {}
+
+        of_bytes = vocabulary.merge_of(vocabulary.byte_ids[:, None], vocabulary.byte_ids)
+        self._merge_at = np.insert(of_bytes[data, np.roll(data, -1)], offsets, NO_MERGE)
+        self._merge_at[:-1][self._tokens[1:] == _GAP] = NO_MERGE
+        self._positions: dict[int, bytearray] = {}
         self._due: list[int] = []
-        for start in range(0, size - 1, _INDEXED_AT_ONCE):
-            self._index(np.arange(start, min(start + _INDEXED_AT_ONCE, size - 1)))
+        for start in range(0, size, _INDEXED_AT_ONCE):
+            merges = self._merge_at[start : start + _INDEXED_AT_ONCE]
+            self._index(np.arange(start, start + len(merges)), merges)
 
     def run(self) -> pa.Array:
         """Apply every merge in rank order, and return the packed ids of each word."""
         while self._due:
             merge = heapq.heappop(self._due)
-            listed = np.concatenate(self._positions.pop(merge))
-            current = listed[self._merge_at[listed] == merge]
+            listed = np.frombuffer(self._positions.pop(merge), np.int32)
+            current = listed[self._merge_at.take(listed) == merge]
             if len(current):
                 self._apply(merge, arrays.distinct(current).astype(np.intp))
         left = self._tokens[self._tokens != _ABSORBED]
@@ -185,30 +201,35 @@ class MergeReplay:
         return arrays.binary_array(left[left != _GAP].astype(ID_TYPE), offsets)
 
     def _apply(self, merge: int, at: np.ndarray) -> None:
-        overlaps = self._next[at[:-1]] == at[1:]
+        absorbed = self._next[at].astype(np.intp)
+        overlaps = absorbed[:-1] == at[1:]
         if overlaps.any():
             # In a run such as "aaaa", every other pair merges, counting from the left.
             place = np.arange(len(at))
             run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, place))
-            at = at[(place - run_start) % 2 == 0]
-        absorbed = self._next[at]
-        following = self._next[absorbed]
+            merging = (place - run_start) % 2 == 0
+            at, absorbed = at[merging], absorbed[merging]
+        following = self._next[absorbed].astype(np.intp)
         self._tokens[at], self._tokens[absorbed] = merge, _ABSORBED
         self._merge_at[absorbed] = NO_MERGE
         self._next[at], self._previous[following] = following, at
-        self._index(np.concatenate([self._previous[at], at]))
 
-    def _index(self, at: np.ndarray) -> None:
-        """List each position under the merge of its token with the next."""
-        merges = self._vocabulary.merge_of(self._tokens[at], self._tokens[self._next[at]])
-        self._merge_at[at] = merges
-        entries = np.sort((merges.astype(np.int64) << 32 | at)[merges != NO_MERGE])
+        preceding = self._previous[at].astype(np.intp)
+        with_left = self._to_left.merges(merge, self._tokens[preceding])
+        with_right = self._to_right.merges(merge, self._tokens[following])
+        touched, merges = np.concatenate([preceding, at]), np.concatenate([with_left, with_right])
+        self._merge_at[touched] = merges
+        self._index(touched, merges)
+
+    def _index(self, at: np.ndarray, merges: np.ndarray) -> None:
+        """List each position under its merge, which is that of its token with the next."""
+        entries = np.sort((merges.astype(np.int64) << 32 | at).compress(merges != NO_MERGE))
         if not len(entries):
             return
-        merges, at = entries >> 32, entries.astype(np.int32)
+        merges, packed = entries >> 32, entries.astype(np.int32).data
         starts = [0, *((merges[1:] != merges[:-1]).nonzero()[0] + 1).tolist()]
-        for merge, start, stop in zip(merges[starts].tolist(), starts, [*starts[1:], len(at)]):
+        for merge, start, stop in zip(merges[starts].tolist(), starts, [*starts[1:], len(packed)]):
             if merge not in self._positions:
-                self._positions[merge] = []
+                self._positions[merge] = bytearray()
                 heapq.heappush(self._due, merge)
-            self._positions[merge].append(at[start:stop])
+            self._positions[merge] += packed[start:stop]

@@ -7,13 +7,15 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barlytics.llm import bpe, queries
+from barlytics.llm import arrays, bpe, queries
 from barlytics.llm.vocabulary import SPLIT_PATTERN, Vocabulary, tokenizer_file
+from barlytics.llm.word_splitting import word_offsets
 from tests.llm.corpus import bag, documents, prose, run_sql
 
 FRAGMENTS = [
@@ -39,6 +41,21 @@ def library(vocabulary):
     return own.encode_ordinary
 
 
+@given(st.lists(st.text(st.sampled_from("'''  \n\u3000strevmld1.") | st.characters(codec="utf-8"))))
+@settings(deadline=None, max_examples=500)
+def test_words_are_the_matches_of_the_split_pattern(texts):
+    column = pa.array(texts, pa.string())
+    words = arrays.binary_array(arrays.utf8(column)[0], word_offsets(column))
+    matches = [word for text in texts for word in regex.findall(SPLIT_PATTERN, text)]
+    assert words.cast(pa.large_string()).to_pylist() == matches
+
+
+def test_neither_a_contraction_nor_a_special_token_spans_two_texts():
+    column = pa.array(["we'", "re  <s><s>>'re<", None, "s> 's"])
+    words = arrays.binary_array(arrays.utf8(column)[0], word_offsets(column, ("<s>", "<s>>")))
+    assert b"|".join(words.to_pylist()) == b"we|'|re|  |<s>|<s>>|'re|<|s|>| '|s"
+
+
 def test_rank_files_encode_as_in_tiktoken(vocabulary, library):
     @given(TEXTS)
     @settings(deadline=None, max_examples=60)
