@@ -68,7 +68,7 @@ class TableStream(ABC):
         # Lets cached rows shrink to few partitions. The batch's session is private to the stream.
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
         self.apply_batch(batch, batch_id)
-        for table in self.tables:
+        for table in filter(VersionedTable.exists, self.tables):
             table.tidy(TIDY_AFTER_BATCHES)
 
 

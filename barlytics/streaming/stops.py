@@ -16,13 +16,17 @@ from barlytics.functions.temporal import epoch_micros, event_time, market_date,
 from barlytics.operators.joins import broadcast_if_small, earliest_date
 from barlytics.operators.stops import GIVE_BACK, TICK, fire_stops, outline
 from barlytics.operators.ticks import is_usable
-from barlytics.session import new_work_folder, write_pass
+from barlytics.session import materialize, new_work_folder, write_pass
 from barlytics.streaming.base import TableStream, cached
 
 SLICE_SECONDS = 600
+IDLE_FOR = "30 minutes"
 
+_SLICE = ["symbol", "slice"]
+# A slice sends a row per side, the first with the ticks that it has ``held``. One that leaves the
+# state store sends those alone, without a side.
 _OUTLINE = (
-    "symbol string, slice long, side int,"
+    "symbol string, slice long, side int, held binary,"
     " ticks array<struct<micros: long, tick_id: long, price: double, best_price: double>>"
 )
 
@@ -35,11 +39,15 @@ class TrailingStops(TableStream):
     which then sends a new outline (see `barlytics.operators.stops`). Only the trades that cover a
     changed slice's day are decided again.
 
+    A slice that has had no tick for ``idle_for`` moves from the state store to Parquet, so the
+    state stays level however long the stream runs. A later tick starts the slice afresh, and its
+    outline is then drawn from both parts.
+
     Args:
         trades: The `trade_spans` to follow. They must stay the same when the stream is resumed.
-        max_lateness: Without it, such as "3 days", no tick is ever too late and no slice is ever
-            forgotten. With it, slices that far behind the newest tick leave the state store, and
-            ticks that come later still are ignored.
+        max_lateness: Without it, such as "3 days", no tick is ever too late. With it, slices that
+            far behind the newest tick are forgotten instead of moved, and ticks that come later
+            still are ignored.
     """
 
     output_mode = "update"
@@ -51,15 +59,17 @@ class TrailingStops(TableStream):
         give_back: float = GIVE_BACK,
         max_lateness: str | None = None,
         slice_seconds: int = SLICE_SECONDS,
+        idle_for: str = IDLE_FOR,
     ) -> None:
         if give_back <= 0 or slice_seconds < 1 or 3600 % slice_seconds:
             raise ValueError("give_back must be positive, and slices must tile an hour")
         super().__init__(trades.sparkSession, folder)
         by_end = trades.sortWithinPartitions("end_time")
         self.trades = write_pass(by_end, new_work_folder(self.spark, "trades"))
-        self.give_back, self.max_lateness = give_back, max_lateness
+        self.give_back, self.max_lateness, self.idle_for = give_back, max_lateness, idle_for
         self.slice_micros = slice_seconds * 1_000_000
         self.outlines = self._table("outlines", ["symbol", "side", "day", "slice"], "day")
+        self.idle = self._table("idle_slices", [*_SLICE, "day", "batch_id"], "day")
         self.stops = self._table("stops", ["book_id", "start_time"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -69,33 +79,55 @@ class TrailingStops(TableStream):
         in_span = market_date("traded_at").between(F.col("first_day"), F.col("last_day"))
         watched = rows.where(is_usable()).join(broadcast_if_small(spans), "symbol").where(in_span)
         micros = epoch_micros("traded_at")
+        # A tick that claims a future time must not push the watermark past all others.
+        traded = event_time(F.least("traded_at", "received_at"))
         ticks = watched.select(
             "symbol",
             floor_div(micros, self.slice_micros).alias("slice"),
             micros.alias("micros"),
             "tick_id",
             "price",
-            # A tick that claims a future time must not push the watermark past all others.
-            event_time(F.least("traded_at", "received_at")).alias("event_time"),
+            (traded if self.max_lateness else F.current_timestamp()).alias("clock"),
         )
-        timeout, expiry = GroupStateTimeout.NoTimeout, None
-        if self.max_lateness:
-            ticks = ticks.withWatermark("event_time", self.max_lateness)
-            timeout, expiry = GroupStateTimeout.EventTimeTimeout, self.slice_micros // 1000
+        slices = ticks.withWatermark("clock", self.max_lateness or self.idle_for).groupBy(_SLICE)
+        expiry = self.slice_micros // 1000 if self.max_lateness else None
         merge = partial(_merge_slice, give_back=self.give_back, expiring_millis=expiry)
-        slices = ticks.groupBy("symbol", "slice")
+        timeout = GroupStateTimeout.EventTimeTimeout
         return slices.applyInPandasWithState(merge, _OUTLINE, "ticks binary", "update", timeout)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        outlines = batch.withColumn("day", market_date(utc_from_micros(batch.ticks[0]["micros"])))
+        with cached(self._dated(batch)) as sent:
+            changed, idle = sent.dropna(subset="side"), sent.where(F.isnull("side"))
+            if not changed.isEmpty() or not self.stops.exists():
+                self._decide_again(self._with_idle_parts(changed).drop("held"))
+            if not idle.isEmpty():
+                stamp = F.lit(batch_id).cast("long").alias("batch_id")
+                self.idle.upsert(idle.select(*_SLICE, "day", stamp, "held"))
+
+    def result(self) -> DataFrame:
+        return self.stops.read()
+
+    def _dated(self, slices: DataFrame) -> DataFrame:
+        start = utc_from_micros(F.col("slice") * self.slice_micros)
+        return slices.withColumn("day", market_date(start))
+
+    def _with_idle_parts(self, changed: DataFrame) -> DataFrame:
+        """The outlines, drawn anew for the slices of which earlier ticks lie in Parquet."""
+        if not self.idle.exists():
+            return changed
+        recent = self.idle.read().where(F.col("day") >= earliest_date(changed, "day"))
+        touched = broadcast_if_small(changed.select(_SLICE))
+        woken = materialize(recent.join(touched, _SLICE, "left_semi").select(*_SLICE, "held"))
+        fresh = changed.dropna(subset="held").join(woken, _SLICE, "left_semi").select(woken.columns)
+        redrawn = _outline_parts(woken.union(fresh), self.give_back)
+        return changed.join(woken, _SLICE, "left_anti").unionByName(self._dated(redrawn))
+
+    def _decide_again(self, outlines: DataFrame) -> None:
         with cached(outlines), cached(self._trades_covering(outlines)) as trades:
             self.outlines.upsert(outlines)
             recent = self.outlines.read().where(F.col("day") >= earliest_date(trades, "start_time"))
             self.stops.upsert(fire_stops(trades, recent, self.give_back))
 
-    def result(self) -> DataFrame:
-        return self.stops.read()
-
     def _trades_covering(self, outlines: DataFrame) -> DataFrame:
         changed = outlines.groupBy("symbol").agg(F.collect_set("day").alias("days"))
         covers = F.exists("days", lambda day: day.between(F.col("start_time"), F.col("end_time")))
@@ -110,22 +142,40 @@ def _merge_slice(
     give_back: float,
     expiring_millis: int | None,
 ) -> Iterator[pd.DataFrame]:
-    """Add ticks to one slice and send both sides' outlines, or forget a slice that has expired."""
+    """Add ticks to one slice and send its outlines, or let go of one that is idle or expired."""
+    symbol, number = key
+    held = state.get[0] if state.exists else b""
     if state.hasTimedOut:
         state.remove()
+        if not expiring_millis:
+            columns = {"symbol": symbol, "slice": number, "side": None, "held": [bytes(held)]}
+            yield pd.DataFrame(columns | {"ticks": [[]]})
         return
-    symbol, number = key
-    known = np.frombuffer(state.get[0] if state.exists else b"", TICK)
     new = (np.rec.fromarrays([rows[name] for name in TICK.names], TICK) for rows in arrivals)
-    ticks = np.unique(np.concatenate([known, *new]))
+    outlines = _outlines(key, [np.frombuffer(held, TICK), *new], give_back)
+    state.update((outlines["held"][0],))
+    now = state.getCurrentProcessingTimeMs()
+    due = (int(number) + 1) * expiring_millis if expiring_millis else now
+    state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+    yield outlines
+
+
+def _outline_parts(parts: DataFrame, give_back: float) -> DataFrame:
+    def redraw(key: tuple[str, int], own: pd.DataFrame) -> pd.DataFrame:
+        return _outlines(key, [np.frombuffer(held, TICK) for held in own["held"]], give_back)
+
+    return parts.groupBy(_SLICE).applyInPandas(redraw, _OUTLINE)
+
+
+def _outlines(key: tuple[str, int], parts: list[np.ndarray], give_back: float) -> pd.DataFrame:
+    """Both sides' outlines of a slice's ticks, which may come in any order and repeat."""
+    ticks = np.unique(np.concatenate(parts))
     places, best = zip(*(outline(ticks["price"], side, give_back) for side in (1, -1)))
     # More ticks can only bring a stop forward, so those after both sides' stops are done with.
-    state.update((ticks[: max(map(max, places)) + 1].tobytes(),))
-    if expiring_millis:
-        slice_end = (int(number) + 1) * expiring_millis
-        state.setTimeoutTimestamp(max(slice_end, state.getCurrentWatermarkMs() + 1))
+    held = ticks[: max(map(max, places)) + 1].tobytes()
     outlines = [
         [(*tick, best_price) for tick, best_price in zip(ticks[own].tolist(), best_prices)]
         for own, best_prices in zip(places, best)
     ]
-    yield pd.DataFrame({"symbol": symbol, "slice": number, "side": [1, -1], "ticks": outlines})
+    sides = {"side": [1, -1], "held": [held, None], "ticks": outlines}
+    return pd.DataFrame(dict(zip(_SLICE, key)) | sides)
