@@ -1,26 +1,30 @@
-"""Bars that each hold about the same volume, rather than the same time.
+"""Bars that each hold about the same volume, turnover or price range, rather than the same time.
 
 Where a bar ends depends on where the one before it ended, which no window can express. A table
-function therefore takes each period's ticks in order, a batch at a time, and holds only the volume
-of its unfinished bar. Periods keep a busy contract spread over many tasks.
+function therefore takes each period's ticks in order, a batch at a time, and holds only a number or
+two about its unfinished bar. Periods keep a busy contract spread over many tasks.
 """
 
 from __future__ import annotations
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.temporal import interval_start, market_time
 
 BAR_VOLUME = 200
+BAR_TURNOVER = 250_000
+BAR_RANGE = 0.002
 PERIOD_SECONDS = 3600
 
-# Bars fill in whole millionths of a lot, so that no end depends on rounding.
-_UNITS = 1_000_000
+# Bars fill in whole millionths of a lot or hundredths of money, so that no end depends on rounding.
+_LOT_UNITS, _MONEY_UNITS = 1_000_000, 100
 
 _BAR_PART = (
     "symbol string, period_start timestamp_ntz, bar long, part long, first_tick timestamp_ntz,"
@@ -37,17 +41,44 @@ def volume_bars(
     A bar ends with the tick that brings it to ``bar_volume``, or else with its period. Ticks are
     never split, and go by time and then by id. The times of ticks are market times too.
     """
-    if not bar_volume > 0:
-        raise ValueError(f"bar_volume must be above zero, got {bar_volume}")
-    ticks = clean_ticks.withColumn("traded_at", market_time("traded_at")).withColumns(
-        {
-            "period_start": interval_start("traded_at", period_seconds),
-            "fill": F.rint(F.least("volume", F.lit(bar_volume)) * _UNITS).cast("long"),
-        }
-    )
-    periods = ticks.asTable().partitionBy("symbol", "period_start").orderBy("traded_at", "tick_id")
-    full = F.lit(max(1, round(bar_volume * _UNITS))).cast("long")
-    parts = F.arrow_udtf(_CutIntoBars, returnType=_BAR_PART)(periods, full)
+    return _filled_bars(clean_ticks, F.col("volume"), bar_volume, _LOT_UNITS, period_seconds)
+
+
+def turnover_bars(
+    clean_ticks: DataFrame, bar_turnover: float = BAR_TURNOVER, period_seconds: int = PERIOD_SECONDS
+) -> DataFrame:
+    """Like `volume_bars`, but filled by price times volume, so one size suits all price levels."""
+    turnover = F.col("price") * F.col("volume")
+    return _filled_bars(clean_ticks, turnover, bar_turnover, _MONEY_UNITS, period_seconds)
+
+
+def range_bars(
+    clean_ticks: DataFrame, bar_range: float = BAR_RANGE, period_seconds: int = PERIOD_SECONDS
+) -> DataFrame:
+    """Like `volume_bars`, but a bar ends once its high is the share ``bar_range`` above its low."""
+    _check_size(bar_range)
+    return _cut(clean_ticks, _CutByRange, F.lit(1.0 + bar_range), period_seconds)
+
+
+def _check_size(size: float) -> None:
+    if not 0 < size < math.inf:
+        raise ValueError(f"the size of a bar must be finite and above zero, got {size}")
+
+
+def _filled_bars(
+    ticks: DataFrame, amount: Column, size: float, units: int, period_seconds: int
+) -> DataFrame:
+    _check_size(size)
+    filling = ticks.withColumn("fill", F.rint(F.least(amount, F.lit(size)) * units).cast("long"))
+    full = F.lit(max(1, round(size * units))).cast("long")
+    return _cut(filling, _CutWhenFull, full, period_seconds)
+
+
+def _cut(ticks: DataFrame, rule: type[_Cut], limit: Column, period_seconds: int) -> DataFrame:
+    local = ticks.withColumn("traded_at", market_time("traded_at"))
+    local = local.withColumn("period_start", interval_start("traded_at", period_seconds))
+    periods = local.asTable().partitionBy("symbol", "period_start").orderBy("traded_at", "tick_id")
+    parts = F.arrow_udtf(rule, returnType=_BAR_PART)(periods, limit)
     return parts.groupBy("symbol", "period_start", "bar").agg(
         F.min("first_tick").alias("first_tick"),
         F.max("last_tick").alias("last_tick"),
@@ -60,18 +91,17 @@ def volume_bars(
     )
 
 
-class _CutIntoBars:
+class _Cut(ABC):
     """Summarizes one period's bars. A bar that spans batches comes as a ``part`` from each."""
 
-    def __init__(self) -> None:
-        self.bar = self.part = self.filled = 0
+    bar = part = 0
 
-    def eval(self, ticks: pa.RecordBatch, full: pa.Array) -> Iterator[pa.RecordBatch]:
-        totals, full = self.filled + np.cumsum(ticks["fill"].to_numpy()), full[0].as_py()
-        starts, before = [0], 0
-        while (end := totals.searchsorted(before + full)) < len(ticks):
-            starts.append(end + 1)
-            before = totals[end]
+    @abstractmethod
+    def ends(self, ticks: pa.RecordBatch, limit: float) -> Iterator[int]:
+        """The places, in the period's next batch, of the ticks that end a bar."""
+
+    def eval(self, ticks: pa.RecordBatch, limit: pa.Array) -> Iterator[pa.RecordBatch]:
+        starts = [0, *(end + 1 for end in self.ends(ticks, limit[0].as_py()))]
         first = np.array([start for start in starts if start < len(ticks)])
         last, prices = np.append(first[1:], len(ticks)) - 1, ticks["price"].to_numpy()
         yield pa.record_batch(
@@ -92,4 +122,27 @@ class _CutIntoBars:
         )
         self.bar += len(starts) - 1
         self.part += 1
+
+
+class _CutWhenFull(_Cut):
+    filled = 0
+
+    def ends(self, ticks: pa.RecordBatch, limit: float) -> Iterator[int]:
+        totals, before = self.filled + np.cumsum(ticks["fill"].to_numpy()), 0
+        while (end := totals.searchsorted(before + limit)) < len(ticks):
+            yield end
+            before = totals[end]
         self.filled = totals[-1] - before
+
+
+class _CutByRange(_Cut):
+    high, low = 0.0, math.inf
+
+    def ends(self, ticks: pa.RecordBatch, limit: float) -> Iterator[int]:
+        high, low = self.high, self.low
+        for place, price in enumerate(ticks["price"].to_numpy().tolist()):
+            high, low = max(high, price), min(low, price)
+            if high >= low * limit:
+                yield place
+                high, low = 0.0, math.inf
+        self.high, self.low = high, low

@@ -8,7 +8,7 @@ from barlytics.functions.temporal import trading_date
 from barlytics.operators import resample
 from barlytics.operators import ticks as tick_ops
 from barlytics.operators.sketches import quantile_estimates
-from barlytics.operators.volume_bars import volume_bars
+from barlytics.operators.volume_bars import range_bars, turnover_bars, volume_bars
 from barlytics.session import new_work_folder
 from barlytics.sources.dataset import Dataset
 from barlytics.sources.versioned import publish
@@ -53,6 +53,16 @@ def resample_ticks_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_bars(clean_ticks(Dataset(spark, data_dir)))
 
 
+def resample_ticks_by_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that end once price times volume adds up to 250,000, or else on the hour."""
+    return turnover_bars(clean_ticks(Dataset(spark, data_dir)))
+
+
+def resample_ticks_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that end once their high is 0.2 percent above their low, or else on the hour."""
+    return range_bars(clean_ticks(Dataset(spark, data_dir)))
+
+
 def clean_ticks(data: Dataset) -> DataFrame:
     """The dataset's usable ticks, each once."""
     return tick_ops.clean_ticks(data.read("trade_ticks"))

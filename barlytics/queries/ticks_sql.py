@@ -14,14 +14,40 @@ TICK_PRICES = """
     last(price ORDER BY traded_at, tick_id) AS close"""
 
 
-def tick_bars(seconds: int) -> str:
+def tick_bars(seconds: int, where: str = "true") -> str:
     """Bars of this length from the clean ticks."""
     return f"""
     SELECT symbol, time_bucket(INTERVAL {seconds} SECOND, local_time) AS bar_start, {TICK_PRICES},
            sum(traded) AS volume, count(*) AS ticks
-    FROM ({CLEAN_TICKS}) GROUP BY ALL"""
+    FROM ({CLEAN_TICKS}) WHERE {where} GROUP BY ALL"""
 
 
+def _bars_ending(when: str, fill: str = "0") -> str:
+    """Each hour's ticks walked one by one. ``when`` sees a bar's ``filled``, ``hi`` and ``lo``."""
+    return f"""
+    WITH RECURSIVE numbered AS MATERIALIZED (
+        SELECT *, date_trunc('hour', local_time) AS period_start, ({fill})::HUGEINT AS fill,
+               row_number() OVER (PARTITION BY symbol, period_start ORDER BY traded_at, tick_id) n
+        FROM ({CLEAN_TICKS})),
+    walked(symbol, period_start, n, bar, filled, hi, lo) AS (
+        SELECT symbol, period_start, n, 0::BIGINT, fill, price, price FROM numbered WHERE n = 1
+        UNION ALL
+        SELECT t.symbol, t.period_start, t.n, bar + ends::INT, if(ends, 0, filled) + fill,
+               if(ends, price, greatest(hi, price)), if(ends, price, least(lo, price))
+        FROM (SELECT *, {when} AS ends FROM walked) w
+        JOIN numbered t ON t.symbol = w.symbol AND t.period_start = w.period_start
+                       AND t.n = w.n + 1)
+    SELECT symbol, period_start, bar, min(local_time) AS first_tick, max(local_time) AS last_tick,
+           {TICK_PRICES}, sum(traded) AS volume, count(*) AS ticks
+    FROM numbered JOIN walked USING (symbol, period_start, n) GROUP BY ALL"""
+
+
+VOLUME_BARS = _bars_ending("filled >= 200_000_000", fill="least(traded, 200) * 1_000_000")
+
+TURNOVER_BARS = _bars_ending("filled >= 25_000_000", fill="least(price * traded, 250_000) * 100")
+
+RANGE_BARS = _bars_ending("hi >= lo * 1.002::DOUBLE")
+
 DAY_LONG_BARS = tick_bars(86400)
 
 DAILY_TICK_BARS = f"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import groupby
 
 import pyarrow as pa
@@ -11,12 +11,12 @@ import pytest
 
 from barlytics.functions.series import BY_SYMBOL
 from barlytics.operators.custom_metrics import expected_shortfall, measure_curves, median_slope
-from barlytics.operators.volume_bars import volume_bars
+from barlytics.operators.volume_bars import range_bars, turnover_bars, volume_bars
 from barlytics.queries.ticks import clean_ticks, resample_ticks_by_volume
 from barlytics.sources import schemas
 from barlytics.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
-from tests.rows import bar_rows, frame, records
+from tests.rows import bar_rows, column, frame, records
 
 
 def plain_volume_bars(ticks, bar_volume: float) -> pa.Table:
@@ -57,6 +57,19 @@ def test_a_bar_goes_on_across_batches(odd, configure):
         volume_bars(ticks, 0)
 
 
+@pytest.mark.parametrize(
+    ("cut", "size", "lengths"), [(turnover_bars, 201, [2, 2, 2, 1]), (range_bars, 0.02, [4, 2, 1])]
+)
+def test_turnover_and_range_carry_over_between_batches(spark, configure, cut, size, lengths):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    trade = {"symbol": "A", "traded_at": datetime(2024, 1, 2), "volume": 1.0}
+    prices = enumerate([100, 101, 100.5, 102.5, 102, 99.5, 99])
+    ticks = frame(spark, [trade | {"tick_id": n, "price": at} for n, at in prices], schemas.TICKS)
+    assert column(cut(ticks, size), "ticks", order="bar") == lengths
+    with pytest.raises(ValueError, match="finite"):
+        cut(ticks, math.inf)
+
+
 def test_a_callers_metrics_see_each_curve_in_order_and_without_gaps(spark):
     rows = [*bar_rows([1, 2, None, 1, 100]), *bar_rows([5], "single"), *bar_rows([None], "blank")]
     curves = frame(spark, rows[::-1], schemas.BARS)
