@@ -15,9 +15,10 @@ from barlytics.jobs import audits, backtests, intake, nightly, repair, replay, t
 from barlytics.jobs import store as store_jobs
 from barlytics.models.factors import FACTORS
 from barlytics.models.volatility import COVERAGE
-from barlytics.operators import stops, strategies
+from barlytics.operators import stops, strategies, volume_bars
 from barlytics.operators.catalog import load_catalog
 from barlytics.operators.metrics import format_report
+from barlytics.operators.ticks import LATE_SECONDS, clean_ticks
 from barlytics.plans.shared_account import POSITIONS
 from barlytics.session import build_session
 from barlytics.settings import REFRESH_BARS, BacktestSettings, InstantSettings
@@ -31,6 +32,7 @@ from barlytics.streaming.archive import TickArchive
 from barlytics.streaming.base import TableStream
 from barlytics.streaming.cross_check import RangeBreaches
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
+from barlytics.streaming.final_bars import BAR_SECONDS, FinalBars
 from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
 from barlytics.streaming.stops import TrailingStops
@@ -44,6 +46,12 @@ STRATEGIES = {
 
 FILLS = {"next-open": BacktestSettings, "signal-close": InstantSettings}
 
+BAR_RULES = {
+    "volume": volume_bars.volume_bars,
+    "turnover": volume_bars.turnover_bars,
+    "range": volume_bars.range_bars,
+}
+
 TICK_STREAMS = {"minute-bars": MinuteBars, "sessions": TradingSessions, "health": FeedHealth}
 
 # An option without a default is required by every command that takes it.
@@ -75,12 +83,16 @@ OPTIONS: dict[str, dict] = {
     "positions": {"help": "books' daily prices and positions"},
     "books": {"help": "books' money settings"},
     "ticks": {"help": "landed ticks"},
+    "by": {"help": "what ends a bar", "choices": BAR_RULES},
+    "size": {"help": "the lots, money or share of the price that make one bar", "type": float},
     "equity": {"help": "accounts' reported daily values"},
     "run-name": {"help": "names this run, so that a restart can resume it"},
     "summary": {"help": "what to keep current", "choices": TICK_STREAMS},
     "every": {"help": "keep running, one batch every e.g. '1 minute'", "default": None},
     "give-back": {"help": "retreat that fires a stop", "type": float, "default": stops.GIVE_BACK},
     "max-lateness": {"help": "forget what is older than e.g. '3 days'", "default": None},
+    "bar-seconds": {"help": "length of a bar", "type": int, "default": BAR_SECONDS},
+    "wait-seconds": {"help": "a bar's wait for slow ticks", "type": int, "default": LATE_SECONDS},
     "files-per-batch": {"help": "most files in one micro-batch", "type": int, "default": None},
     "name": {"help": "which query; see the command list-queries"},
     "data": {"help": "folder that holds the tables under their standard names"},
@@ -215,6 +227,13 @@ def _check_feed(spark: SparkSession, args: Namespace) -> None:
     VersionedTable(spark, f"{args.out}/reasons").read().show()
 
 
+@_command("resample", "ticks", "by", "size", "out")
+def _resample(spark: SparkSession, args: Namespace) -> None:
+    """Cut ticks into bars of about equal volume, turnover or price range."""
+    ticks = clean_ticks(read_parquet(spark, args.ticks, schemas.TICKS))
+    publish(BAR_RULES[args.by](ticks, args.size), args.out)
+
+
 @_command("backtest", "store", "out", "settings", "product", "strategy", "fill")
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Back-test a strategy on every contract, or on one product."""
@@ -332,6 +351,13 @@ def _stream_ticks(spark: SparkSession, args: Namespace) -> None:
     _follow(TICK_STREAMS[args.summary](spark, args.out), args.ticks, schemas.TICKS, args)
 
 
+@_command("stream-final-bars", "ticks", "bar-seconds", "wait-seconds", *_STREAM_OPTIONS)
+def _stream_final_bars(spark: SparkSession, args: Namespace) -> None:
+    """Publish each bar once, when trading has moved past it, and set late ticks aside."""
+    stream = FinalBars(spark, args.out, args.bar_seconds, args.wait_seconds)
+    _follow(stream, args.ticks, schemas.TICKS, args)
+
+
 @_command("stream-bias", "ticks", "store", *_STREAM_OPTIONS)
 def _stream_bias(spark: SparkSession, args: Namespace) -> None:
     """Keep a board of latest prices against their stored averages."""

@@ -26,10 +26,11 @@ def is_usable() -> Column:
     return F.isnotnull("symbol") & F.isnotnull("traded_at") & positive("price").isNotNull()
 
 
-def usable_ticks(ticks: DataFrame) -> DataFrame:
+def usable_ticks(ticks: DataFrame, *more_columns: str) -> DataFrame:
     """The usable ticks, repeats included. A volume that is not positive counts as 0."""
     volume = F.coalesce(positive("volume"), F.lit(0.0)).alias("volume")
-    return ticks.where(is_usable()).select("tick_id", "symbol", "traded_at", "price", volume)
+    usable = ticks.where(is_usable())
+    return usable.select("tick_id", "symbol", "traded_at", "price", volume, *more_columns)
 
 
 def clean_ticks(ticks: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from barlytics.queries.store import seeded_store
 from barlytics.session import new_work_folder
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.dataset import Dataset
+from barlytics.sources.parquet import WHOLE_BACKLOG
 from barlytics.sources.schemas import BAR_COLUMNS
 from barlytics.streaming.archive import TickArchive
 from barlytics.streaming.cross_check import RangeBreaches
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
+from barlytics.streaming.final_bars import FinalBars
 from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.risk import DrawdownMonitor, LiquidationAlerts
 from barlytics.streaming.stops import TrailingStops
@@ -65,6 +67,13 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.catch_up(Dataset(spark, data_dir).stream("trade_ticks"))
 
 
+def stream_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute bars that the tick stream has closed for good, a minute after their end."""
+    stream = FinalBars(spark, new_work_folder(spark, "final-bars"))
+    # The files are in no order of time, so a second batch of them would come too late.
+    return stream.catch_up(Dataset(spark, data_dir).stream("trade_ticks", WHOLE_BACKLOG))
+
+
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per trading session, sessions being told apart by pauses of over 30 minutes."""
     stream = TradingSessions(spark, new_work_folder(spark, "sessions"))

@@ -12,7 +12,7 @@ from barlytics.queries.store_sql import (
     staged,
     upserted,
 )
-from barlytics.queries.ticks_sql import CLEAN_TICKS, IS_USABLE, TICK_PRICES
+from barlytics.queries.ticks_sql import CLEAN_TICKS, IS_USABLE, TICK_PRICES, tick_bars
 
 _TRADED_FEED_ROWS = f"""
 SELECT {BAR_COLUMNS}, feed_seq FROM ({CATALOGUED_FEED_ROWS}) WHERE volume IS DISTINCT FROM 0"""
@@ -54,6 +54,13 @@ SELECT symbol, date_trunc('minute', local_time) AS bar_start, {TICK_PRICES},
        sum(traded) AS volume, count(*) AS ticks
 FROM ({CLEAN_TICKS}) GROUP BY ALL"""
 
+_NOT_EARLY = """tick_id IN (
+    SELECT tick_id FROM trade_ticks WHERE traded_at <= received_at + INTERVAL 1 MINUTE)"""
+
+FINAL_BARS = f"""
+SELECT * FROM ({tick_bars(300, where=_NOT_EARLY)})
+QUALIFY bar_start + INTERVAL 6 MINUTE <= max(bar_start) OVER ()"""
+
 TRADING_SESSIONS = f"""
 WITH paused AS (
     SELECT *, traded_at > lag(traded_at) OVER (PARTITION BY symbol ORDER BY traded_at, tick_id)

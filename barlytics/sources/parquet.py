@@ -10,6 +10,8 @@ from barlytics.sources import files
 from barlytics.sources.schemas import Schema, ddl
 
 FILES_PER_CORE = 2
+# As ``files_per_batch``, this takes everything that has landed in one batch.
+WHOLE_BACKLOG = 2**31 - 1
 
 
 class MissingColumnsError(ValueError):

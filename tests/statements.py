@@ -58,6 +58,9 @@ JOBS = [
     (ticks.reconcile_ticks_with_bars, ticks_sql.TICKS_AGAINST_BARS),
     (ticks.approx_busiest_symbols, ticks_sql.BUSIEST_SYMBOLS),
     (ticks.resample_ticks_trading_day, ticks_sql.TRADING_DAY_BARS),
+    (ticks.resample_ticks_by_volume, ticks_sql.VOLUME_BARS),
+    (ticks.resample_ticks_by_turnover, ticks_sql.TURNOVER_BARS),
+    (ticks.resample_ticks_by_range, ticks_sql.RANGE_BARS),
     (signals.indicator_table, signals_sql.INDICATORS),
     (signals.incremental_indicator_update, signals_sql.UPDATED_INDICATORS),
     (signals.crossover_positions, signals_sql.CROSSOVER_POSITIONS),
@@ -116,6 +119,7 @@ JOBS = [
     (streams.stream_trailing_stops, streams_sql.TRAILING_STOPS),
     (streams.stream_tick_archive, streams_sql.JUDGED_TICKS),
     (streams.stream_range_breaches, streams_sql.RANGE_BREACHES),
+    (streams.stream_final_bars, streams_sql.FINAL_BARS),
 ]
 
 STEPS = [

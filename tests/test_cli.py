@@ -12,7 +12,7 @@ from unittest.mock import create_autospec
 import pytest
 
 from barlytics import cli
-from barlytics.queries import backtests_sql, shared_sql, store_sql, streams_sql
+from barlytics.queries import backtests_sql, shared_sql, store_sql, streams_sql, ticks_sql
 from barlytics.sources.bar_store import BarStore, scan_bars
 from barlytics.sources.versioned import VersionedTable
 from barlytics.streaming.risk import DrawdownMonitor
@@ -68,6 +68,7 @@ DELEGATES = {
     "run-requests": "jobs.backtests.run_requests",
     "score-positions": "jobs.backtests.score_positions",
     "score-signals": "jobs.backtests.run_supplied_signals",
+    "stream-final-bars": "streaming.base.TableStream.start",
     "sweep": "jobs.backtests.run_sweep",
     **dict.fromkeys(
         (f"stream-{name}" for name in "alerts archive bias breaches signals stops ticks".split()),
@@ -106,6 +107,12 @@ def test_a_backtest_can_fill_at_the_signals_close(spark, odd, tmp_path):
     assert_same_rows(report, run_sql(backtests_sql.INSTANT_REPORT, odd.folder))
 
 
+def test_ticks_are_resampled_by_the_chosen_rule(spark, odd, tmp_path):
+    run("resample", ticks=odd.path("trade_ticks"), by="range", size=0.002, out=tmp_path)
+    bars = VersionedTable(spark, str(tmp_path)).read()
+    assert_same_rows(bars, run_sql(ticks_sql.RANGE_BARS, odd.folder))
+
+
 def test_a_stream_runs_until_its_input_is_used(spark, odd, tmp_path):
     run("stream-drawdowns", equity=odd.path("account_equity"), out=tmp_path)
     status = DrawdownMonitor(spark, str(tmp_path)).result()

@@ -15,6 +15,7 @@ from barlytics.sources.dataset import Dataset
 from barlytics.sources.parquet import stream_parquet
 from barlytics.streaming.archive import QUARANTINE, TickArchive
 from barlytics.streaming.cross_check import RangeBreaches
+from barlytics.streaming.final_bars import EARLY, LATE, FinalBars
 from barlytics.streaming.stops import TrailingStops
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import MONEY
@@ -104,6 +105,16 @@ def test_stops_of_many_trades_on_shuffled_random_walks_match_their_sql(spark, ti
     assert found.select("side", "stopped").distinct().count() == 4
 
 
+def test_idle_slices_leave_the_state_and_still_meet_their_late_ticks(spark, ticks, tmp_path):
+    stream = TrailingStops(long_trade(spark, 1), f"{tmp_path}/stream", idle_for="0 seconds")
+    ticks.land(tick(1, 100), tick(4, 99), tick(5, 99.5), tick(6, 99.8), tick(15, 99.7))
+    assert ticks.feed(stream, tick(25, 99.9)) == 1
+    assert not stream.result().first().stopped
+    assert ticks.feed(stream, tick(3, 101.2), tick(1, 100)) == 1
+    (stop,) = stream.result().collect()
+    assert (stop.stopped, stop.tick_id, stop.best_price) == (True, 4, 101.2)
+
+
 def test_bounded_lateness_evicts_old_slices_and_keeps_their_outlines(spark, ticks, tmp_path):
     stream = TrailingStops(long_trade(spark, 9), f"{tmp_path}/stream", max_lateness="2 days")
     from_the_future = tick(8 * DAY, 99.5, received_at=MIDNIGHT)
@@ -166,3 +177,31 @@ def test_bars_and_ticks_meet_whichever_lands_first_until_both_have_moved_on(spar
     bars.land(feed_row(4, 30, 1, 999))
     assert ticks.feed(stream, tick(29 * DAY, 100)) == 3 < held
     assert breaches() == [(1, 94, 106), (2, None, 200)]
+
+
+def test_a_closed_bar_leaves_the_state_and_never_changes(spark, ticks, tmp_path):
+    stream = FinalBars(spark, f"{tmp_path}/stream")
+    from_the_future = tick(DAY, 500, received_at=MIDNIGHT)
+    opening = tick(1, 100), tick(1, 100), tick(4, 102), tick(5, 90), tick(10, 91), tick(2, None)
+    # Two bars stay open, with a tick each.
+    assert ticks.feed(stream, *opening, from_the_future) == 4
+    assert ticks.feed(stream, tick(3, 1), tick(5, 90), tick(9, 95), tick(30, 80)) == 2
+    bars = stream.result().orderBy("bar_start").select("open", "low", "close", "ticks")
+    assert bars.collect() == [(100, 100, 102, 2), (90, 90, 95, 2), (91, 91, 91, 1)]
+    assert dict(stream.set_aside().select("tick_id", "reason").collect()) == {3: LATE, DAY: EARLY}
+
+
+def test_each_tick_of_a_disorderly_feed_is_in_one_bar_or_set_aside(spark, ticks, tmp_path):
+    draw = random.Random(0)
+    minutes = sorted(range(200), key=lambda minute: minute + draw.expovariate(1 / 40))
+    rows = [tick(minute, 100 + draw.random()) for minute in minutes]
+    for start in range(0, 150, 50):
+        ticks.land(*rows[start : start + 50])
+    ticks.land(*rows[150:], tick(DAY, 100))
+    stream = FinalBars(spark, f"{tmp_path}/stream", wait_seconds=300)
+    bars = stream.catch_up(ticks.rows)
+    late = {row.tick_id for row in stream.set_aside().collect()}
+    assert 0 < len(late) < 100
+    taken = [row for row in rows if row["tick_id"] not in late]
+    folder = write_dataset(tmp_path, trade_ticks=[*taken, tick(DAY, 100)])
+    assert_same_rows(bars, run_sql(streams_sql.FINAL_BARS, folder))
