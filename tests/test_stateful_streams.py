@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from barlytics.operators.stops import trade_spans
 from barlytics.queries import streams_sql
@@ -191,14 +192,23 @@ def test_a_closed_bar_leaves_the_state_and_never_changes(spark, ticks, tmp_path)
     assert dict(stream.set_aside().select("tick_id", "reason").collect()) == {3: LATE, DAY: EARLY}
 
 
-def test_each_tick_of_a_disorderly_feed_is_in_one_bar_or_set_aside(spark, ticks, tmp_path):
+def test_despite_disorder_and_a_crash_each_tick_is_in_one_bar_or_set_aside(spark, ticks, tmp_path):
     draw = random.Random(0)
     minutes = sorted(range(200), key=lambda minute: minute + draw.expovariate(1 / 40))
     rows = [tick(minute, 100 + draw.random()) for minute in minutes]
     for start in range(0, 150, 50):
         ticks.land(*rows[start : start + 50])
     ticks.land(*rows[150:], tick(DAY, 100))
-    stream = FinalBars(spark, f"{tmp_path}/stream", wait_seconds=300)
+    doomed, stream = (FinalBars(spark, f"{tmp_path}/stream", wait_seconds=300) for _ in range(2))
+
+    def apply_and_crash(batch, batch_id):
+        FinalBars.apply_batch(doomed, batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("lost before the batch was committed")
+
+    doomed.apply_batch = apply_and_crash
+    with pytest.raises(StreamingQueryException, match="lost before"):
+        doomed.catch_up(ticks.rows)
     bars = stream.catch_up(ticks.rows)
     late = {row.tick_id for row in stream.set_aside().collect()}
     assert 0 < len(late) < 100
