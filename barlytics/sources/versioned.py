@@ -141,6 +141,11 @@ class VersionedTable:
             changes = keep_last(both, self.keys, "_present")
         self._save(changes, self._new_version(CHANGES, label).path)
 
+    def add(self, rows: DataFrame) -> DataFrame:
+        """`upsert` the rows and return them as read back, so that they are computed only once."""
+        self.upsert(rows)
+        return self._scan([self.latest().path])
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after the version numbered ``as_of``."""
         base, *pending = self._live_versions(as_of)

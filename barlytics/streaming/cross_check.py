@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.series import Series
 from barlytics.functions.temporal import (
     MARKET_OFFSET_HOURS,
     event_time,
@@ -15,9 +16,12 @@ from barlytics.functions.temporal import (
 from barlytics.operators.feed import dated_rows
 from barlytics.operators.joins import earliest_date
 from barlytics.operators.ticks import is_usable
+from barlytics.sources.schemas import BAR_KEY
 from barlytics.streaming.base import TableStream, cached
 
 _FEED_ROW = ("feed_seq", "symbol", "trade_date", "low", "high")
+_LEVEL = (*BAR_KEY, "first_minute", "price")
+_OUTSIDE = "(price < low OR price > high)"
 _NOON_UTC_SECONDS = (12 - MARKET_OFFSET_HOURS) * 3600
 
 
@@ -27,58 +31,100 @@ class RangeBreaches(TableStream):
     Each has the lowest price traded ``below`` its low, the highest ``above`` its high, and the
     ``first_minute``, in UTC, with either. A missing low or high is never contradicted.
 
-    The two streams are joined on the bar's interval of time, so either side may come first. Ticks
-    are first reduced to a contract's price levels per minute, which bounds the join's state and its
-    largest key however busy a contract is. Only extremes are kept, so repeats change nothing.
+    Either side may come first, so both wait in Parquet. Of the ticks, only the minutes that set a
+    new low or high of their day are kept, since no other can be the first or the furthest to leave
+    a range. A batch joins its own rows to those that wait. Repeats change nothing.
 
     Args:
         feed: The stream of feed rows. The ticks are given to `start` or `catch_up`.
         max_lateness: Without it, both sides wait for each other for good. With it, such as
-            "45 days", a day is forgotten once both streams are that far past it, and rows that come
-            later still are ignored. It must exceed the time that a download reaches back.
+            "45 days", they wait in Spark's state store instead. A day is forgotten once both
+            streams are that far past it, and rows that come later still are ignored. It must exceed
+            the time that a download reaches back, and can't be added or removed on resuming.
     """
 
     def __init__(self, feed: DataFrame, folder: str, max_lateness: str | None = None) -> None:
         super().__init__(feed.sparkSession, folder)
         self.feed, self.max_lateness = feed, max_lateness
         self.breaches = self._table("breaches", ["feed_seq", "trade_date"], "trade_date")
+        self.bars = self._table("bars", ["feed_seq", *BAR_KEY], "trade_date")
+        self.records = self._table("records", _LEVEL, "trade_date")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         minute = interval_start("traded_at", 60).alias("first_minute")
-        levels = rows.where(is_usable()).select("symbol", minute, "price").withColumns(
-            {"trade_date": market_date("first_minute"), "traded": event_time("first_minute")}
-        )
-        # Bars are timed at noon, since adding a whole day would follow the session's clock changes.
-        noon = F.col("trade_date").cast("timestamp_ntz") + seconds(_NOON_UTC_SECONDS)
-        bars = dated_rows(self.feed).select(*_FEED_ROW, event_time(noon).alias("noon"))
+        levels = rows.where(is_usable()).select("symbol", minute, "price")
+        levels = levels.withColumn("trade_date", market_date("first_minute"))
+        bars = dated_rows(self.feed).select(*_FEED_ROW)
         if self.max_lateness:
-            levels = levels.withWatermark("traded", self.max_lateness)
-            bars = bars.withWatermark("noon", self.max_lateness)
+            return _meet_in_state(levels, bars, self.max_lateness)
+        return levels.unionByName(bars, allowMissingColumns=True)
 
-        contradicts = F.expr(
-            "tick.symbol = bar.symbol AND tick.trade_date = bar.trade_date"
-            " AND traded >= noon - INTERVAL 12 HOURS AND traded < noon + INTERVAL 12 HOURS"
-            " AND (price < low OR price > high)"
-        )
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        pairs = batch if self.max_lateness else self._meet_in_tables(batch)
         price = F.col("price")
-        return levels.distinct().alias("tick").join(bars.alias("bar"), contradicts).select(
-            *(f"bar.{name}" for name in _FEED_ROW),
+        breaches = pairs.select(
+            *_FEED_ROW,
             F.when(price < F.col("low"), price).alias("below"),
             F.when(price > F.col("high"), price).alias("above"),
             "first_minute",
         )
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_extremes(batch)) as found:
+        with cached(_extremes(breaches)) as found:
             if self.breaches.exists():
-                in_reach = F.col("trade_date") >= earliest_date(found, "trade_date")
-                stored = self.breaches.read().where(in_reach).join(found, "feed_seq", "left_semi")
+                stored = _in_reach(self.breaches.read(), found).join(found, "feed_seq", "left_semi")
                 found = _extremes(found.unionByName(stored))
             self.breaches.upsert(found)
 
     def result(self) -> DataFrame:
         return self.breaches.read()
 
+    def _meet_in_tables(self, batch: DataFrame) -> DataFrame:
+        """File the batch, and pair bars with the prices outside them where either is new."""
+        earlier_bars = self.bars.read() if self.bars.exists() else None
+        bars = self.bars.add(batch.where(F.isnull("price")).select(*_FEED_ROW))
+        records = self.records.add(_record_levels(batch.where(F.isnotnull("price"))))
+        pairs = bars.join(_in_reach(self.records.read(), bars), list(BAR_KEY))
+        if earlier_bars is not None:
+            pairs = pairs.unionByName(_in_reach(earlier_bars, records).join(records, list(BAR_KEY)))
+        return pairs.where(_OUTSIDE)
+
+
+def _meet_in_state(levels: DataFrame, bars: DataFrame, max_lateness: str) -> DataFrame:
+    """Pair bars with the prices outside them, by joining the streams on the bar's interval."""
+    # Bars are timed at noon, since adding a whole day would follow the session's clock changes.
+    noon = F.col("trade_date").cast("timestamp_ntz") + seconds(_NOON_UTC_SECONDS)
+    bars = bars.withColumn("noon", event_time(noon)).withWatermark("noon", max_lateness)
+    levels = levels.withColumn("traded", event_time("first_minute"))
+    levels = levels.withWatermark("traded", max_lateness).distinct()
+    contradicts = F.expr(
+        "tick.symbol = bar.symbol AND tick.trade_date = bar.trade_date"
+        " AND traded >= noon - INTERVAL 12 HOURS AND traded < noon + INTERVAL 12 HOURS"
+        f" AND {_OUTSIDE}"
+    )
+    pairs = levels.alias("tick").join(bars.alias("bar"), contradicts)
+    return pairs.select(*(f"bar.{name}" for name in _FEED_ROW), "first_minute", "price")
+
+
+def _record_levels(levels: DataFrame) -> DataFrame:
+    """Each minute's lowest and highest price, unless an earlier minute of its day went as far."""
+    before = Series(tuple(BAR_KEY), "first_minute").before
+    lowest, highest = F.col("lowest"), F.col("highest")
+    records = F.array(
+        F.when(F.min(lowest).over(before) <= lowest, None).otherwise(lowest),
+        F.when(F.max(highest).over(before) >= highest, None).otherwise(highest),
+    )
+    return (
+        levels.groupBy(*BAR_KEY, "first_minute")
+        .agg(F.min("price").alias("lowest"), F.max("price").alias("highest"))
+        .withColumn("records", records)
+        .withColumn("price", F.explode(F.array_distinct("records")))
+        .dropna(subset="price")
+        .select(*_LEVEL)
+    )
+
+
+def _in_reach(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.where(F.col("trade_date") >= earliest_date(batch, "trade_date"))
+
 
 def _extremes(breaches: DataFrame) -> DataFrame:
     return breaches.groupBy(*_FEED_ROW).agg(

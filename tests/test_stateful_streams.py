@@ -215,3 +215,19 @@ def test_despite_disorder_and_a_crash_each_tick_is_in_one_bar_or_set_aside(spark
     taken = [row for row in rows if row["tick_id"] not in late]
     folder = write_dataset(tmp_path, trade_ticks=[*taken, tick(DAY, 100)])
     assert_same_rows(bars, run_sql(streams_sql.FINAL_BARS, folder))
+
+
+def test_bars_and_record_prices_wait_for_good_without_any_state(spark, ticks, tmp_path):
+    bars = Landing(spark, tmp_path / "feed", schemas.FEED)
+    stream = RangeBreaches(bars.rows, f"{tmp_path}/stream")
+    bars.land(feed_row(1, 1, 95, 105))
+    calm = [tick(minute, 100) for minute in range(100, 300)]
+    assert ticks.feed(stream, tick(10, 100), tick(20, 94), tick(30, 90), *calm) == 0
+    assert stream.records.read().count() == 3
+    bars.land(feed_row(2, 1, 92, None), feed_row(3, 1, 90, 106))
+    assert ticks.feed(stream, tick(15, 106)) == 0
+    found = stream.result().select("feed_seq", "below", "above", "first_minute")
+    assert sorted(found.collect()) == [
+        (1, 90, 106, MIDNIGHT + timedelta(minutes=15)),
+        (2, 90, None, MIDNIGHT + timedelta(minutes=30)),
+    ]
