@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task sorts or groups so many rows in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 
 def spread(rows: DataFrame, keys: Sequence[str], tasks: float) -> DataFrame:
     """Shuffle by all of ``keys`` to so many tasks, rounded up to whole waves of the cores.
@@ -19,6 +22,15 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks: float) -> DataFrame:
     return rows.repartition(max(1, math.ceil(tasks / cores)) * cores, *keys)
 
 
+def spread_rows(rows: DataFrame, keys: Sequence[str], weight: float = 1) -> DataFrame:
+    """`spread` to one task per `ROWS_PER_TASK`, where each row counts as ``weight`` of them.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's number of shuffle
+    partitions, so their memory would grow with the table. Counting the rows takes one job.
+    """
+    return spread(rows, keys, rows.count() * weight / ROWS_PER_TASK)
+
+
 def bucket_of(key: str, buckets: Column) -> Column:
     """One of so many buckets, counted from 0. Hashing keeps a retried task's choice the same."""
     return F.pmod(F.xxhash64(key), buckets)

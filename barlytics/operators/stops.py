@@ -8,7 +8,6 @@ or else at its last tick. Trades are thus never joined to ticks, only to outline
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +16,13 @@ from barlytics.functions.series import BY_BOOK
 from barlytics.functions.temporal import utc_from_micros
 from barlytics.operators.accounting import assign_trades, mark_trade_bounds
 from barlytics.operators.joins import broadcast_if_small
+from barlytics.operators.partitioning import spread_rows
 from barlytics.session import materialize
 
 GIVE_BACK = 0.02
 
-TICK = np.dtype([("micros", "<i8"), ("tick_id", "<i8"), ("price", "<f8")])
+# An outline takes about as much memory as so many plain rows.
+_OUTLINE_WEIGHT = 4
 
 _WATCH = ["symbol", "side", "first_day", "last_day"]
 
@@ -36,15 +37,40 @@ def trade_spans(positions: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def outline(prices: np.ndarray, side: int, give_back: float) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a slice's outline among its ``prices``, and the best price so far at each."""
-    gains = side * prices
-    best = side * np.maximum.accumulate(gains)
-    fired = np.flatnonzero(np.round(side * (1 - prices / best), COMPARISON_DECIMALS) >= give_back)
-    end = fired[0] if len(fired) else len(prices) - 1
-    worst_before = np.minimum.accumulate(np.append(np.inf, gains[:end]))[:end]
-    places = np.append(np.flatnonzero(gains[:end] < worst_before), end)
-    return places, best[places]
+def outline(ticks: DataFrame, give_back: float = GIVE_BACK) -> DataFrame:
+    """The outline's ``ticks`` per ``slice``, ``symbol`` and ``side``.
+
+    The input also has ``micros``, ``tick_id`` and ``price``. It may be in any order and repeat.
+    """
+    keys, tick, price = ["slice", "symbol"], ["micros", "tick_id", "price"], F.col("price")
+    in_time = Window.partitionBy(keys).orderBy(tick)
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    around = {
+        "high": F.max(price).over(before),
+        "low": F.min(price).over(before),
+        "is_last": F.isnull(F.lead("micros").over(in_time)),
+    }
+
+    def if_in_outline(side: int, best: Column, worst_before: Column) -> Column:
+        fires = rounded(side * (1 - price / best)) >= give_back
+        is_worst = worst_before.isNull() | (side * price < side * worst_before)
+        has_fired = F.max(fires).over(before).eqNullSafe(True)
+        belongs = ~has_fired & (is_worst | fires | F.col("is_last"))
+        return F.when(belongs, F.struct(*tick, best.alias("best_price")))
+
+    sides = {
+        "long": if_in_outline(1, F.greatest("high", price), F.col("low")),
+        "short": if_in_outline(-1, F.least("low", price), F.col("high")),
+    }
+    each_side = F.stack(F.lit(2), F.lit(1), "long", F.lit(-1), "short").alias("side", "ticks")
+    return (
+        spread_rows(ticks, keys)
+        .withColumns(around)
+        .withColumns(sides)
+        .groupBy(keys)
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in sides))
+        .select(*keys, each_side)
+    )
 
 
 def fire_stops(trades: DataFrame, outlines: DataFrame, give_back: float = GIVE_BACK) -> DataFrame:
@@ -58,7 +84,8 @@ def fire_stops(trades: DataFrame, outlines: DataFrame, give_back: float = GIVE_B
     days = {"first_day": F.greatest("start_time", "from"), "last_day": F.least("end_time", "to")}
     trades = trades.join(broadcast_if_small(traded), "symbol").withColumns(days)
     watches = trades.select(_WATCH).distinct()
-    watched = watches.join(outlines, ["symbol", "side"]).where("day BETWEEN first_day AND last_day")
+    outlines = spread_rows(outlines, ["symbol", "side"], _OUTLINE_WEIGHT)
+    watched = outlines.join(watches, ["symbol", "side"]).where("day BETWEEN first_day AND last_day")
     ends = materialize(_deciding_ticks(watched, give_back))
     return trades.join(broadcast_if_small(ends), _WATCH).select(
         "book_id",

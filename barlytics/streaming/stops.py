@@ -14,40 +14,37 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from barlytics.functions.numeric import floor_div
 from barlytics.functions.temporal import epoch_micros, event_time, market_date, utc_from_micros
 from barlytics.operators.joins import broadcast_if_small, earliest_date
-from barlytics.operators.stops import GIVE_BACK, TICK, fire_stops, outline
+from barlytics.operators.stops import GIVE_BACK, fire_stops, outline
 from barlytics.operators.ticks import is_usable
 from barlytics.session import materialize, new_work_folder, write_pass
 from barlytics.streaming.base import TableStream, cached
 
 SLICE_SECONDS = 600
-IDLE_FOR = "30 minutes"
 
 _SLICE = ["symbol", "slice"]
-# A slice sends a row per side, the first with the ticks that it has ``held``. One that leaves the
-# state store sends those alone, without a side.
-_OUTLINE = (
-    "symbol string, slice long, side int, held binary,"
-    " ticks array<struct<micros: long, tick_id: long, price: double, best_price: double>>"
-)
+_TICK = np.dtype([("micros", "<i8"), ("tick_id", "<i8"), ("price", "<f8")])
+# A slice in the state store sends all its ticks when it changes, and again when it leaves as idle.
+_SENT = "symbol string, slice long, micros long, tick_id long, price double, idle boolean"
 
 
 class TrailingStops(TableStream):
     """Fires a trade's stop once the price has given back the share ``give_back`` of its best.
 
-    Spark's state store holds the ticks of each contract's slices of ``slice_seconds``, so even the
-    busiest contract is spread over many keys. A late tick or a repeat is merged into its slice,
-    which then sends a new outline (see `barlytics.operators.stops`). Only the trades that cover a
-    changed slice's day are decided again.
+    Each contract's ticks are cut into slices of ``slice_seconds``, so even the busiest contract is
+    spread over many keys. They are filed in Parquet. A slice that gets more ticks, however late,
+    has its outline drawn anew from those and the filed ones (see `barlytics.operators.stops`). Only
+    the trades that cover a changed slice's day are decided again.
 
-    A slice that has had no tick for ``idle_for`` moves from the state store to Parquet, so the
-    state stays level however long the stream runs. A later tick starts the slice afresh, and its
-    outline is then drawn from both parts.
+    Either of ``max_lateness`` and ``idle_for`` holds recent slices in Spark's state store instead.
+    That costs a Python call per changed slice, which suits a live feed but not a large backlog.
+    Neither can be added or removed on resuming.
 
     Args:
         trades: The `trade_spans` to follow. They must stay the same when the stream is resumed.
         max_lateness: Without it, such as "3 days", no tick is ever too late. With it, slices that
-            far behind the newest tick are forgotten instead of moved, and ticks that come later
+            far behind the newest tick are forgotten instead of filed, and ticks that come later
             still are ignored.
+        idle_for: With it, such as "30 minutes", a slice is filed only after so long without a tick.
     """
 
     output_mode = "update"
@@ -59,7 +56,7 @@ class TrailingStops(TableStream):
         give_back: float = GIVE_BACK,
         max_lateness: str | None = None,
         slice_seconds: int = SLICE_SECONDS,
-        idle_for: str = IDLE_FOR,
+        idle_for: str | None = None,
     ) -> None:
         if give_back <= 0 or slice_seconds < 1 or 3600 % slice_seconds:
             raise ValueError("give_back must be positive, and slices must tile an hour")
@@ -67,9 +64,10 @@ class TrailingStops(TableStream):
         by_end = trades.sortWithinPartitions("end_time")
         self.trades = write_pass(by_end, new_work_folder(self.spark, "trades"))
         self.give_back, self.max_lateness, self.idle_for = give_back, max_lateness, idle_for
+        self.keeps_state = bool(max_lateness or idle_for)
         self.slice_micros = slice_seconds * 1_000_000
         self.outlines = self._table("outlines", ["symbol", "side", "day", "slice"], "day")
-        self.idle = self._table("idle_slices", [*_SLICE, "day", "batch_id"], "day")
+        self.filed = self._table("filed_ticks", [*_SLICE, *_TICK.names], "slice")
         self.stops = self._table("stops", ["book_id", "start_time"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -89,42 +87,48 @@ class TrailingStops(TableStream):
             "price",
             (traded if self.max_lateness else F.current_timestamp()).alias("clock"),
         )
+        if not self.keeps_state:
+            return ticks.drop("clock")
         slices = ticks.withWatermark("clock", self.max_lateness or self.idle_for).groupBy(_SLICE)
         expiry = self.slice_micros // 1000 if self.max_lateness else None
-        merge = partial(_merge_slice, give_back=self.give_back, expiring_millis=expiry)
+        merge = partial(_merge_slice, expiring_millis=expiry)
         timeout = GroupStateTimeout.EventTimeTimeout
-        return slices.applyInPandasWithState(merge, _OUTLINE, "ticks binary", "update", timeout)
+        return slices.applyInPandasWithState(merge, _SENT, "ticks binary", "update", timeout)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._dated(batch)) as sent:
-            changed, idle = sent.dropna(subset="side"), sent.where(F.isnull("side"))
-            if not changed.isEmpty() or not self.stops.exists():
-                self._decide_again(self._with_idle_parts(changed).drop("held"))
-            if not idle.isEmpty():
-                stamp = F.lit(batch_id).cast("long").alias("batch_id")
-                self.idle.upsert(idle.select(*_SLICE, "day", stamp, "held"))
+        if not self.keeps_state:
+            self._apply_ticks(changed=batch, to_file=batch)
+            return
+        with cached(batch):
+            idle = F.col("idle")
+            self._apply_ticks(batch.where(~idle).drop("idle"), batch.where(idle).drop("idle"))
 
     def result(self) -> DataFrame:
         return self.stops.read()
 
+    def _apply_ticks(self, changed: DataFrame, to_file: DataFrame) -> None:
+        if not changed.isEmpty() or not self.stops.exists():
+            outlines = outline(self._with_filed_ticks(changed), self.give_back)
+            self._decide_again(self.outlines.add(self._dated(outlines)))
+        if not to_file.isEmpty():
+            self.filed.upsert(to_file)
+
     def _dated(self, slices: DataFrame) -> DataFrame:
         start = utc_from_micros(F.col("slice") * self.slice_micros)
         return slices.withColumn("day", market_date(start))
 
-    def _with_idle_parts(self, changed: DataFrame) -> DataFrame:
-        """The outlines, drawn anew for the slices of which earlier ticks lie in Parquet."""
-        if not self.idle.exists():
+    def _with_filed_ticks(self, changed: DataFrame) -> DataFrame:
+        """The ticks, and those of the same slices that lie in Parquet."""
+        if not self.filed.exists():
             return changed
-        recent = self.idle.read().where(F.col("day") >= earliest_date(changed, "day"))
-        touched = broadcast_if_small(changed.select(_SLICE))
-        woken = materialize(recent.join(touched, _SLICE, "left_semi").select(*_SLICE, "held"))
-        fresh = changed.dropna(subset="held").join(woken, _SLICE, "left_semi").select(woken.columns)
-        redrawn = _outline_parts(woken.union(fresh), self.give_back)
-        return changed.join(woken, _SLICE, "left_anti").unionByName(self._dated(redrawn))
+        touched = materialize(changed.select(_SLICE).distinct())
+        first_slice = F.lit(touched.select(F.min("slice")).first()[0])
+        recent = self.filed.read().where(F.col("slice") >= first_slice)
+        woken = recent.join(broadcast_if_small(touched), _SLICE, "left_semi")
+        return changed.unionByName(materialize(woken))
 
     def _decide_again(self, outlines: DataFrame) -> None:
-        with cached(outlines), cached(self._trades_covering(outlines)) as trades:
-            self.outlines.upsert(outlines)
+        with cached(self._trades_covering(outlines)) as trades:
             recent = self.outlines.read().where(F.col("day") >= earliest_date(trades, "start_time"))
             self.stops.upsert(fire_stops(trades, recent, self.give_back))
 
@@ -139,43 +143,20 @@ def _merge_slice(
     key: tuple[str, int],
     arrivals: Iterator[pd.DataFrame],
     state: GroupState,
-    give_back: float,
     expiring_millis: int | None,
 ) -> Iterator[pd.DataFrame]:
-    """Add ticks to one slice and send its outlines, or let go of one that is idle or expired."""
+    """Add ticks to one slice and send all that it has, or let go of one that is idle or expired."""
     symbol, number = key
-    held = state.get[0] if state.exists else b""
+    ticks = np.frombuffer(state.get[0] if state.exists else b"", _TICK)
     if state.hasTimedOut:
         state.remove()
-        if not expiring_millis:
-            columns = {"symbol": symbol, "slice": number, "side": None, "held": [bytes(held)]}
-            yield pd.DataFrame(columns | {"ticks": [[]]})
-        return
-    new = (np.rec.fromarrays([rows[name] for name in TICK.names], TICK) for rows in arrivals)
-    outlines = _outlines(key, [np.frombuffer(held, TICK), *new], give_back)
-    state.update((outlines["held"][0],))
-    now = state.getCurrentProcessingTimeMs()
-    due = (int(number) + 1) * expiring_millis if expiring_millis else now
-    state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-    yield outlines
-
-
-def _outline_parts(parts: DataFrame, give_back: float) -> DataFrame:
-    def redraw(key: tuple[str, int], own: pd.DataFrame) -> pd.DataFrame:
-        return _outlines(key, [np.frombuffer(held, TICK) for held in own["held"]], give_back)
-
-    return parts.groupBy(_SLICE).applyInPandas(redraw, _OUTLINE)
-
-
-def _outlines(key: tuple[str, int], parts: list[np.ndarray], give_back: float) -> pd.DataFrame:
-    """Both sides' outlines of a slice's ticks, which may come in any order and repeat."""
-    ticks = np.unique(np.concatenate(parts))
-    places, best = zip(*(outline(ticks["price"], side, give_back) for side in (1, -1)))
-    # More ticks can only bring a stop forward, so those after both sides' stops are done with.
-    held = ticks[: max(map(max, places)) + 1].tobytes()
-    outlines = [
-        [(*tick, best_price) for tick, best_price in zip(ticks[own].tolist(), best_prices)]
-        for own, best_prices in zip(places, best)
-    ]
-    sides = {"side": [1, -1], "held": [held, None], "ticks": outlines}
-    return pd.DataFrame(dict(zip(_SLICE, key)) | sides)
+        if expiring_millis:
+            return
+    else:
+        new = (np.rec.fromarrays([rows[name] for name in _TICK.names], _TICK) for rows in arrivals)
+        ticks = np.unique(np.concatenate([ticks, *new]))
+        state.update((ticks.tobytes(),))
+        now = state.getCurrentProcessingTimeMs()
+        due = (int(number) + 1) * expiring_millis if expiring_millis else now
+        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame(ticks).assign(symbol=symbol, slice=number, idle=state.hasTimedOut)

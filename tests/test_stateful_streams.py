@@ -231,3 +231,11 @@ def test_bars_and_record_prices_wait_for_good_without_any_state(spark, ticks, tm
         (1, 90, 106, MIDNIGHT + timedelta(minutes=15)),
         (2, 90, None, MIDNIGHT + timedelta(minutes=30)),
     ]
+
+
+def test_a_late_tick_meets_the_filed_ticks_of_its_slice_without_any_state(spark, ticks, tmp_path):
+    stream = TrailingStops(long_trade(spark, 1), f"{tmp_path}/stream")
+    assert ticks.feed(stream, tick(1, 99), tick(4, 99.1), tick(5, 99.5), tick(15, 99.7)) == 0
+    assert ticks.feed(stream, tick(3, 101.2), tick(1, 99)) == 0
+    (stop,) = stream.result().collect()
+    assert (stop.stopped, stop.tick_id, stop.best_price) == (True, 4, 101.2)
