@@ -49,5 +49,5 @@ class Dataset:
         return read_parquet(self.spark, self.path(table), TABLES[table], keep_non_finite)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The same rows as a stream of bounded batches."""
+        """The same rows as a stream, in batches of all that has landed or of so many files."""
         return stream_parquet(self.spark, self.path(table), TABLES[table], files_per_batch)

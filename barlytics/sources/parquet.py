@@ -9,7 +9,6 @@ from barlytics.functions.numeric import finite
 from barlytics.sources import files
 from barlytics.sources.schemas import Schema, ddl
 
-FILES_PER_CORE = 2
 # As ``files_per_batch``, this takes everything that has landed in one batch.
 WHOLE_BACKLOG = 2**31 - 1
 
@@ -31,10 +30,12 @@ def stream_parquet(
 ) -> DataFrame:
     """Follow the files that land in ``path`` as a stream, NaN and infinities as null.
 
-    The folder may still be empty. If it is not, its files must have the declared columns. A backlog
-    is worked off in batches of ``files_per_batch``, by default `FILES_PER_CORE` for each core.
+    The folder may still be empty. If it is not, its files must have the declared columns.
+
+    A batch takes all that has landed, unless ``files_per_batch`` limits it. A limit suits only a
+    backlog in the order of time: in any other, each batch revises what all earlier ones wrote.
     """
-    files_per_batch = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files_per_batch = files_per_batch or WHOLE_BACKLOG
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
     single_file = files.is_file(spark, path)
     if single_file or files.glob(spark, f"{path}/[^_.]*"):

@@ -8,12 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.functions.numeric import floor_div
 from barlytics.functions.temporal import epoch_micros, seconds
 from barlytics.operators import resample
 from barlytics.operators import ticks as tick_ops
+from barlytics.operators.partitioning import ROWS_PER_TASK, spread
 from barlytics.sources import files
 from barlytics.streaming.base import TableStream, cached
 
+# A contract's ticks of so long a time of receipt share a task, so their summaries shrink there.
+_SPELL_MICROS = 600_000_000
+
 
 class SeenTicks:
     """The ids of the ticks of earlier batches, in one folder per day of first receipt.
@@ -31,22 +36,27 @@ class SeenTicks:
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's ticks, each once, without those of earlier batches."""
-        ticks = batch.distinct()
-        folders = self._day_folders(batch)
-        if not folders:
-            return ticks
-        seen = self.spark.read.schema(self.schema).parquet(*folders)
-        in_reach = F.col("received") >= batch.select(F.min(epoch_micros("received_at"))).scalar()
-        earlier = seen.where(in_reach & (F.col("batch_id") < batch_id))
-        return ticks.join(earlier, "tick_id", "left_anti")
+        spell = floor_div(epoch_micros("received_at"), _SPELL_MICROS)
+        ticks = self._without_earlier(batch, batch_id).withColumn("spell", spell)
+        dealt = spread(ticks, ["symbol", "spell"], batch.count() / ROWS_PER_TASK)
+        return dealt.distinct().drop("spell")
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Remember the batch's ticks for later batches."""
+        """Remember the batch's ticks for later batches. Repeats do no harm, so none is shuffled."""
         received = epoch_micros("received_at").alias("received")
-        ids = batch.select("tick_id", received, _receipt_day()).distinct()
+        ids = batch.select("tick_id", received, _receipt_day())
         stamped = ids.withColumn("batch_id", F.lit(batch_id).cast("long"))
         stamped.write.mode("append").partitionBy("day").parquet(self.folder)
 
+    def _without_earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        folders = self._day_folders(batch)
+        if not folders:
+            return batch
+        seen = self.spark.read.schema(self.schema).parquet(*folders)
+        in_reach = F.col("received") >= batch.select(F.min(epoch_micros("received_at"))).scalar()
+        earlier = seen.where(in_reach & (F.col("batch_id") < batch_id))
+        return batch.join(earlier, "tick_id", "left_anti")
+
     def _day_folders(self, batch: DataFrame) -> list[str]:
         existing = files.glob(self.spark, f"{files.escape_glob(self.folder)}/day=*")
         if not existing:
