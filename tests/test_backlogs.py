@@ -11,7 +11,7 @@ from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.parquet import stream_parquet
 from barlytics.streaming.feed import CrossoverSignals
-from barlytics.streaming.ticks import MinuteBars
+from barlytics.streaming.ticks import MinuteBars, TradingSessions
 from tests.rows import arrow_table, bars_of, nanos
 
 TIME = datetime(2024, 6, 3, 2)
@@ -68,3 +68,9 @@ def test_a_signal_is_written_once(store, catalog, feed, many, tmp_path):
     stream = CrossoverSignals(store, catalog, f"{tmp_path}/stream")
     assert stream.catch_up(feed).select("close", "signal").collect() == [(many, -1)]
     assert len(stream.signals.versions()) == 1
+
+
+def test_a_session_is_written_once(spark, ticks, many, tmp_path):
+    stream = TradingSessions(spark, f"{tmp_path}/stream")
+    assert stream.catch_up(ticks).select("open", "close", "ticks").collect() == [(1, many, many)]
+    assert len(stream.table.versions()) == 1
