@@ -11,6 +11,7 @@ from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.parquet import stream_parquet
 from barlytics.streaming.feed import CrossoverSignals
+from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.ticks import MinuteBars, TradingSessions
 from tests.rows import arrow_table, bars_of, nanos
 
@@ -74,3 +75,9 @@ def test_a_session_is_written_once(spark, ticks, many, tmp_path):
     stream = TradingSessions(spark, f"{tmp_path}/stream")
     assert stream.catch_up(ticks).select("open", "close", "ticks").collect() == [(1, many, many)]
     assert len(stream.table.versions()) == 1
+
+
+def test_the_board_is_written_once(spark, store, ticks, many, tmp_path):
+    stream = LiveBias(spark, store.root, f"{tmp_path}/stream")
+    assert stream.catch_up(ticks).select("price", "ma").collect() == [(many, 10_030.5)]
+    assert len(stream.board.versions()) == 1
