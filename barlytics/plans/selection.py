@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.numeric import add_up, floor_div
 from barlytics.functions.series import BY_SYMBOL, Series
 from barlytics.operators import accounting
+from barlytics.operators.partitioning import spread_rows
 from barlytics.operators.strategies import ma_cross_signal
 from barlytics.plans import backtest
 from barlytics.settings import AVERAGE_LENGTHS, DEFAULT_SETTINGS, BacktestSettings
@@ -30,10 +31,14 @@ def curves_per_length(
     lengths: Sequence[int] = AVERAGE_LENGTHS,
     settings: BacktestSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The crossover back-test bar by bar, once per length ``n``."""
+    """The crossover back-test bar by bar, once per length ``n``.
+
+    The copies per length are made after the one shuffle, so its tasks are sized for them.
+    """
+    dealt = spread_rows(bars, BY_SYMBOL.keys, weight=len(lengths))
     choices = [F.struct(F.lit(n).alias("n"), F.col(f"ma{n}").alias("ma")) for n in lengths]
     return (
-        backtest.indicators_in_range(bars, lengths, settings)
+        backtest.indicators_in_range(dealt, lengths, settings)
         .select(*BAR_KEY, *PRICE_COLUMNS, F.inline(F.array(*choices)))
         .transform(ma_cross_signal, BY_LENGTH)
         .transform(accounting.with_money, settings.money)

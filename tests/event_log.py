@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from files, by its event log."""
+"""Measuring what Spark's tasks read, by its event log."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 
 def rows_read_by(work: Callable[[], object], spark: SparkSession, folder: Path) -> int:
     """Run ``work`` with an event log in the new ``folder``, and add up its tasks' input rows."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks_of(work, spark, folder))
+
+
+def tasks_of(work: Callable[[], object], spark: SparkSession, folder: Path) -> list[dict]:
+    """Run ``work`` with an event log in the new ``folder``, and return each task's metrics."""
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf()
@@ -30,5 +35,4 @@ def rows_read_by(work: Callable[[], object], spark: SparkSession, folder: Path)
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    metrics = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Input Metrics"]["Records Read"] for task in metrics)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
