@@ -30,3 +30,8 @@ def largest_task(result, folder) -> int:
 def test_the_overfit_rate_is_spread_by_its_rows(bars, tmp_path):
     rates = selection.overfit_rate(selection.curves_per_length(bars, (2, 3)))
     assert largest_task(rates, tmp_path) <= BARS / 28
+
+
+def test_walking_forward_is_spread_by_its_rows(bars, tmp_path):
+    years = selection.walk_forward(selection.curves_per_length(bars, (2, 3)))
+    assert largest_task(years, tmp_path) <= BARS / 28
