@@ -67,17 +67,12 @@ class FinalBars(TableStream):
         return bars.unionByName(ticks.select(F.struct("*").alias("tick")), allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            bars = batch.where(F.isnull("tick")).drop("tick")
+        with cached(self._outcomes(batch, batch_id)) as outcomes:
+            bars = outcomes.where(F.isnotnull("bar_start")).drop("refused", "opens")
             self.bars.upsert(bars.withColumn("day", F.col("bar_start").cast("date")))
-
-            ticks = batch.where(F.isnotnull("tick")).select("tick.*")
-            opens, early = F.unix_seconds("opens"), F.col("early")
-            reason = F.when(early, EARLY).when(opens <= self._closed_until(batch_id), LATE)
-            refused = ticks.withColumn("reason", reason).dropna(subset="reason")
-            self.refused.upsert(refused.drop("opens", "early").distinct())
-            newest = F.max(F.when(~early, opens)).alias("newest")
-            self.clock.upsert(ticks.select(F.lit(batch_id).cast("long").alias("batch_id"), newest))
+            self.refused.upsert(outcomes.where(F.isnotnull("refused")).select("refused.*"))
+            stamp = F.lit(batch_id).cast("long").alias("batch_id")
+            self.clock.upsert(outcomes.select(stamp, F.max("opens").alias("newest")))
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("day")
@@ -91,6 +86,14 @@ class FinalBars(TableStream):
         """
         return self.refused.read()
 
+    def _outcomes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The bars and the ``refused`` ticks. Of other ticks only their bars' times are left."""
+        opens, early = F.unix_seconds("tick.opens"), F.col("tick.early")
+        reason = F.when(early, EARLY).when(opens <= self._closed_until(batch_id), LATE)
+        tick = F.col("tick").dropFields("opens", "early").withField("reason", reason)
+        judged = {"refused": F.when(reason.isNotNull(), tick), "opens": F.when(~early, opens)}
+        return batch.withColumns(judged).drop("tick").distinct()
+
     def _closed_until(self, batch_id: int) -> Column:
         """A batch is held to the watermark that the one before began with. Null at first."""
         if batch_id < 2:

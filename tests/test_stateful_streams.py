@@ -19,6 +19,7 @@ from barlytics.streaming.cross_check import RangeBreaches
 from barlytics.streaming.final_bars import EARLY, LATE, FinalBars
 from barlytics.streaming.stops import TrailingStops
 from tests.comparison import assert_same_rows, run_sql
+from tests.event_log import tasks_of
 from tests.odd_tables import MONEY
 from tests.rows import arrow_table, bar_rows, bars_of, day, frame, nanos, write_dataset
 
@@ -239,3 +240,12 @@ def test_a_late_tick_meets_the_filed_ticks_of_its_slice_without_any_state(spark,
     assert ticks.feed(stream, tick(3, 101.2), tick(1, 99)) == 0
     (stop,) = stream.result().collect()
     assert (stop.stopped, stop.tick_id, stop.best_price) == (True, 4, 101.2)
+
+
+def test_no_task_of_the_final_bars_reads_an_inflated_copy_of_the_ticks(spark, ticks, tmp_path):
+    ticks.land(*(tick(n % 20, 100, tick_id=n) for n in range(20_000)))
+    stream = FinalBars(spark, f"{tmp_path}/stream")
+    tasks = tasks_of(lambda: stream.catch_up(ticks.rows), spark, tmp_path / "log")
+    landed = (ticks.folder / "0.parquet").stat().st_size
+    assert max(task["Input Metrics"]["Bytes Read"] for task in tasks) <= 2 * landed
+    assert [bar.ticks for bar in stream.result().collect()] == [5_000, 5_000]
