@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.numeric import add_up, floor_div, growth, positive, ratio
 from barlytics.functions.series import BY_SYMBOL, Series
 from barlytics.functions.temporal import within
+from barlytics.operators.partitioning import spread_rows
 from barlytics.settings import AVERAGE_LENGTHS
 
 # Units in which running totals are kept. Powers of two, so scaling by them is exact.
@@ -178,7 +179,8 @@ def exponential_average(bars: DataFrame, span: int, series: Series = BY_SYMBOL)
         "_finished", F.lit(0.0), lambda carry, block: carry * decay**block_bars + block
     )
     return (
-        bars.dropna(subset="close")
+        spread_rows(bars, series.keys)
+        .dropna(subset="close")
         .withColumn("_place", series.place())
         .withColumns(layout)
         .withColumn("_in_block", F.sum(weighted).over(series.split_by("_block").so_far) / weight)

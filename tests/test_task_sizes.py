@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from barlytics.operators.indicators import exponential_average
 from barlytics.plans import selection
 from barlytics.sources import schemas
 from tests.event_log import tasks_of
@@ -35,3 +36,7 @@ def test_the_overfit_rate_is_spread_by_its_rows(bars, tmp_path):
 def test_walking_forward_is_spread_by_its_rows(bars, tmp_path):
     years = selection.walk_forward(selection.curves_per_length(bars, (2, 3)))
     assert largest_task(years, tmp_path) <= BARS / 28
+
+
+def test_the_exponential_average_is_spread_by_its_rows(bars, tmp_path):
+    assert largest_task(exponential_average(bars, 3), tmp_path) <= BARS / 16
