@@ -36,16 +36,20 @@ def keep_last(
     return counted.select(*rows.columns, *([count_as] if count_as else []))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), ranges: int | None = None
+) -> DataFrame:
     """Add ``place``, the row's rank from 1 in its group, and ``places``, the group's size.
 
     Rows are sorted across range partitions and each partition's count shifts the later ones, so
     only those counts meet in one task. Without ``within``, whose columns must not be null, all
     rows form one group. Range bounds are sampled, so the sorted rows are materialized: the
-    counts and the rows that they shift then agree even if an executor is lost.
+    counts and the rows that they shift then agree even if an executor is lost. Unless the number
+    of ``ranges`` is given, Spark chooses it by the rows' compressed size.
     """
+    layout = [ranges, *within, *order] if ranges else [*within, *order]
     ranged = materialize(
-        rows.repartitionByRange(*within, *order)
+        rows.repartitionByRange(*layout)
         .sortWithinPartitions(*within, *order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators.ordering import number_rows
+from barlytics.sources import files
 from barlytics.sources.parquet import conform
 from barlytics.sources.schemas import BAR_COLUMNS, IMPORTED_BARS, STORED_NAMES, Schema, ddl
 
 EXPORT_LINES: Schema = IMPORTED_BARS | {"file": "string", "unparsed": "string"}
 
+# A file with line breaks within quotes can only be read whole, so none is written large.
+LINES_PER_FILE = 250_000
+# The text that one task numbers. Parsed, and with their file's path, lines take thrice as much.
+BYTES_PER_RANGE = 32 * 1024 * 1024
+
 # Quotes are doubled as in RFC 4180, and blanks around a name belong to it.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An empty field is null, and so is this marker of database dumps. Two quotes are the empty text.
@@ -21,7 +27,7 @@ _DATE_HEADINGS = ("trade_date", "date_text", STORED_NAMES["trade_date"])
 
 def write_exports(bars: DataFrame, path: str, compression: str = "none") -> None:
     """Write the nine bar columns to a new folder, each file with a heading. Nothing is shuffled."""
-    writer = bars.select(*BAR_COLUMNS).write.options(**_DIALECT)
+    writer = bars.select(*BAR_COLUMNS).write.options(**_DIALECT, maxRecordsPerFile=LINES_PER_FILE)
     writer.csv(path, mode="errorifexists", header=True, compression=compression)
 
 
@@ -46,5 +52,7 @@ def read_exports(
         "row": F.monotonically_increasing_id(),
     }
     is_heading = F.col("date_text").isin(*_DATE_HEADINGS).eqNullSafe(True)
-    numbered = number_rows(lines.withColumns(place).where(~is_heading), list(place))
+    size = sum(files.size(spark, found) for found in files.glob(spark, path))
+    ranges = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_RANGE + 1)
+    numbered = number_rows(lines.withColumns(place).where(~is_heading), list(place), ranges=ranges)
     return conform(numbered.withColumnRenamed("place", "import_seq"), EXPORT_LINES, path)

@@ -7,8 +7,9 @@ import pytest
 from barlytics.operators.indicators import exponential_average
 from barlytics.plans import selection
 from barlytics.sources import schemas
+from barlytics.sources.exports import read_exports, write_exports
 from tests.event_log import tasks_of
-from tests.rows import bar_rows, frame
+from tests.rows import bar_rows, bars_of, frame
 
 CONTRACTS, DAYS = 800, 8
 BARS = CONTRACTS * DAYS
@@ -40,3 +41,18 @@ def test_walking_forward_is_spread_by_its_rows(bars, tmp_path):
 
 def test_the_exponential_average_is_spread_by_its_rows(bars, tmp_path):
     assert largest_task(exponential_average(bars, 3), tmp_path) <= BARS / 16
+
+
+def test_exports_are_written_and_numbered_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barlytics.sources.exports.LINES_PER_FILE", 500)
+    monkeypatch.setattr("barlytics.sources.exports.BYTES_PER_RANGE", 4_000)
+    folder, closes = tmp_path / "csv", list(range(2_000))
+    write_exports(bars_of(spark, closes).coalesce(1), str(folder))
+    assert len(list(folder.glob("*.csv"))) == 4
+
+    def read_back():
+        lines = read_exports(spark, str(folder), multi_line=True).select("import_seq", "close")
+        assert sorted(lines.collect()) == list(enumerate(closes, start=1))
+
+    tasks = tasks_of(read_back, spark, tmp_path / "log")
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 125
