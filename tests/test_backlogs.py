@@ -10,10 +10,10 @@ import pytest
 from barlytics.sources import schemas
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.parquet import stream_parquet
-from barlytics.streaming.feed import CrossoverSignals
+from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
 from barlytics.streaming.live_bias import LiveBias
 from barlytics.streaming.ticks import MinuteBars, TradingSessions
-from tests.rows import arrow_table, bars_of, nanos
+from tests.rows import arrow_table, bars_of, column, nanos
 
 TIME = datetime(2024, 6, 3, 2)
 
@@ -81,3 +81,9 @@ def test_the_board_is_written_once(spark, store, ticks, many, tmp_path):
     stream = LiveBias(spark, store.root, f"{tmp_path}/stream")
     assert stream.catch_up(ticks).select("price", "ma").collect() == [(many, 10_030.5)]
     assert len(stream.board.versions()) == 1
+
+
+def test_the_store_gets_one_change(store, catalog, feed, many, tmp_path):
+    stream = FeedUpsert(store, catalog, f"{tmp_path}/stream")
+    assert column(stream.catch_up(feed), "close")[-2:] == [10_060, many]
+    assert len(store.versions()) == 2
