@@ -249,3 +249,11 @@ def test_no_task_of_the_final_bars_reads_an_inflated_copy_of_the_ticks(spark, ti
     landed = (ticks.folder / "0.parquet").stat().st_size
     assert max(task["Input Metrics"]["Bytes Read"] for task in tasks) <= 2 * landed
     assert [bar.ticks for bar in stream.result().collect()] == [5_000, 5_000]
+
+
+def test_the_archive_drops_repeats_without_holding_ids_in_the_state(spark, ticks, tmp_path):
+    stream = TickArchive(bars_of(spark, [100]), f"{tmp_path}/stream")
+    first = tick(1, 100), tick(2, 100, traded_at=None), tick(3, -1)
+    assert ticks.feed(stream, *first, *first) == 0
+    assert ticks.feed(stream, *first, tick(4, 100), tick(4, 100)) == 0
+    assert sorted(row.tick_id for row in stream.result().collect()) == [1, 2, 3, 4]
