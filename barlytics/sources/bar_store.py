@@ -51,10 +51,11 @@ PROVENANCE: Schema = {
 # So many whole months hold enough bars for a refresh and for warming up the crossover before it.
 RECENT_MONTHS = 6
 
-# A new store's buckets start well below the size at which a merge doubles them.
-BARS_PER_BUCKET = 4_000_000
+# One task sorts and compresses a whole bucket, to about a dozen bytes a bar. A new store's buckets
+# start well below the size at which a merge doubles them.
+BARS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 8
-MAX_BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKET_BYTES = 32 * 1024 * 1024
 
 # The tables that are derived from each full version.
 LISTINGS, RECENT = "listings", "recent"
@@ -73,6 +74,11 @@ def written_by(job: str, bars: DataFrame) -> DataFrame:
     return bars.withColumn("origin", F.lit(job))
 
 
+def buckets_for(bars: int) -> int:
+    """The number of buckets of a new store with so many bars."""
+    return buckets.power_of_two_from(max(MIN_BUCKETS, -(-bars // BARS_PER_BUCKET)))
+
+
 class SnapshotStore(VersionedTable):
     """Versions of a table of bars, kept under the stored column names and read in English.
 
@@ -113,7 +119,7 @@ class BarStore(SnapshotStore):
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Deal ``rows`` into as many buckets as their number needs. Counting them takes one job."""
-        count = buckets.power_of_two_from(max(MIN_BUCKETS, -(-rows.count() // BARS_PER_BUCKET)))
+        count = buckets_for(rows.count())
         version = self._new_version(FULL, label)
         return self._save_buckets(rows.repartition(count, "product"), count, version)
 

@@ -7,6 +7,7 @@ import pytest
 from barlytics.operators.indicators import exponential_average
 from barlytics.plans import selection
 from barlytics.sources import schemas
+from barlytics.sources.bar_store import buckets_for
 from barlytics.sources.exports import read_exports, write_exports
 from tests.event_log import tasks_of
 from tests.rows import bar_rows, bars_of, frame
@@ -56,3 +57,8 @@ def test_exports_are_written_and_numbered_in_small_parts(spark, tmp_path, monkey
 
     tasks = tasks_of(read_back, spark, tmp_path / "log")
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 125
+
+
+@pytest.mark.parametrize("count", [3_000_000, 30_000_000, 200_000_000])
+def test_a_bucket_of_a_new_store_holds_at_most_a_million_bars(count):
+    assert 250_000 < count / buckets_for(count) <= 1_000_000
