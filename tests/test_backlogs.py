@@ -12,7 +12,7 @@ from barlytics.sources.bar_store import BarStore
 from barlytics.sources.parquet import stream_parquet
 from barlytics.streaming.feed import CrossoverSignals, FeedUpsert
 from barlytics.streaming.live_bias import LiveBias
-from barlytics.streaming.ticks import MinuteBars, TradingSessions
+from barlytics.streaming.ticks import FeedHealth, MinuteBars, TradingSessions
 from tests.rows import arrow_table, bars_of, column, nanos
 
 TIME = datetime(2024, 6, 3, 2)
@@ -87,3 +87,9 @@ def test_the_store_gets_one_change(store, catalog, feed, many, tmp_path):
     stream = FeedUpsert(store, catalog, f"{tmp_path}/stream")
     assert column(stream.catch_up(feed), "close")[-2:] == [10_060, many]
     assert len(store.versions()) == 2
+
+
+def test_the_health_of_a_minute_is_written_once(spark, ticks, many, tmp_path):
+    stream = FeedHealth(spark, f"{tmp_path}/stream")
+    assert stream.catch_up(ticks).select("deliveries", "ticks").collect() == [(many + 1, many)]
+    assert len(stream.table.versions()) == 1
