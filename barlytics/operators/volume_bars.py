@@ -1,8 +1,9 @@
 """Bars that each hold about the same volume, turnover or price range, rather than the same time.
 
-Where a bar ends depends on where the one before it ended, which no window can express. A table
-function therefore takes each period's ticks in order, a batch at a time, and holds only a number or
-two about its unfinished bar. Periods keep a busy contract spread over many tasks.
+Where a bar ends depends on where the one before it ended, which no window can express. Each task
+therefore takes its periods' ticks in order, an Arrow batch at a time, and holds only a number or
+two about its unfinished bar. Periods keep a busy contract spread over many tasks. Most are short,
+so a batch spans many of them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.temporal import interval_start, market_time
@@ -57,7 +58,7 @@ def range_bars(
 ) -> DataFrame:
     """Like `volume_bars`, but a bar ends once its high is the share ``bar_range`` above its low."""
     _check_size(bar_range)
-    return _cut(clean_ticks, _CutByRange, F.lit(1.0 + bar_range), period_seconds)
+    return _cut(clean_ticks, _CutByRange(1.0 + bar_range), period_seconds)
 
 
 def _check_size(size: float) -> None:
@@ -70,15 +71,16 @@ def _filled_bars(
 ) -> DataFrame:
     _check_size(size)
     filling = ticks.withColumn("fill", F.rint(F.least(amount, F.lit(size)) * units).cast("long"))
-    full = F.lit(max(1, round(size * units))).cast("long")
-    return _cut(filling, _CutWhenFull, full, period_seconds)
+    return _cut(filling, _CutWhenFull(max(1, round(size * units))), period_seconds)
 
 
-def _cut(ticks: DataFrame, rule: type[_Cut], limit: Column, period_seconds: int) -> DataFrame:
+def _cut(ticks: DataFrame, rule: _Cut, period_seconds: int) -> DataFrame:
     local = ticks.withColumn("traded_at", market_time("traded_at"))
     local = local.withColumn("period_start", interval_start("traded_at", period_seconds))
-    periods = local.asTable().partitionBy("symbol", "period_start").orderBy("traded_at", "tick_id")
-    parts = F.arrow_udtf(rule, returnType=_BAR_PART)(periods, limit)
+    period, turn = ["period_start", "symbol"], ["traded_at", "tick_id"]
+    opens = F.row_number().over(Window.partitionBy(period).orderBy(turn)) == 1
+    ordered = local.withColumn("opens", opens).sortWithinPartitions(*period, *turn)
+    parts = ordered.mapInArrow(rule.summarize, _BAR_PART)
     return parts.groupBy("symbol", "period_start", "bar").agg(
         F.min("first_tick").alias("first_tick"),
         F.max("last_tick").alias("last_tick"),
@@ -92,57 +94,61 @@ def _cut(ticks: DataFrame, rule: type[_Cut], limit: Column, period_seconds: int)
 
 
 class _Cut(ABC):
-    """Summarizes one period's bars. A bar that spans batches comes as a ``part`` from each."""
+    """Cuts a task's ticks into bars. The first tick of each period ``opens`` it."""
 
-    bar = part = 0
+    def __init__(self, limit: float) -> None:
+        self.limit, self.bar = limit, 0
 
     @abstractmethod
-    def ends(self, ticks: pa.RecordBatch, limit: float) -> Iterator[int]:
-        """The places, in the period's next batch, of the ticks that end a bar."""
-
-    def eval(self, ticks: pa.RecordBatch, limit: pa.Array) -> Iterator[pa.RecordBatch]:
-        starts = [0, *(end + 1 for end in self.ends(ticks, limit[0].as_py()))]
-        first = np.array([start for start in starts if start < len(ticks)])
-        last, prices = np.append(first[1:], len(ticks)) - 1, ticks["price"].to_numpy()
-        yield pa.record_batch(
-            {
-                "symbol": ticks["symbol"].take(first),
-                "period_start": ticks["period_start"].take(first),
-                "bar": self.bar + np.arange(len(first)),
-                "part": np.full(len(first), self.part),
-                "first_tick": ticks["traded_at"].take(first),
-                "last_tick": ticks["traded_at"].take(last),
-                "open": prices[first],
-                "high": np.maximum.reduceat(prices, first),
-                "low": np.minimum.reduceat(prices, first),
-                "close": prices[last],
-                "volume": np.add.reduceat(ticks["volume"].to_numpy(), first),
-                "ticks": last - first + 1,
-            }
-        )
-        self.bar += len(starts) - 1
-        self.part += 1
+    def numbers(self, ticks: pa.RecordBatch, opens: list[bool]) -> Iterator[int]:
+        """The number of the bar of each tick in the task's next batch."""
+
+    def summarize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bars. One that spans batches comes as a ``part`` from each."""
+        for part, ticks in enumerate(filter(len, batches)):
+            opens = ticks["opens"].to_numpy(zero_copy_only=False)
+            bars = np.fromiter(self.numbers(ticks, opens.tolist()), np.int64)
+            first = np.flatnonzero(opens | (np.diff(bars, prepend=-1) != 0))
+            last, prices = np.append(first[1:], len(ticks)) - 1, ticks["price"].to_numpy()
+            yield pa.record_batch(
+                {
+                    "symbol": ticks["symbol"].take(first),
+                    "period_start": ticks["period_start"].take(first),
+                    "bar": bars[first],
+                    "part": np.full(len(first), part),
+                    "first_tick": ticks["traded_at"].take(first),
+                    "last_tick": ticks["traded_at"].take(last),
+                    "open": prices[first],
+                    "high": np.maximum.reduceat(prices, first),
+                    "low": np.minimum.reduceat(prices, first),
+                    "close": prices[last],
+                    "volume": np.add.reduceat(ticks["volume"].to_numpy(), first),
+                    "ticks": last - first + 1,
+                }
+            )
 
 
 class _CutWhenFull(_Cut):
     filled = 0
 
-    def ends(self, ticks: pa.RecordBatch, limit: float) -> Iterator[int]:
-        totals, before = self.filled + np.cumsum(ticks["fill"].to_numpy()), 0
-        while (end := totals.searchsorted(before + limit)) < len(ticks):
-            yield end
-            before = totals[end]
-        self.filled = totals[-1] - before
+    def numbers(self, ticks: pa.RecordBatch, opens: list[bool]) -> Iterator[int]:
+        bar, filled = self.bar, self.filled
+        for is_first, fill in zip(opens, ticks["fill"].to_numpy().tolist()):
+            if is_first or filled >= self.limit:
+                bar, filled = 0 if is_first else bar + 1, 0
+            filled += fill
+            yield bar
+        self.bar, self.filled = bar, filled
 
 
 class _CutByRange(_Cut):
     high, low = 0.0, math.inf
 
-    def ends(self, ticks: pa.RecordBatch, limit: float) -> Iterator[int]:
-        high, low = self.high, self.low
-        for place, price in enumerate(ticks["price"].to_numpy().tolist()):
+    def numbers(self, ticks: pa.RecordBatch, opens: list[bool]) -> Iterator[int]:
+        bar, high, low = self.bar, self.high, self.low
+        for is_first, price in zip(opens, ticks["price"].to_numpy().tolist()):
+            if is_first or high >= low * self.limit:
+                bar, high, low = 0 if is_first else bar + 1, price, price
             high, low = max(high, price), min(low, price)
-            if high >= low * limit:
-                yield place
-                high, low = 0.0, math.inf
-        self.high, self.low = high, low
+            yield bar
+        self.bar, self.high, self.low = bar, high, low

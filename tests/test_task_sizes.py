@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from barlytics.operators.indicators import exponential_average
+from barlytics.operators.volume_bars import volume_bars
 from barlytics.plans import selection
 from barlytics.sources import schemas
 from barlytics.sources.bar_store import buckets_for
@@ -62,3 +65,17 @@ def test_exports_are_written_and_numbered_in_small_parts(spark, tmp_path, monkey
 @pytest.mark.parametrize("count", [3_000_000, 30_000_000, 200_000_000])
 def test_a_bucket_of_a_new_store_holds_at_most_a_million_bars(count):
     assert 250_000 < count / buckets_for(count) <= 1_000_000
+
+
+def test_many_short_periods_are_cut_in_shared_batches(spark, configure, capsys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [
+        {"tick_id": n, "symbol": symbol, "traded_at": datetime(2024, 1, 1, n // 3), "price": n + 1}
+        for symbol in "AB"
+        for n in range(30)
+    ]
+    cut = volume_bars(frame(spark, [row | {"volume": 1} for row in rows], schemas.TICKS), 2)
+    cut.explain()
+    assert "MapInArrow" in capsys.readouterr().out
+    found = cut.orderBy("symbol", "open").select("bar", "ticks").collect()
+    assert found == [(0, 2), (1, 1)] * 20
