@@ -11,6 +11,7 @@ from barlytics.functions.numeric import TOUCH_TOLERANCE, floor_div, growth, posi
 from barlytics.functions.series import BY_SYMBOL
 from barlytics.operators.indicators import bias_from
 from barlytics.operators.ordering import number_rows
+from barlytics.operators.partitioning import spread_rows
 from barlytics.operators.sketches import quantile_estimates
 from barlytics.plans import backtest
 from barlytics.settings import AVERAGE_LENGTHS, DEFAULT_SETTINGS, WHOLE_HISTORY, BacktestSettings
@@ -118,7 +119,7 @@ def breadth(
         )
     ]
     return (
-        backtest.indicators_in_range(bars, lengths, settings)
+        backtest.indicators_in_range(spread_rows(bars, BY_SYMBOL.keys), lengths, settings)
         .groupBy("exchange", "trade_date")
         .agg(
             F.count("*").alias("symbols"),

@@ -8,12 +8,12 @@ import pytest
 
 from barlytics.operators.indicators import exponential_average
 from barlytics.operators.volume_bars import volume_bars
-from barlytics.plans import selection
+from barlytics.plans import selection, studies
 from barlytics.sources import schemas
 from barlytics.sources.bar_store import buckets_for
 from barlytics.sources.exports import read_exports, write_exports
 from tests.event_log import tasks_of
-from tests.rows import bar_rows, bars_of, frame
+from tests.rows import bar_rows, bars_of, column, frame
 
 CONTRACTS, DAYS = 800, 8
 BARS = CONTRACTS * DAYS
@@ -79,3 +79,9 @@ def test_many_short_periods_are_cut_in_shared_batches(spark, configure, capsys):
     assert "MapInArrow" in capsys.readouterr().out
     found = cut.orderBy("symbol", "open").select("bar", "ticks").collect()
     assert found == [(0, 2), (1, 1)] * 20
+
+
+def test_the_breadth_is_spread_by_its_rows(bars, tmp_path):
+    days = studies.breadth(bars)
+    assert largest_task(days, tmp_path) <= BARS / 12
+    assert column(days, "symbols") == [CONTRACTS] * DAYS
