@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlytics.operators.indicators import filter_date_range
-from barlytics.operators.joins import broadcast_if_small, scan_bounds
+from barlytics.operators.joins import broadcast_if_small, fits_broadcast, scan_bounds
 from barlytics.operators.ordering import keep_last
 from barlytics.session import materialize
 from barlytics.sources import buckets, files
@@ -57,6 +57,9 @@ BARS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 8
 MAX_BUCKET_BYTES = 32 * 1024 * 1024
 
+# Up to this size on disk, Spark may broadcast the keys of all pending changes with every read.
+FEW_CHANGES_BYTES = 1024 * 1024
+
 # The tables that are derived from each full version.
 LISTINGS, RECENT = "listings", "recent"
 
@@ -202,9 +205,26 @@ class BarStore(SnapshotStore):
             rows = recent.unionByName(older.where(in_reach))
         else:
             rows = self._scan([base.path]).where(in_reach)
-        if pending:
-            rows = self._overlay(rows, self._changes(pending).where(in_reach))
-        return rows.join(starts, "symbol")
+        return self._with_changes(rows, pending, in_reach).join(starts, "symbol")
+
+    def _with_changes(self, rows: DataFrame, pending: list[Version], wanted: Column) -> DataFrame:
+        """Apply the pending changes that pass ``wanted``.
+
+        Joining many changes to a history would send all their keys through the driver, or shuffle
+        the whole history. So only each symbol's first changed date is broadcast, and just the bars
+        from that date on are shuffled.
+        """
+        if not pending:
+            return rows
+        changes = self._changes(pending).where(wanted)
+        firsts = changes.groupBy("symbol").agg(F.min("trade_date").alias("_changed_from"))
+        size = sum(files.size(self.spark, version.path) for version in pending)
+        if size <= FEW_CHANGES_BYTES or not fits_broadcast(firsts):
+            return self._overlay(rows, changes)
+        dated = rows.join(F.broadcast(firsts), "symbol", "left")
+        in_doubt = F.coalesce(F.col("trade_date") >= F.col("_changed_from"), F.lit(False))
+        settled, later = (dated.where(part).select(rows.columns) for part in (~in_doubt, in_doubt))
+        return settled.unionByName(self._overlay(later.hint("merge"), changes))
 
     def _older_bars(
         self, base: Version, first_month: int, recent: DataFrame, starts: DataFrame, warm_up: int
