@@ -4,7 +4,7 @@ The output of such a join is far larger than its input. Spark sizes tasks and de
 input, so it would leave all runs on a popular contract to one task. Here runs are dealt into
 slices, each slice gets the history shuffled to it once, and tasks are sized by their output. The
 copy per run is made after that shuffle and is never shuffled itself, provided that later windows
-have `SLICE` among their keys.
+have `SLICE` among their keys or, for a grid, `GRID_RUN_KEYS`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.series import BY_SYMBOL, Series
@@ -23,6 +23,12 @@ from barlytics.session import materialize
 SLICE = "_slice"
 RUNS_PER_SLICE = 16
 
+# Numbers that tell the runs of a grid apart. Spark copies and compares the keys of every row in
+# every window pass, which costs far more for a name.
+_RUN, _LANE = "_run", "_lane"
+GRID_RUN_KEYS = (_RUN, _LANE, "grid_id")
+_TURNS = 2**16
+
 # A task's share of the output: this many rows or, where only runs are counted, this many runs.
 ROWS_PER_TASK = 1_000_000
 RUNS_PER_TASK = 500
@@ -55,19 +61,36 @@ def attach_grid(
 ) -> DataFrame:
     """Give every contract one run per parameter set, identified by ``grid_id``.
 
-    A grid too large to broadcast is first spelled out into a table of runs.
+    A lane is one slice of the contracts whose symbols have the same hash, which is nearly always a
+    single contract. A grid too large to broadcast is first spelled out for each lane.
     """
     parameter_sets = grid.count()
     slices = F.lit(max(1, math.ceil(parameter_sets / RUNS_PER_SLICE))).cast("long")
-    dealt = grid.withColumn(SLICE, bucket_of("grid_id", slices))
-    if not fits_broadcast(grid):
-        symbols = bars.select("symbol").distinct().withColumn(SLICE, each_bucket(slices))
-        runs = symbols.join(dealt, SLICE).drop(SLICE)
-        return attach_runs(bars, runs, BY_SYMBOL, "grid_id", shared_work)
-    tasks = bars.count() * parameter_sets / ROWS_PER_TASK
+    dealt = grid.withColumns(
+        {SLICE: bucket_of("grid_id", slices), "_turn": bucket_of("grid_id", F.lit(_TURNS))}
+    )
     copies = bars.withColumn(SLICE, each_bucket(slices))
-    copies = _shuffle(copies, BY_SYMBOL.split_by(SLICE), tasks, shared_work)
-    return copies.join(F.broadcast(dealt), SLICE)
+    copies = copies.withColumn(_LANE, F.hash("symbol") * slices + F.col(SLICE))
+    tasks = bars.count() * parameter_sets / ROWS_PER_TASK
+    histories = _number_contracts(spread(copies, [_LANE], tasks))
+    if shared_work:
+        histories = shared_work(histories, Series((_LANE, "symbol")))
+    if fits_broadcast(grid):
+        runs = histories.join(F.broadcast(dealt), SLICE)
+    else:
+        lanes = copies.select(_LANE, SLICE).distinct().join(dealt, SLICE).drop(SLICE)
+        runs = histories.join(lanes.hint("shuffle_hash"), _LANE)
+    return runs.withColumn(_RUN, F.col("_contract") + F.col("_turn")).drop("_contract", "_turn")
+
+
+def _number_contracts(lanes: DataFrame) -> DataFrame:
+    """Add ``_contract``, which differs within a lane and rises in the order of a task's rows.
+
+    Sorting the runs by it moves each copy only among those of its own contract.
+    """
+    rank = F.dense_rank().over(Window.partitionBy(_LANE).orderBy("symbol")).cast("long")
+    number = F.shiftleft(F.hash("symbol").cast("long"), 31) + rank * _TURNS
+    return lanes.withColumn("_contract", number)
 
 
 def _shuffle(copies: DataFrame, sliced: Series, tasks: float, work: SharedWork | None) -> DataFrame:

@@ -66,16 +66,27 @@ def strategy_report(
 
 
 def compare_curves(
-    curves: DataFrame, series: Series, bases: Mapping[str, str], extras: Sequence[Column] = ()
+    curves: DataFrame,
+    series: Series,
+    bases: Mapping[str, str],
+    extras: Sequence[Column] = (),
+    **totals: Column,
 ) -> DataFrame:
     """Report on several equity columns of the same rows, in the passes that one would take.
 
     ``bases`` maps a label to an equity column. The result has one row per series and ``basis``.
+
+    ``totals`` are single aggregate functions, which are taken over all rows in the first pass.
     """
-    for same_step in zip(*(_drawdown_steps(equity, series) for equity in bases.values())):
+    equities = list(bases.values())
+    first_pass = {name: total.over(series.whole) for name, total in totals.items()}
+    for equity in equities:
+        first_pass |= _surroundings(equity, series)
+    curves = curves.withColumns({name: finite(name) for name in equities}).withColumns(first_pass)
+    for same_step in zip(*(_drawdown_steps(equity, series) for equity in equities)):
         curves = curves.withColumns(dict(same_step))
     outcomes = F.array(*(_outcome(label, equity, series) for label, equity in bases.items()))
-    summary = curves.groupBy(*series.keys).agg(*extras, outcomes.alias("_outcomes"))
+    summary = curves.groupBy(*series.keys, *totals).agg(*extras, outcomes.alias("_outcomes"))
     annual = annual_return(F.col("final_equity"), F.col("_days"))
     derived = {
         "annual_return": annual,
@@ -88,14 +99,18 @@ def compare_curves(
     )
 
 
+def _surroundings(equity: str, series: Series) -> dict[str, Column]:
+    return {
+        f"{equity}_peak": F.max(equity).over(series.so_far),
+    }
+
+
 def _drawdown_steps(equity: str, series: Series) -> list[tuple[str, Column]]:
     """Helper columns that locate a curve's deepest fall, each computed from those before it."""
     value, peak, fall = F.col(equity), F.col(f"{equity}_peak"), F.col(f"{equity}_drawdown")
     # Peaks never fall, so the lowest peak among equally deep troughs is the first trough's.
     fell_from = F.min(F.when(F.col(f"{equity}_at_trough"), peak)).over(series.whole)
     return [
-        (equity, finite(value)),
-        (f"{equity}_peak", F.max(value).over(series.so_far)),
         (f"{equity}_drawdown", fall_from_peak(value, peak)),
         (f"{equity}_at_trough", fall - F.min(fall).over(series.whole) <= LEVEL_TOLERANCE),
         (f"{equity}_at_top", F.abs(value / fell_from - 1) <= LEVEL_TOLERANCE),

@@ -94,12 +94,12 @@ def report(
 
 
 def report_per_basis(
-    curves: DataFrame, series: Series, bases: Sequence[str] = accounting.BASES
+    curves: DataFrame, series: Series, bases: Sequence[str] = accounting.BASES, **totals: Column
 ) -> DataFrame:
-    """One row per series and ``basis``, with its activity and that curve's metrics."""
+    """One row per series and ``basis``, with ``totals``, its activity and that curve's metrics."""
     columns = {basis: f"equity_{basis}" for basis in bases}
-    reports = metrics.compare_curves(curves, series, columns, activity_counts())
-    return reports.select(*series.keys, "basis", *REPORT_COLUMNS)
+    reports = metrics.compare_curves(curves, series, columns, **totals, **_activity(NEXT_BAR_MODE))
+    return reports.select(*series.keys, *totals, "basis", *REPORT_COLUMNS)
 
 
 def activity_counts(trade_mode: str = NEXT_BAR_MODE) -> list[Column]:
@@ -107,9 +107,13 @@ def activity_counts(trade_mode: str = NEXT_BAR_MODE) -> list[Column]:
 
     An instant trade counts from its signal on, even if no bar follows to account for it.
     """
+    return [count.alias(name) for name, count in _activity(trade_mode).items()]
+
+
+def _activity(trade_mode: str) -> dict[str, Column]:
     turns = (F.col("next_side") != 0) & (F.signum("next_side") != F.col("side"))
-    return [
-        F.count("*").alias("bars"),
-        F.count_if(turns if trade_mode == INSTANT_MODE else "is_open").alias("trades"),
-        F.count_if(F.col("is_close") & F.col("liquidated")).alias("liquidations"),
-    ]
+    return {
+        "bars": F.count("*"),
+        "trades": F.count_if(turns if trade_mode == INSTANT_MODE else "is_open"),
+        "liquidations": F.count_if(F.col("is_close") & F.col("liquidated")),
+    }

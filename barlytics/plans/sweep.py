@@ -18,14 +18,12 @@ from barlytics.session import materialize
 
 _BY_LISTING = Series(("symbol", "product"))
 
+BY_GRID_RUN = Series(fanout.GRID_RUN_KEYS, sorted_by=indicators.STRETCHED_AXIS)
 
-def _runs_on(history: Series, run_id: str) -> Series:
-    # The run's number comes first, since it is far cheaper to sort by than a name.
-    return Series((run_id, *history.keys, fanout.SLICE), sorted_by=indicators.STRETCHED_AXIS)
-
-
-BY_GRID_RUN = _runs_on(BY_SYMBOL, "grid_id")
-BY_REQUEST = _runs_on(_BY_LISTING, "run_id")
+# The run's number comes first, since it is far cheaper to sort by than a name.
+BY_REQUEST = Series(
+    ("run_id", *_BY_LISTING.keys, fanout.SLICE), sorted_by=indicators.STRETCHED_AXIS
+)
 
 # Up to so many different lengths, the windows of the averages run per contract and not per run.
 MAX_SHARED_LENGTHS = 32
@@ -55,7 +53,8 @@ def evaluate_strategies(
     bases: Sequence[str] = accounting.BASES,
 ) -> DataFrame:
     """One report per parameter set, contract with a bar in its range, and basis."""
-    reports = backtest.report_per_basis(sweep_curves(bars, grid, strategy), BY_GRID_RUN, bases)
+    curves = sweep_curves(bars, grid, strategy)
+    reports = backtest.report_per_basis(curves, BY_GRID_RUN, bases, symbol=F.first("symbol"))
     return reports.select("grid_id", "symbol", "basis", *backtest.REPORT_COLUMNS)
 
 
