@@ -126,6 +126,11 @@ class BarStore(SnapshotStore):
         version = self._new_version(FULL, label)
         return self._save_buckets(rows.repartition(count, "product"), count, version)
 
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The bars now or ``as_of`` a version. Those older than any change are not shuffled."""
+        base, *pending = self._live_versions(as_of)
+        return self._with_changes(self._scan([base.path]), pending, F.lit(True))
+
     def merge(self, batch: DataFrame | None = None, label: str = "") -> DataFrame:
         """Publish the store with its pending changes, and then ``batch``, upserted into it."""
         return self._save_buckets(*self.merged_buckets(batch), self._new_version(FULL, label))

@@ -43,3 +43,10 @@ def test_the_keys_of_many_changes_are_not_collected(spark, store, tmp_path):
     starts = random_bars(spark, 0, 1, 1.0).select("symbol", F.col("trade_date").alias("since"))
     tasks = tasks_of(lambda: assert_revised(store.bars_since(starts, 60)), spark, tmp_path / "log")
     assert max(task["Result Size"] for task in tasks) < 30_000
+
+
+def test_the_bars_before_many_changes_are_not_shuffled(spark, store, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tasks = tasks_of(lambda: assert_revised(store.read()), spark, tmp_path / "log")
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < 4 * REVISED_DAYS * CONTRACTS
