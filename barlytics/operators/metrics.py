@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,12 +79,17 @@ def compare_curves(
     ``bases`` maps a label to an equity column. The result has one row per series and ``basis``.
 
     ``totals`` are single aggregate functions, which are taken over all rows in the first pass.
+    Unless ``extras`` need all rows too, later passes see only those that can decide a metric.
     """
     equities = list(bases.values())
     first_pass = {name: total.over(series.whole) for name, total in totals.items()}
+    first_pass["_first_time"] = F.first(series.time).over(series.whole)
     for equity in equities:
         first_pass |= _surroundings(equity, series)
     curves = curves.withColumns({name: finite(name) for name in equities}).withColumns(first_pass)
+    if not extras:
+        # Undated rows come first, and the dates that they leave open can be those of any later row.
+        curves = curves.where(reduce(or_, map(_may_decide, equities), F.isnull("_first_time")))
     for same_step in zip(*(_drawdown_steps(equity, series) for equity in equities)):
         curves = curves.withColumns(dict(same_step))
     outcomes = F.array(*(_outcome(label, equity, series) for label, equity in bases.items()))
@@ -102,9 +109,22 @@ def compare_curves(
 def _surroundings(equity: str, series: Series) -> dict[str, Column]:
     return {
         f"{equity}_peak": F.max(equity).over(series.so_far),
+        f"{equity}_before": series.previous(equity),
+        f"{equity}_after": series.following(equity),
     }
 
 
+def _may_decide(equity: str) -> Column:
+    """False only for a row that is no end of its curve, no new peak and not its first trough."""
+    value, peak = F.col(equity), F.col(f"{equity}_peak")
+    before, after = F.col(f"{equity}_before"), F.col(f"{equity}_after")
+    further_fall = fall_from_peak(value, peak) - fall_from_peak(after, peak)
+    recovering = (value > before) & (value < peak)
+    still_falling = (value < before) & (after < value) & (further_fall > LEVEL_TOLERANCE)
+    on_the_way = after.isNotNull() & ((value == before) | recovering | still_falling)
+    return ~F.coalesce(on_the_way, F.lit(False))
+
+
 def _drawdown_steps(equity: str, series: Series) -> list[tuple[str, Column]]:
     """Helper columns that locate a curve's deepest fall, each computed from those before it."""
     value, peak, fall = F.col(equity), F.col(f"{equity}_peak"), F.col(f"{equity}_drawdown")

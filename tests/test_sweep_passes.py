@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from barlytics.operators import joins
+from barlytics.functions.series import BY_ACCOUNT
+from barlytics.operators import joins, metrics
 from barlytics.plans import sweep
 from barlytics.sources import schemas
 from tests.comparison import assert_same_rows
-from tests.rows import bar_rows, frame
+from tests.rows import bar_rows, day, frame
 
 
 @pytest.fixture
@@ -42,3 +44,25 @@ def test_contracts_whose_symbols_hash_alike_stay_apart(spark, odd, monkeypatch,
     for grid_id, symbol, basis, *figures in reports.collect():
         found[symbol][grid_id, basis] = figures
     assert found[first] == found["A"] != found["B"] == found[second]
+
+
+def test_a_report_skips_only_rows_that_decide_nothing(spark, capsys):
+    chance = random.Random(7)
+
+    def level() -> float | None:
+        """Few levels, with noise on either side of the tolerance, and now and then no value."""
+        noise = chance.randrange(5) * 0.6 * metrics.LEVEL_TOLERANCE
+        value = chance.choice([-1, 0, 1, 1, 2, 2, 3]) + noise
+        return value if chance.random() < 0.95 else chance.choice([None, float("nan")])
+
+    rows = [
+        (account, day(n) if n > 2 or account % 10 else None, level())
+        for account in range(600)
+        for n in range(2, 3 + account % 23)
+    ]
+    curves = spark.createDataFrame(rows, "account_id long, trade_date date, equity double")
+    report = metrics.strategy_report(curves, BY_ACCOUNT)
+    report.explain()
+    assert "Filter" in capsys.readouterr().out.split("+- Window ")[2]
+    of_all_rows = metrics.strategy_report(curves, BY_ACCOUNT, extras=[F.count("*").alias("rows")])
+    assert_same_rows(report, of_all_rows.drop("rows"), tolerance=0)
