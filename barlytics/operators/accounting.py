@@ -148,15 +148,16 @@ def assign_trades(bounded: DataFrame, series: Series = BY_SYMBOL, *carried: str)
 def carry_trade_state(bounded: DataFrame, series: Series, *columns: str) -> DataFrame:
     """Hold ``columns`` at their first bar's values throughout each trade.
 
-    They travel as one struct, so a null stays null instead of showing the previous trade's value.
+    A null stays null instead of showing the previous trade's value. A flag beside each column sees
+    to that, as Spark would copy a struct of them several times per bar.
     """
-    opening = series.carried(F.when(F.col("is_open"), F.struct(*columns)))
-    in_trade = F.col("side") != 0
-    return (
-        bounded.withColumn("_opening", opening)
-        .withColumns({name: F.when(in_trade, F.col("_opening")[name]) for name in columns})
-        .drop("_opening")
-    )
+    is_open, in_trade = F.col("is_open"), F.col("side") != 0
+
+    def held(value: Column) -> Column:
+        known = series.carried(F.when(is_open, value.isNotNull()))
+        return F.when(in_trade & known, series.carried(F.when(is_open, value)))
+
+    return bounded.withColumns({name: held(F.col(name)) for name in columns})
 
 
 def size_positions(priced: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barlytics.functions.series import BY_ACCOUNT
-from barlytics.operators import joins, metrics
+from barlytics.functions.series import BY_ACCOUNT, BY_SYMBOL
+from barlytics.operators import accounting, joins, metrics
 from barlytics.plans import sweep
 from barlytics.sources import schemas
 from tests.comparison import assert_same_rows
@@ -66,3 +66,13 @@ def test_a_report_skips_only_rows_that_decide_nothing(spark, capsys):
     assert "Filter" in capsys.readouterr().out.split("+- Window ")[2]
     of_all_rows = metrics.strategy_report(curves, BY_ACCOUNT, extras=[F.count("*").alias("rows")])
     assert_same_rows(report, of_all_rows.drop("rows"), tolerance=0)
+
+
+def test_a_trade_carries_its_values_and_nulls_without_a_struct(spark, capsys):
+    bars = [(1, True, 5.0), (1, False, 6.0), (-1, True, None), (-1, False, 7.0), (0, False, 8.0)]
+    rows = [("A", day(n), *bar) for n, bar in enumerate(bars, start=1)]
+    columns = "symbol string, trade_date date, side int, is_open boolean, price double"
+    held = accounting.carry_trade_state(spark.createDataFrame(rows, columns), BY_SYMBOL, "price")
+    held.explain()
+    assert "struct(" not in capsys.readouterr().out
+    assert [row.price for row in sorted(held.collect())] == [5, 5, None, None, None]
