@@ -54,7 +54,7 @@ def evaluate_strategies(
 ) -> DataFrame:
     """One report per parameter set, contract with a bar in its range, and basis."""
     curves = sweep_curves(bars, grid, strategy)
-    reports = backtest.report_per_basis(curves, BY_GRID_RUN, bases, symbol=F.first("symbol"))
+    reports = backtest.report_per_basis(curves, BY_GRID_RUN, bases, symbol=F.max("_last_symbol"))
     return reports.select("grid_id", "symbol", "basis", *backtest.REPORT_COLUMNS)
 
 
@@ -96,10 +96,19 @@ def _run_curves(averaged: DataFrame, strategy: Strategy, series: Series) -> Data
     return (
         averaged.transform(indicators.filter_date_range, F.col("date_start"), F.col("date_end"))
         .transform(strategy.rule, series)
-        .transform(accounting.trade_signals, series)
+        .transform(accounting.trade_signals, series, _fill_and_name)
     )
 
 
+def _fill_and_name(bounded: DataFrame) -> DataFrame:
+    """`fill_prices`, with ``_last_symbol`` on the bars that have no next open, such as the last.
+
+    A report that reads the name there spares the later passes from copying it with every bar.
+    """
+    named = bounded.withColumn("_last_symbol", F.when(F.isnull("next_open"), F.col("symbol")))
+    return accounting.fill_prices(named)
+
+
 def best_parameters(reports: DataFrame, grid: DataFrame, top: int = 3) -> DataFrame:
     """Each contract's best parameter sets by return-to-drawdown ratio, none ever liquidated."""
     score = rounded("return_drawdown_ratio", RANKING_DECIMALS)

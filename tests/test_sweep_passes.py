@@ -76,3 +76,9 @@ def test_a_trade_carries_its_values_and_nulls_without_a_struct(spark, capsys):
     held.explain()
     assert "struct(" not in capsys.readouterr().out
     assert [row.price for row in sorted(held.collect())] == [5, 5, None, None, None]
+
+
+def test_the_symbol_of_each_bar_is_left_behind_after_two_passes(sweep_plan):
+    symbol = re.findall(r"\bsymbol#\d+", sweep_plan)[-1]
+    later_passes = sweep_plan.rsplit("+- Window ", 3)[0]
+    assert not re.search(rf"\b{symbol}\b", later_passes)
